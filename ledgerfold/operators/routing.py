@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from ledgerfold.keys import BOOK
 
-_ROUTE = """
+#: The rule that a policy asks for.
+ROUTE = """
     CASE WHEN revenue_type = 'RE' AND region_criteria = 1 THEN 'SUFFIX'
          WHEN revenue_type = 'RE' AND region_criteria = 2 THEN 'RATIO'
          WHEN revenue_type = 'RE' AND region_criteria = 3 THEN 'ACCOUNT'
@@ -25,4 +26,4 @@ def route(validated: DataFrame) -> DataFrame:
 
     Revenue (RE) takes its turn before specific discounts (DS), and these before general ones (DG).
     """
-    return validated.selectExpr("*", f"if(is_valid, {_ROUTE}, NULL) AS route", f"{_STEP} AS step")
+    return validated.selectExpr("*", f"if(is_valid, {ROUTE}, NULL) AS route", f"{_STEP} AS step")

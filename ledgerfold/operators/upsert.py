@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def add_or_insert(existing: DataFrame, arriving: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add all other columns of ``arriving`` to the row with the same key, or insert the row."""
-    measures = [name for name in existing.columns if name not in key]
-    return (
-        existing.unionByName(arriving)
-        .groupBy(*key)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
+def add_or_insert(
+    existing: DataFrame, arriving: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()
+) -> DataFrame:
+    """Add each arriving row to the existing one with its key, or insert it.
+
+    Of the columns in ``greatest`` the greater value is kept instead of the sum.
+    """
+    merged = [
+        F.expr(f"{'max' if name in greatest else 'sum'}({name}) AS {name}")
+        for name in existing.columns
+        if name not in key
+    ]
+    return existing.union(arriving.selectExpr(*existing.columns)).groupBy(*key).agg(*merged)
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], tally: str) -> DataFrame:
