@@ -14,4 +14,4 @@ def sum_of(items: Column, value: Callable[[Column], Column]) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; inside a lambda Spark repeats it per use."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.codes import region_in_name
 from ledgerfold.models.naive_bayes import predict_held_out
 from ledgerfold.operators.lines import parse_lines
-from ledgerfold.operators.revenue import with_account_region, with_sales_region
 from ledgerfold.operators.validation import HAS_REGIONAL_NAME
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.runtime import checkpoint
@@ -50,8 +49,7 @@ def _examples(plan: LedgerPlan) -> DataFrame:
         .groupBy("account_num")
         .agg(F.expr("min(invoicing_co_id) AS invoicing_co_id"))
     )
-    accounts = with_account_region(named_regions.join(companies, "account_num"), tables["accountattributes"])
-    return with_sales_region(accounts, lookups.sales_regions).selectExpr(
+    return plan.with_regions(named_regions.join(companies, "account_num")).selectExpr(
         "account_num",
         "invoicing_co_id",
         "sales_region_id AS label",

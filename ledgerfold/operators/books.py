@@ -21,10 +21,11 @@ _CONTENTS = {
         collect_list(struct(revenue_code_id, revenue_code_name, orig_revenue_mny,
                             {", ".join(POLICY)}, route))
         FILTER (WHERE leads_code AND has_policy)""",
-    "weights": "collect_set(weight)",
+    "weights": "collect_set(weight) FILTER (WHERE is_valid)",
     "cells": f"""
         collect_set(struct(revenue_code_id, region_code, gross_mny AS orig_revenue_mny,
-                           balance_mny AS post_specified_mny, balance_mny AS post_general_mny))
+                           balance_mny AS post_specified_mny, balance_mny AS post_general_mny,
+                           nvl(discount_codes, array()) AS discount_codes))
         FILTER (WHERE {IS_REVENUE_POSTING})""",
     "offsets": f"""
         collect_list(struct(revenue_code_id AS discount_code_id, charge_code_id, region_code,
@@ -32,8 +33,8 @@ _CONTENTS = {
                             balance_mny, false AS cell_created))
         FILTER (WHERE {IS_OFFSET_POSTING})""",
     "discounts": """
-        sort_array(collect_list(struct(step, revenue_code_id, revenue_type,
-                                       orig_revenue_mny AS amount_mny, charge_codes))
+        sort_array(collect_list(struct(revenue_type = 'DG' AS is_general, revenue_code_id,
+                                       revenue_type, orig_revenue_mny AS amount_mny, charge_codes))
                    FILTER (WHERE route = 'PRORATE'))""",
     "failures": """
         flatten(collect_list(transform(if(is_valid, array(failure), violations),

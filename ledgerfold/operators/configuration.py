@@ -31,14 +31,25 @@ def policies(rev_criteria: DataFrame) -> DataFrame:
     )
 
 
-def discount_charges(discount_rules: DataFrame) -> DataFrame:
-    """Per company and discount code: its different ``charge_codes`` and its ``rule_count``."""
+def discount_links(discount_rules: DataFrame) -> DataFrame:
+    """Per company and code, the rules seen from both ends.
+
+    ``charge_codes`` are the codes that it offsets, by ``rule_count`` rules; ``discount_codes``
+    are those that offset it. ``is_discount`` holds even if its only rule names no charge.
+    """
     return (
-        discount_rules.withColumnRenamed("discount_revenue_code_id", "revenue_code_id")
+        discount_rules.selectExpr(
+            "invoicing_co_id",
+            """stack(2, discount_revenue_code_id, charge_revenue_code_id, NULL,
+                        charge_revenue_code_id, NULL, discount_revenue_code_id)
+               AS (revenue_code_id, charge, discount)""",
+        )
         .groupBy("invoicing_co_id", "revenue_code_id")
         .agg(
-            F.expr("collect_set(charge_revenue_code_id) AS charge_codes"),
-            F.expr("count(charge_revenue_code_id) AS rule_count"),
+            F.expr("collect_set(charge) AS charge_codes"),
+            F.expr("count(charge) AS rule_count"),
+            F.expr("collect_set(discount) AS discount_codes"),
+            F.expr("any(discount IS NULL) AS is_discount"),
         )
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.codes import revenue_code
 from ledgerfold.keys import BILL, BOOK
+from ledgerfold.operators.skew import HotKeys
 
 #: Only lines of this feed are billed revenue.
 IS_REVENUE = "revenue_feed_id = -1"
@@ -43,44 +44,49 @@ def with_code_fault(lines: DataFrame, revenue_codes: DataFrame) -> DataFrame:
 
 
 def bill_totals(lines: DataFrame, *by: str) -> DataFrame:
-    """``amount_mny`` and ``line_count`` per bill and the further columns ``by``."""
+    """``amount_mny`` and ``line_count`` per bill and the further columns ``by``.
+
+    Each task sums its own lines before the shuffle, so a huge bill is no hot key.
+    """
     return lines.groupBy(*BILL, *by).agg(
         F.expr("sum(amount_mny) AS amount_mny"), F.expr("count(*) AS line_count")
     )
 
 
-def billed_totals(lines: DataFrame, bills: DataFrame, *by: str) -> DataFrame:
+def billed_totals(lines: DataFrame, bills: DataFrame) -> DataFrame:
     """:func:`bill_totals` within each extraction of the invoiced ``bills``.
 
-    Lines are summed before they meet their bill. However many a bill has, each task that reads
-    them sends on one row per value of ``by``, so the join has no hot key.
-
     ``billed_mny`` and ``billed_lines`` count a line again for every repeat of its invoice or
     bill row, as the ledger does; ``amount_mny`` and ``line_count`` count it once.
     """
-    return (
-        bill_totals(lines, *by)
-        .join(bills, list(BILL))
-        .selectExpr(
-            "*",
-            "amount_mny * invoice_rows * bill_rows AS billed_mny",
-            "line_count * invoice_rows * bill_rows AS billed_lines",
-        )
-        .where("vat_date IS NOT NULL")
-    )
+    return _with_repeats(bill_totals(lines).join(_dated(bills), list(BILL)), "line_count")
+
+
+def tag_lines(lines: DataFrame, bills: DataFrame, hot_bills: HotKeys) -> DataFrame:
+    """Like :func:`billed_totals`, but line by line, for work that needs the revenue code.
+
+    An ordinary bill has hardly more lines than codes, so summing by bill and code first would
+    cost a second shuffle of nearly all lines. They are shuffled once, with huge bills split.
+    Both sides grow with the data, so neither is ever broadcast or held in memory.
+    """
+    return _with_repeats(hot_bills.join(lines, _dated(bills).hint("merge")), "1")
 
 
-def tag_lines(lines: DataFrame, bills: DataFrame) -> DataFrame:
-    """Every single line with its extraction, once for each repeat of its invoice or bill row."""
-    # Nothing can be summed first here. With this further join key both sides arrive through a
-    # shuffle of their own, which adaptive execution needs in order to split a huge bill.
-    bill_hash = F.xxhash64(*BILL)
-    dated = bills.where("vat_date IS NOT NULL").withColumn("bill_hash", bill_hash)
-    repeated = dated.selectExpr("*", "explode(sequence(1, invoice_rows)) AS invoice_row").selectExpr(
-        "*", "explode(sequence(1, bill_rows)) AS bill_row"
+def repeat_lines(tagged: DataFrame) -> DataFrame:
+    """Each tagged line as many times as it is billed."""
+    return tagged.selectExpr("*", "explode(sequence(1, billed_lines))").select(
+        *BOOK, *BILL, "revenue_code_id", "amount_mny"
     )
-    return (
-        lines.withColumn("bill_hash", bill_hash)
-        .join(repeated, ["bill_hash", *BILL])
-        .selectExpr(*BOOK, *BILL, "revenue_code_id", "amount_mny")
+
+
+def _dated(bills: DataFrame) -> DataFrame:
+    """An extraction without a VAT date is registered, but takes no lines."""
+    return bills.where("vat_date IS NOT NULL")
+
+
+def _with_repeats(rows: DataFrame, line_count: str) -> DataFrame:
+    return rows.selectExpr(
+        "*",
+        "amount_mny * invoice_rows * bill_rows AS billed_mny",
+        f"{line_count} * invoice_rows * bill_rows AS billed_lines",
     )

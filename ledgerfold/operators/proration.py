@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import let, sum_of
 from ledgerfold.functions.money import booked_share
-from ledgerfold.keys import BOOK, CELL_MONEY
+from ledgerfold.keys import BOOK
 from ledgerfold.operators.failures import Reason
 
 #: The region of the cell that the adjustment discount opens when its charge code has none.
@@ -18,12 +18,19 @@ ADJUSTMENT_REGION = "01"
 
 _STATE = """struct<
     cells array<struct<revenue_code_id bigint, region_code string, orig_revenue_mny bigint,
-                       post_specified_mny bigint, post_general_mny bigint>>,
+                       post_specified_mny bigint, post_general_mny bigint,
+                       discount_codes array<bigint>>>,
     shares array<struct<discount_code_id bigint, charge_code_id bigint, region_code string,
                         revenue_type string, pool_mny bigint, discount_mny bigint,
                         balance_mny bigint, cell_created boolean>>,
     failures array<struct<revenue_code_id bigint, reason string>>>"""
 
+_EMPTY_CELL = f"""struct(
+    adjustment.charge_code_id AS revenue_code_id, '{ADJUSTMENT_REGION}' AS region_code,
+    0L AS orig_revenue_mny, 0L AS post_specified_mny, 0L AS post_general_mny,
+    filter(discounts, d -> array_contains(d.charge_codes, adjustment.charge_code_id))
+        .revenue_code_id AS discount_codes)"""
+
 
 def prorate(books: DataFrame) -> DataFrame:
     """Apply each book's ``discounts`` to its ``cells``, recording ``shares`` and ``failures``."""
@@ -79,7 +86,7 @@ class _Turn:
         self.state = state
         self.terms = terms
         pair_code = F.col("adjustment.charge_code_id")
-        self.is_specific = terms["revenue_type"] == "DS"
+        self.is_specific = ~terms["is_general"]
         self.is_adjustment = terms["revenue_code_id"].eqNullSafe(
             F.col("adjustment.discount_code_id")
         )
@@ -88,11 +95,8 @@ class _Turn:
             self.is_adjustment & ~F.array_contains(state["cells"]["revenue_code_id"], pair_code),
             pair_code,
         )
-        empty_cell = F.expr(f"""
-            struct(adjustment.charge_code_id AS revenue_code_id, '{ADJUSTMENT_REGION}' AS region_code,
-                   {", ".join(f"0L AS {money}" for money in CELL_MONEY)})""")
         self.cells = F.when(self.opened_code.isNull(), state["cells"]).otherwise(
-            F.concat(state["cells"], F.array(empty_cell))
+            F.concat(state["cells"], F.array(F.expr(_EMPTY_CELL)))
         )
 
     def take(self) -> Column:
@@ -117,7 +121,7 @@ class _Turn:
         )
 
     def _is_target(self, cell: Column) -> Column:
-        return F.array_contains(self.terms["charge_codes"], cell["revenue_code_id"])
+        return F.array_contains(cell["discount_codes"], self.terms["revenue_code_id"])
 
     @staticmethod
     def _pooled_money(cell: Column) -> Column:

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.money import booked_share, exact_share, floor_share, share_remainder
 from ledgerfold.keys import BOOK
 
-_SETS_WEIGHT = "is_valid AND derive_ratio_use = 'Y'"
+_SETS_WEIGHT = "derive_ratio_use = 'Y'"
 _BOOK = ", ".join(BOOK)
 
 
-def with_weights(routed: DataFrame) -> DataFrame:
+def with_weights(codes: DataFrame) -> DataFrame:
     """Add the extraction's ``weights``, one per sales region, and their sum ``total_mny``.
 
     A region weighs as much as the flagged codes that name it; ``weight`` is the one that the
     row's own code contributes to. Without flagged codes ``total_mny`` is null.
     """
     flagged_mny = f"sum(if({_SETS_WEIGHT}, orig_revenue_mny, NULL))"
-    return routed.selectExpr(
+    return codes.selectExpr(
         "*",
         f"""if({_SETS_WEIGHT},
                struct(name_region AS region_code,
@@ -31,8 +31,9 @@ def with_weights(routed: DataFrame) -> DataFrame:
 
 
 def ratio_base(weighted: DataFrame) -> DataFrame:
-    """The weights of :func:`with_weights` as one row per extraction and region."""
-    return weighted.where(_SETS_WEIGHT).selectExpr(*BOOK, "weight.*", "total_mny").distinct()
+    """The weights of :func:`with_weights` as one row per valid extraction and region."""
+    flagged = weighted.where(f"is_valid AND {_SETS_WEIGHT}")
+    return flagged.selectExpr(*BOOK, "weight.*", "total_mny").distinct()
 
 
 def split_without_residue(weighted: DataFrame) -> DataFrame:

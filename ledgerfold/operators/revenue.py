@@ -12,18 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.keys import BOOK, COMPANY_CODE
-from ledgerfold.operators.lines import billed_totals
 from ledgerfold.runtime import shuffle_partitions
 
 
-def code_revenue(lines: DataFrame, bills: DataFrame, per: Sequence[str] = BOOK) -> DataFrame:
-    """Each billed code's amount, ``orig_revenue_mny``, and ``line_count`` per columns of the bills."""
-    return (
-        billed_totals(lines, bills, "revenue_code_id")
-        .groupBy(*per, "revenue_code_id")
-        .agg(
-            F.expr("sum(billed_mny) AS orig_revenue_mny"), F.expr("sum(billed_lines) AS line_count")
-        )
+def code_revenue(tagged: DataFrame, per: Sequence[str] = BOOK) -> DataFrame:
+    """From tagged lines to each code's amount, ``orig_revenue_mny``, and its ``line_count``."""
+    return tagged.groupBy(*per, "revenue_code_id").agg(
+        F.expr("sum(billed_mny) AS orig_revenue_mny"), F.expr("sum(billed_lines) AS line_count")
     )
 
 
@@ -55,11 +50,10 @@ def with_sales_region(rows: DataFrame, sales_regions: DataFrame) -> DataFrame:
     return rows.join(sales_regions, ["invoicing_co_id", "account_region"], "left")
 
 
-def revenue_slices(
-    lines: DataFrame, bills: DataFrame, accounts: DataFrame, split_codes: DataFrame | None = None
-) -> DataFrame:
+def revenue_slices(tagged: DataFrame, split_codes: DataFrame | None = None) -> DataFrame:
     """Revenue per extraction, code and account region: all that a ledger needs of the lines.
 
+    The lines must be tagged with bills that went through :func:`with_account_region`.
     ``billed_mny`` adds up to the code's amount. ``regional_mny`` is the money that may follow
     the account region: it leaves out accounts without attributes (null if no other was billed)
     and counts repeated bill rows once. Both are additive over invoices.
@@ -70,8 +64,7 @@ def revenue_slices(
     if split_codes is not None:
         region = F.when(F.col("revenue_code_id").isin(split_codes), region)
     return (
-        billed_totals(lines, with_account_region(bills, accounts), "revenue_code_id")
-        .withColumn("account_region", region)
+        tagged.withColumn("account_region", region)
         .groupBy(*BOOK, "revenue_code_id", "account_region")
         .agg(
             F.expr("sum(billed_mny) AS billed_mny"),

@@ -39,9 +39,9 @@ def check_names(codes: DataFrame, company_regions: DataFrame) -> DataFrame:
     )
 
 
-def check_charge_rules(codes: DataFrame, discount_charges: DataFrame) -> DataFrame:
+def check_charge_rules(codes: DataFrame, discount_links: DataFrame) -> DataFrame:
     """Flag ``many_charges`` where an account-region discount has several rules, even equal ones."""
-    return codes.join(discount_charges, list(COMPANY_CODE), "left").selectExpr(
+    return codes.join(discount_links, list(COMPANY_CODE), "left").selectExpr(
         "*",
         "(region_criteria = 3 AND revenue_type = 'DS' AND rule_count > 1) IS TRUE AS many_charges",
     )
@@ -61,9 +61,8 @@ def charge_rule_offenders(checked: DataFrame) -> DataFrame:
     )
 
 
-def validate(codes: DataFrame, company_regions: DataFrame, discount_charges: DataFrame) -> DataFrame:
-    """Run all checks. ``violations`` lists a code's own; ``is_valid`` speaks of its extraction."""
-    checked = check_charge_rules(check_names(codes, company_regions), discount_charges)
+def validate(checked: DataFrame) -> DataFrame:
+    """After both checks, list each code's ``violations`` and say if its extraction ``is_valid``."""
     sound = F.expr("every(has_policy AND NOT bad_name AND NOT many_charges)")
     violations = F.expr(f"""
         concat(if(has_policy, array(), array('{Reason.NO_POLICY}')),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import utc_date
 from ledgerfold.keys import BOOK, CELL, EXTRACTION
-from ledgerfold.operators.revenue import code_revenue, with_account_region, with_sales_region
 from ledgerfold.operators.upsert import add_or_insert
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.runtime import checkpoint
@@ -39,10 +38,8 @@ def quarterly_deliveries(plan: LedgerPlan) -> list[tuple[str, DataFrame]]:
     """
     quarter = F.trunc(utc_date(F.col("loaded_dtm")), "quarter")
     bills = plan.bills(plan.source_documents(), quarter)
-    placed = with_sales_region(
-        with_account_region(bills, plan.tables["accountattributes"]), plan.lookups.sales_regions
-    ).where("sales_region_id IS NOT NULL")
-    revenue = code_revenue(plan.lines(), placed, per=[*BOOK, "sales_region_id"])
+    placed = plan.with_regions(bills).where("sales_region_id IS NOT NULL")
+    revenue = plan.code_revenue(placed, per=[*BOOK, "sales_region_id"])
     cells = checkpoint(revenue.withColumnRenamed("sales_region_id", "region_code"))
     quarters = sorted(row.scope for row in cells.select("scope").distinct().collect())
     return [(str(day), cells.where(F.col("scope") == day).drop("scope")) for day in quarters]

@@ -1,8 +1,8 @@
-"""From billing tables to reconciled books, as one lazy plan with one scan of the bill lines.
+"""From billing tables to reconciled books, as one plan with one scan of the bill lines.
 
 ::
 
-    lines -- sum per bill and code --+
+    lines ---------------------------+
                                      +-- revenue slices -- classify -- validate -- route
     invoices, bills, accounts -------+                                               |
                           reconcile -- prorate -- open books -- post to regions -----+
@@ -10,18 +10,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.keys import BILL, BOOK
 from ledgerfold.operators import allocation, configuration, invoices, lines, revenue
 from ledgerfold.operators.books import open_books
 from ledgerfold.operators.proration import prorate
 from ledgerfold.operators.ratios import with_weights
 from ledgerfold.operators.reconciliation import reconcile
 from ledgerfold.operators.routing import route
-from ledgerfold.operators.validation import validate
+from ledgerfold.operators.skew import HotKeys
+from ledgerfold.operators.validation import check_charge_rules, check_names, validate
 from ledgerfold.settings import BillClasses, RunSettings
 from ledgerfold.sources.tables import BillingTables
 
@@ -57,8 +60,8 @@ class Lookups:
         )
 
     @cached_property
-    def discount_charges(self) -> DataFrame:
-        return self._from("discount_rules", configuration.discount_charges)
+    def discount_links(self) -> DataFrame:
+        return self._from("discount_rules", configuration.discount_links)
 
     @cached_property
     def company_regions(self) -> DataFrame:
@@ -103,6 +106,13 @@ class LedgerPlan:
         self.settings = settings
         self.lookups = Lookups(tables, settings)
 
+    @cached_property
+    def hot_bills(self) -> HotKeys:
+        """The bills with too many lines for one task. A small table has none."""
+        if self.tables.is_small("billdetails"):
+            return HotKeys(BILL)
+        return HotKeys.find(self.tables["billdetails"], BILL)
+
     def lines(self) -> DataFrame:
         """The bill lines that are revenue and have a known code."""
         return lines.extractable_lines(self.tables["billdetails"], self.lookups.revenue_codes)
@@ -134,20 +144,32 @@ class LedgerPlan:
         """Every invoiced bill, whether extracted yet or not, in a single scope."""
         return self.bills(self.tables["inv_summary"], F.lit("all"))
 
-    def code_revenue(self, bills: DataFrame) -> DataFrame:
-        return revenue.code_revenue(self.lines(), bills)
+    def tagged_lines(self, bills: DataFrame) -> DataFrame:
+        """The lines of the given bills, with all columns of these."""
+        return lines.tag_lines(self.lines(), bills, self.hot_bills)
+
+    def code_revenue(self, bills: DataFrame, per: Sequence[str] = BOOK) -> DataFrame:
+        return revenue.code_revenue(self.tagged_lines(bills), per)
+
+    def slices(self, bills: DataFrame, split_all: bool = False) -> DataFrame:
+        """Revenue by account region, for all codes or only for those allocated by it."""
+        located = revenue.with_account_region(bills, self.tables["accountattributes"])
+        split_codes = None if split_all else self.lookups.account_region_codes
+        return revenue.revenue_slices(self.tagged_lines(located), split_codes)
 
-    def slices(self, bills: DataFrame) -> DataFrame:
-        accounts, split_codes = self.tables["accountattributes"], self.lookups.account_region_codes
-        return revenue.revenue_slices(self.lines(), bills, accounts, split_codes)
+    def with_regions(self, rows: DataFrame) -> DataFrame:
+        """Add account region and sales region to rows with a company and an account."""
+        located = revenue.with_account_region(rows, self.tables["accountattributes"])
+        return revenue.with_sales_region(located, self.lookups.sales_regions)
 
     def classified(self, codes: DataFrame) -> DataFrame:
         return revenue.classify(codes, self.lookups.revenue_codes, self.lookups.policies)
 
     def routed(self, codes: DataFrame) -> DataFrame:
         """Codes with their policy, checks, route and the weights of their extraction."""
-        regions, charges = self.lookups.company_regions, self.lookups.discount_charges
-        return with_weights(route(validate(self.classified(codes), regions, charges)))
+        checked = check_names(self.classified(codes), self.lookups.company_regions)
+        checked = check_charge_rules(checked, self.lookups.discount_links)
+        return route(validate(with_weights(checked)))
 
     def regional_codes(self, slices: DataFrame) -> DataFrame:
         return revenue.codes_with_regions(revenue.by_extraction(slices), self.lookups.sales_regions)

@@ -61,6 +61,12 @@ class RunReport:
     def audit_table(self, name: str) -> DataFrame:
         return self.store.audit_table(name).where(F.col("ext_group_id") == self.group)
 
+    def successful_ledger(self) -> DataFrame:
+        """The cells that go to accounting, with their company, class and VAT date."""
+        successful = self._processed().where("status = 'SUCCESS'")
+        extractions = successful.select("extraction_seq", *EXTRACTION)
+        return self.audit_table("audit_byregion").join(extractions, "extraction_seq")
+
     def failed(self) -> bool:
         """Whether any extraction of the run failed."""
         return not self.audit_table("failure_log").isEmpty()

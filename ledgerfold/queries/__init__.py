@@ -1 +1,21 @@
-"""Ready-made queries: each takes a session and a folder of billing tables, and returns a DataFrame."""
+"""Ready-made queries. Each takes a session and a folder of billing tables."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TOPICS = ("runs", "revenue", "allocation", "discounts", "ledger", "controls", "analytics", "models")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the topic modules, by name."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

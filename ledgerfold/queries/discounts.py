@@ -28,7 +28,8 @@ def adjustment_pair_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_cells_after_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell gross, after specific and after general discounts, before reconciliation."""
-    return books.entries(year_end_plan(spark, data_dir).source_books(), "cells").drop("scope")
+    closed = year_end_plan(spark, data_dir).source_books()
+    return books.entries(closed, "cells").drop("scope", "discount_codes")
 
 
 def discount_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def extraction_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def billed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bill line that the run extracts, with its extraction and numeric revenue code."""
     plan = year_end_plan(spark, data_dir)
-    return lines.tag_lines(plan.lines(), plan.source_bills()).drop("scope")
+    return lines.repeat_lines(plan.tagged_lines(plan.source_bills())).drop("scope")
 
 
 def revenue_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,7 @@ def extraction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_account_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's revenue by the region of the billed accounts, and that region's sales region."""
     plan = year_end_plan(spark, data_dir)
-    accounts = plan.tables["accountattributes"]
-    slices = revenue.revenue_slices(plan.lines(), plan.source_bills(), accounts)
+    slices = plan.slices(plan.source_bills(), split_all=True)
     return (
         revenue.with_sales_region(slices, plan.lookups.sales_regions)
         .where("regional_mny IS NOT NULL")
@@ -71,7 +70,7 @@ def single_charge_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extractions that bill an account-region discount with more than one charge rule."""
     plan = year_end_plan(spark, data_dir)
     codes = plan.classified(plan.code_revenue(plan.source_bills()))
-    checked = validation.check_charge_rules(codes, plan.lookups.discount_charges)
+    checked = validation.check_charge_rules(codes, plan.lookups.discount_links)
     return validation.charge_rule_offenders(checked).drop("scope")
 
 

@@ -133,55 +133,47 @@ def sequence_gaps(tables: BillingTables, block_bits: int = 12) -> DataFrame:
     No task sorts all of an account's bills. Numbers are searched in blocks of ``2**block_bits``;
     only the two ends of each block then meet, to find the holes that reach across blocks.
     """
-    numbers = (
-        tables["billsummary"]
-        .selectExpr(*BILL, "bill_seq AS issued", "0L AS lines", "0L AS money")
-        .union(tables["billdetails"].selectExpr(*BILL, "NULL", "1L", "nvl(sum_attr_1_value, 0)"))
-        .groupBy(*BILL)
-        .agg(
-            F.expr("max(issued) AS issued"),
-            F.expr("if(max(issued) IS NULL, sum(lines), 0) AS lines"),
-            F.expr("if(max(issued) IS NULL, sum(money), 0) AS money"),
-        )
-        .selectExpr("*", f"shiftright(bill_seq, {block_bits}) AS block")
-    )
-    # A stretch runs from one issued number to the next. Within a block, either end may be unknown.
-    stretches = _stretches(numbers, ["account_num", "block"]).where(
-        "(next_issued - 1 = issued) IS NOT TRUE"
-    )
-    # Whole stretches stay with their block and pass through; the open ones of an account join up.
-    is_whole = "issued IS NOT NULL AND next_issued IS NOT NULL"
-    ends = stretches.selectExpr(
-        "account_num",
-        f"if({is_whole}, issued, NULL) AS whole_from",
-        """inline(array(struct(bill_seq, issued, lines, money, true AS opens),
-                        struct(next_issued AS bill_seq, next_issued AS issued,
-                               0L AS lines, 0L AS money, false AS opens)))""",
-    ).where("bill_seq IS NOT NULL")
+    stretches = _stretches(tables, block_bits).where("(next_issued - 1 = issued) IS NOT TRUE")
+    # A stretch with both ends stays with its block. The open ones of an account come together.
+    open_ends = Window.partitionBy("account_num", F.expr("if(issued < next_issued, block, NULL)"))
+    earlier = open_ends.orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    later = open_ends.orderBy(F.desc("block")).rangeBetween(Window.unboundedPreceding, -1)
+    ends = {
+        "first_missing": F.coalesce("issued", F.max("issued").over(earlier)) + 1,
+        "last_missing": F.coalesce("next_issued", F.min("first_in_block").over(later)) - 1,
+    }
     return (
-        _stretches(ends, ["account_num", "whole_from"], F.expr("any(opens) AS opens"))
-        .where("opens AND next_issued - 1 > issued")
-        .selectExpr(
-            "account_num",
-            "issued + 1 AS first_missing",
-            "next_issued - 1 AS last_missing",
-            "lines AS stranded_lines",
-            "money AS stranded_mny",
-        )
+        stretches.withColumns(ends)
+        .where("first_missing <= last_missing")
+        .groupBy("account_num", *ends)
+        .agg(F.expr("sum(lines) AS stranded_lines"), F.expr("sum(money) AS stranded_mny"))
     )
 
 
-def _stretches(numbers: DataFrame, within: list[str], *extra) -> DataFrame:
-    """Sum rows from each ``issued`` number up to the ``next_issued`` one."""
-    by_number = Window.partitionBy(*within).orderBy("bill_seq")
+def _stretches(tables: BillingTables, block_bits: int) -> DataFrame:
+    """Per block, the lines between each ``issued`` number and the ``next_issued`` one.
+
+    An end that lies outside the block is null.
+    """
+    bills = tables["billsummary"].selectExpr(*BILL, "true AS is_bill", "0L AS money")
+    billed = tables["billdetails"].selectExpr(*BILL, "false", "nvl(sum_attr_1_value, 0)")
+    block = Window.partitionBy("account_num", "block")
+    by_issued = block.orderBy("issued")
     return (
-        numbers.withColumn("issued", F.max("issued").over(by_number))
-        .groupBy(*within, "issued")
+        bills.union(billed)
+        .groupBy(*BILL)
         .agg(
-            F.expr("min(bill_seq) AS bill_seq"),
-            F.expr("sum(lines) AS lines"),
+            F.expr("any(is_bill) AS is_issued"),
+            F.expr("count(*) AS lines"),
             F.expr("sum(money) AS money"),
-            *extra,
         )
-        .withColumn("next_issued", F.lead("issued").over(by_number))
+        .withColumn("block", F.shiftright("bill_seq", block_bits))
+        .withColumn("issued", F.expr("max(if(is_issued, bill_seq, NULL))").over(block.orderBy("bill_seq")))
+        .groupBy("account_num", "block", "issued")
+        .agg(
+            F.expr("sum(if(is_issued, 0, lines)) AS lines"),
+            F.expr("sum(if(is_issued, 0, money)) AS money"),
+        )
+        .withColumn("next_issued", F.lead("issued").over(by_issued))
+        .withColumn("first_in_block", F.min("issued").over(by_issued))
     )

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from ledgerfold.keys import COMPANY_CODE, EXTRACTION
 from ledgerfold.operators.configuration import DEFAULTS, POLICY, criteria_region, with_defaults
 from ledgerfold.operators.invoices import only_invoices
-from ledgerfold.operators.lines import billed_totals
-from ledgerfold.operators.revenue import code_revenue, with_account_region, with_sales_region
+from ledgerfold.operators.lines import tag_lines
 from ledgerfold.plans.ledger import LedgerPlan
 
 
 def unclassified_revenue(plan: LedgerPlan) -> DataFrame:
     """Per extraction, the billed codes without a policy and how many accounts they reach."""
     return (
-        billed_totals(plan.lines(), plan.source_bills(), "revenue_code_id")
+        plan.tagged_lines(plan.source_bills())
         .join(plan.lookups.policies, list(COMPANY_CODE), "left_anti")
         .groupBy(*EXTRACTION, "revenue_code_id")
         .agg(
@@ -31,8 +30,7 @@ def unclassified_revenue(plan: LedgerPlan) -> DataFrame:
 def unplaced_accounts(plan: LedgerPlan) -> DataFrame:
     """Accounts billed with a code that goes by account region, though they have no sales region."""
     lookups = plan.lookups
-    bills = with_account_region(plan.source_bills(), plan.tables["accountattributes"])
-    unplaced = with_sales_region(bills, lookups.sales_regions).where("sales_region_id IS NULL")
+    unplaced = plan.with_regions(plan.source_bills()).where("sales_region_id IS NULL")
     lines = plan.lines().join(lookups.account_region_codes, "revenue_code_id", "left_semi")
     by_account = lookups.policies.where("region_criteria = 3 AND revenue_type IN ('RE', 'DS')")
     problem = F.expr("""
@@ -40,7 +38,7 @@ def unplaced_accounts(plan: LedgerPlan) -> DataFrame:
              WHEN account_region IS NULL THEN 'NO_REGION'
              ELSE 'UNMAPPED' END AS problem""")
     return (
-        billed_totals(lines, unplaced, "revenue_code_id")
+        tag_lines(lines, unplaced, plan.hot_bills)
         .join(by_account, list(COMPANY_CODE), "left_semi")
         .groupBy("invoicing_co_id", "account_num", problem, "account_region")
         .agg(
@@ -52,7 +50,7 @@ def unplaced_accounts(plan: LedgerPlan) -> DataFrame:
 
 def audit_configuration(plan: LedgerPlan) -> DataFrame:
     """One row per policy and finding, billed or not, with the lines and money waiting on it."""
-    waiting = code_revenue(plan.lines(), plan.source_bills(), per=["invoicing_co_id"])
+    waiting = plan.code_revenue(plan.source_bills(), per=["invoicing_co_id"])
     return (
         policy_findings(plan)
         .join(waiting, list(COMPANY_CODE), "left")

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.money import truncated_share
 from ledgerfold.keys import BILL, COMPANY_CODE
 from ledgerfold.operators.components import connected_components
-from ledgerfold.operators.lines import billed_totals
-from ledgerfold.operators.revenue import code_revenue
 from ledgerfold.plans.ledger import LedgerPlan
 
 
@@ -20,7 +18,7 @@ def rule_families(plan: LedgerPlan) -> DataFrame:
         .toDF("graph", "node", "other")
     )
     members = connected_components(links).toDF(*COMPANY_CODE, "family_id")
-    waiting = code_revenue(plan.lines(), plan.source_bills(), per=["invoicing_co_id"])
+    waiting = plan.code_revenue(plan.source_bills(), per=["invoicing_co_id"])
     family = "(PARTITION BY invoicing_co_id, family_id)"
     return members.join(waiting, list(COMPANY_CODE), "left").selectExpr(
         *COMPANY_CODE,
@@ -43,11 +41,10 @@ def attribute_within_bills(plan: LedgerPlan) -> DataFrame:
         collect_list(if(code_mny > 0,
                         struct(revenue_code_id AS charge_code_id, code_mny AS charge_mny), NULL))""")
     targets = (
-        billed_totals(plan.lines(), plan.source_bills(), "revenue_code_id")
-        .groupBy(*bill, "revenue_code_id")
-        .agg(F.expr("sum(billed_mny) AS code_mny"))
+        plan.code_revenue(plan.source_bills(), per=bill)
+        .withColumnRenamed("orig_revenue_mny", "code_mny")
         .withColumn("charges", charges.over(Window.partitionBy(*bill)))
-        .join(plan.lookups.discount_charges, list(COMPANY_CODE))
+        .join(plan.lookups.discount_links.where("is_discount"), list(COMPANY_CODE))
         .selectExpr(
             *bill,
             "revenue_code_id AS discount_code_id",

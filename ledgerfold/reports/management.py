@@ -7,7 +7,6 @@ from ledgerfold.functions.dates import month_start
 from ledgerfold.keys import COMPANY_CODE
 from ledgerfold.operators.lines import billed_totals
 from ledgerfold.operators.ordering import with_running_totals
-from ledgerfold.operators.revenue import with_account_region, with_sales_region
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.runtime import checkpoint
 
@@ -39,7 +38,7 @@ def gross_to_net(cells: DataFrame) -> DataFrame:
 def code_trend(plan: LedgerPlan) -> DataFrame:
     """Monthly revenue per company and code, against the month before and for the year to date."""
     monthly = (
-        _with_vat_month(billed_totals(plan.lines(), plan.all_bills(), "revenue_code_id"))
+        _with_vat_month(plan.tagged_lines(plan.all_bills()))
         .groupBy(*COMPANY_CODE, "vat_month")
         .agg(F.expr("sum(billed_mny) AS revenue_mny"))
     )
@@ -67,9 +66,8 @@ def top_accounts(plan: LedgerPlan, places: int = 10) -> DataFrame:
 
     Spark keeps each task's leaders before it shuffles, so a huge region is no hot group.
     """
-    with_region = with_account_region(account_revenue(plan), plan.tables["accountattributes"])
     accounts = checkpoint(
-        with_sales_region(with_region, plan.lookups.sales_regions).selectExpr(
+        plan.with_regions(account_revenue(plan)).selectExpr(
             "struct(invoicing_co_id, sales_region_id) AS region", "account_num", "revenue_mny"
         )
     )

@@ -12,8 +12,9 @@ from ledgerfold.runtime import concurrently
 from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS
 
-#: Parquet bytes up to which a table counts as small enough to broadcast.
+#: Up to so many Parquet bytes, or so many rows, a table counts as small enough to broadcast.
 SMALL_TABLE_BYTES = 8 << 20
+SMALL_TABLE_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,25 @@ class BillingTables:
             concurrently(spark, (partial(check, name) for name in SOURCE_SCHEMAS))
         return cls(read, is_small)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> BillingTables:
+        """Tables in the session's catalog, each checked against its declared schema.
+
+        Where the bill tables are bucketed by account and bill number, no line is shuffled.
+        """
+
+        @cache
+        def read(name: str) -> DataFrame:
+            table = spark.table(f"{database}.{name}")
+            SOURCE_SCHEMAS[name].verify(name, table.schema)
+            return table.select(*SOURCE_SCHEMAS[name].columns)
+
+        @cache
+        def is_small(name: str) -> bool:
+            return read(name).limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
+
+        return cls(read, is_small)
+
     def replace(self, **frames: DataFrame) -> BillingTables:
         """The same tables with some of them swapped for the given frames, of unknown size."""
         return BillingTables(
