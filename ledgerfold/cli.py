@@ -38,6 +38,7 @@ def _run(args: argparse.Namespace) -> int:
         args.source_group,
         dict(args.bill_class or STANDARD_CLASSES),
         VariableNames.from_dict(args.variable_names),
+        args.exact_shares,
     )
     return _close(run_extraction(*_open(args), settings, args.pause_after))
 
@@ -125,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     starting.add_argument("--run-date", type=date.fromisoformat, required=True)
     starting.add_argument("--bill-class", type=_bill_class, action="append", metavar="PERIODIC=1,3")
     starting.add_argument("--variable-names", type=_json_file, default={}, metavar="JSON_FILE")
+    starting.add_argument("--exact-shares", action="store_true", help="no floating-point noise")
 
     parser = argparse.ArgumentParser(prog="ledgerfold", description="Revenue extraction on Spark.")
     parser.add_argument("--version", action="version", version=__version__)

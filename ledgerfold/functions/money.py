@@ -1,8 +1,13 @@
 """Arithmetic on money, which is always a whole number of thousandths of the currency unit."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A rule that takes (part, whole, amount) to the part's share of the amount.
+Share = Callable[[Column, Column, Column], Column]
+
 _WHOLE_64_BITS = "decimal(19,0)"
 
 

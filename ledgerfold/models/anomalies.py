@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerfold.keys import BILL
 from ledgerfold.operators.lines import bill_totals, revenue_lines
 from ledgerfold.operators.ordering import with_running_totals
+from ledgerfold.operators.skew import HotKeys
 from ledgerfold.runtime import checkpoint
 
 #: With fewer bills than this, an account is compared with the typical bill of all accounts.
@@ -35,7 +36,7 @@ def score_bills(billdetails: DataFrame, flag_one_in: int = 100) -> DataFrame:
         )
     )
     scale = f"greatest(abs(usual_mny), spread_mny, {MIN_SCALE * typical}D)"
-    scored = bills.join(habits, "account_num").selectExpr(
+    scored = HotKeys.find(bills, ["account_num"]).join(bills, habits).selectExpr(
         *BILL, "amount_mny", f"abs(amount_mny - usual_mny) / {scale} AS score"
     )
     ranked = with_running_totals(scored, [], [F.desc("score"), *BILL], "amount_mny")

@@ -7,12 +7,13 @@ A :class:`Rule` says, as expressions on a routed code, where its money goes and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import booked_share
+from ledgerfold.functions.money import Share, booked_share
 from ledgerfold.keys import BOOK, CELL, CELL_MONEY
 from ledgerfold.operators.configuration import criteria_region
 from ledgerfold.operators.failures import Reason
@@ -45,12 +46,11 @@ def whole_amount() -> Rule:
     return Rule(("SUFFIX", "NATIONAL", "CRITERIA"), placements, F.expr("string(NULL)"))
 
 
-def by_ratio() -> Rule:
+def by_ratio(share: Share = booked_share) -> Rule:
     """In proportion to the extraction's weights; without any, all to the default region."""
     amount, total = F.col("orig_revenue_mny"), F.col("total_mny")
     shares = F.transform(
-        "weights",
-        lambda w: _placement(w["region_code"], booked_share(w["region_mny"], total, amount)),
+        "weights", lambda w: _placement(w["region_code"], share(w["region_mny"], total, amount))
     )
     default = F.array(_placement(F.col("ratio_region"), amount))
     failure = F.expr(f"""
@@ -76,8 +76,9 @@ def discount_by_account_region() -> Rule:
     return Rule(("ACCOUNT_DISCOUNT",), F.col("account_regions"), failure)
 
 
-def all_rules() -> list[Rule]:
-    return [whole_amount(), by_ratio(), by_account_region(), discount_by_account_region()]
+@cache
+def all_rules(share: Share = booked_share) -> tuple[Rule, ...]:
+    return whole_amount(), by_ratio(share), by_account_region(), discount_by_account_region()
 
 
 def post(routed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -143,6 +144,19 @@ def account_region_discounts(balanced: DataFrame) -> DataFrame:
     )
 
 
+def uncovered_discounts(balanced: DataFrame) -> DataFrame:
+    """Per company, discount and sales region: the offsets that found no cell of their charge."""
+    return (
+        account_region_discounts(balanced)
+        .where("NOT covered")
+        .groupBy("invoicing_co_id", "discount_code_id", "charge_code_id", "region_code")
+        .agg(
+            F.expr("count(DISTINCT bill_type_name, vat_date) AS extraction_count"),
+            F.expr("sum(discount_mny) AS discount_mny"),
+        )
+    )
+
+
 def _placement(region: Column, money: Column) -> Column:
     no_account_region = F.expr("string(NULL) AS account_region")
     return F.struct(region.alias("region_code"), no_account_region, money.alias("posted_mny"))

@@ -77,3 +77,18 @@ def over_discounts(books: DataFrame) -> DataFrame:
 def failure_log(books: DataFrame, key: tuple[str, ...] = BOOK) -> DataFrame:
     """One row per extraction, code and reason. Reasons of reconciliation have no code."""
     return entries(books, "failures", key).withColumn("detail", explanation(F.col("reason")))
+
+
+def failure_impact(books: DataFrame) -> DataFrame:
+    """Per company, code and reason: the extractions it fails, and those where it is the only one."""
+    return (
+        books.selectExpr("*", "size(failures) = 1 AS is_sole", "inline(failures)")
+        .groupBy("invoicing_co_id", "revenue_code_id", "reason")
+        .agg(
+            F.expr("count(*) AS extraction_count"),
+            F.expr("sum(billed_mny) AS held_mny"),
+            F.expr("count_if(is_sole) AS sole_count"),
+            F.expr("sum(if(is_sole, billed_mny, 0)) AS sole_mny"),
+            F.expr("min(vat_date) AS first_vat_date"),
+        )
+    )

@@ -20,10 +20,9 @@ def with_running_totals(
     it. ``order`` must be unique within a group. With no ``group``, all rows form one.
     """
     # The range borders come from a sample, so the cut is stored before it is read twice.
+    ranges = shuffle_partitions(rows)
     ranged = checkpoint(
-        rows.repartitionByRange(shuffle_partitions(rows), *group, *order).withColumn(
-            "range_id", F.spark_partition_id()
-        )
+        rows.repartitionByRange(ranges, *group, *order).withColumn("range_id", F.spark_partition_id())
     )
     piece = [*group, "range_id"]
     whole = Window.partitionBy(*group)
@@ -45,7 +44,8 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        ranged.withColumns(
+        ranged.repartitionById(ranges, "range_id")
+        .withColumns(
             {"place": F.row_number().over(inside), "running_mny": F.sum(money).over(inside)}
         )
         .join(starts, piece)

@@ -5,11 +5,13 @@ book's discounts with Spark's ``aggregate`` function: all extractions advance si
 one stage, however many discounts there are and however deeply they stack.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import let, sum_of
-from ledgerfold.functions.money import booked_share
+from ledgerfold.functions.money import Share, booked_share
 from ledgerfold.keys import BOOK
 from ledgerfold.operators.failures import Reason
 
@@ -32,12 +34,10 @@ _EMPTY_CELL = f"""struct(
         .revenue_code_id AS discount_codes)"""
 
 
-def prorate(books: DataFrame) -> DataFrame:
+def prorate(books: DataFrame, share: Share = booked_share) -> DataFrame:
     """Apply each book's ``discounts`` to its ``cells``, recording ``shares`` and ``failures``."""
-    opening = F.expr(f"CAST(struct(cells, array(), failures) AS {_STATE})")
-    closing = F.aggregate("discounts", opening, lambda state, terms: _Turn(state, terms).take())
     # Unpacking with a generator keeps later filters from being pushed into copies of the fold.
-    return books.select("*", F.explode(F.array(closing)).alias("closing")).selectExpr(
+    return books.select("*", F.explode(F.array(_fold(share))).alias("closing")).selectExpr(
         "* EXCEPT (cells, failures, closing)", "closing.*"
     )
 
@@ -49,6 +49,16 @@ def adjustment_shares(books: DataFrame) -> DataFrame:
     )
 
 
+def discount_pools(books: DataFrame) -> DataFrame:
+    """Per prorated discount that reached a cell: its pool, what it took, and the rate of that."""
+    return (
+        books.selectExpr(*BOOK, "inline(shares)")
+        .groupBy(*BOOK, "discount_code_id", "revenue_type", "pool_mny")
+        .agg(F.expr("count(*) AS cell_count"), F.expr("sum(discount_mny) AS discount_mny"))
+        .selectExpr("*", "try_divide(-discount_mny, pool_mny) AS discount_rate")
+    )
+
+
 def stacking_depth(routed: DataFrame) -> DataFrame:
     """How each prorated discount is stacked on earlier ones that share a charge code with it.
 
@@ -75,6 +85,12 @@ def stacking_depth(routed: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _fold(share: Share) -> Column:
+    opening = F.expr(f"CAST(struct(cells, array(), failures) AS {_STATE})")
+    return F.aggregate("discounts", opening, lambda state, terms: _Turn(state, terms, share).take())
+
+
 class _Turn:
     """The expressions for one discount's turn, given the state that the earlier turns left.
 
@@ -82,9 +98,10 @@ class _Turn:
     are equal. So ``post_general_mny`` is the balance that counts in every turn.
     """
 
-    def __init__(self, state: Column, terms: Column) -> None:
+    def __init__(self, state: Column, terms: Column, share: Share) -> None:
         self.state = state
         self.terms = terms
+        self.share = share
         pair_code = F.col("adjustment.charge_code_id")
         self.is_specific = ~terms["is_general"]
         self.is_adjustment = terms["revenue_code_id"].eqNullSafe(
@@ -136,7 +153,7 @@ class _Turn:
         """The cell and its share, null if skipped. The adjustment goes to each cell in full."""
         amount = self.terms["amount_mny"]
         share = F.when(self.is_adjustment, amount).when(
-            self._receives(cell), booked_share(cell["post_general_mny"], pool, amount)
+            self._receives(cell), self.share(cell["post_general_mny"], pool, amount)
         )
         return F.struct(cell.alias("cell"), share.alias("share"))
 

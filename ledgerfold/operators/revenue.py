@@ -76,10 +76,11 @@ def revenue_slices(tagged: DataFrame, split_codes: DataFrame | None = None) -> D
 def by_extraction(rows: DataFrame) -> DataFrame:
     """Bring each extraction's summed rows together: the last shuffle on the way to the ledger.
 
-    The partition count is spelled out because few rows go in and much work follows, so Spark
-    must not merge the partitions by their size.
+    Few rows go in and much work follows, so the number of tasks goes by the cores at hand, and
+    Spark must not merge them by their size.
     """
-    return rows.repartition(shuffle_partitions(rows), *BOOK)
+    cores = max(rows.sparkSession.sparkContext.defaultParallelism, 8)
+    return rows.repartition(min(cores, shuffle_partitions(rows)), *BOOK)
 
 
 def codes_with_regions(slices: DataFrame, sales_regions: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.money import booked_share, exact_share
 from ledgerfold.keys import BILL, BOOK
 from ledgerfold.operators import allocation, configuration, invoices, lines, revenue
 from ledgerfold.operators.books import open_books
@@ -105,6 +106,13 @@ class LedgerPlan:
         self.tables = tables
         self.settings = settings
         self.lookups = Lookups(tables, settings)
+        self.share = exact_share if settings.exact_shares else booked_share
+
+    def narrowed(self, **parts: DataFrame) -> LedgerPlan:
+        """The plan over parts of its billing data, with the lookups and hot bills of the whole."""
+        plan = LedgerPlan(self.tables.replace(**parts), self.settings)
+        plan.lookups, plan.hot_bills = self.lookups, self.hot_bills
+        return plan
 
     @cached_property
     def hot_bills(self) -> HotKeys:
@@ -179,11 +187,12 @@ class LedgerPlan:
 
     def postings(self, slices: DataFrame) -> DataFrame:
         routed = self.routed(self.regional_codes(slices))
-        return allocation.post(self.with_company_settings(routed), allocation.all_rules())
+        return allocation.post(self.with_company_settings(routed), allocation.all_rules(self.share))
 
     def books(self, slices: DataFrame) -> DataFrame:
         """One reconciled book per extraction that has lines."""
-        return reconcile(prorate(open_books(allocation.with_balances(self.postings(slices)))))
+        opened = open_books(allocation.with_balances(self.postings(slices)))
+        return reconcile(prorate(opened, self.share))
 
     def source_books(self) -> DataFrame:
         return self.books(self.slices(self.source_bills()))

@@ -1,4 +1,6 @@
-"""Correcting entries for a change in which bill types are extracted."""
+"""Correcting entries: how each cell of the ledger moves when a rule changes."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,21 +8,33 @@ from pyspark.sql import functions as F
 from ledgerfold.keys import CELL, EXTRACTION
 from ledgerfold.operators.reconciliation import ledger
 from ledgerfold.plans.ledger import LedgerPlan
+from ledgerfold.runtime import checkpoint
 from ledgerfold.settings import BillClasses
 
 
-def restate(plan: LedgerPlan, old_classes: BillClasses) -> DataFrame:
-    """The cells whose net revenue differs between ``old_classes`` and the plan's own classes.
+def from_bill_classes(plan: LedgerPlan, old_classes: BillClasses) -> DataFrame:
+    """From the ledger under ``old_classes`` to that under the plan's own classes.
 
     The two versions are two scopes of one plan, so the bill lines are read once for both.
     """
     documents = plan.source_documents()
-    bills = plan.bills(documents, F.lit("old"), old_classes).unionByName(
-        plan.bills(documents, F.lit("new"))
-    )
+    old, new = plan.bills(documents, F.lit("old"), old_classes), plan.bills(documents, F.lit("new"))
+    return _changes(ledger(plan.books(plan.slices(old.unionByName(new)))))
+
+
+def to_exact_shares(plan: LedgerPlan) -> DataFrame:
+    """From the plan's ledger to the one that exact arithmetic gives, on the same revenue."""
+    exact = LedgerPlan(plan.tables, replace(plan.settings, exact_shares=True))
+    slices = checkpoint(plan.slices(plan.source_bills()))
+    old = ledger(plan.books(slices)).withColumn("scope", F.lit("old"))
+    new = ledger(exact.books(slices)).withColumn("scope", F.lit("new"))
+    return _changes(old.unionByName(new))
+
+
+def _changes(cells: DataFrame) -> DataFrame:
+    """The cells whose net revenue differs between the scopes 'old' and 'new'."""
     return (
-        ledger(plan.books(plan.slices(bills)))
-        .groupBy(*EXTRACTION, *CELL)
+        cells.groupBy(*EXTRACTION, *CELL)
         .agg(
             F.expr("sum(if(scope = 'old', post_general_mny, NULL)) AS old_mny"),
             F.expr("sum(if(scope = 'new', post_general_mny, NULL)) AS new_mny"),

@@ -183,7 +183,10 @@ def run_extraction(
             return report
         store.claim(run)
     store.finish(run)
-    log.info("group %d: finished", run.group)
+    if report.failed():
+        log.warning("group %d: finished with failed extractions; see its failure log", run.group)
+    else:
+        log.info("group %d: finished", run.group)
     return report
 
 

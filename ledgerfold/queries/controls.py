@@ -22,6 +22,11 @@ def unplaced_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return configuration_checks.unplaced_accounts(year_end_plan(spark, data_dir))
 
 
+def unmapped_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account regions that a company must map before its waiting revenue can be booked."""
+    return configuration_checks.unmapped_regions(year_end_plan(spark, data_dir))
+
+
 def invoice_defaults_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defaults in force on each invoice's VAT date, and where the run would use others."""
     return configuration_checks.defaults_by_vat_date(year_end_plan(spark, data_dir))

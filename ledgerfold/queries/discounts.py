@@ -14,6 +14,18 @@ def account_region_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.account_region_discounts(balanced).drop("scope")
 
 
+def uncovered_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts given in regions where their charge was not billed, and so left unallocated."""
+    plan = year_end_plan(spark, data_dir)
+    balanced = allocation.with_balances(plan.postings(plan.slices(plan.source_bills())))
+    return allocation.uncovered_discounts(balanced)
+
+
+def discount_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that each prorated discount drew on at its turn, and the rate that it took."""
+    return proration.discount_pools(year_end_plan(spark, data_dir).source_books()).drop("scope")
+
+
 def prorated_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prorated discount's share of each cell, with the pool and the balance it left."""
     closed = year_end_plan(spark, data_dir).source_books()

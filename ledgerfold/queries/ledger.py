@@ -17,6 +17,11 @@ def extraction_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.failure_log(year_end_plan(spark, data_dir).source_books()).drop("scope")
 
 
+def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many extractions and how much money each fault holds up: what to mend first."""
+    return books.failure_impact(year_end_plan(spark, data_dir).source_books())
+
+
 def extraction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed against allocated money, and the fate of the difference, where no code failed."""
     closed = year_end_plan(spark, data_dir).source_books().where("outcome IS NOT NULL")
@@ -45,7 +50,12 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_restatement_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correcting entries for letting interim bills count as periodic."""
-    return restatement.restate(year_end_plan(spark, data_dir), CLASSES_WITHOUT_INTERIM)
+    return restatement.from_bill_classes(year_end_plan(spark, data_dir), CLASSES_WITHOUT_INTERIM)
+
+
+def exact_shares_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correcting entries for working out all shares exactly instead of in doubles."""
+    return restatement.to_exact_shares(year_end_plan(spark, data_dir))
 
 
 def gross_to_net_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

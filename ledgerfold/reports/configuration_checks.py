@@ -29,17 +29,12 @@ def unclassified_revenue(plan: LedgerPlan) -> DataFrame:
 
 def unplaced_accounts(plan: LedgerPlan) -> DataFrame:
     """Accounts billed with a code that goes by account region, though they have no sales region."""
-    lookups = plan.lookups
-    unplaced = plan.with_regions(plan.source_bills()).where("sales_region_id IS NULL")
-    lines = plan.lines().join(lookups.account_region_codes, "revenue_code_id", "left_semi")
-    by_account = lookups.policies.where("region_criteria = 3 AND revenue_type IN ('RE', 'DS')")
     problem = F.expr("""
         CASE WHEN has_attributes IS NULL THEN 'NO_ATTRIBUTES'
              WHEN account_region IS NULL THEN 'NO_REGION'
              ELSE 'UNMAPPED' END AS problem""")
     return (
-        tag_lines(lines, unplaced, plan.hot_bills)
-        .join(by_account, list(COMPANY_CODE), "left_semi")
+        _unplaced_lines(plan)
         .groupBy("invoicing_co_id", "account_num", problem, "account_region")
         .agg(
             F.expr("sum(billed_mny) AS amount_mny"),
@@ -48,6 +43,30 @@ def unplaced_accounts(plan: LedgerPlan) -> DataFrame:
     )
 
 
+def unmapped_regions(plan: LedgerPlan) -> DataFrame:
+    """The rows that each company's region map lacks, with the accounts and money behind them."""
+    return (
+        _unplaced_lines(plan)
+        .where("has_attributes")
+        .groupBy("invoicing_co_id", "account_region")
+        .agg(
+            F.expr("count(DISTINCT account_num) AS account_count"),
+            F.expr("count(DISTINCT bill_type_name, vat_date) AS extraction_count"),
+            F.expr("sum(billed_mny) AS amount_mny"),
+        )
+    )
+
+
+def _unplaced_lines(plan: LedgerPlan) -> DataFrame:
+    """The waiting lines that go by account region and whose account has no sales region."""
+    lookups = plan.lookups
+    unplaced = plan.with_regions(plan.source_bills()).where("sales_region_id IS NULL")
+    lines = plan.lines().join(lookups.account_region_codes, "revenue_code_id", "left_semi")
+    by_account = lookups.policies.where("region_criteria = 3 AND revenue_type IN ('RE', 'DS')")
+    tagged = tag_lines(lines, unplaced, plan.hot_bills)
+    return tagged.join(by_account, list(COMPANY_CODE), "left_semi")
+
+
 def audit_configuration(plan: LedgerPlan) -> DataFrame:
     """One row per policy and finding, billed or not, with the lines and money waiting on it."""
     waiting = plan.code_revenue(plan.source_bills(), per=["invoicing_co_id"])

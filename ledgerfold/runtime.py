@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     # Join by hash instead of sorting where Spark has measured every partition to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The ledger plan has more generated classes than Spark keeps by default, and a long text.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }

@@ -62,6 +62,8 @@ class RunSettings:
     source_group: int = WAITING_GROUP
     bill_classes: BillClasses = field(default_factory=lambda: STANDARD_CLASSES)
     variables: VariableNames = field(default_factory=VariableNames)
+    #: Work out shares in exact arithmetic. Off, they equal earlier ledgers to the thousandth.
+    exact_shares: bool = False
 
     def __post_init__(self) -> None:
         bill_types = [t for types in self.bill_classes.values() for t in set(types)]
@@ -82,4 +84,5 @@ class RunSettings:
             source_group=values["source_group"],
             bill_classes={name: tuple(types) for name, types in values["bill_classes"].items()},
             variables=VariableNames.from_dict(values["variables"]),
+            exact_shares=values["exact_shares"],
         )

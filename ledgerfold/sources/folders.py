@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
+from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+_VISIBLE = "[!_.]*"
+
 
 class Folder:
     """A path on a Hadoop file system. It can be listed, read and added to, never cleared."""
@@ -13,6 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,12 +27,12 @@ class Folder:
         """Bytes stored at or below this path."""
         return self._files.getContentSummary(self._root).getLength()
 
-    def names(self) -> list[str]:
-        """The visible entries, sorted; none if the folder does not exist yet."""
-        if not self._files.exists(self._root):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
+        """The entries that match a glob pattern, sorted; none if the folder does not exist yet."""
+        return sorted(entry.getPath().getName() for entry in self._list(pattern))
+
+    def count(self) -> int:
+        return len(self._list(_VISIBLE))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._root, name))
@@ -45,3 +52,27 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def _list(self, pattern: str) -> Sequence:
+        if not self._files.exists(self._root):
+            return []
+        return self._files.listStatus(self._root, self._glob_filter(pattern))
+
+
+class Journal:
+    """A numbered series of JSON entries in a folder. Each has a tag, by which it can be found."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def add(self, tag: str, entry: object) -> None:
+        name = f"{self._folder.count() + 1:08d}.{quote(tag, safe='')}.json"
+        self._folder.add_text(name, json.dumps(entry, indent=1))
+
+    def has(self, tag: str) -> bool:
+        return bool(self._folder.names(f"????????.{quote(tag, safe='')}.json"))
+
+    def last(self) -> Any:
+        """The newest entry, or None if there is none."""
+        names = self._folder.names(f"{self._folder.count():08d}.*")
+        return json.loads(self._folder.read_text(names[0])) if names else None

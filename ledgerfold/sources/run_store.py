@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.operators import invoices, register
 from ledgerfold.runtime import concurrently
 from ledgerfold.settings import Mode, RunSettings
-from ledgerfold.sources.folders import Folder
+from ledgerfold.sources.folders import Journal
 from ledgerfold.sources.schemas import AUDIT_SCHEMAS, REGISTER_SCHEMA, SOURCE_SCHEMAS
 from ledgerfold.sources.stored_table import StoredTable
 from ledgerfold.sources.tables import BillingTables
@@ -76,7 +75,7 @@ class FolderStore:
     def __init__(self, spark: SparkSession, path: str, origin: BillingTables) -> None:
         self._spark = spark
         self._origin = origin
-        self._log = Folder(spark, f"{path}/runs")
+        self._log = Journal(spark, f"{path}/runs")
         self._documents = StoredTable(
             spark, f"{path}/inv_summary", SOURCE_SCHEMAS["inv_summary"], "ext_group_id"
         )
@@ -87,10 +86,9 @@ class FolderStore:
         }
 
     def open_run(self) -> Run | None:
-        entries = self._log.names()
-        if not entries or entries[-1].endswith(".finished.json"):
+        entry = self._log.last()
+        if entry is None or entry["event"] == "finished":
             return None
-        entry = json.loads(self._log.read_text(entries[-1]))
         return Run(entry["group"], RunSettings.from_json(entry["settings"]))
 
     def begin(self, settings: RunSettings) -> Run:
@@ -147,5 +145,5 @@ class FolderStore:
         self._documents.replace_partitions([source], claimed)
 
     def _note(self, event: str, run: Run) -> None:
-        entry = json.dumps({"group": run.group, "settings": run.settings.to_json()})
-        self._log.add_text(f"{len(self._log.names()) + 1:08d}.{event}.json", entry)
+        entry = {"event": event, "group": run.group, "settings": run.settings.to_json()}
+        self._log.add(f"{run.group}-{event}", entry)

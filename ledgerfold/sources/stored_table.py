@@ -5,7 +5,7 @@ it replaces. Here every write goes to a folder of its own and takes effect with
 file, which lists the folders that make up the table from then on::
 
     ledger/write=3f9c.../ext_group_id=721/part-*.parquet
-    ledger/_commits/00000001.json
+    ledger/_commits/00000001.3f9c....json
 
 Nothing is ever deleted. Folders that the newest commit does not list are history, to be kept
 or expired by the storage's retention policy. A table has one writer at a time.
@@ -13,14 +13,12 @@ or expired by the storage's retention policy. A table has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.sources.folders import Folder
+from ledgerfold.sources.folders import Folder, Journal
 from ledgerfold.sources.schemas import TableSchema
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -45,14 +43,13 @@ class StoredTable:
         self.schema = schema
         self.partition_by = partition_by
         self._format = file_format
-        self._commits = Folder(spark, f"{self.path}/_commits")
+        self._commits = Journal(spark, f"{self.path}/_commits")
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._commits.last() is not None
 
     def has_applied(self, label: str) -> bool:
-        suffix = self._commit_suffix(label)
-        return any(name.partition(".")[2] == suffix for name in self._commits.names())
+        return self._commits.has(label)
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold the table's current rows, or those of some partitions."""
@@ -61,6 +58,12 @@ class StoredTable:
             current = filter(self._is_among(partitions), current)
         return [f"{self.path}/{folder}" for folder in current]
 
+    def superseded(self) -> list[str]:
+        """The write folders of which nothing is current. Ask only while no job is writing."""
+        in_use = {folder.partition("/")[0] for folder in self._current()}
+        writes = Folder(self.spark, self.path).names("write=*")
+        return [f"{self.path}/{write}" for write in writes if write not in in_use]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as of now; later writes do not disturb the frame. An unwritten table is empty."""
         folders = self.folders(partitions)
@@ -87,9 +90,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, retired: Callable[[str], bool], label: str | None) -> None:
         if label is not None and self.has_applied(label):
             return
-        number = len(self._commits.names()) + 1
         kept = [folder for folder in self._current() if not retired(folder)]
-        attempt = f"write={uuid.uuid4().hex}"
+        write_id = uuid.uuid4().hex
+        attempt = f"write={write_id}"
         target = f"{self.path}/{attempt}"
         rows.selectExpr(*self.schema.columns).write.save(
             target, self._format, partitionBy=self.partition_by
@@ -97,18 +100,11 @@ class StoredTable:
         added = [attempt]
         if self.partition_by:
             added = [f"{attempt}/{name}" for name in Folder(self.spark, target).names()]
-        self._commits.add_text(
-            f"{number:08d}.{self._commit_suffix(label)}", json.dumps(kept + added, indent=0)
-        )
+        self._commits.add(write_id if label is None else label, kept + added)
 
     def _current(self) -> list[str]:
-        commits = self._commits.names()
-        return json.loads(self._commits.read_text(commits[-1])) if commits else []
+        return self._commits.last() or []
 
     def _is_among(self, partitions: Iterable) -> Callable[[str], bool]:
         names = {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in partitions}
         return lambda folder: folder.partition("/")[2] in names
-
-    @staticmethod
-    def _commit_suffix(label: str | None) -> str:
-        return "json" if label is None else f"{quote(label, safe='')}.json"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import utc_month
 from ledgerfold.operators.upsert import keep_latest
+from ledgerfold.runtime import checkpoint
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS, TableSchema
 from ledgerfold.streaming.job import StreamJob
 
@@ -13,7 +14,7 @@ _DOCUMENTS = TableSchema(
     "vat_date date, ext_group_id bigint, loaded_dtm timestamp, deliveries bigint, load_month date",
     key=SOURCE_SCHEMAS["inv_summary"].key,
 )
-_NEWEST_FIRST_BY = ("loaded_dtm", "ext_group_id", "vat_date", "invoicing_co_name")
+_PRECEDENCE = ("loaded_dtm", "ext_group_id", "vat_date", "invoicing_co_name")
 _HAS_KEY = "bill_sequence IS NOT NULL AND invoice_type IS NOT NULL"
 
 
@@ -31,17 +32,20 @@ class InvoiceUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._quarantine.append(batch.where(f"NOT ({_HAS_KEY})"), label)
-        load_month = utc_month(F.col("loaded_dtm"))
-        arriving = batch.where(_HAS_KEY).withColumns({"deliveries": F.lit(1), "load_month": load_month})
+        arriving = checkpoint(_latest(batch.where(_HAS_KEY).withColumn("deliveries", F.lit(1))))
         sent_again = self._documents.read().join(arriving, list(_DOCUMENTS.key), "left_semi")
         touched = sent_again.unionByName(arriving).select("load_month").distinct()
         months = [row.load_month for row in touched.collect()]
-        rows = self._documents.read(months).unionByName(arriving)
-        latest = keep_latest(rows, _DOCUMENTS.key, _NEWEST_FIRST_BY, tally="deliveries")
-        self._documents.replace_partitions(months, latest.withColumn("load_month", load_month), label)
+        merged = _latest(self._documents.read(months).unionByName(arriving))
+        self._documents.replace_partitions(months, merged, label)
 
     def result(self) -> DataFrame:
         return self._documents.read().drop("load_month")
 
     def quarantine(self) -> DataFrame:
         return self._quarantine.read()
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    latest = keep_latest(rows, _DOCUMENTS.key, _PRECEDENCE, tally="deliveries")
+    return latest.withColumn("load_month", utc_month(F.col("loaded_dtm")))

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerfold.keys import BILL
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS, TableSchema
 from ledgerfold.sources.stored_table import StoredTable
 from ledgerfold.sources.tables import BillingTables
 
-#: Batches up to this many rows have their account numbers broadcast.
+#: Batches up to this many rows have their keys broadcast.
 SMALL_BATCH_ROWS = 1_000_000
 
 
@@ -31,17 +32,18 @@ def read_feed(
     return reader.parquet(path)
 
 
-def narrowed_to(batch: DataFrame, tables: BillingTables, *names: str) -> BillingTables:
-    """The tables with the named ones cut down to the batch's accounts, if the batch is small.
+def rows_of_bills(bills: DataFrame, tables: BillingTables, *names: str) -> dict[str, DataFrame]:
+    """The named static tables, cut down to a batch's ``bills`` (account, number) if it is small.
 
     A small batch then costs a scan of the static tables, but no shuffle of them.
     """
-    if batch.count() > SMALL_BATCH_ROWS:
-        return tables
-    accounts = F.broadcast(batch.select("account_num"))
-    return tables.replace(
-        **{name: tables[name].join(accounts, "account_num", "left_semi") for name in names}
-    )
+    if bills.count() > SMALL_BATCH_ROWS:
+        return {name: tables[name] for name in names}
+    keys = F.broadcast(bills.toDF(*BILL).distinct().selectExpr("*", "bill_seq AS bill_sequence"))
+    return {
+        name: tables[name].join(keys, [c for c in keys.columns if c in tables[name].columns], "semi")
+        for name in names
+    }
 
 
 class StreamJob(ABC):

@@ -10,8 +10,9 @@ from ledgerfold.operators.upsert import add_or_insert
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.runtime import checkpoint
 from ledgerfold.sources.schemas import EXTRACTION_DDL, LEDGER_SCHEMA, TableSchema
-from ledgerfold.streaming.job import StreamJob, narrowed_to
+from ledgerfold.streaming.job import StreamJob, rows_of_bills
 
+_GROWING_TABLES = ("billdetails", "billsummary", "accountattributes")
 _SLICES = TableSchema(
     f"scope bigint, {EXTRACTION_DDL}, revenue_code_id bigint, account_region string, "
     "billed_mny bigint, regional_mny bigint, vat_month date",
@@ -37,8 +38,9 @@ class ProvisionalLedger(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         vat_month = month_start(F.col("vat_date"))
-        static = narrowed_to(batch, self._plan.tables, "billdetails", "billsummary", "accountattributes")
-        plan = LedgerPlan(static.replace(inv_summary=batch), self._plan.settings)
+        bills = batch.select("account_num", "bill_sequence")
+        static = rows_of_bills(bills, self._plan.tables, *_GROWING_TABLES)
+        plan = self._plan.narrowed(inv_summary=batch, **static)
         arriving = checkpoint(plan.slices(plan.source_bills()).withColumn("vat_month", vat_month))
         months = [row.vat_month for row in arriving.select("vat_month").distinct().collect()]
         if not months:

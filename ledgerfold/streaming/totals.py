@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.keys import EXTRACTION
+from ledgerfold.keys import BILL, EXTRACTION
 from ledgerfold.operators.invoices import extraction_list
 from ledgerfold.operators.upsert import add_or_insert
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.sources.schemas import EXTRACTION_DDL, TableSchema
-from ledgerfold.streaming.job import StreamJob, narrowed_to
+from ledgerfold.streaming.job import StreamJob, rows_of_bills
 
 _COUNTS = TableSchema(
     f"{EXTRACTION_DDL}, invoice_count bigint, last_loaded_dtm timestamp", key=EXTRACTION
@@ -27,7 +27,9 @@ class ExtractionCounts(StreamJob):
         self._counts = self._table("counts", _COUNTS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        tables = narrowed_to(batch, self._plan.tables, "billsummary").replace(inv_summary=batch)
+        bills = batch.select("account_num", "bill_sequence")
+        static = rows_of_bills(bills, self._plan.tables, "billsummary")
+        tables = self._plan.tables.replace(inv_summary=batch, **static)
         arriving = extraction_list(LedgerPlan(tables, self._plan.settings).source_bills())
         merged = add_or_insert(self._counts.read(), arriving, _COUNTS.key, ["last_loaded_dtm"])
         self._counts.replace(merged, label)
@@ -45,8 +47,9 @@ class RevenueByCode(StreamJob):
         self._revenue = self._table("revenue", _REVENUE)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        tables = narrowed_to(batch, self._plan.tables, "billsummary", "inv_summary")
-        plan = LedgerPlan(tables.replace(billdetails=batch), self._plan.settings)
+        static = rows_of_bills(batch.select(*BILL), self._plan.tables, "billsummary", "inv_summary")
+        tables = self._plan.tables.replace(billdetails=batch, **static)
+        plan = LedgerPlan(tables, self._plan.settings)
         arriving = plan.code_revenue(plan.source_bills())
         self._revenue.replace(add_or_insert(self._revenue.read(), arriving, _REVENUE.key), label)
 

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 from tests.billing import SETTINGS
 
@@ -19,7 +20,11 @@ def share(part, whole, amount):
     return int((math.ceil(cents) / 100 if cents * 10 - below > 4 else below / 1000) * 1000)
 
 
-def book_all(rows, adjustment_pair):
+def exact_share(part, whole, amount):
+    return 10 * math.ceil(Fraction(part * amount, whole) / 10 - Fraction(2, 5))
+
+
+def book_all(rows, adjustment_pair, share=share):
     """``{(company, class, VAT date): Book}`` for the waiting invoices."""
     names = dict(rows["revenuecode"])
     region_of = dict(rows["accountattributes"])
@@ -41,7 +46,7 @@ def book_all(rows, adjustment_pair):
         for bill_class, copies in classes[account, bill].items():
             for code, amount in lines[account, bill]:
                 key = (company, bill_class, vat_date)
-                book = books.setdefault(key, Book(rows, company, adjustment_pair))
+                book = books.setdefault(key, Book(rows, company, adjustment_pair, share))
                 book.amounts[code] += amount * copies
                 if account in region_of:
                     book.by_region[code][region_of[account]] += amount
@@ -51,8 +56,8 @@ def book_all(rows, adjustment_pair):
 
 
 class Book:
-    def __init__(self, rows, company, adjustment_pair):
-        self.rows, self.company, self.pair = rows, company, adjustment_pair
+    def __init__(self, rows, company, adjustment_pair, share):
+        self.rows, self.company, self.pair, self.share = rows, company, adjustment_pair, share
         self.names = dict(rows["revenuecode"])
         self.amounts = defaultdict(int)
         self.by_region = defaultdict(lambda: defaultdict(int))
@@ -139,9 +144,10 @@ class Book:
             if region is None:
                 raise CodeFails("15")
             return {region: amount}
-        if sum(weights.values()) == 0:
+        total = sum(weights.values())
+        if total == 0:
             raise CodeFails("16")
-        return {region: share(w, sum(weights.values()), amount) for region, w in weights.items()}
+        return {region: self.share(w, total, amount) for region, w in weights.items()}
 
     def by_sales_region(self, code, if_none, if_unmapped):
         totals = defaultdict(int)
@@ -175,7 +181,7 @@ class Book:
         if receivers and pool == 0 and not is_adjustment:
             raise CodeFails("16")
         for cell in receivers:
-            given = amount if is_adjustment else share(cell[column], pool, amount)
+            given = amount if is_adjustment else self.share(cell[column], pool, amount)
             cell[column] = cell[2] = cell[column] + given
         self.cells = cells
 

@@ -6,10 +6,11 @@ from ledgerfold.keys import EXTRACTION
 from ledgerfold.operators import reconciliation
 from ledgerfold.operators.books import failure_log
 from ledgerfold.operators.failures import EXPLANATIONS
+from ledgerfold.queries.ledger import exact_shares_delta
 from ledgerfold.runtime import checkpoint
 from tests.comparing import rows_of
 from tests.scrambled import scrambled_billing
-from tests.sequential_ledger import book_all
+from tests.sequential_ledger import book_all, exact_share
 
 
 @pytest.fixture(scope="module", params=[2, 3])
@@ -57,3 +58,14 @@ def test_the_causes_add_up_to_the_difference(books):
     causes = rows_of(reconciliation.difference_causes(books).drop("scope", *EXTRACTION))
     assert all(difference == sum(parts) for difference, *parts in causes)
     assert all(any(column) for column in zip(*causes))
+
+
+def test_exact_shares_move_the_cells_as_fractions_do(spark, scrambled, scrambled_dir):
+    def net_cells(**options):
+        closed = book_all(scrambled.rows, adjustment_pair=(90, 91), **options)
+        return {(*key, *c): money[2] for key, b in closed.items() for c, money in b.cells.items()}
+
+    old, new = net_cells(), net_cells(share=exact_share)
+    changes = sorted((*cell, old[cell], new[cell]) for cell in old if old[cell] != new[cell])
+    delta = exact_shares_delta(spark, scrambled_dir).drop("change_kind", "delta_mny")
+    assert changes and rows_of(delta) == changes

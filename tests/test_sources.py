@@ -51,6 +51,13 @@ class TestStoredTable:
         assert rows_of(table.read([1])) == [(1, "x")]
         assert rows_of(before) == [(None, "c"), (1, "a"), (2, "b")]
 
+    def test_a_write_is_superseded_once_none_of_it_is_current(self, spark, table):
+        table.replace_partitions([1, 2], self.frame(spark, (1, "x")))
+        assert table.superseded() == []
+        table.replace_partitions([None], self.frame(spark, (2, "y")))
+        (first_write,) = table.superseded()
+        assert spark.read.parquet(first_write).count() == 3
+
     def test_a_label_takes_effect_once(self, spark, table):
         for label in ("day/1.1", "1", "day/1.1"):
             table.append(self.frame(spark, (3, label)), label)
