@@ -1,3 +1,28 @@
 """Post-billing revenue extraction and regional allocation on Apache Spark."""
 
+from ledgerfold.plans.ledger import LedgerPlan
+from ledgerfold.plans.run import Pause, RunReport, resume_extraction, run_extraction
+from ledgerfold.runtime import session_builder
+from ledgerfold.settings import Mode, RunSettings, VariableNames
+from ledgerfold.sources.database import BillingDatabase
+from ledgerfold.sources.database_store import DatabaseStore
+from ledgerfold.sources.run_store import FolderStore
+from ledgerfold.sources.tables import BillingTables
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "BillingDatabase",
+    "BillingTables",
+    "DatabaseStore",
+    "FolderStore",
+    "LedgerPlan",
+    "Mode",
+    "Pause",
+    "RunReport",
+    "RunSettings",
+    "VariableNames",
+    "resume_extraction",
+    "run_extraction",
+    "session_builder",
+]

@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     source = storage.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder with the source tables as <name>.parquet")
     source.add_argument("--catalog", help="catalog database with the source tables")
-    source.add_argument("--database", type=_json_file, help="JSON file with JDBC url and properties")
+    source.add_argument("--database", type=_json_file, help="JSON file with the JDBC connection")
     storage.add_argument("--store", help="shared folder for invoices, register and audit tables")
 
     pausing = argparse.ArgumentParser(add_help=False, parents=[storage])

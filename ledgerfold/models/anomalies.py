@@ -9,35 +9,39 @@ from ledgerfold.operators.ordering import with_running_totals
 from ledgerfold.operators.skew import HotKeys
 from ledgerfold.runtime import checkpoint
 
-#: With fewer bills than this, an account is compared with the typical bill of all accounts.
-MIN_HISTORY = 3
-#: No account's yardstick is less than this part of the typical bill, so pennies never stand out.
-MIN_SCALE = 0.02
+#: From so many bills on, an account's own median is its usual amount, and is trusted in full.
+OWN_MEDIAN_BILLS = 3
+ESTABLISHED_BILLS = 5
 
 
 def score_bills(billdetails: DataFrame, flag_one_in: int = 100) -> DataFrame:
     """Score every bill and flag the highest-scoring one in ``flag_one_in``.
 
-    The score is the bill's distance from its account's median, in units of that median or of the
-    account's interquartile range, whichever is greater.
+    A bill's deviation is its distance from the account's usual amount, as a multiple of that
+    amount. Overbilling an established account is the clearest and costliest error, so there the
+    deviation is the score. All other deviations count by their logarithm. New accounts are
+    compared with the typical bill of all accounts.
     """
     bills = checkpoint(bill_totals(revenue_lines(billdetails)).drop("line_count"))
-    typical = bills.selectExpr("bigint(exp(avg(ln(1 + abs(amount_mny)))))").first()[0] or 1
+    typical = bills.selectExpr("bigint(round(exp(avg(ln(1 + abs(amount_mny))))))").first()[0] or 1
+    # The two quantiles are the two middle bills; the sketch keeps a huge account's memory bounded.
     habits = (
         bills.groupBy("account_num")
         .agg(
-            F.expr(f"count(*) >= {MIN_HISTORY} AS has_history"),
-            F.expr("percentile_approx(amount_mny, array(0.25, 0.5, 0.75)) AS quartiles"),
+            F.expr("count(*) AS bills"),
+            F.expr("percentile_approx(amount_mny, array(0.5, 0.5001)) AS middle"),
         )
         .selectExpr(
             "account_num",
-            f"if(has_history, quartiles[1], {typical}) AS usual_mny",
-            f"if(has_history, quartiles[2] - quartiles[0], {MIN_HISTORY * typical}) AS spread_mny",
+            f"bills >= {ESTABLISHED_BILLS} AS is_established",
+            f"if(bills >= {OWN_MEDIAN_BILLS}, (middle[0] + middle[1]) / 2, {typical}) AS usual_mny",
         )
     )
-    scale = f"greatest(abs(usual_mny), spread_mny, {MIN_SCALE * typical}D)"
-    scored = HotKeys.find(bills, ["account_num"]).join(bills, habits).selectExpr(
-        *BILL, "amount_mny", f"abs(amount_mny - usual_mny) / {scale} AS score"
-    )
+    deviation = f"abs(amount_mny - usual_mny) / if(usual_mny > 0, usual_mny, {typical})"
+    is_overbilled = "is_established AND usual_mny > 0 AND amount_mny > usual_mny"
+    score = f"if({is_overbilled}, {deviation}, log1p({deviation})) AS score"
+    hot_accounts = HotKeys.find(bills, ["account_num"])
+    scored = hot_accounts.join(bills, habits).selectExpr(*bills.columns, score)
     ranked = with_running_totals(scored, [], [F.desc("score"), *BILL], "amount_mny")
-    return ranked.selectExpr(*scored.columns, f"(place - 1) * {flag_one_in} < group_rows AS flagged")
+    is_flagged = f"(place - 1) * {flag_one_in} < group_rows"
+    return ranked.selectExpr(*scored.columns, f"{is_flagged} AS flagged")

@@ -36,8 +36,10 @@ def forecast_revenue(lines: DataFrame) -> DataFrame:
         .orderBy("error", "decay")
         .first()
     )
-    return forecasts.where((F.col("origin") == 0) & (F.col("decay") == (best.decay if best else 0))).select(
-        "revenue_code_id", target_month.alias("target_month"), "actual_mny", "naive_mny", "forecast_mny"
+    return (
+        forecasts.where((F.col("origin") == 0) & (F.col("decay") == (best.decay if best else 0)))
+        .withColumn("target_month", target_month)
+        .select("revenue_code_id", "target_month", "actual_mny", "naive_mny", "forecast_mny")
     )
 
 

@@ -31,10 +31,14 @@ def predict_held_out(examples: DataFrame, smoothing: float = 0.5) -> DataFrame:
     )
     vocabulary = examples.selectExpr("explode(tokens)").selectExpr("count(DISTINCT key)")
     own = "int(c.label <=> label)"
+    # A token that no other example has says nothing, and would only favour the rarest label.
+    evidence = f"""
+        filter(sort_array(map_entries(tokens)),
+               t -> exists(classes, c -> nvl(c.counts[t.key], 0) > {own} * t.value))"""
     scores = f"""
         transform(filter(classes, c -> c.counts[''] > {own}), c -> struct(
             aggregate(
-                sort_array(map_entries(tokens)),
+                {evidence},
                 ln(c.counts[''] - {own}),
                 (score, t) -> score + t.value * ln(
                     (nvl(c.counts[t.key], 0) - {own} * t.value + {smoothing}D)

@@ -18,14 +18,15 @@ def suggest_policies(plan: LedgerPlan) -> DataFrame:
     ``held_out_accuracy`` is the share of classified codes for which the model finds theirs.
     """
     predicted = predict_policies(plan)
-    accuracy = predicted.selectExpr("avg(int(prediction <=> label)) FILTER (WHERE label IS NOT NULL)")
+    accuracy = predicted.where("label IS NOT NULL").selectExpr("avg(int(prediction <=> label))")
     companies = (
         plan.tables["rev_criteria"]
         .join(plan.lookups.companies, "invoicing_co_id", "left_semi")
         .selectExpr("collect_set(invoicing_co_id)")
     )
     return (
-        predicted.withColumns({"companies": companies.scalar(), "held_out_accuracy": accuracy.scalar()})
+        predicted.withColumn("companies", companies.scalar())
+        .withColumn("held_out_accuracy", accuracy.scalar())
         .selectExpr("explode(array_except(companies, classified_by)) AS invoicing_co_id", "*")
         .selectExpr(
             "invoicing_co_id",

@@ -13,11 +13,12 @@ from ledgerfold.runtime import checkpoint
 
 #: The regional variants of a code are one product.
 _PRODUCT = f"""
-    if({HAS_REGIONAL_NAME}, left(revenue_code_name, {REGIONAL_NAME_LENGTH - 2}), revenue_code_name)"""
+    CASE WHEN {HAS_REGIONAL_NAME} THEN left(revenue_code_name, {REGIONAL_NAME_LENGTH - 2})
+         ELSE revenue_code_name END"""
 
 
 def segment_accounts(plan: LedgerPlan, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each charged account's ``segment``, and its squared ``distance`` to the segment's mean mix."""
+    """Each charged account's ``segment``, and its squared ``distance`` to the segment's mean."""
     mixes = checkpoint(_product_mixes(plan))
     if mixes.isEmpty():
         return mixes.selectExpr("account_num", "charge_mny", "0 AS segment", "0D AS distance")
@@ -27,7 +28,7 @@ def segment_accounts(plan: LedgerPlan, segments: int = 5, seed: int = 1) -> Data
     mean_of = F.map_from_arrays(
         F.lit(list(means)), F.array(*(F.lit(mean.toArray()) for mean in means.values()))
     )
-    gaps = F.zip_with(vector_to_array("mix"), mean_of[F.col("segment")], lambda own, mean: own - mean)
+    gaps = F.zip_with(vector_to_array("mix"), mean_of[F.col("segment")], lambda a, b: a - b)
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
     return assigned.select("account_num", "charge_mny", "segment", distance.alias("distance"))
 

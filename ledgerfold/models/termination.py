@@ -19,7 +19,7 @@ from ledgerfold.sources.tables import BillingTables
 #: Bill types.
 MONTHLY, FINAL, AFTER_FINAL = 1, 4, 7
 
-HISTORY_MONTHS = 6
+HISTORY_MONTHS = 12
 TRAINING_SNAPSHOTS = 3
 
 
@@ -47,7 +47,8 @@ def _snapshots(tables: BillingTables, cut_off: date, months: list[int], horizon:
     """One row per snapshot month and account that was open when the month began."""
 
     def month_of(instant: str) -> Column:
-        return F.months_between(utc_month(F.col(instant)), F.lit(cut_off)).cast("int").alias("month")
+        since_cut_off = F.months_between(utc_month(F.col(instant)), F.lit(cut_off))
+        return since_cut_off.cast("int").alias("month")
 
     accounts = (
         tables["billsummary"]
@@ -63,35 +64,35 @@ def _snapshots(tables: BillingTables, cut_off: date, months: list[int], horizon:
         revenue_lines(tables["billdetails"])
         .where((F.col("created_dtm") < utc_midnight(cut_off)) & (F.col("sum_attr_1_value") > 0))
         .groupBy("account_num", month_of("created_dtm"))
-        .agg(F.expr("struct(ln(sum(amount_mny)) AS money, ln(count(*)) AS lines) AS use"))
+        .agg(F.expr("count(*) AS charges"))
         .groupBy("account_num")
-        .agg(F.expr("map_from_entries(collect_list(struct(month, use))) AS use"))
+        .agg(F.expr("map_from_entries(collect_list(struct(month, charges))) AS charges"))
     )
+    history = f"transform(sequence(1, {HISTORY_MONTHS}), back -> charges[snapshot - back])"
     return (
         accounts.join(use, "account_num", "left")
         .withColumn("snapshot", F.explode(F.lit(months)))
         .where("opened < snapshot AND (closed < snapshot) IS NOT TRUE")
-        .selectExpr(
-            "*",
-            f"""array_compact(transform(sequence(1, {HISTORY_MONTHS}), back -> use[snapshot - back]))
-                AS recent""",
-        )
+        .selectExpr("*", f"array_compact({history}) AS past")
+        .selectExpr("*", "try_divide(aggregate(past, 0L, (a, b) -> a + b), size(past)) AS usual")
         .select(
             "account_num",
             "snapshot",
             F.expr(f"(final_bill < snapshot + {horizon}) IS TRUE AS terminated"),
-            array_to_vector(F.expr(_features())).alias("features"),
+            array_to_vector(_features()).alias("features"),
         )
     )
 
 
-def _features() -> str:
-    """How far the last three billed months lie below the account's usual ones, and its silence."""
-
-    def drop(measure: str, back: int) -> str:
-        earlier = f"sort_array(slice(recent.{measure}, {back + 2}, {HISTORY_MONTHS}))"
-        usual = f"get({earlier}, int(array_size({earlier}) / 2))"
-        return f"tanh(nvl({usual} - get(recent.{measure}, {back}), 0D))"
+def _features() -> Column:
+    """The last three months' number of charges, by itself and against the account's usual one.
 
-    drops = [drop(measure, back) for measure in ("money", "lines") for back in range(3)]
-    return f"array({', '.join(drops)}, double(use[snapshot - 1] IS NULL))"
+    Each is squeezed between -1 and 1, so that the very largest accounts do not steer the fit.
+    """
+    recent = [f"nvl(charges[snapshot - {back}], usual)" for back in (1, 2, 3)]
+    features = [
+        *(f"tanh({charges} / usual - 1)" for charges in recent),
+        *(f"1 / sqrt({charges})" for charges in [*recent, "usual"]),
+        "double(charges[snapshot - 1] IS NULL)",
+    ]
+    return F.array(*(F.expr(f"nvl({feature}, 0D)") for feature in features))

@@ -55,7 +55,8 @@ def by_ratio(share: Share = booked_share) -> Rule:
     default = F.array(_placement(F.col("ratio_region"), amount))
     failure = F.expr(f"""
         CASE WHEN total_mny = 0 THEN '{Reason.ZERO_BASE}'
-             WHEN total_mny IS NULL AND ratio_region IS NULL THEN '{Reason.NO_DEFAULT_REGION}' END""")
+             WHEN total_mny IS NULL AND ratio_region IS NULL THEN '{Reason.NO_DEFAULT_REGION}'
+        END""")
     return Rule(("RATIO",), F.when(total.isNull(), default).otherwise(shares), failure)
 
 
@@ -101,7 +102,8 @@ def post(routed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             "* EXCEPT (position, placement)",
             "placement.*",
             "nvl(position, 0) = 0 AS leads_code",
-            "if(route = 'ACCOUNT_DISCOUNT', get(charge_codes, 0), revenue_code_id) AS charge_code_id",
+            """CASE route WHEN 'ACCOUNT_DISCOUNT' THEN get(charge_codes, 0)
+                          ELSE revenue_code_id END AS charge_code_id""",
         )
     )
 

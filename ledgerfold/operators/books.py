@@ -80,7 +80,7 @@ def failure_log(books: DataFrame, key: tuple[str, ...] = BOOK) -> DataFrame:
 
 
 def failure_impact(books: DataFrame) -> DataFrame:
-    """Per company, code and reason: the extractions it fails, and those where it is the only one."""
+    """Per company, code and reason: the extractions it fails, and those it fails alone."""
     return (
         books.selectExpr("*", "size(failures) = 1 AS is_sole", "inline(failures)")
         .groupBy("invoicing_co_id", "revenue_code_id", "reason")

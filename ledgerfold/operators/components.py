@@ -15,7 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its least node. Links of different graphs never connect.
     """
-    edges = links.selectExpr("graph", "greatest(node, other) AS node", "least(node, other) AS other")
+    edges = links.selectExpr(
+        "graph", "greatest(node, other) AS node", "least(node, other) AS other"
+    )
     while True:
         edges = checkpoint(_small_star(_large_star(edges)))
         if _is_forest_of_stars(edges):

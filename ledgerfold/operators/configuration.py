@@ -55,7 +55,7 @@ def discount_links(discount_rules: DataFrame) -> DataFrame:
 
 
 def company_regions(regions: DataFrame) -> DataFrame:
-    """Per company: its ordinary ``sales_regions`` and the sorted ``criteria_regions`` of revenue."""
+    """Per company: its ordinary ``sales_regions``, and its ``criteria_regions`` for revenue."""
     return (
         regions.where("region_id IS NOT NULL")
         .groupBy("invoicing_co_id")
@@ -129,7 +129,8 @@ def adjustment_pair(variables: DataFrame, names: VariableNames) -> Column:
     """
     sides = F.split("string_value", ",", 2)
     setting = (
-        variables.where((F.col("module") == names.module) & (F.col("name") == names.adjustment_pair))
+        variables.where(F.col("module") == names.module)
+        .where(F.col("name") == names.adjustment_pair)
         .orderBy(F.desc_nulls_last("effective_date"), F.asc_nulls_last("string_value"))
         .limit(1)
         .select(F.struct(F.transform(sides, leading_integer).alias("codes")))

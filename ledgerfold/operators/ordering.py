@@ -21,9 +21,8 @@ def with_running_totals(
     """
     # The range borders come from a sample, so the cut is stored before it is read twice.
     ranges = shuffle_partitions(rows)
-    ranged = checkpoint(
-        rows.repartitionByRange(ranges, *group, *order).withColumn("range_id", F.spark_partition_id())
-    )
+    cut = rows.repartitionByRange(ranges, *group, *order)
+    ranged = checkpoint(cut.withColumn("range_id", F.spark_partition_id()))
     piece = [*group, "range_id"]
     whole = Window.partitionBy(*group)
     through = whole.orderBy("range_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -49,8 +48,7 @@ def with_running_totals(
             {"place": F.row_number().over(inside), "running_mny": F.sum(money).over(inside)}
         )
         .join(starts, piece)
-        .withColumns(
-            {"place": F.expr("rows_before + place"), "running_mny": F.expr("mny_before + running_mny")}
-        )
+        .withColumn("place", F.expr("rows_before + place"))
+        .withColumn("running_mny", F.expr("mny_before + running_mny"))
         .drop("range_id", "rows_before", "mny_before")
     )

@@ -171,7 +171,8 @@ class _Turn:
         cell = target["cell"]
         balance = cell["post_general_mny"] + F.coalesce(target["share"], F.lit(0))
         specified = F.when(self.is_specific, balance).otherwise(cell["post_specified_mny"])
-        return cell.withField("post_specified_mny", specified).withField("post_general_mny", balance)
+        cell = cell.withField("post_specified_mny", specified)
+        return cell.withField("post_general_mny", balance)
 
     def _record(self, target: Column, pool: Column) -> Column:
         cell, share = target["cell"], target["share"]

@@ -56,7 +56,9 @@ def number_extractions(
     )
     # One task numbers the list, which has a row per company, class and day.
     in_order = Window.orderBy(*(F.asc_nulls_last(name) for name in EXTRACTION))
-    placed = extractions.withColumns({"place": F.row_number().over(in_order), "last": last.scalar()})
+    placed = extractions.withColumns(
+        {"place": F.row_number().over(in_order), "last": last.scalar()}
+    )
     entry = {
         "extraction_seq": extraction_seq(run_date, new_number),
         "ext_group_id": F.lit(group),
@@ -83,7 +85,9 @@ def worklist(register: DataFrame, companies: DataFrame, group: int) -> DataFrame
     )
 
 
-def record_results(register: DataFrame, results: DataFrame, run_date: date, group: int) -> DataFrame:
+def record_results(
+    register: DataFrame, results: DataFrame, run_date: date, group: int
+) -> DataFrame:
     """Stamp the extractions in ``results`` with their status and total, the date and the run."""
     outcome = results.selectExpr("extraction_seq", "struct(status, tot_revenue_mny) AS result")
     stamps = {

@@ -26,9 +26,13 @@ class HotKeys:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, key: Sequence[str], rows_per_task: int = 250_000, sample: float = 0.002
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        rows_per_task: int = 100_000,
+        sample: float = 0.002,
     ) -> HotKeys:
-        """The keys with more than about ``rows_per_task`` rows, from a sample of the key columns."""
+        """The keys with more than about ``rows_per_task`` rows, judging by a sample."""
         limit = rows_per_task * sample
         hottest = (
             rows.select(*key)

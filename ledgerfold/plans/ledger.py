@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -90,7 +90,9 @@ class Lookups:
         run_date, names = F.lit(self._settings.run_date), self._settings.variables
         return configuration.with_defaults(companies, self.variables, run_date, names)
 
-    def _from(self, table: str, derive=lambda rows: rows) -> DataFrame:
+    def _from(
+        self, table: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         lookup = derive(self._tables[table])
         return F.broadcast(lookup) if self._tables.is_small(table) else lookup
 
@@ -108,9 +110,9 @@ class LedgerPlan:
         self.lookups = Lookups(tables, settings)
         self.share = exact_share if settings.exact_shares else booked_share
 
-    def narrowed(self, **parts: DataFrame) -> LedgerPlan:
-        """The plan over parts of its billing data, with the lookups and hot bills of the whole."""
-        plan = LedgerPlan(self.tables.replace(**parts), self.settings)
+    def limited_to(self, bills: DataFrame) -> LedgerPlan:
+        """This plan for work on the given bills only; see ``BillingTables.limited_to``."""
+        plan = LedgerPlan(self.tables.limited_to(bills.select(*BILL)), self.settings)
         plan.lookups, plan.hot_bills = self.lookups, self.hot_bills
         return plan
 
@@ -146,7 +148,8 @@ class LedgerPlan:
 
     def claimed_bills(self) -> DataFrame:
         """The bills that earlier runs claimed; each run's group is a scope."""
-        return self.bills(self.tables["inv_summary"].where("ext_group_id > 0"), F.col("ext_group_id"))
+        claimed = self.tables["inv_summary"].where("ext_group_id > 0")
+        return self.bills(claimed, F.col("ext_group_id"))
 
     def all_bills(self) -> DataFrame:
         """Every invoiced bill, whether extracted yet or not, in a single scope."""

@@ -126,15 +126,15 @@ class RunSteps:
             if(invoicing_co_name IS NULL,
                array(struct(bigint(NULL) AS revenue_code_id, '{Reason.UNKNOWN_COMPANY}' AS reason)),
                failures)""")
-        closed = self._plan.books(self._plan.slices(self._bills))
-        scope = F.lit(self._run.settings.source_group).cast("bigint")
-        # Books are few but wide. The hint joins them where they are, instead of broadcasting.
+        plan = self._plan.limited_to(self._bills)
+        closed = plan.books(plan.slices(self._bills))
+        # Books are few but wide. The hint keeps Spark from broadcasting them.
         numbered = checkpoint(
             self.worklist()
-            .withColumn("scope", scope)
             .hint("shuffle_hash")
-            .join(closed, ["scope", *EXTRACTION], "left")
-            .withColumns({"ext_group_id": F.lit(self._run.group).cast("bigint"), "failures": failures})
+            .join(closed, list(EXTRACTION), "left")
+            .withColumn("ext_group_id", F.lit(self._run.group).cast("bigint"))
+            .withColumn("failures", failures)
         )
         audit = {
             "audit_revcode": books.entries(numbered, "codes", _STAMP),
@@ -190,7 +190,9 @@ def run_extraction(
     return report
 
 
-def resume_extraction(tables: BillingTables, store: RunStore, pause: Pause | None = None) -> RunReport:
+def resume_extraction(
+    tables: BillingTables, store: RunStore, pause: Pause | None = None
+) -> RunReport:
     """Go on with the store's open run, under the settings it was started with."""
     run = store.open_run()
     if run is None:

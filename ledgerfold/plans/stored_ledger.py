@@ -25,7 +25,9 @@ def write_ledger(plan: LedgerPlan, table: StoredTable) -> None:
     _replace_groups(table, [plan.settings.source_group], plan.source_books())
 
 
-def backfill(plan: LedgerPlan, table: StoredTable, groups: Sequence[int] | None = None) -> DataFrame:
+def backfill(
+    plan: LedgerPlan, table: StoredTable, groups: Sequence[int] | None = None
+) -> DataFrame:
     """Rebuild the ledgers of earlier runs, by default all, in one pass over the bill lines.
 
     Other groups' rows are left alone. Returns the status and totals of each rebuilt extraction.
@@ -35,7 +37,8 @@ def backfill(plan: LedgerPlan, table: StoredTable, groups: Sequence[int] | None
         claimed = plan.tables["inv_summary"].where("ext_group_id > 0")
         groups = [run.ext_group_id for run in claimed.select("ext_group_id").distinct().collect()]
     bills = checkpoint(bills.where(F.col("scope").isin(list(groups))))
-    closed = checkpoint(plan.books(plan.slices(bills)).select(*BOOK, *reconciliation.CLOSING_COLUMNS))
+    slices = plan.limited_to(bills).slices(bills)
+    closed = checkpoint(plan.books(slices).select(*BOOK, *reconciliation.CLOSING_COLUMNS))
     _replace_groups(table, groups, closed)
     listed = invoices.extraction_list(bills).select(*BOOK)
     return (

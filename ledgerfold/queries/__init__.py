@@ -8,7 +8,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-_TOPICS = ("runs", "revenue", "allocation", "discounts", "ledger", "controls", "analytics", "models")
+_TOPICS = (
+    "runs",
+    "revenue",
+    "allocation",
+    "discounts",
+    "ledger",
+    "controls",
+    "analytics",
+    "models",
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

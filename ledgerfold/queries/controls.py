@@ -65,4 +65,5 @@ def bill_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monetary_unit_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of bills for auditors, with chances in proportion to their money."""
-    return audit_sample.monetary_unit_sample(BillingTables.from_parquet(spark, data_dir)["billdetails"])
+    tables = BillingTables.from_parquet(spark, data_dir)
+    return audit_sample.monetary_unit_sample(tables["billdetails"])

@@ -35,7 +35,8 @@ def prorated_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjustment_pair_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjustment discount, which goes in full to each of its cells and may open one."""
     closed = year_end_plan(spark, data_dir).source_books()
-    return proration.adjustment_shares(closed).drop("scope", "revenue_type", "pool_mny", "balance_mny")
+    shares = proration.adjustment_shares(closed)
+    return shares.drop("scope", "revenue_type", "pool_mny", "balance_mny")
 
 
 def region_cells_after_discounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ def billed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed revenue per extraction and code, with the company's allocation policy."""
     plan = year_end_plan(spark, data_dir)
-    return plan.classified(plan.code_revenue(plan.source_bills())).select(
-        *EXTRACTION, "revenue_code_id", "revenue_code_name", "orig_revenue_mny", "has_policy", *POLICY
-    )
+    codes = plan.classified(plan.code_revenue(plan.source_bills()))
+    code = ("revenue_code_id", "revenue_code_name")
+    return codes.select(*EXTRACTION, *code, "orig_revenue_mny", "has_policy", *POLICY)
 
 
 def extraction_totals(spark: SparkSession, data_dir: str) -> DataFrame:

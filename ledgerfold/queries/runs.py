@@ -1,4 +1,4 @@
-"""Whole runs, made in a new store in the shared folder so that the source tables stay as they are."""
+"""Whole runs, each made in a new store in the shared folder. The source tables stay intact."""
 
 from dataclasses import replace
 from datetime import date

@@ -14,8 +14,8 @@ from ledgerfold.sources.tables import BillingTables
 def leakage_waterfall(plan: LedgerPlan) -> DataFrame:
     """Every bill line by month and fate: waiting for the next run, or the test that drops it."""
     tables, settings = plan.tables, plan.settings
-    checked = lines.with_code_fault(lines.parse_lines(tables["billdetails"]), plan.lookups.revenue_codes)
-    judged = checked.withColumns(
+    parsed = lines.parse_lines(tables["billdetails"])
+    judged = lines.with_code_fault(parsed, plan.lookups.revenue_codes).withColumns(
         {
             "line_month": utc_month(F.col("created_dtm")),
             "line_fate": F.expr(f"if({lines.IS_REVENUE}, code_fault, 'OTHER_FEED')"),
@@ -158,6 +158,7 @@ def _stretches(tables: BillingTables, block_bits: int) -> DataFrame:
     bills = tables["billsummary"].selectExpr(*BILL, "true AS is_bill", "0L AS money")
     billed = tables["billdetails"].selectExpr(*BILL, "false", "nvl(sum_attr_1_value, 0)")
     block = Window.partitionBy("account_num", "block")
+    last_issued = F.expr("max(if(is_issued, bill_seq, NULL))").over(block.orderBy("bill_seq"))
     by_issued = block.orderBy("issued")
     return (
         bills.union(billed)
@@ -168,7 +169,7 @@ def _stretches(tables: BillingTables, block_bits: int) -> DataFrame:
             F.expr("sum(money) AS money"),
         )
         .withColumn("block", F.shiftright("bill_seq", block_bits))
-        .withColumn("issued", F.expr("max(if(is_issued, bill_seq, NULL))").over(block.orderBy("bill_seq")))
+        .withColumn("issued", last_issued)
         .groupBy("account_num", "block", "issued")
         .agg(
             F.expr("sum(if(is_issued, 0, lines)) AS lines"),

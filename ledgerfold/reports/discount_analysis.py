@@ -10,7 +10,7 @@ from ledgerfold.plans.ledger import LedgerPlan
 
 
 def rule_families(plan: LedgerPlan) -> DataFrame:
-    """Each code that a company's rules link to others, its family, and the money waiting in both."""
+    """Each code in a company's rules, its family of linked codes, and their waiting money."""
     links = (
         plan.tables["discount_rules"]
         .where("charge_revenue_code_id IS NOT NULL")
@@ -38,8 +38,8 @@ def attribute_within_bills(plan: LedgerPlan) -> DataFrame:
     bill = ("invoicing_co_id", *BILL)
     # One entry per revenue code, however many lines the bill has.
     charges = F.expr("""
-        collect_list(if(code_mny > 0,
-                        struct(revenue_code_id AS charge_code_id, code_mny AS charge_mny), NULL))""")
+        collect_list(CASE WHEN code_mny > 0
+                     THEN struct(revenue_code_id AS charge_code_id, code_mny AS charge_mny) END)""")
     targets = (
         plan.code_revenue(plan.source_bills(), per=bill)
         .withColumnRenamed("orig_revenue_mny", "code_mny")
@@ -53,9 +53,12 @@ def attribute_within_bills(plan: LedgerPlan) -> DataFrame:
         )
     )
     discount = Window.partitionBy(*bill, "discount_code_id")
-    share = truncated_share(F.col("charge_mny"), F.sum("charge_mny").over(discount), F.col("code_mny"))
+    amount, all_targets = F.col("code_mny"), F.sum("charge_mny").over(discount)
+    share = truncated_share(F.col("charge_mny"), all_targets, amount)
     is_largest = F.row_number().over(discount.orderBy(F.desc("charge_mny"), "charge_code_id")) == 1
-    residue = F.when(is_largest, F.col("code_mny") - F.sum("share").over(discount)).otherwise(0)
-    return targets.withColumn("share", F.zeroifnull(share)).select(
-        *bill, "discount_code_id", "charge_code_id", (F.col("share") + residue).alias("discount_mny")
+    residue = F.when(is_largest, amount - F.sum("share").over(discount)).otherwise(0)
+    return (
+        targets.withColumn("share", F.zeroifnull(share))
+        .withColumn("discount_mny", F.col("share") + residue)
+        .select(*bill, "discount_code_id", "charge_code_id", "discount_mny")
     )

@@ -119,9 +119,12 @@ class FolderStore:
         self._documents.append(documents, label=delivery)
 
     def park(self, run: Run) -> None:
+        if self._log.last()["event"] == "parked":
+            return
         source = run.settings.source_group
         rows = self._documents.read([source]) if self._documents.exists() else self.documents()
         self._documents.replace_partitions([source], invoices.park_other_documents(rows, source))
+        self._note("parked", run)
 
     def add_extractions(self, run: Run, pending: DataFrame) -> None:
         if not self._register.exists():
@@ -134,9 +137,10 @@ class FolderStore:
             for name, rows in audit.items()
         ]
         concurrently(self._spark, writes)
-        updated = register.record_results(self.register(), results, run.settings.run_date, run.group)
-        if run.settings.mode is Mode.ERROR:
-            updated = register.invalidate_group(updated, run.settings.source_group)
+        settings = run.settings
+        updated = register.record_results(self.register(), results, settings.run_date, run.group)
+        if settings.mode is Mode.ERROR:
+            updated = register.invalidate_group(updated, settings.source_group)
         self._register.replace(updated)
 
     def claim(self, run: Run) -> None:

@@ -65,7 +65,7 @@ class StoredTable:
         return [f"{self.path}/{write}" for write in writes if write not in in_use]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows as of now; later writes do not disturb the frame. An unwritten table is empty."""
+        """The rows as of now, undisturbed by later writes. An unwritten table is empty."""
         folders = self.folders(partitions)
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.types.items())

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerfold.keys import BILL
 from ledgerfold.runtime import concurrently
 from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS
@@ -15,6 +17,16 @@ from ledgerfold.sources.schemas import SOURCE_SCHEMAS
 #: Up to so many Parquet bytes, or so many rows, a table counts as small enough to broadcast.
 SMALL_TABLE_BYTES = 8 << 20
 SMALL_TABLE_ROWS = 200_000
+#: Up to so many bills, their keys are small enough to broadcast.
+FEW_BILLS = 500_000
+
+#: The tables that grow with the accounts, and the columns that tie their rows to a bill.
+_BILL_COLUMNS = {
+    "billdetails": ["account_num", "bill_seq"],
+    "billsummary": ["account_num", "bill_seq"],
+    "inv_summary": ["account_num", "bill_sequence"],
+    "accountattributes": ["account_num"],
+}
 
 
 @dataclass(frozen=True)
@@ -79,3 +91,20 @@ class BillingTables:
             lambda name: frames[name] if name in frames else self.read(name),
             lambda name: name not in frames and self.is_small(name),
         )
+
+    def limited_to(self, bills: DataFrame) -> BillingTables:
+        """Tables that hold at least all rows of ``bills``, given as (account, bill number).
+
+        If the bills are few, the other rows are dropped as they are read. A small run or stream
+        batch then costs a scan of the large tables, but no shuffle of them.
+        """
+        if bills.count() > FEW_BILLS:
+            return self
+        keys = bills.toDF(*BILL).distinct().selectExpr("*", "bill_seq AS bill_sequence")
+
+        def read(name: str) -> DataFrame:
+            if name not in _BILL_COLUMNS:
+                return self.read(name)
+            return self.read(name).join(F.broadcast(keys), _BILL_COLUMNS[name], "left_semi")
+
+        return BillingTables(read, self.is_small)

@@ -10,16 +10,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfold.keys import BILL
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS, TableSchema
 from ledgerfold.sources.stored_table import StoredTable
-from ledgerfold.sources.tables import BillingTables
-
-#: Batches up to this many rows have their keys broadcast.
-SMALL_BATCH_ROWS = 1_000_000
 
 
 def read_feed(
@@ -32,20 +26,6 @@ def read_feed(
     return reader.parquet(path)
 
 
-def rows_of_bills(bills: DataFrame, tables: BillingTables, *names: str) -> dict[str, DataFrame]:
-    """The named static tables, cut down to a batch's ``bills`` (account, number) if it is small.
-
-    A small batch then costs a scan of the static tables, but no shuffle of them.
-    """
-    if bills.count() > SMALL_BATCH_ROWS:
-        return {name: tables[name] for name in names}
-    keys = F.broadcast(bills.toDF(*BILL).distinct().selectExpr("*", "bill_seq AS bill_sequence"))
-    return {
-        name: tables[name].join(keys, [c for c in keys.columns if c in tables[name].columns], "semi")
-        for name in names
-    }
-
-
 class StreamJob(ABC):
     """A job with its progress and its tables in one shared folder.
 
@@ -83,5 +63,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last batch."""
 
-    def _table(self, name: str, schema: TableSchema, partition_by: str | None = None) -> StoredTable:
+    def _table(
+        self, name: str, schema: TableSchema, partition_by: str | None = None
+    ) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)

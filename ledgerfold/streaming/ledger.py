@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import month_start
 from ledgerfold.keys import BOOK, EXTRACTION
+from ledgerfold.operators.invoices import only_invoices
 from ledgerfold.operators.reconciliation import ledger
 from ledgerfold.operators.upsert import add_or_insert
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.runtime import checkpoint
 from ledgerfold.sources.schemas import EXTRACTION_DDL, LEDGER_SCHEMA, TableSchema
-from ledgerfold.streaming.job import StreamJob, rows_of_bills
+from ledgerfold.streaming.job import StreamJob
 
-_GROWING_TABLES = ("billdetails", "billsummary", "accountattributes")
 _SLICES = TableSchema(
     f"scope bigint, {EXTRACTION_DDL}, revenue_code_id bigint, account_region string, "
     "billed_mny bigint, regional_mny bigint, vat_month date",
@@ -36,12 +36,14 @@ class ProvisionalLedger(StreamJob):
         self._slices = self._table("slices", _SLICES, partition_by="vat_month")
         self._cells = self._table("ledger", _CELLS, partition_by="vat_month")
 
+    def prepare(self, documents: DataFrame) -> DataFrame:
+        return documents.where(F.col("ext_group_id") == self._plan.settings.source_group)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         vat_month = month_start(F.col("vat_date"))
-        bills = batch.select("account_num", "bill_sequence")
-        static = rows_of_bills(bills, self._plan.tables, *_GROWING_TABLES)
-        plan = self._plan.narrowed(inv_summary=batch, **static)
-        arriving = checkpoint(plan.slices(plan.source_bills()).withColumn("vat_month", vat_month))
+        plan = self._plan.limited_to(only_invoices(batch))
+        bills = plan.bills(batch, F.col("ext_group_id"))
+        arriving = checkpoint(plan.slices(bills).withColumn("vat_month", vat_month))
         months = [row.vat_month for row in arriving.select("vat_month").distinct().collect()]
         if not months:
             return

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.codes import bill_class
 from ledgerfold.functions.dates import micros, period_number
-from ledgerfold.keys import BILL
 from ledgerfold.operators.invoices import only_invoices
 from ledgerfold.settings import STANDARD_CLASSES, BillClasses
 from ledgerfold.sources.schemas import TableSchema
@@ -43,14 +42,13 @@ class BillInvoiceMatch(StreamJob):
 
     def prepare(self, billsummary: DataFrame, documents: DataFrame) -> DataFrame:
         """Both feeds as one. An invoice is filed under every period that its bill may lie in."""
-        bills = billsummary.where(bill_class(F.col("bill_type_id"), self._classes).isNotNull()).select(
-            *BILL, "bill_dtm", period_number(F.col("bill_dtm"), self._period).alias("period")
-        )
-        loaded = F.col("loaded_dtm")
+        issued, loaded = F.col("bill_dtm"), F.col("loaded_dtm")
         earliest_bill = F.timestamp_micros(F.unix_micros(loaded) - self._within)
         periods = F.sequence(*(period_number(end, self._period) for end in (earliest_bill, loaded)))
-        invoices = only_invoices(documents).select(*BILL, loaded, F.explode(periods).alias("period"))
-        return bills.unionByName(invoices, allowMissingColumns=True)
+        extracted = billsummary.where(bill_class(F.col("bill_type_id"), self._classes).isNotNull())
+        bills = extracted.withColumn("period", period_number(issued, self._period))
+        invoices = only_invoices(documents).withColumn("period", F.explode(periods))
+        return bills.unionByName(invoices, allowMissingColumns=True).select(*_TIMES.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         periods = [row.period for row in batch.select("period").distinct().collect()]

@@ -39,8 +39,9 @@ class BillingSessions(StreamJob):
         self._sessions = self._table("sessions", _SESSIONS)
 
     def prepare(self, billsummary: DataFrame) -> DataFrame:
+        class_name = bill_class(F.col("bill_type_id"), self._classes)
         return (
-            billsummary.withColumn("bill_type_name", bill_class(F.col("bill_type_id"), self._classes))
+            billsummary.withColumn("bill_type_name", class_name)
             .where("bill_type_name IS NOT NULL")
             .groupBy("bill_type_name", period_number(F.col("bill_dtm"), self._pause).alias("slot"))
             .agg(

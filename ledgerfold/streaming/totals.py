@@ -7,7 +7,7 @@ from ledgerfold.operators.invoices import extraction_list
 from ledgerfold.operators.upsert import add_or_insert
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.sources.schemas import EXTRACTION_DDL, TableSchema
-from ledgerfold.streaming.job import StreamJob, rows_of_bills
+from ledgerfold.streaming.job import StreamJob
 
 _COUNTS = TableSchema(
     f"{EXTRACTION_DDL}, invoice_count bigint, last_loaded_dtm timestamp", key=EXTRACTION
@@ -28,8 +28,7 @@ class ExtractionCounts(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         bills = batch.select("account_num", "bill_sequence")
-        static = rows_of_bills(bills, self._plan.tables, "billsummary")
-        tables = self._plan.tables.replace(inv_summary=batch, **static)
+        tables = self._plan.tables.limited_to(bills).replace(inv_summary=batch)
         arriving = extraction_list(LedgerPlan(tables, self._plan.settings).source_bills())
         merged = add_or_insert(self._counts.read(), arriving, _COUNTS.key, ["last_loaded_dtm"])
         self._counts.replace(merged, label)
@@ -47,8 +46,7 @@ class RevenueByCode(StreamJob):
         self._revenue = self._table("revenue", _REVENUE)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        static = rows_of_bills(batch.select(*BILL), self._plan.tables, "billsummary", "inv_summary")
-        tables = self._plan.tables.replace(billdetails=batch, **static)
+        tables = self._plan.tables.limited_to(batch.select(*BILL)).replace(billdetails=batch)
         plan = LedgerPlan(tables, self._plan.settings)
         arriving = plan.code_revenue(plan.source_bills())
         self._revenue.replace(add_or_insert(self._revenue.read(), arriving, _REVENUE.key), label)

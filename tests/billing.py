@@ -76,12 +76,12 @@ class Billing:
     def bill(
         self, vat_day, amounts, company=2, region="north", bill_type=1, group=0, document="IN"
     ) -> "Billing":
-        """An invoiced bill of a new account. ``region=...`` leaves the account without attributes."""
+        """An invoiced bill of a new account. With ``region=...`` it has no attributes."""
         account = f"{len(self.rows['billsummary']):06d}"
         issued = instant(vat_day or 1)
         self.add("billsummary", (account, 1, bill_type, issued))
-        vat_date = vat_day and day(vat_day)
-        self.add("inv_summary", (account, 1, f"Company {company}", vat_date, group, document, issued))
+        issuer, vat_date = f"Company {company}", vat_day and day(vat_day)
+        self.add("inv_summary", (account, 1, issuer, vat_date, group, document, issued))
         for code, amount in amounts.items():
             self.add("billdetails", (account, 1, str(code), -1, amount, None, issued))
         return self if region is ... else self.add("accountattributes", (account, region))

@@ -50,7 +50,8 @@ def _add_configuration(billing, rng):
         policies = [(code, "Y" if code in (10, 11) else "N", n, "RE") for code, n in _PLAIN.items()]
         policies += [(code, None, *policy) for code, policy in _DISCOUNTS.items()]
         policies += [(code, *values[1:]) for code, values in _FAULTY.items()]
-        policies += [(555, "N", 4, "RE"), rng.choice(policies), (rng.choice([20, 40]), "Y", 3, "RE")]
+        policies += [(555, "N", 4, "RE"), rng.choice(policies)]
+        policies += [(rng.choice([20, 40]), "Y", 3, "RE")]
         billing.add("rev_criteria", *((company, *policy) for policy in policies))
 
         rules = [(80, 30), (81, rng.choice([None, 30, 31, 10])), (103, 30), (103, 30), (700, 700)]
@@ -63,14 +64,16 @@ def _add_configuration(billing, rng):
         regions += [("7|\n7", 6, "RE"), ("88", 6, "RE"), ("11", 6, "DS")]
         billing.add("company_regions", *((company, *region) for region in regions))
         mapped = [("a", "01"), ("a", "01"), ("b", "02"), ("b", None), ("c", "02"), ("c", "01")]
-        billing.add("region_map", *((code, company, sales) for code, sales in mapped + [("d", None)]))
+        mapped += [("d", None)]
+        billing.add("region_map", *((code, company, sales) for code, sales in mapped))
 
     billing.variable("DISC_ADJ_REVENUE", text=" +90x, 091,5", since=day(2), until=day(3))
     billing.variable("DISC_ADJ_REVENUE", text="83,40", since=None)
     billing.variable("CO2_DEFAULTREGION", -5).variable("CO2_DEFAULTREGION", None, since=day(9))
     billing.variable("CO3_DEFAULTREGION", 100, until=day(200))
     billing.variable("CO2_INV_DEFAULT REVCODE", 10).variable("CO2_INV_DEFAULT REGION", 1)
-    billing.variable("CO3_INV_DEFAULT REVCODE", 40).variable("CO3_INV_DEFAULT REGION", 7, since=None)
+    billing.variable("CO3_INV_DEFAULT REVCODE", 40)
+    billing.variable("CO3_INV_DEFAULT REGION", 7, since=None)
     billing.variable("CO4_INV_DEFAULT REVCODE", 91).variable("CO4_INV_DEFAULT REGION", 0)
     billing.variable("CO4_INV_DEFAULT REGION", 1, since=day(100))
     billing.variable("CO4_INV_DEFAULT REGION", 2, since=day(100))
@@ -78,11 +81,13 @@ def _add_configuration(billing, rng):
 
 
 def _vat_day(rng):
-    return rng.choice([-5, 31, 32, 60, 150, 151, 182, 183, 274, 275, 340, 366]) + 3 * rng.randrange(3)
+    near = rng.choice([-5, 31, 32, 60, 150, 151, 182, 183, 274, 275, 340, 366])
+    return near + 3 * rng.randrange(3)
 
 
 def _add_register(billing, rng):
-    names = [f"2{3 + n % 2}-{n * 7:07d}" for n in range(30)] + ["99-12", "٢٤-0009999", "77-9999999\n"]
+    names = [f"2{3 + n % 2}-{n * 7:07d}" for n in range(30)]
+    names += ["99-12", "٢٤-0009999", "77-9999999\n"]
     for name in names:
         status = rng.choice(["SUCCESS", "SUCCESS", "FAILED", "INVALID", "PENDING"])
         processed = _mostly(rng, None if status == "PENDING" else day(1), [None])
@@ -119,7 +124,8 @@ def _add_account(billing, rng, account):
 
 
 def _line(rng):
-    code = _mostly(rng, _mostly(rng, rng.choice(list(_PLAIN)), list(_DISCOUNTS), 0.25), list(_FAULTY), 0.02)
+    sound = _mostly(rng, rng.choice(list(_PLAIN)), list(_DISCOUNTS), 0.25)
+    code = _mostly(rng, sound, list(_FAULTY), 0.02)
     text = _mostly(rng, rng.choice([f"{code}", f"00{code}", f" {code}  "]), _ODD_CODE_TEXTS, 0.05)
     size = rng.randrange(1000, 90_000) * (-1 if code in _DISCOUNTS else 1)
     amount = _mostly(rng, size, [0, 0, None, -size, size * 10**5], 0.2)

@@ -57,21 +57,22 @@ def book_all(rows, adjustment_pair, share=share):
 
 class Book:
     def __init__(self, rows, company, adjustment_pair, share):
-        self.rows, self.company, self.pair, self.share = rows, company, adjustment_pair, share
-        self.names = dict(rows["revenuecode"])
+        self.company, self.pair, self.share = company, adjustment_pair, share
+        self.names, self.variables = dict(rows["revenuecode"]), rows["config_variables"]
+        self.criteria = [row[1:] for row in rows["rev_criteria"] if row[0] == company]
+        self.regions = [row[1:] for row in rows["company_regions"] if row[0] == company and row[1]]
+        self.region_map = [(code, to) for code, c, to in rows["region_map"] if c == company and to]
+        self.rules = [row[:2] for row in rows["discount_rules"] if row[2] == company and row[1]]
         self.amounts = defaultdict(int)
         self.by_region = defaultdict(lambda: defaultdict(int))
-        self.cells, self.failures, self.outcome = {}, set(), None
+        self.policies, self.cells, self.failures, self.outcome = {}, {}, set(), None
 
     def close(self):
         self.policies = {code: self.policy(code) for code in self.amounts}
-        self.failures = {(code, reason) for code in self.amounts for reason in self.violations(code)}
+        self.failures = {(code, why) for code in self.amounts for why in self.violations(code)}
         if self.failures:
             return
-        turn = {"RE": 0, "DS": 1, "DG": 2}
-        for code in sorted(
-            self.amounts, key=lambda c: (turn.get(self.policies[c][1], 3), self.policies[c][0] or 0, c)
-        ):
+        for code in sorted(self.amounts, key=self.turn):
             try:
                 self.book(code, *self.policies[code][:2])
             except CodeFails as failure:
@@ -79,20 +80,24 @@ class Book:
         if not self.failures:
             self.reconcile()
 
+    def turn(self, code):
+        criteria, kind, _ = self.policies[code]
+        return {"RE": 0, "DS": 1, "DG": 2}.get(kind, 3), criteria or 0, code
+
     def policy(self, code):
-        found = [(r[3], r[4], r[2]) for r in self.rows["rev_criteria"] if r[:2] == (self.company, code)]
+        found = [(criteria, kind, flag) for c, flag, criteria, kind in self.criteria if c == code]
         return min(found, key=lambda policy: [(v is None, v) for v in policy], default=None)
 
     def charges(self, code):
-        rules = self.rows["discount_rules"]
-        return [c for d, c, company in rules if (d, company) == (code, self.company) and c is not None]
+        return [charge for discount, charge in self.rules if discount == code]
 
     def variable(self, name):
         today = SETTINGS.run_date
         spells = [
             (-since.toordinal(), value)
-            for _, its_name, value, _, since, until in self.rows["config_variables"]
-            if its_name == name and value is not None and since and since <= today <= (until or today)
+            for _, its_name, value, _, since, until in self.variables
+            if its_name == name and value is not None
+            if since and since <= today <= (until or today)
         ]
         return min(spells)[1] if spells else None
 
@@ -105,7 +110,7 @@ class Book:
             yield "12"
             return
         criteria, kind, flag = self.policies[code]
-        regions = [r[1] for r in self.rows["company_regions"] if (r[0], r[2]) == (self.company, None)]
+        regions = [region for region, its_criteria, _ in self.regions if its_criteria is None]
         name = self.names[code]
         if flag == "Y" or (criteria, kind) == (1, "RE"):
             if not (len(name) == 12 and name[:2] == "ET" and name[-2:] in regions):
@@ -129,8 +134,7 @@ class Book:
             return self.by_ratio(self.amounts[code])
         if criteria == 3:
             return self.by_sales_region(code, "17", "18")
-        wanted = (self.company, criteria, "RE")
-        configured = [r[1] for r in self.rows["company_regions"] if (r[0], *r[2:]) == wanted and r[1]]
+        configured = [region for region, *policy in self.regions if policy == [criteria, "RE"]]
         region = {1: self.names[code][-2:], 4: "00"}.get(criteria, min(configured, default="0"))
         return {region: self.amounts[code]}
 
@@ -152,7 +156,7 @@ class Book:
     def by_sales_region(self, code, if_none, if_unmapped):
         totals = defaultdict(int)
         for region, money in self.by_region[code].items():
-            mapped = [r[2] for r in self.rows["region_map"] if r[:2] == (region, self.company) and r[2]]
+            mapped = [sales_region for code, sales_region in self.region_map if code == region]
             if not mapped:
                 raise CodeFails(if_unmapped)
             totals[min(mapped)] += money

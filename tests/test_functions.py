@@ -35,7 +35,8 @@ def random_quotas(magnitudes):
     for _ in range(3000):
         size = rng.choice(magnitudes)
         whole = rng.randrange(1, size) * rng.choice([1, -1])
-        quotas.append((rng.randrange(-abs(whole), 2 * abs(whole)), whole, rng.randrange(-size, size)))
+        part = rng.randrange(-abs(whole), 2 * abs(whole))
+        quotas.append((part, whole, rng.randrange(-size, size)))
     return quotas
 
 
@@ -75,7 +76,8 @@ def test_currency_text(apply):
 
 def test_revenue_code_takes_ascii_digits_between_spaces_only(apply):
     cases = {"0112": 112, "  7 ": 7, "9" * 18: 10**18 - 1}
-    cases |= dict.fromkeys([None, "", " ", "X1", "-1", "+1", "1.0", "1 2", "7\n", "\t7", "٧", "0" * 19])
+    cases |= dict.fromkeys([None, "", " ", "X1", "-1", "+1", "1.0", "1 2", "0" * 19])
+    cases |= dict.fromkeys(["7\n", "\t7", "٧"])
     assert apply(codes.revenue_code, "text string", cases) == list(cases.values())
 
 

@@ -186,7 +186,8 @@ def booked(spark, tmp_path_factory):
         failures[row[0]].add(row[1:])
     outcomes = dict(rows_of(closed, "vat_date", "outcome"))
     return {
-        name: (cells[day(n)], failures[day(n)] or outcomes[day(n)]) for n, name in enumerate(CASES, 1)
+        name: (cells[day(n)], failures[day(n)] or outcomes[day(n)])
+        for n, name in enumerate(CASES, 1)
     }
 
 
@@ -218,7 +219,10 @@ def test_defaults_are_those_in_force_under_the_configured_names(spark, tmp_path)
         .variable("CODE", 100)
     )
     names = VariableNames(
-        ratio_region={9: "OWN"}, ratio_region_of_others="SHARED", plug_code={3: "CODE"}, plug_region={}
+        ratio_region={9: "OWN"},
+        ratio_region_of_others="SHARED",
+        plug_code={3: "CODE"},
+        plug_region={},
     )
     plan = billing.plan(spark, tmp_path, RunSettings(today, variables=names))
     assert rows_of(plan.lookups.company_defaults()) == [

@@ -35,7 +35,7 @@ def test_the_random_tables_reach_every_branch(expected):
 
 
 def test_cells_equal_the_sequential_ledger(books, expected):
-    cells = [(*key, *cell, *money) for key, b in expected.items() for cell, money in b.cells.items()]
+    cells = [(*key, *c, *money) for key, b in expected.items() for c, money in b.cells.items()]
     assert rows_of(reconciliation.ledger(books, EXTRACTION)) == sorted(cells)
 
 

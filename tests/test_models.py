@@ -58,18 +58,33 @@ def test_the_forecast_ignores_one_huge_month_and_the_held_out_one(spark, tmp_pat
 def test_spikes_are_among_the_flagged_percent(spark, sample):
     bills = table(models.bill_amount_anomalies(spark, sample))
     bills = bills.sort_values(["score", "account_num", "bill_seq"], ascending=[False, True, True])
-    assert list(bills.flagged) == [place < math.ceil(len(bills) / 100) for place in range(len(bills))]
+    assert (bills.flagged == (np.arange(len(bills)) < math.ceil(len(bills) / 100))).all()
     history = bills.groupby("account_num").amount_mny
-    median = history.transform("median")
-    spikes = bills[(history.transform("size") >= 6) & (median > 0) & (bills.amount_mny > 10 * median)]
+    median, count = history.transform("median"), history.transform("size")
+    spikes = bills[(count >= 6) & (median > 0) & (bills.amount_mny > 10 * median)]
     assert len(spikes) > 10 and spikes.flagged.mean() > 0.9
 
 
+def test_a_spike_outranks_refunds_and_large_new_accounts(spark, tmp_path):
+    histories = {
+        "spiking": [0, 0, 0, 10, 10, 51],
+        "refunded": [100] * 6 + [-9000],
+        "new": [90_000],
+        "mostly free": [0] * 6 + [5000],
+    }
+    billing = Billing()
+    for account, amounts in histories.items():
+        for bill, amount in enumerate(amounts):
+            billing.add("billdetails", (account, bill, None, -1, amount, None, instant()))
+    flagged = models.bill_amount_anomalies(spark, billing.save(tmp_path)).where("flagged")
+    assert rows_of(flagged, "account_num", "amount_mny", "score") == [("spiking", 51, 9.2)]
+
+
 def test_termination_risk_ranks_the_accounts_that_do_end(spark, sample):
     result = table(models.termination_risk(spark, sample))
     ended, stayed = result.terminated.sum(), (~result.terminated).sum()
-    area = (result.risk.rank()[result.terminated].sum() - ended * (ended + 1) / 2) / (ended * stayed)
-    assert area > 0.7
+    pairs_in_order = result.risk.rank()[result.terminated].sum() - ended * (ended + 1) / 2
+    assert pairs_in_order / (ended * stayed) > 0.7
 
 
 def test_termination_risk_never_sees_the_future(spark, scrambled, scrambled_dir, tmp_path):
@@ -127,7 +142,8 @@ def test_segments_are_tight_and_distances_true(spark, data_dir):
 def test_policies_are_suggested_for_the_codes_that_lack_one(spark, sample):
     result = table(models.policy_suggestion(spark, sample))
     policies = sql_result(sample, "FROM rev_criteria").to_pandas()
-    assert len(result) > 0 and result.merge(policies, on=["invoicing_co_id", "revenue_code_id"]).empty
+    assert len(result) > 0
+    assert result.merge(policies, on=["invoicing_co_id", "revenue_code_id"]).empty
     assert result.revenue_type.notna().all() and (result.held_out_accuracy > 0.7).all()
 
 

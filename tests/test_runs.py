@@ -163,7 +163,8 @@ def test_queries_from_the_command_line(spark, tmp_path, capsys):
 
 
 def test_settings_survive_the_run_log():
-    settings = RunSettings(day(5), Mode.ERROR, 9, {"ALL": (1, 2)}, VariableNames(plug_code={7: "X"}))
+    names = VariableNames(plug_code={7: "X"})
+    settings = RunSettings(day(5), Mode.ERROR, 9, {"ALL": (1, 2)}, names, exact_shares=True)
     assert RunSettings.from_json(settings.to_json()) == settings
 
 

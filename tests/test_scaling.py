@@ -17,7 +17,7 @@ from ledgerfold.queries.definitions import definition
 from ledgerfold.reports.completeness import sequence_gaps
 from ledgerfold.runtime import scratch_folder
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS
-from ledgerfold.sources.tables import BillingTables
+from ledgerfold.sources.tables import FEW_BILLS, BillingTables
 from tests.billing import SETTINGS
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -56,11 +56,11 @@ def test_a_key_with_a_third_of_all_rows_is_found_and_spread(spark, as_if_large):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(count for _, count, _ in loads) == 90_000
-    assert sum(worth for *_, worth in loads) == sum(1 + (n // 9 if n % 3 else 0) for n in range(90_000))
+    assert sum(worth for *_, worth in loads) == 90_000 + sum(n // 9 for n in range(90_000) if n % 3)
     assert max(count for _, count, _ in loads) < 30_000
 
 
-def test_the_ledger_is_the_same_with_salted_bills_and_no_broadcast(tables, scrambled_dir, as_if_large):
+def test_salting_and_shuffled_lookups_leave_the_ledger_alone(tables, scrambled_dir, as_if_large):
     plan = LedgerPlan(BillingTables(tables.read), SETTINGS)
     plan.hot_bills = HotKeys.find(tables["billdetails"], BILL, rows_per_task=8, sample=1.0)
     plan.tables = plan.tables.replace(billdetails=tables["billdetails"].repartition(3, "line_text"))
@@ -69,8 +69,11 @@ def test_the_ledger_is_the_same_with_salted_bills_and_no_broadcast(tables, scram
     assert_matches_sql(cells, scrambled_dir, definition("regional_revenue_ledger"))
 
 
-def test_the_ledger_reads_the_lines_once_and_stays_in_the_jvm(tables, as_if_large, plan_of):
-    plan = plan_of(ledger(LedgerPlan(tables, SETTINGS).source_books()))
+@pytest.mark.parametrize("hot_bills", [HotKeys(BILL), HotKeys(BILL, hashes=[1, 2], pieces=8)])
+def test_the_ledger_scans_the_lines_once_in_the_jvm(tables, as_if_large, plan_of, hot_bills):
+    ledger_plan = LedgerPlan(tables, SETTINGS)
+    ledger_plan.hot_bills = hot_bills
+    plan = plan_of(ledger(ledger_plan.source_books()))
     (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "group_attr_1" in line]
     assert "EqualTo(revenue_feed_id,-1)" in scan and "line_text" not in scan
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
@@ -82,13 +85,24 @@ def test_bucketed_lines_are_joined_where_they_lie(spark, tables, as_if_large, pl
     spark.sql("CREATE DATABASE bucketed")
     for name in SOURCE_SCHEMAS:
         writer = tables[name].write
-        (writer.bucketBy(4, *BILL) if name == "billdetails" else writer).saveAsTable(f"bucketed.{name}")
-    plans = [LedgerPlan(t, SETTINGS) for t in (tables, BillingTables.from_catalog(spark, "bucketed"))]
+        if name == "billdetails":
+            writer = writer.bucketBy(4, *BILL)
+        writer.saveAsTable(f"bucketed.{name}")
+    in_catalog = BillingTables.from_catalog(spark, "bucketed")
+    plans = [LedgerPlan(tables, SETTINGS), LedgerPlan(in_catalog, SETTINGS)]
     plain, bucketed = (plan.code_revenue(plan.source_bills()) for plan in plans)
     assert plan_of(bucketed).count("Exchange hash") == plan_of(plain).count("Exchange hash") - 1
     assert rows_of(bucketed) == rows_of(plain)
 
 
+def test_only_few_bills_are_broadcast_to_limit_the_tables(spark, tables):
+    lines = tables["billdetails"]
+    account, bill = lines.select(*BILL).first()
+    own = lines.where((lines.account_num == account) & (lines.bill_seq == bill))
+    assert rows_of(tables.limited_to(own.select(*BILL))["billdetails"]) == rows_of(own)
+    assert tables.limited_to(spark.range(FEW_BILLS + 1).selectExpr("'a'", "id")) is tables
+
+
 def test_running_totals_continue_across_ranges(spark):
     rng = random.Random(5)
     rows = [(rng.choice("aaaaaabc"), n, rng.randrange(-5, 50)) for n in range(400)]

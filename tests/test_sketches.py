@@ -1,6 +1,6 @@
 """The estimates against exact figures."""
 
-import bisect
+from bisect import bisect_left, bisect_right
 
 import pytest
 
@@ -21,7 +21,8 @@ def test_accounts_reached(spark, folder):
         FROM parsed_lines SEMI JOIN revenuecode USING (revenue_code_id)
         WHERE revenue_feed_id = -1 GROUP BY CUBE (revenue_code_id, line_month)"""
     exact = {row[:3]: row[3] for row in sql_rows(folder, with_steps(statement))}
-    estimates = {row[:3]: row[3] for row in rows_of(analytics.approx_billed_accounts(spark, folder))}
+    result = analytics.approx_billed_accounts(spark, folder)
+    estimates = {row[:3]: row[3] for row in rows_of(result)}
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[key] - count) <= max(2, 0.05 * count) for key, count in exact.items())
 
@@ -30,7 +31,8 @@ def test_bill_amount_quantiles(spark, folder):
     statement = """-- uses: tagged_lines, scoped_invoices=all_invoices
         SELECT company, class, month, list(money ORDER BY money)
         FROM (SELECT invoicing_co_id AS company, x.bill_type_name AS class, account_num, bill_seq,
-                     date_trunc('month', x.vat_date)::DATE AS month, sum(amount_mny)::BIGINT AS money
+                     date_trunc('month', x.vat_date)::DATE AS month,
+                     sum(amount_mny)::BIGINT AS money
               FROM tagged_lines GROUP BY ALL)
         GROUP BY ALL"""
     exact = {row[:3]: row[3] for row in sql_rows(folder, with_steps(statement))}
@@ -38,7 +40,7 @@ def test_bill_amount_quantiles(spark, folder):
     assert len(estimates) == 6 * len(exact)
     for *group, percent, count, amount in estimates:
         amounts = exact[tuple(group)]
-        positions = range(bisect.bisect_left(amounts, amount) + 1, bisect.bisect(amounts, amount) + 1)
+        positions = range(bisect_left(amounts, amount) + 1, bisect_right(amounts, amount) + 1)
         assert count == len(amounts)
         assert any(abs(at - count * percent / 100) <= 0.002 * count + 1 for at in positions)
 
