@@ -67,9 +67,8 @@ def tag_lines(lines: DataFrame, bills: DataFrame, hot_bills: HotKeys) -> DataFra
 
     An ordinary bill has hardly more lines than codes, so summing by bill and code first would
     cost a second shuffle of nearly all lines. They are shuffled once, with huge bills split.
-    Both sides grow with the data, so neither is ever broadcast or held in memory.
     """
-    return _with_repeats(hot_bills.join(lines, _dated(bills).hint("merge")), "1")
+    return _with_repeats(hot_bills.join(lines, _dated(bills)), "1")
 
 
 def repeat_lines(tagged: DataFrame) -> DataFrame:

@@ -26,9 +26,13 @@ from ledgerfold.operators.reconciliation import reconcile
 from ledgerfold.operators.routing import route
 from ledgerfold.operators.skew import HotKeys
 from ledgerfold.operators.validation import check_charge_rules, check_names, validate
+from ledgerfold.runtime import shuffle_partitions
 from ledgerfold.settings import BillClasses, RunSettings
 from ledgerfold.sources.tables import BillingTables
 
+#: So many bills take about 100 MB in a task's hash table.
+BILLS_PER_HASH_TABLE = 500_000
+
 
 class Lookups:
     """The configuration of a run, ready to be joined.
@@ -114,6 +118,7 @@ class LedgerPlan:
         """This plan for work on the given bills only; see ``BillingTables.limited_to``."""
         plan = LedgerPlan(self.tables.limited_to(bills.select(*BILL)), self.settings)
         plan.lookups, plan.hot_bills = self.lookups, self.hot_bills
+        plan.bill_join = _join_method(bills)
         return plan
 
     @cached_property
@@ -123,6 +128,13 @@ class LedgerPlan:
             return HotKeys(BILL)
         return HotKeys.find(self.tables["billdetails"], BILL)
 
+    @cached_property
+    def bill_join(self) -> str:
+        """How lines meet their bills. Both grow with the data, so neither is broadcast."""
+        if self.tables.is_small("inv_summary"):
+            return "shuffle_hash"
+        return _join_method(self.tables["inv_summary"])
+
     def lines(self) -> DataFrame:
         """The bill lines that are revenue and have a known code."""
         return lines.extractable_lines(self.tables["billdetails"], self.lookups.revenue_codes)
@@ -157,7 +169,7 @@ class LedgerPlan:
 
     def tagged_lines(self, bills: DataFrame) -> DataFrame:
         """The lines of the given bills, with all columns of these."""
-        return lines.tag_lines(self.lines(), bills, self.hot_bills)
+        return lines.tag_lines(self.lines(), bills.hint(self.bill_join), self.hot_bills)
 
     def code_revenue(self, bills: DataFrame, per: Sequence[str] = BOOK) -> DataFrame:
         return revenue.code_revenue(self.tagged_lines(bills), per)
@@ -203,3 +215,9 @@ class LedgerPlan:
     def source_routes(self) -> DataFrame:
         """The run's routed codes, for the rules that need no account regions."""
         return self.routed(revenue.by_extraction(self.code_revenue(self.source_bills())))
+
+
+def _join_method(bills: DataFrame) -> str:
+    """By hash, which spares sorting the lines, if each task's bills fit in memory; else by sort."""
+    fits = bills.count() <= BILLS_PER_HASH_TABLE * shuffle_partitions(bills)
+    return "shuffle_hash" if fits else "merge"

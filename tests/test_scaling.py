@@ -63,6 +63,7 @@ def test_a_key_with_a_third_of_all_rows_is_found_and_spread(spark, as_if_large):
 def test_salting_and_shuffled_lookups_leave_the_ledger_alone(tables, scrambled_dir, as_if_large):
     plan = LedgerPlan(BillingTables(tables.read), SETTINGS)
     plan.hot_bills = HotKeys.find(tables["billdetails"], BILL, rows_per_task=8, sample=1.0)
+    plan.bill_join = "merge"
     plan.tables = plan.tables.replace(billdetails=tables["billdetails"].repartition(3, "line_text"))
     assert plan.hot_bills.pieces > 1
     cells = ledger(plan.source_books()).drop("scope")
@@ -78,7 +79,15 @@ def test_the_ledger_scans_the_lines_once_in_the_jvm(tables, as_if_large, plan_of
     assert "EqualTo(revenue_feed_id,-1)" in scan and "line_text" not in scan
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
     assert plan.count("aggregate(discounts") == 1
-    assert plan.count("SortMergeJoin") == 3, "only the four growing tables meet by shuffle"
+    shuffle_joins = re.findall("SortMergeJoin|ShuffledHashJoin", plan)
+    assert len(shuffle_joins) == 3, "only the four growing tables meet by shuffle"
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1000, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_bills_are_hashed_only_if_they_fit(tables, plan_of, monkeypatch, limit, join):
+    monkeypatch.setattr("ledgerfold.plans.ledger.BILLS_PER_HASH_TABLE", limit)
+    plan = LedgerPlan(tables.replace(inv_summary=tables["inv_summary"]), SETTINGS)
+    assert join in plan_of(plan.code_revenue(plan.source_bills()))
 
 
 def test_bucketed_lines_are_joined_where_they_lie(spark, tables, as_if_large, plan_of):
