@@ -21,9 +21,11 @@ _DIALECT = {
 }
 
 
-def write_bill_lines(billdetails: DataFrame, path: str) -> None:
+def write_bill_lines(billdetails: DataFrame, path: str, lines_per_file: int = 250_000) -> None:
     """Export bill lines to a new folder, so that :func:`read_bill_lines` gives back every value."""
-    writer = billdetails.select(*_LINES.columns).write.options(**_DIALECT)
+    writer = billdetails.select(*_LINES.columns).write.options(
+        **_DIALECT, maxRecordsPerFile=lines_per_file
+    )
     writer.csv(path, lineSep="\n", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
