@@ -1,10 +1,11 @@
-"""The command line. A run exits with 1 if any of its extractions failed, so schedulers notice."""
+"""The command line. It exits with 1 if an extraction failed, and with 2 if it could not start."""
 
 from __future__ import annotations
 
 import argparse
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -19,8 +20,8 @@ from ledgerfold.settings import STANDARD_CLASSES, WAITING_GROUP, Mode, RunSettin
 from ledgerfold.sources.database import BillingDatabase
 from ledgerfold.sources.database_store import DatabaseStore
 from ledgerfold.sources.ledger_files import export_ledger
-from ledgerfold.sources.run_store import FolderStore, RunStore
-from ledgerfold.sources.schemas import SOURCE_SCHEMAS
+from ledgerfold.sources.run_store import FolderStore, NoOpenRun, RunInProgress, RunStore
+from ledgerfold.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch
 from ledgerfold.sources.tables import BillingTables
 
 
@@ -28,7 +29,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerfold").setLevel(logging.INFO)
-    return args.action(args)
+    try:
+        return args.action(args)
+    except (SchemaMismatch, RunInProgress, NoOpenRun, argparse.ArgumentError) as refusal:
+        print(f"ledgerfold: {refusal}", file=sys.stderr)
+        return 2
 
 
 def _run(args: argparse.Namespace) -> int:
@@ -57,7 +62,7 @@ def _close(report: RunReport) -> int:
 def _receive(args: argparse.Namespace) -> int:
     _, store = _open(args)
     if not isinstance(store, FolderStore):
-        raise SystemExit("a billing database receives its documents by itself")
+        raise argparse.ArgumentError(None, "a billing database receives its documents by itself")
     documents, schema = _spark().read.parquet(args.documents), SOURCE_SCHEMAS["inv_summary"]
     schema.verify(args.documents, documents.schema)
     store.receive(args.delivery, documents.select(*schema.columns))
@@ -94,7 +99,7 @@ def _open(args: argparse.Namespace) -> tuple[BillingTables, RunStore]:
         database = BillingDatabase(_spark(), **args.database)
         return database.tables(), DatabaseStore(database)
     if not args.store:
-        raise SystemExit("--tables and --catalog need a --store")
+        raise argparse.ArgumentError(None, "--tables and --catalog need a --store")
     if args.catalog:
         tables = BillingTables.from_catalog(_spark(), args.catalog)
     else:

@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import booked_share, exact_share
 from ledgerfold.keys import BILL, BOOK
-from ledgerfold.operators import allocation, configuration, invoices, lines, revenue
+from ledgerfold.operators import allocation, invoices, lines, revenue
 from ledgerfold.operators.books import open_books
 from ledgerfold.operators.proration import prorate
 from ledgerfold.operators.ratios import with_weights
@@ -26,6 +26,7 @@ from ledgerfold.operators.reconciliation import reconcile
 from ledgerfold.operators.routing import route
 from ledgerfold.operators.skew import HotKeys
 from ledgerfold.operators.validation import check_charge_rules, check_names, validate
+from ledgerfold.plans.lookups import Lookups
 from ledgerfold.runtime import shuffle_partitions
 from ledgerfold.settings import BillClasses, RunSettings
 from ledgerfold.sources.tables import BillingTables
@@ -34,73 +35,6 @@ from ledgerfold.sources.tables import BillingTables
 BILLS_PER_HASH_TABLE = 500_000
 
 
-class Lookups:
-    """The configuration of a run, ready to be joined.
-
-    No lookup has more rows than the table it comes from. It is broadcast if that table has been
-    measured as small; otherwise Spark chooses the join.
-    """
-
-    def __init__(self, tables: BillingTables, settings: RunSettings) -> None:
-        self._tables = tables
-        self._settings = settings
-
-    @cached_property
-    def companies(self) -> DataFrame:
-        return self._from("invoicingcompany")
-
-    @cached_property
-    def revenue_codes(self) -> DataFrame:
-        return self._from("revenuecode")
-
-    @cached_property
-    def policies(self) -> DataFrame:
-        return self._from("rev_criteria", configuration.policies)
-
-    @cached_property
-    def account_region_codes(self) -> DataFrame:
-        """The ids of all codes that some company may allocate by account region."""
-        return self._from(
-            "rev_criteria", lambda rows: rows.where("region_criteria = 3").select("revenue_code_id")
-        )
-
-    @cached_property
-    def discount_links(self) -> DataFrame:
-        return self._from("discount_rules", configuration.discount_links)
-
-    @cached_property
-    def company_regions(self) -> DataFrame:
-        return self._from("company_regions", configuration.company_regions)
-
-    @cached_property
-    def sales_regions(self) -> DataFrame:
-        return self._from("region_map", configuration.sales_regions)
-
-    @cached_property
-    def variables(self) -> DataFrame:
-        return self._from("config_variables")
-
-    @cached_property
-    def company_settings(self) -> DataFrame:
-        """Per company: its defaults on the run date, and the ``adjustment`` pair."""
-        names = self._settings.variables
-        pair = configuration.adjustment_pair(self._tables["config_variables"], names)
-        return self._from(
-            "invoicingcompany", lambda _: self.company_defaults().withColumn("adjustment", pair)
-        )
-
-    def company_defaults(self) -> DataFrame:
-        companies = self._tables["invoicingcompany"].select("invoicing_co_id")
-        run_date, names = F.lit(self._settings.run_date), self._settings.variables
-        return configuration.with_defaults(companies, self.variables, run_date, names)
-
-    def _from(
-        self, table: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        lookup = derive(self._tables[table])
-        return F.broadcast(lookup) if self._tables.is_small(table) else lookup
-
-
 class LedgerPlan:
     """The stages of the ledger over one set of tables. Each stage takes the one before it::
 
@@ -116,9 +50,10 @@ class LedgerPlan:
 
     def limited_to(self, bills: DataFrame) -> LedgerPlan:
         """This plan for work on the given bills only; see ``BillingTables.limited_to``."""
-        plan = LedgerPlan(self.tables.limited_to(bills.select(*BILL)), self.settings)
+        count = bills.count()
+        plan = LedgerPlan(self.tables.limited_to(bills.select(*BILL), count), self.settings)
         plan.lookups, plan.hot_bills = self.lookups, self.hot_bills
-        plan.bill_join = _join_method(bills)
+        plan.bill_join = _join_method(count / shuffle_partitions(bills))
         return plan
 
     @cached_property
@@ -133,7 +68,8 @@ class LedgerPlan:
         """How lines meet their bills. Both grow with the data, so neither is broadcast."""
         if self.tables.is_small("inv_summary"):
             return "shuffle_hash"
-        return _join_method(self.tables["inv_summary"])
+        documents = self.tables["inv_summary"]
+        return _join_method(documents.count() / shuffle_partitions(documents))
 
     def lines(self) -> DataFrame:
         """The bill lines that are revenue and have a known code."""
@@ -201,6 +137,7 @@ class LedgerPlan:
         return rows.join(self.lookups.company_settings, "invoicing_co_id", "left")
 
     def postings(self, slices: DataFrame) -> DataFrame:
+        """Where the money of each code goes, before any prorated discount."""
         routed = self.routed(self.regional_codes(slices))
         return allocation.post(self.with_company_settings(routed), allocation.all_rules(self.share))
 
@@ -209,6 +146,9 @@ class LedgerPlan:
         opened = open_books(allocation.with_balances(self.postings(slices)))
         return reconcile(prorate(opened, self.share))
 
+    def source_postings(self) -> DataFrame:
+        return self.postings(self.slices(self.source_bills()))
+
     def source_books(self) -> DataFrame:
         return self.books(self.slices(self.source_bills()))
 
@@ -217,7 +157,6 @@ class LedgerPlan:
         return self.routed(revenue.by_extraction(self.code_revenue(self.source_bills())))
 
 
-def _join_method(bills: DataFrame) -> str:
+def _join_method(bills_per_task: float) -> str:
     """By hash, which spares sorting the lines, if each task's bills fit in memory; else by sort."""
-    fits = bills.count() <= BILLS_PER_HASH_TABLE * shuffle_partitions(bills)
-    return "shuffle_hash" if fits else "merge"
+    return "shuffle_hash" if bills_per_task <= BILLS_PER_HASH_TABLE else "merge"

@@ -22,9 +22,9 @@ from ledgerfold.keys import EXTRACTION
 from ledgerfold.operators import books, invoices, reconciliation, register
 from ledgerfold.operators.failures import Reason
 from ledgerfold.plans.ledger import LedgerPlan
-from ledgerfold.runtime import checkpoint
+from ledgerfold.runtime import checkpoint, scratch_table
 from ledgerfold.settings import RunSettings
-from ledgerfold.sources.run_store import Run, RunInProgress, RunStore
+from ledgerfold.sources.run_store import NoOpenRun, Run, RunInProgress, RunStore
 from ledgerfold.sources.tables import BillingTables
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ class RunSteps:
     @cached_property
     def _bills(self) -> DataFrame:
         """Stored once, so that numbering and booking share the join and see the same bills."""
-        return checkpoint(self._plan.source_bills())
+        return scratch_table(self._plan.source_bills(), "bills")
 
     def has_extractions(self) -> bool:
         return not self._bills.isEmpty()
@@ -196,5 +196,5 @@ def resume_extraction(
     """Go on with the store's open run, under the settings it was started with."""
     run = store.open_run()
     if run is None:
-        raise LookupError("the store has no open run")
+        raise NoOpenRun("the store has no open run")
     return run_extraction(tables, store, run.settings, pause)

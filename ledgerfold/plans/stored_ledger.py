@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerfold.keys import BOOK
 from ledgerfold.operators import invoices, reconciliation
 from ledgerfold.plans.ledger import LedgerPlan
-from ledgerfold.runtime import checkpoint
+from ledgerfold.runtime import checkpoint, scratch_table
 from ledgerfold.sources.schemas import LEDGER_SCHEMA, TableSchema
 from ledgerfold.sources.stored_table import StoredTable
 
@@ -36,7 +36,7 @@ def backfill(
     if groups is None:
         claimed = plan.tables["inv_summary"].where("ext_group_id > 0")
         groups = [run.ext_group_id for run in claimed.select("ext_group_id").distinct().collect()]
-    bills = checkpoint(bills.where(F.col("scope").isin(list(groups))))
+    bills = scratch_table(bills.where(F.col("scope").isin(list(groups))), "bills")
     slices = plan.limited_to(bills).slices(bills)
     closed = checkpoint(plan.books(slices).select(*BOOK, *reconciliation.CLOSING_COLUMNS))
     _replace_groups(table, groups, closed)

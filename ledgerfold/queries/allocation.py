@@ -47,8 +47,7 @@ def allocate_by_account_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_cells_before_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross regional revenue: the cells of all allocation rules together."""
-    plan = year_end_plan(spark, data_dir)
-    return allocation.gross_cells(plan.postings(plan.slices(plan.source_bills()))).drop("scope")
+    return allocation.gross_cells(year_end_plan(spark, data_dir).source_postings()).drop("scope")
 
 
 def rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,13 @@ from ledgerfold.reports import discount_analysis
 
 def account_region_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounts offset against their charge in the accounts' regions, ``covered`` or not."""
-    plan = year_end_plan(spark, data_dir)
-    balanced = allocation.with_balances(plan.postings(plan.slices(plan.source_bills())))
+    balanced = allocation.with_balances(year_end_plan(spark, data_dir).source_postings())
     return allocation.account_region_discounts(balanced).drop("scope")
 
 
 def uncovered_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounts given in regions where their charge was not billed, and so left unallocated."""
-    plan = year_end_plan(spark, data_dir)
-    balanced = allocation.with_balances(plan.postings(plan.slices(plan.source_bills())))
+    balanced = allocation.with_balances(year_end_plan(spark, data_dir).source_postings())
     return allocation.uncovered_discounts(balanced)
 
 

@@ -7,7 +7,7 @@ from ledgerfold.operators import invoices, lines, revenue, validation
 from ledgerfold.operators.configuration import POLICY
 from ledgerfold.queries.common import year_end_plan
 from ledgerfold.reports import configuration_checks
-from ledgerfold.runtime import checkpoint
+from ledgerfold.runtime import scratch_table
 
 
 def extraction_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def revenue_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices, lines, codes and money of every extraction, also of those without lines."""
     plan = year_end_plan(spark, data_dir)
-    bills = checkpoint(plan.source_bills())
+    bills = scratch_table(plan.source_bills(), "bills")
     totals = revenue.extraction_totals(invoices.extraction_list(bills), plan.code_revenue(bills))
     return totals.drop("scope")
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on one machine may go without the setting.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and (current is None or urlparse(configured).path not in current):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerfold-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerfold-"))
     return context.getCheckpointDir()
 
 
@@ -59,6 +62,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, for large frames that are counted or joined.
+
+    Spark then knows the true size, counts rows without reading them and prunes columns.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

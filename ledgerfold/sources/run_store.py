@@ -30,6 +30,10 @@ class RunInProgress(RuntimeError):
     """The store has a run that was stopped and must be finished first."""
 
 
+class NoOpenRun(LookupError):
+    """The store has no stopped run to finish."""
+
+
 class RunStore(Protocol):
     """What a run needs of its storage. Every change is safe to repeat after a stop."""
 

@@ -92,13 +92,14 @@ class BillingTables:
             lambda name: name not in frames and self.is_small(name),
         )
 
-    def limited_to(self, bills: DataFrame) -> BillingTables:
+    def limited_to(self, bills: DataFrame, count: int | None = None) -> BillingTables:
         """Tables that hold at least all rows of ``bills``, given as (account, bill number).
 
         If the bills are few, the other rows are dropped as they are read. A small run or stream
-        batch then costs a scan of the large tables, but no shuffle of them.
+        batch then costs a scan of the large tables, but no shuffle of them. ``count`` is the
+        number of rows in ``bills``, if the caller has it already.
         """
-        if bills.count() > FEW_BILLS:
+        if (bills.count() if count is None else count) > FEW_BILLS:
             return self
         keys = bills.toDF(*BILL).distinct().selectExpr("*", "bill_seq AS bill_sequence")
 

@@ -10,7 +10,7 @@ from ledgerfold.operators.register import number_extractions
 from ledgerfold.plans.run import Pause, resume_extraction, run_extraction
 from ledgerfold.settings import Mode, RunSettings, VariableNames
 from ledgerfold.sources.ledger_files import read_export
-from ledgerfold.sources.run_store import FolderStore, RunInProgress
+from ledgerfold.sources.run_store import FolderStore, NoOpenRun, RunInProgress
 from ledgerfold.sources.stored_table import StoredTable
 from ledgerfold.sources.tables import BillingTables
 from tests.billing import SETTINGS, Billing, day, instant, write_rows
@@ -102,7 +102,7 @@ def test_a_paused_run_is_finished_from_the_store_alone(tables, open_store):
     idle = run_extraction(tables, open_store(), SETTINGS)
     assert not idle.failed() and idle.extractions().isEmpty()
     assert rows_of(report.extractions(), *RESULT) == FIRST_RUN
-    with pytest.raises(LookupError):
+    with pytest.raises(NoOpenRun):
         resume_extraction(tables, open_store())
 
 
@@ -129,6 +129,9 @@ def test_a_failure_is_mended_and_run_again_from_the_command_line(spark, tmp_path
     assert command("run", "--run-date", "2025-01-06", folder=faulty) == 1
     assert "group 5 finished" in capsys.readouterr().out
 
+    assert command("resume", folder=faulty) == 2
+    assert "no open run" in capsys.readouterr().err
+
     late = [("000000", 1, "Company 2", day(1), 0, "IN", instant(400))]
     delivery = write_rows(tmp_path / "late.parquet", "inv_summary", late)
     for _ in range(2):
