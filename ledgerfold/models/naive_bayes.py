@@ -38,7 +38,7 @@ def predict_held_out(examples: DataFrame, smoothing: float = 0.5) -> DataFrame:
     scores = f"""
         transform(filter(classes, c -> c.counts[''] > {own}), c -> struct(
             aggregate(
-                {evidence},
+                evidence,
                 ln(c.counts[''] - {own}),
                 (score, t) -> score + t.value * ln(
                     (nvl(c.counts[t.key], 0) - {own} * t.value + {smoothing}D)
@@ -46,7 +46,12 @@ def predict_held_out(examples: DataFrame, smoothing: float = 0.5) -> DataFrame:
             c.label AS label))"""
     return (
         examples.withColumns({"classes": classes.scalar(), "vocabulary": vocabulary.scalar()})
-        .selectExpr("*", "aggregate(map_values(tokens), 0L, (a, b) -> a + b) AS token_weight")
+        .selectExpr(
+            "*",
+            "aggregate(map_values(tokens), 0L, (a, b) -> a + b) AS token_weight",
+            # Through a generator, so that it is worked out per row and not again for each label.
+            f"explode(array({evidence})) AS evidence",
+        )
         .selectExpr(*examples.columns, f"{scores} AS scores")
         .selectExpr("*", "array_max(scores) AS best")
         .selectExpr(

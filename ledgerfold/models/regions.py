@@ -55,7 +55,9 @@ def _examples(plan: LedgerPlan) -> DataFrame:
         "sales_region_id AS label",
         f"""map_concat(
                 map('company ' || invoicing_co_id, 1L),
-                map_from_entries(transform(named, n -> struct(
-                    'names ' || n.named, bigint(round({_LINE_EVIDENCE} * n.lines / lines))))))
+                map_filter(
+                    map_from_entries(transform(named, n -> struct(
+                        'names ' || n.named, bigint(round({_LINE_EVIDENCE} * n.lines / lines))))),
+                    (token, weight) -> weight > 0))
             AS tokens""",
     )

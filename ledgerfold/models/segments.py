@@ -35,9 +35,10 @@ def segment_accounts(plan: LedgerPlan, segments: int = 5, seed: int = 1) -> Data
 
 def _product_mixes(plan: LedgerPlan) -> DataFrame:
     """Per account: its charges, and each product's share of them as a vector."""
-    products = plan.lookups.revenue_codes.selectExpr("revenue_code_id", f"{_PRODUCT} AS product")
     catalogue = plan.tables["revenuecode"].selectExpr(f"sort_array(collect_set({_PRODUCT}))")
-    shares = F.expr("transform(catalogue, product -> nvl(by_product[product], 0) / charge_mny)")
+    position = F.array_position(catalogue.scalar(), F.expr(_PRODUCT)).cast("int")
+    products = plan.lookups.revenue_codes.select("revenue_code_id", position.alias("product"))
+    shares = F.expr("transform(sequence(1, products), p -> nvl(by_product[p], 0) / charge_mny)")
     return (
         revenue_lines(plan.tables["billdetails"])
         .where("sum_attr_1_value > 0")
@@ -49,6 +50,6 @@ def _product_mixes(plan: LedgerPlan) -> DataFrame:
             F.expr("sum(money) AS charge_mny"),
             F.expr("map_from_entries(collect_list(struct(product, money))) AS by_product"),
         )
-        .withColumn("catalogue", catalogue.scalar())
+        .withColumn("products", F.size(catalogue.scalar()))
         .select("account_num", "charge_mny", array_to_vector(shares).alias("mix"))
     )

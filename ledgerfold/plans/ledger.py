@@ -71,9 +71,14 @@ class LedgerPlan:
         documents = self.tables["inv_summary"]
         return _join_method(documents.count() / shuffle_partitions(documents))
 
-    def lines(self) -> DataFrame:
-        """The bill lines that are revenue and have a known code."""
-        return lines.extractable_lines(self.tables["billdetails"], self.lookups.revenue_codes)
+    def lines(self, codes: DataFrame | None = None) -> DataFrame:
+        """The bill lines that are revenue and have a known code.
+
+        Work that concerns a few ``codes`` only names them here, so no other line is shuffled.
+        """
+        lookups = self.lookups
+        wanted = lookups.revenue_codes if codes is None else lookups.revenue_codes_among(codes)
+        return lines.extractable_lines(self.tables["billdetails"], wanted)
 
     def bills(
         self, documents: DataFrame, scope: Column, classes: BillClasses | None = None
@@ -103,12 +108,14 @@ class LedgerPlan:
         """Every invoiced bill, whether extracted yet or not, in a single scope."""
         return self.bills(self.tables["inv_summary"], F.lit("all"))
 
-    def tagged_lines(self, bills: DataFrame) -> DataFrame:
+    def tagged_lines(self, bills: DataFrame, codes: DataFrame | None = None) -> DataFrame:
         """The lines of the given bills, with all columns of these."""
-        return lines.tag_lines(self.lines(), bills.hint(self.bill_join), self.hot_bills)
+        return lines.tag_lines(self.lines(codes), bills.hint(self.bill_join), self.hot_bills)
 
-    def code_revenue(self, bills: DataFrame, per: Sequence[str] = BOOK) -> DataFrame:
-        return revenue.code_revenue(self.tagged_lines(bills), per)
+    def code_revenue(
+        self, bills: DataFrame, per: Sequence[str] = BOOK, codes: DataFrame | None = None
+    ) -> DataFrame:
+        return revenue.code_revenue(self.tagged_lines(bills, codes), per)
 
     def slices(self, bills: DataFrame, split_all: bool = False) -> DataFrame:
         """Revenue by account region, for all codes or only for those allocated by it."""

@@ -65,6 +65,10 @@ class Lookups:
             "invoicingcompany", lambda _: self.company_defaults().withColumn("adjustment", pair)
         )
 
+    def revenue_codes_among(self, codes: DataFrame) -> DataFrame:
+        """The revenue codes that occur in ``codes``."""
+        return self._from("revenuecode", lambda rows: rows.join(codes, "revenue_code_id", "semi"))
+
     def company_defaults(self) -> DataFrame:
         companies = self._tables["invoicingcompany"].select("invoicing_co_id")
         run_date, names = F.lit(self._settings.run_date), self._settings.variables

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.keys import EXTRACTION
-from ledgerfold.operators import invoices, lines, revenue, validation
+from ledgerfold.operators import invoices, lines, revenue
 from ledgerfold.operators.configuration import POLICY
 from ledgerfold.queries.common import year_end_plan
 from ledgerfold.reports import configuration_checks
@@ -57,22 +57,12 @@ def unclassified_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_breakdown_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed codes whose name should carry a sales region and does not."""
-    plan = year_end_plan(spark, data_dir)
-    codes = plan.classified(plan.code_revenue(plan.source_bills()))
-    flaws = ("bad_prefix", "bad_length", "bad_region")
-    return (
-        validation.check_names(codes, plan.lookups.company_regions)
-        .where("bad_name")
-        .select(*EXTRACTION, "revenue_code_id", "revenue_code_name", *flaws)
-    )
+    return configuration_checks.misnamed_codes(year_end_plan(spark, data_dir))
 
 
 def single_charge_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extractions that bill an account-region discount with more than one charge rule."""
-    plan = year_end_plan(spark, data_dir)
-    codes = plan.classified(plan.code_revenue(plan.source_bills()))
-    checked = validation.check_charge_rules(codes, plan.lookups.discount_links)
-    return validation.charge_rule_offenders(checked).drop("scope")
+    return configuration_checks.ambiguous_discounts(year_end_plan(spark, data_dir))
 
 
 def company_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

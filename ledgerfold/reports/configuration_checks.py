@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from ledgerfold.keys import COMPANY_CODE, EXTRACTION
 from ledgerfold.operators.configuration import DEFAULTS, POLICY, criteria_region, with_defaults
 from ledgerfold.operators.invoices import only_invoices
-from ledgerfold.operators.lines import tag_lines
+from ledgerfold.operators.validation import charge_rule_offenders, check_charge_rules, check_names
 from ledgerfold.plans.ledger import LedgerPlan
+from ledgerfold.runtime import checkpoint
 
 
 def unclassified_revenue(plan: LedgerPlan) -> DataFrame:
     """Per extraction, the billed codes without a policy and how many accounts they reach."""
     return (
-        plan.tagged_lines(plan.source_bills())
+        plan.tagged_lines(plan.source_bills(), _codes_lacking_a_policy(plan))
         .join(plan.lookups.policies, list(COMPANY_CODE), "left_anti")
         .groupBy(*EXTRACTION, "revenue_code_id")
         .agg(
@@ -27,6 +28,43 @@ def unclassified_revenue(plan: LedgerPlan) -> DataFrame:
     )
 
 
+def _codes_lacking_a_policy(plan: LedgerPlan) -> DataFrame:
+    """The codes for which some company with waiting documents has no policy."""
+    issuers = (
+        plan.source_documents()
+        .join(plan.lookups.companies, "invoicing_co_name")
+        .selectExpr("collect_set(invoicing_co_id)")
+    )
+    classified_by_all = (
+        plan.tables["rev_criteria"]
+        .groupBy("revenue_code_id")
+        .agg(F.expr("collect_set(invoicing_co_id) AS classified_by"))
+        .where(F.size(F.array_except(issuers.scalar(), "classified_by")) == 0)
+    )
+    return plan.tables["revenuecode"].join(classified_by_all, "revenue_code_id", "left_anti")
+
+
+def misnamed_codes(plan: LedgerPlan) -> DataFrame:
+    """Per extraction, the billed codes whose name lacks the sales region that it must carry."""
+    named = plan.lookups.policies.join(plan.lookups.revenue_codes, "revenue_code_id")
+    misnamed = check_names(named, plan.lookups.company_regions).where("bad_name")
+    flaws = ("bad_prefix", "bad_length", "bad_region")
+    return _where_billed(plan, misnamed).select(
+        *EXTRACTION, "revenue_code_id", "revenue_code_name", *flaws
+    )
+
+
+def ambiguous_discounts(plan: LedgerPlan) -> DataFrame:
+    """The extractions that bill an account-region discount with more than one charge rule."""
+    checked = check_charge_rules(plan.lookups.policies, plan.lookups.discount_links)
+    return charge_rule_offenders(_where_billed(plan, checked.where("many_charges"))).drop("scope")
+
+
+def _where_billed(plan: LedgerPlan, policies: DataFrame) -> DataFrame:
+    """Each of some policies with the waiting extractions that bill its code."""
+    return plan.code_revenue(plan.source_bills(), codes=policies).join(policies, list(COMPANY_CODE))
+
+
 def unplaced_accounts(plan: LedgerPlan) -> DataFrame:
     """Accounts billed with a code that goes by account region, though they have no sales region."""
     problem = F.expr("""
@@ -61,18 +99,16 @@ def _unplaced_lines(plan: LedgerPlan) -> DataFrame:
     """The waiting lines that go by account region and whose account has no sales region."""
     lookups = plan.lookups
     unplaced = plan.with_regions(plan.source_bills()).where("sales_region_id IS NULL")
-    lines = plan.lines().join(lookups.account_region_codes, "revenue_code_id", "left_semi")
     by_account = lookups.policies.where("region_criteria = 3 AND revenue_type IN ('RE', 'DS')")
-    tagged = tag_lines(lines, unplaced, plan.hot_bills)
-    return tagged.join(by_account, list(COMPANY_CODE), "left_semi")
+    return plan.tagged_lines(unplaced, by_account).join(by_account, list(COMPANY_CODE), "left_semi")
 
 
 def audit_configuration(plan: LedgerPlan) -> DataFrame:
     """One row per policy and finding, billed or not, with the lines and money waiting on it."""
-    waiting = plan.code_revenue(plan.source_bills(), per=["invoicing_co_id"])
+    findings = checkpoint(policy_findings(plan))
+    waiting = plan.code_revenue(plan.source_bills(), per=["invoicing_co_id"], codes=findings)
     return (
-        policy_findings(plan)
-        .join(waiting, list(COMPANY_CODE), "left")
+        findings.join(waiting, list(COMPANY_CODE), "left")
         .selectExpr(
             *COMPANY_CODE,
             "finding",
