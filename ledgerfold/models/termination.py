@@ -6,8 +6,8 @@ what each open account's last months looked like then, and whether its final bil
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +33,23 @@ def termination_risk(tables: BillingTables, cut_off: date, horizon_months: int =
     # Months count from the cut-off. A training snapshot's whole horizon lies before month 0.
     training = [-horizon_months - earlier for earlier in range(TRAINING_SNAPSHOTS)]
     snapshots = checkpoint(_snapshots(tables, cut_off, [0, *training], horizon_months))
-    examples = snapshots.where("snapshot < 0").selectExpr("features", "double(terminated) AS label")
+    examples = snapshots.where("snapshot < 0").select(
+        array_to_vector("features").alias("features"), F.expr("double(terminated) AS label")
+    )
     open_now = snapshots.where("snapshot = 0")
     rate = examples.agg(F.avg("label")).first()[0] or 0.0
     if rate in (0.0, 1.0):
         return open_now.select("account_num", "terminated", F.lit(rate).alias("risk"))
-    model = LogisticRegression(regParam=0.001, tol=1e-9, maxIter=25).fit(examples)
-    risk = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(open_now).select("account_num", "terminated", risk.alias("risk"))
+    model = LogisticRegression(regParam=0.001).fit(examples)
+    return open_now.select("account_num", "terminated", _risk(model).alias("risk"))
+
+
+def _risk(model: LogisticRegressionModel) -> Column:
+    """The fit's last digits depend on row order. Without them, scores repeat exactly."""
+    weights = F.lit(model.coefficients.toArray().round(3))
+    terms = F.zip_with("features", weights, lambda feature, weight: feature * weight)
+    log_odds = F.aggregate(terms, F.lit(round(model.intercept, 3)), lambda a, b: a + b)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _snapshots(tables: BillingTables, cut_off: date, months: list[int], horizon: int) -> DataFrame:
@@ -79,7 +88,7 @@ def _snapshots(tables: BillingTables, cut_off: date, months: list[int], horizon:
             "account_num",
             "snapshot",
             F.expr(f"(final_bill < snapshot + {horizon}) IS TRUE AS terminated"),
-            array_to_vector(_features()).alias("features"),
+            _features().alias("features"),
         )
     )
 
