@@ -1,7 +1,9 @@
 """The column groups that identify things throughout the library."""
 
+ACCOUNT = ("account_num",)
+
 #: One bill of one account.
-BILL = ("account_num", "bill_seq")
+BILL = (*ACCOUNT, "bill_seq")
 
 #: What a run takes of one company, bill class and VAT date. It passes or fails as a unit.
 EXTRACTION = ("invoicing_co_id", "bill_type_name", "vat_date")

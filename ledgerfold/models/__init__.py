@@ -1 +1 @@
-"""Models learned from billing history, to judge a month's revenue and to fill gaps in the data."""
+"""Models learned from billing history, to assess a month's revenue and to fill gaps in the data."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.keys import BILL
+from ledgerfold.keys import ACCOUNT, BILL
 from ledgerfold.operators.lines import bill_totals, revenue_lines
 from ledgerfold.operators.ordering import with_running_totals
 from ledgerfold.operators.skew import HotKeys
@@ -40,7 +40,7 @@ def score_bills(billdetails: DataFrame, flag_one_in: int = 100) -> DataFrame:
     deviation = f"abs(amount_mny - usual_mny) / if(usual_mny > 0, usual_mny, {typical})"
     is_overbilled = "is_established AND usual_mny > 0 AND amount_mny > usual_mny"
     score = f"if({is_overbilled}, {deviation}, log1p({deviation})) AS score"
-    hot_accounts = HotKeys.find(bills, ["account_num"])
+    hot_accounts = HotKeys.find(bills, ACCOUNT)
     scored = hot_accounts.join(bills, habits).selectExpr(*bills.columns, score)
     ranked = with_running_totals(scored, [], [F.desc("score"), *BILL], "amount_mny")
     is_flagged = f"(place - 1) * {flag_one_in} < group_rows"

@@ -48,15 +48,16 @@ class HotKeys:
         pieces = min(ceil(hottest[0].sampled / limit), 4 * shuffle_partitions(rows))
         return cls(key, [found.hash for found in hottest], pieces)
 
-    def join(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
-        """The inner join on the key, whatever keys are hot. ``partners`` has few rows per key.
+    def join(self, rows: DataFrame, partners: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+        """The exact join on the key, whatever keys are hot. ``partners`` has few rows per key.
 
         A hot key's rows go to the piece of the task that read them, and its partners to every
         piece. That parts even identical rows, and a task that is run again does just the same.
         """
+        how = "left" if keep_unmatched else "inner"
         if not self.hashes:
-            return rows.join(partners, list(self.key))
+            return rows.join(partners, list(self.key), how)
         pieces = F.when(F.xxhash64(*self.key).isin(*self.hashes), self.pieces).otherwise(1)
         salted = rows.withColumn("piece", F.spark_partition_id() % pieces)
         copied = partners.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return salted.join(copied, [*self.key, "piece"]).drop("piece")
+        return salted.join(copied, [*self.key, "piece"], how).drop("piece")

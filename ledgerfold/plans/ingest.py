@@ -30,14 +30,14 @@ class LineIntake:
         self._lines = StoredTable(spark, path, _LOADED, partition_by="quarantined")
 
     def load(self, delivery: str, export_path: str, revenue_codes: DataFrame) -> None:
-        """Judge and store every line of an export. A delivery that was loaded before is ignored."""
+        """Check and store every line of an export. A delivery that was loaded before is ignored."""
         lines = parse_lines(read_bill_lines(self._lines.spark, export_path))
-        judged = (
+        checked = (
             with_code_fault(lines, revenue_codes)
             .withColumn("verdict", F.expr(_VERDICT))
             .withColumn("quarantined", F.expr("int(verdict != 'ACCEPTED')"))
         )
-        self._lines.append(judged, label=delivery)
+        self._lines.append(checked, label=delivery)
 
     def accepted(self) -> DataFrame:
         """The usable lines, with their numeric ``revenue_code_id``."""

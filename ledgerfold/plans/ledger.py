@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import booked_share, exact_share
-from ledgerfold.keys import BILL, BOOK
+from ledgerfold.keys import ACCOUNT, BILL, BOOK
 from ledgerfold.operators import allocation, invoices, lines, revenue
 from ledgerfold.operators.books import open_books
 from ledgerfold.operators.proration import prorate
@@ -29,7 +29,7 @@ from ledgerfold.operators.validation import check_charge_rules, check_names, val
 from ledgerfold.plans.lookups import Lookups
 from ledgerfold.runtime import shuffle_partitions
 from ledgerfold.settings import BillClasses, RunSettings
-from ledgerfold.sources.tables import BillingTables
+from ledgerfold.sources.tables import FEW_BILLS, BillingTables
 
 #: So many bills take about 100 MB in a task's hash table.
 BILLS_PER_HASH_TABLE = 500_000
@@ -49,19 +49,23 @@ class LedgerPlan:
         self.share = exact_share if settings.exact_shares else booked_share
 
     def limited_to(self, bills: DataFrame) -> LedgerPlan:
-        """This plan for work on the given bills only; see ``BillingTables.limited_to``."""
+        """This plan for work on the given bills only, its joins chosen by measuring them."""
         count = bills.count()
         plan = LedgerPlan(self.tables.limited_to(bills.select(*BILL), count), self.settings)
         plan.lookups, plan.hot_bills = self.lookups, self.hot_bills
+        plan.hot_accounts = HotKeys.find(bills, ACCOUNT) if count > FEW_BILLS else HotKeys(ACCOUNT)
         plan.bill_join = _join_method(count / shuffle_partitions(bills))
         return plan
 
     @cached_property
     def hot_bills(self) -> HotKeys:
-        """The bills with too many lines for one task. A small table has none."""
-        if self.tables.is_small("billdetails"):
-            return HotKeys(BILL)
-        return HotKeys.find(self.tables["billdetails"], BILL)
+        """The bills with too many lines for one task."""
+        return self._hot_keys("billdetails", BILL)
+
+    @cached_property
+    def hot_accounts(self) -> HotKeys:
+        """The accounts with too many invoices for one task."""
+        return self._hot_keys("inv_summary", ACCOUNT)
 
     @cached_property
     def bill_join(self) -> str:
@@ -119,14 +123,12 @@ class LedgerPlan:
 
     def slices(self, bills: DataFrame, split_all: bool = False) -> DataFrame:
         """Revenue by account region, for all codes or only for those allocated by it."""
-        located = revenue.with_account_region(bills, self.tables["accountattributes"])
         split_codes = None if split_all else self.lookups.account_region_codes
-        return revenue.revenue_slices(self.tagged_lines(located), split_codes)
+        return revenue.revenue_slices(self.tagged_lines(self._located(bills)), split_codes)
 
     def with_regions(self, rows: DataFrame) -> DataFrame:
         """Add account region and sales region to rows with a company and an account."""
-        located = revenue.with_account_region(rows, self.tables["accountattributes"])
-        return revenue.with_sales_region(located, self.lookups.sales_regions)
+        return revenue.with_sales_region(self._located(rows), self.lookups.sales_regions)
 
     def classified(self, codes: DataFrame) -> DataFrame:
         return revenue.classify(codes, self.lookups.revenue_codes, self.lookups.policies)
@@ -163,6 +165,15 @@ class LedgerPlan:
         """The run's routed codes, for the rules that need no account regions."""
         return self.routed(revenue.by_extraction(self.code_revenue(self.source_bills())))
 
+    def _located(self, rows: DataFrame) -> DataFrame:
+        accounts = self.tables["accountattributes"]
+        return revenue.with_account_region(rows, accounts, self.hot_accounts)
+
+    def _hot_keys(self, table: str, key: Sequence[str]) -> HotKeys:
+        if self.tables.is_small(table):
+            return HotKeys(key)
+        return HotKeys.find(self.tables[table], key)
+
 
 def _join_method(bills_per_task: float) -> str:
     """By hash, which spares sorting the lines, if each task's bills fit in memory; else by sort."""

@@ -31,7 +31,7 @@ state AS (
                    sum(if(is_target AND specified > 0 AND general > 0, balance, 0))
                        OVER (PARTITION BY x)::BIGINT AS pool
             FROM candidates),
-        judged AS (
+        checked AS (
             SELECT *, balance::DOUBLE / pool::DOUBLE * amount_mny::DOUBLE / 1000 * 100 AS cents,
                    CASE WHEN fault IS NOT NULL THEN fault
                         WHEN NOT bool_or(is_target) OVER (PARTITION BY x) THEN '23'
@@ -43,7 +43,7 @@ state AS (
                            WHEN is_adjustment THEN amount_mny
                            ELSE trunc(if(cents * 10 - floor(cents) * 10 > 4, ceil(cents) / 100,
                                          floor(cents) * 10 / 1000) * 1000)::BIGINT END AS given
-            FROM judged)
+            FROM checked)
         SELECT x, turn, code, region, orig_revenue_mny,
                if(revenue_type = 'DS', coalesce(balance + given, specified), specified),
                coalesce(balance + given, general), pool, given, is_new, failure

@@ -15,7 +15,7 @@ def leakage_waterfall(plan: LedgerPlan) -> DataFrame:
     """Every bill line by month and fate: waiting for the next run, or the test that drops it."""
     tables, settings = plan.tables, plan.settings
     parsed = lines.parse_lines(tables["billdetails"])
-    judged = lines.with_code_fault(parsed, plan.lookups.revenue_codes).withColumns(
+    checked = lines.with_code_fault(parsed, plan.lookups.revenue_codes).withColumns(
         {
             "line_month": utc_month(F.col("created_dtm")),
             "line_fate": F.expr(f"if({lines.IS_REVENUE}, code_fault, 'OTHER_FEED')"),
@@ -42,7 +42,7 @@ def leakage_waterfall(plan: LedgerPlan) -> DataFrame:
         bills.unionByName(invoiced, allowMissingColumns=True).groupBy(*BILL).agg(F.expr(bill_fate))
     )
     return (
-        lines.bill_totals(judged, "line_month", "line_fate")
+        lines.bill_totals(checked, "line_month", "line_fate")
         .join(bill_fates, list(BILL), "left")
         .groupBy("line_month", F.expr("coalesce(line_fate, bill_fate, 'NO_BILL') AS fate"))
         .agg(F.expr("sum(line_count) AS line_count"), F.expr("sum(amount_mny) AS amount_mny"))

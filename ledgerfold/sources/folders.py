@@ -13,6 +13,10 @@ from pyspark.sql import SparkSession
 _VISIBLE = "[!_.]*"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Two jobs have written where only one may."""
+
+
 class Folder:
     """A path on a Hadoop file system. It can be listed, read and added to, never cleared."""
 
@@ -60,13 +64,19 @@ class Folder:
 
 
 class Journal:
-    """A numbered series of JSON entries in a folder. Each has a tag, by which it can be found."""
+    """A series of JSON entries in a folder, numbered without gaps. Each can be found by its tag."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
-    def add(self, tag: str, entry: object) -> None:
-        name = f"{self._folder.count() + 1:08d}.{quote(tag, safe='')}.json"
+    def size(self) -> int:
+        return self._folder.count()
+
+    def add(self, tag: str, entry: object, after: int) -> None:
+        """Add an entry, provided that the journal still has the size ``after`` that was seen."""
+        if self.size() != after:
+            raise ConcurrentWrite(f"another writer has added to {self._folder.path}")
+        name = f"{after + 1:08d}.{quote(tag, safe='')}.json"
         self._folder.add_text(name, json.dumps(entry, indent=1))
 
     def has(self, tag: str) -> bool:
@@ -74,5 +84,10 @@ class Journal:
 
     def last(self) -> Any:
         """The newest entry, or None if there is none."""
-        names = self._folder.names(f"{self._folder.count():08d}.*")
-        return json.loads(self._folder.read_text(names[0])) if names else None
+        size = self.size()
+        if size == 0:
+            return None
+        names = self._folder.names(f"{size:08d}.*")
+        if len(names) != 1:
+            raise ConcurrentWrite(f"entries of {self._folder.path} are doubled or missing")
+        return json.loads(self._folder.read_text(names[0]))

@@ -97,6 +97,8 @@ class FolderStore:
 
     def begin(self, settings: RunSettings) -> Run:
         run = Run(register.next_group(self.documents(), self.register()), settings)
+        if self.open_run() is not None:
+            raise RunInProgress("another run has begun in this store")
         self._note("begun", run)
         return run
 
@@ -154,4 +156,4 @@ class FolderStore:
 
     def _note(self, event: str, run: Run) -> None:
         entry = {"event": event, "group": run.group, "settings": run.settings.to_json()}
-        self._log.add(f"{run.group}-{event}", entry)
+        self._log.add(f"{run.group}-{event}", entry, after=self._log.size())

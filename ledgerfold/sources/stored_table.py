@@ -8,7 +8,8 @@ file, which lists the folders that make up the table from then on::
     ledger/_commits/00000001.3f9c....json
 
 Nothing is ever deleted. Folders that the newest commit does not list are history, to be kept
-or expired by the storage's retention policy. A table has one writer at a time.
+or expired by the storage's retention policy; commit files must stay. A table has one writer at
+a time, and a write that another has overtaken is refused.
 """
 
 from __future__ import annotations
@@ -90,6 +91,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, retired: Callable[[str], bool], label: str | None) -> None:
         if label is not None and self.has_applied(label):
             return
+        commits_seen = self._commits.size()
         kept = [folder for folder in self._current() if not retired(folder)]
         write_id = uuid.uuid4().hex
         attempt = f"write={write_id}"
@@ -100,7 +102,7 @@ class StoredTable:
         added = [attempt]
         if self.partition_by:
             added = [f"{attempt}/{name}" for name in Folder(self.spark, target).names()]
-        self._commits.add(write_id if label is None else label, kept + added)
+        self._commits.add(write_id if label is None else label, kept + added, after=commits_seen)
 
     def _current(self) -> list[str]:
         return self._commits.last() or []

@@ -206,6 +206,17 @@ def test_prorated_discounts_need_a_usable_adjustment_pair(spark, tmp_path, setti
     assert rows_of(log, "revenue_code_id", "reason") == [(SPECIFIC, reason)]
 
 
+def test_the_adjustment_opens_its_cell_only_if_it_has_a_target(spark, tmp_path):
+    billing = configuration().variable("DISC_ADJ_REVENUE", text=f"{ADJUSTMENT},555", since=day(1))
+    billing.bill(1, {ADJUSTMENT: -7}).bill(2, {ADJUSTMENT: -7, ADJUSTED: 10})
+    closed = checkpoint(billing.plan(spark, tmp_path).source_books())
+    assert rows_of(books.failure_log(closed), "vat_date", "reason") == [(day(1), "23")]
+    assert rows_of(reconciliation.ledger(closed), "vat_date", *CELL, "post_general_mny") == [
+        (day(2), ADJUSTED, "01", 3),
+        (day(2), 555, "01", 0),
+    ]
+
+
 def test_defaults_are_those_in_force_under_the_configured_names(spark, tmp_path):
     today = date(2024, 6, 1)
     billing = (

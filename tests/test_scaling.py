@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.keys import BILL
+from ledgerfold.keys import ACCOUNT, BILL
 from ledgerfold.operators.components import connected_components
 from ledgerfold.operators.ordering import with_running_totals
 from ledgerfold.operators.reconciliation import ledger
@@ -63,9 +63,10 @@ def test_a_key_with_a_third_of_all_rows_is_found_and_spread(spark, as_if_large):
 def test_salting_and_shuffled_lookups_leave_the_ledger_alone(tables, scrambled_dir, as_if_large):
     plan = LedgerPlan(BillingTables(tables.read), SETTINGS)
     plan.hot_bills = HotKeys.find(tables["billdetails"], BILL, rows_per_task=8, sample=1.0)
+    plan.hot_accounts = HotKeys.find(tables["inv_summary"], ACCOUNT, rows_per_task=7, sample=1.0)
     plan.bill_join = "merge"
     plan.tables = plan.tables.replace(billdetails=tables["billdetails"].repartition(3, "line_text"))
-    assert plan.hot_bills.pieces > 1
+    assert plan.hot_bills.pieces > 1 and plan.hot_accounts.pieces > 1
     cells = ledger(plan.source_books()).drop("scope")
     assert_matches_sql(cells, scrambled_dir, definition("regional_revenue_ledger"))
 

@@ -3,10 +3,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerfold.plans import deliveries, stored_ledger
 from ledgerfold.plans.ingest import LineIntake
 from ledgerfold.sources.bill_line_files import read_bill_lines, write_bill_lines
+from ledgerfold.sources.folders import ConcurrentWrite
 from ledgerfold.sources.ledger_files import export_ledger, read_export
 from ledgerfold.sources.schemas import LEDGER_SCHEMA, SOURCE_SCHEMAS, SchemaMismatch, TableSchema
 from ledgerfold.sources.stored_table import StoredTable
@@ -63,6 +65,19 @@ class TestStoredTable:
             table.append(self.frame(spark, (3, label)), label)
         assert rows_of(table.read([3])) == [(3, "1"), (3, "day/1.1")]
 
+    def test_a_write_that_was_overtaken_is_refused(self, spark, table, monkeypatch):
+        save = DataFrameWriter.save
+
+        def save_slowly(*args, **options):
+            monkeypatch.undo()
+            table.append(self.frame(spark, (4, "faster")))
+            save(*args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "save", save_slowly)
+        with pytest.raises(ConcurrentWrite):
+            table.append(self.frame(spark, (4, "slower")))
+        assert rows_of(table.read([4])) == [(4, "faster")]
+
     def test_a_failed_write_changes_nothing(self, table):
         broken = table.read().selectExpr("part", "string(raise_error('made up')) AS value")
         with pytest.raises(Exception, match="made up"):
