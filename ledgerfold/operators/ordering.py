@@ -24,6 +24,7 @@ def with_running_totals(
     cut = rows.repartitionByRange(ranges, *group, *order)
     ranged = checkpoint(cut.withColumn("range_id", F.spark_partition_id()))
     piece = [*group, "range_id"]
+    # These two windows run over one row per range, not over the data.
     whole = Window.partitionBy(*group)
     through = whole.orderBy("range_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = (

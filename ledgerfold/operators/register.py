@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.arrays import sum_of
 from ledgerfold.functions.codes import extraction_seq, extraction_seq_parts
 from ledgerfold.keys import EXTRACTION
 from ledgerfold.sources.schemas import REGISTER_SCHEMA
@@ -54,11 +55,7 @@ def number_extractions(
         .when(place == 1, 1)
         .otherwise(F.greatest(last_number, F.lit(1)) + place - 1)
     )
-    # One task numbers the list, which has a row per company, class and day.
-    in_order = Window.orderBy(*(F.asc_nulls_last(name) for name in EXTRACTION))
-    placed = extractions.withColumns(
-        {"place": F.row_number().over(in_order), "last": last.scalar()}
-    )
+    placed = _with_place(extractions).withColumn("last", last.scalar())
     entry = {
         "extraction_seq": extraction_seq(run_date, new_number),
         "ext_group_id": F.lit(group),
@@ -67,6 +64,16 @@ def number_extractions(
     return as_register(placed.withColumns(entry))
 
 
+def _with_place(extractions: DataFrame) -> DataFrame:
+    """Each company and class counts its own days, going on from the series before it."""
+    series = F.struct("invoicing_co_id", "bill_type_name")
+    counts = extractions.groupBy(series.alias("series")).count()
+    sizes = counts.selectExpr("collect_list(struct(series, count))")
+    before = sum_of(F.col("sizes"), lambda other: F.when(other["series"] < series, other["count"]))
+    within = F.row_number().over(Window.partitionBy(series).orderBy(F.asc_nulls_last("vat_date")))
+    return extractions.withColumn("sizes", sizes.scalar()).withColumn("place", before + within)
+
+
 def worklist(register: DataFrame, companies: DataFrame, group: int) -> DataFrame:
     """The unprocessed extractions: the run's own, and each ``leftover`` of a stopped run."""
     return (

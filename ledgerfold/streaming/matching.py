@@ -1,6 +1,6 @@
 """Pairing bills with their invoices, to see which bills get none in time."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +65,8 @@ class BillInvoiceMatch(StreamJob):
 
     def result(self) -> DataFrame:
         return self._matches.read().drop("period")
+
+    def overdue(self, now: datetime) -> DataFrame:
+        """The bills without an invoice whose time for one has run out."""
+        waited = F.unix_micros(F.lit(now)) - F.unix_micros("bill_dtm")
+        return self.result().where(F.isnull("loaded_dtm") & (waited > self._within))

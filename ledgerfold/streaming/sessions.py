@@ -1,6 +1,6 @@
 """Bursts of bill production. When one has ended, an extraction can start."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ class BillingSessions(StreamJob):
 
     A session window by class would send nearly all bills to one task. Instead the state holds one
     row per class and time slot as long as the pause. A slot's bills always share a session, so
-    sessions are joined up from slots, and a late bill can still bridge two of them.
+    sessions are joined up from slots, and a late bill can still bridge two of them. That state is
+    tiny, so start the job with few shuffle partitions: Spark keeps a state store for each.
     """
 
     output_mode = "complete"
@@ -69,3 +70,8 @@ class BillingSessions(StreamJob):
 
     def result(self) -> DataFrame:
         return self._sessions.read()
+
+    def ended(self, now: datetime) -> DataFrame:
+        """The sessions that a bill issued from ``now`` on cannot prolong."""
+        silence = F.unix_micros(F.lit(now)) - F.unix_micros("last_dtm")
+        return self.result().where(silence > micros(self._pause))

@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import accumulate, pairwise
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,9 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
     assert spark.conf.get("spark.checkpoint.dir", "") in first
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
