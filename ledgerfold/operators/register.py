@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import sum_of
 from ledgerfold.functions.codes import extraction_seq, extraction_seq_parts
-from ledgerfold.keys import EXTRACTION
 from ledgerfold.sources.schemas import REGISTER_SCHEMA
 
 
