@@ -54,5 +54,5 @@ def extraction_seq(run_date: date, number: Column) -> Column:
 
 def extraction_seq_parts(seq: Column) -> tuple[Column, Column]:
     """Year and number of a register name; both null if it has another form."""
-    well_formed = F.when(seq.rlike(r"\A[0-9]{2}-[0-9]{7}\z"), seq)
-    return well_formed.substr(1, 2).cast("int"), well_formed.substr(4, 7).cast("int")
+    well_formed = F.when(seq.rlike(r"\A[0-9]{2}-[0-9]{7,18}\z"), seq)
+    return well_formed.substr(1, 2).cast("int"), well_formed.substr(4, 18).cast("bigint")

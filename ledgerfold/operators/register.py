@@ -46,7 +46,9 @@ def number_extractions(
     exception: it gets number 1.
     """
     year, number = extraction_seq_parts(F.col("extraction_seq"))
-    last = register.select(F.struct(F.max(year).alias("year"), F.max(number).alias("number")))
+    # A number beyond seven digits is taken for a slip, unless a run gave it along with a count.
+    given = as_register(register).where("length(extraction_seq) = 10 OR invoice_count IS NOT NULL")
+    last = given.select(F.struct(F.max(year).alias("year"), F.max(number).alias("number")))
     last_year, last_number = F.expr("nvl(last.year, 0)"), F.expr("nvl(last.number, 0)")
     place = F.col("place")
     new_number = (

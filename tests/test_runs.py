@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from ledgerfold.cli import main
-from ledgerfold.operators.register import number_extractions
+from ledgerfold.keys import EXTRACTION
+from ledgerfold.operators.register import as_register, number_extractions
 from ledgerfold.plans.run import Pause, resume_extraction, run_extraction
 from ledgerfold.settings import Mode, RunSettings, VariableNames
 from ledgerfold.sources.ledger_files import read_export
@@ -63,7 +64,7 @@ def open_store(spark, tmp_path, tables):
         ([], [1, 2, 3]),
         (["25-0000005", "24-0000900"], [901, 902, 903]),
         (["24-0000900"], [1, 901, 902]),
-        (["26-0000005", "99-999"], [6, 7, 8]),
+        (["26-0000005", "99-999", "25-12345678"], [6, 7, 8]),
     ],
 )
 def test_numbering(spark, history, numbers):
@@ -78,6 +79,15 @@ def test_numbering(spark, history, numbers):
     ]
 
 
+def test_no_number_is_given_twice_once_seven_digits_run_out(spark):
+    register = as_register(spark.createDataFrame([("25-9999999",)], "extraction_seq string"))
+    extraction = spark.createDataFrame([(2, "PERIODIC", day(1), 0)], [*EXTRACTION, "invoice_count"])
+    for group in (1, 2):
+        pending = number_extractions(extraction, register, SETTINGS.run_date, group)
+        register = register.union(pending)
+    assert rows_of(register, "extraction_seq")[:2] == [("25-10000000",), ("25-10000001",)]
+
+
 def test_a_paused_run_is_finished_from_the_store_alone(tables, open_store):
     run_extraction(tables, open_store(), SETTINGS, Pause.AFTER_REGISTERING)
     assert rows_of(open_store().register(), "status") == [("PENDING",)] * 5
