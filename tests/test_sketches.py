@@ -45,6 +45,17 @@ def test_bill_amount_quantiles(spark, folder):
         assert any(abs(at - count * percent / 100) <= 0.002 * count + 1 for at in positions)
 
 
+def test_heavy_accounts(spark, folder):
+    statement = """-- uses: parsed_lines
+        SELECT line_month, account_num, sum(count(*)) OVER (PARTITION BY line_month)::INT, count(*)
+        FROM parsed_lines GROUP BY line_month, account_num"""
+    exact = {row[:3]: row[3] for row in sql_rows(folder, with_steps(statement))}
+    found = {row[:3]: row[3] for row in rows_of(analytics.approx_heavy_accounts(spark, folder))}
+    assert {key for key, lines in exact.items() if lines >= 0.005 * key[2]} <= set(found)
+    for key, estimate in found.items():
+        assert exact[key] >= 0.004 * key[2] and abs(estimate - exact[key]) <= 0.001 * key[2]
+
+
 def test_heavy_accounts_among_far_more_accounts_than_counters(spark):
     account = """CASE WHEN id % 3 = 0 THEN 'a third'
                       WHEN id % 600 IN (1, 2, 4) THEN ''
