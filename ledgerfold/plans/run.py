@@ -62,9 +62,14 @@ class RunReport:
         return self.store.audit_table(name).where(F.col("ext_group_id") == self.group)
 
     def successful_ledger(self) -> DataFrame:
-        """The cells that go to accounting, with their company, class and VAT date."""
+        """The cells that go to accounting, with their company, class and VAT date.
+
+        A leftover that repeats another extraction has the same money, which must go only once.
+        """
         successful = self._processed().where("status = 'SUCCESS'")
-        extractions = successful.select("extraction_seq", *EXTRACTION)
+        extractions = successful.groupBy(*EXTRACTION).agg(
+            F.expr("max(extraction_seq) AS extraction_seq")
+        )
         return self.audit_table("audit_byregion").join(extractions, "extraction_seq")
 
     def failed(self) -> bool:

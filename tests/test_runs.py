@@ -104,6 +104,7 @@ def test_a_paused_run_is_finished_from_the_store_alone(tables, open_store):
     report = resume_extraction(tables, open_store())
     assert groups(open_store()) == [5, 5, 5, -1, 0]
     assert report.failed()
+    assert rows_of(report.successful_ledger(), "vat_date", "post_general_mny") == [(day(1), 100)]
     assert rows_of(report.audit_table("failure_log"), "extraction_seq", "reason") == [
         ("24-0000008", "10"),
         ("25-0000009", "12"),
