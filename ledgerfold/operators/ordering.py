@@ -11,9 +11,9 @@ from ledgerfold.runtime import checkpoint, shuffle_partitions
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], money: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: str
 ) -> DataFrame:
-    """Add ``place`` (from 1), ``running_mny``, ``group_rows`` and ``group_mny`` within each group.
+    """Add ``place`` (from 1), ``running_total``, ``group_rows`` and ``group_total`` per group.
 
     A plain window would sort a whole group in one task. Here the rows are cut into equal ranges
     of the order; a range is numbered on its own, starting from the totals of the ranges before
@@ -29,13 +29,13 @@ def with_running_totals(
     through = whole.orderBy("range_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = (
         ranged.groupBy(*piece)
-        .agg(F.count("*").alias("range_rows"), F.sum(money).alias("range_mny"))
+        .agg(F.count("*").alias("range_rows"), F.sum(amount).alias("range_total"))
         .select(
             *piece,
             (F.sum("range_rows").over(through) - F.col("range_rows")).alias("rows_before"),
-            (F.sum("range_mny").over(through) - F.col("range_mny")).alias("mny_before"),
+            (F.sum("range_total").over(through) - F.col("range_total")).alias("total_before"),
             F.sum("range_rows").over(whole).alias("group_rows"),
-            F.sum("range_mny").over(whole).alias("group_mny"),
+            F.sum("range_total").over(whole).alias("group_total"),
         )
     )
     inside = (
@@ -46,10 +46,10 @@ def with_running_totals(
     return (
         ranged.repartitionById(ranges, "range_id")
         .withColumns(
-            {"place": F.row_number().over(inside), "running_mny": F.sum(money).over(inside)}
+            {"place": F.row_number().over(inside), "running_total": F.sum(amount).over(inside)}
         )
         .join(starts, piece)
         .withColumn("place", F.expr("rows_before + place"))
-        .withColumn("running_mny", F.expr("mny_before + running_mny"))
-        .drop("range_id", "rows_before", "mny_before")
+        .withColumn("running_total", F.expr("total_before + running_total"))
+        .drop("range_id", "rows_before", "total_before")
     )

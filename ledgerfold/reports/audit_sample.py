@@ -16,17 +16,17 @@ def monetary_unit_sample(billdetails: DataFrame, points: int = 1000) -> DataFram
     bills = bill_totals(revenue_lines(billdetails)).where("amount_mny > 0").drop("line_count")
 
     def points_below(position: str) -> str:
-        total = "CAST(group_mny AS decimal(19,0))"
+        total = "CAST(group_total AS decimal(19,0))"
         return f"({2 * points} * CAST({position} AS decimal(19,0)) + {total} - 1) div (2 * {total})"
 
     return (
-        with_running_totals(bills, group=[], order=BILL, money="amount_mny")
-        .selectExpr("*", "running_mny - amount_mny AS start_mny")
+        with_running_totals(bills, group=[], order=BILL, amount="amount_mny")
+        .selectExpr("*", "running_total - amount_mny AS start_mny")
         .selectExpr(
             *BILL,
             "amount_mny",
             "start_mny",
-            f"{points_below('running_mny')} - {points_below('start_mny')} AS hits",
+            f"{points_below('running_total')} - {points_below('start_mny')} AS hits",
         )
         .where("hits > 0")
     )

@@ -87,18 +87,18 @@ def revenue_concentration(accounts: DataFrame) -> DataFrame:
         accounts.where("revenue_mny > 0"),
         group=["invoicing_co_id"],
         order=[F.desc("revenue_mny"), "account_num"],
-        money="revenue_mny",
+        amount="revenue_mny",
     )
-    before = F.expr("CAST(running_mny - revenue_mny AS decimal(19,0))")
-    total = F.expr("CAST(group_mny AS decimal(19,0))")
+    before = F.expr("CAST(running_total - revenue_mny AS decimal(19,0))")
+    total = F.expr("CAST(group_total AS decimal(19,0))")
     tiers = (F.when(before * 100 < total * limit, tier) for tier, limit in TIER_LIMITS.items())
     return ranked.select(
         "invoicing_co_id",
         "account_num",
         "revenue_mny",
         "place",
-        "running_mny",
-        F.expr("running_mny / group_mny AS running_share"),
+        F.col("running_total").alias("running_mny"),
+        F.expr("running_total / group_total AS running_share"),
         F.coalesce(*tiers, F.lit(LAST_TIER)).alias("tier"),
     )
 
