@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import uuid
-from collections.abc import Callable, Iterable
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerfold.sources.folders import Folder
+
 T = TypeVar("T")
 
 #: Tuning only: results do not depend on any of these.
@@ -38,16 +43,15 @@ def session_builder(app_name: str = "ledgerfold") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session that runs on one machine may go without the setting.
+    Without the setting it is the folder given to ``setCheckpointDir``, or else one in the SQL
+    warehouse, which a cluster must share as well.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if configured and (current is None or urlparse(configured).path not in current):
         context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerfold-"))
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -77,6 +81,35 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold some SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, installed there or not."""
+    package = Path(__file__).parent
+    name = f"{package.name}-modules.zip"
+    shipped = any(file.endswith(name) for file in spark.sparkContext.listFiles)
+    if shipped or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, scratch_folder(spark, "modules"))
+    folder.add_file(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group."""
     with ThreadPoolExecutor() as pool:

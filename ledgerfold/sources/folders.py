@@ -1,4 +1,4 @@
-"""Listings and small text files on whatever file system Spark is configured for."""
+"""Listings and small files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -45,13 +45,13 @@ class Folder:
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
+    def add_file(self, name: str, content: bytes) -> None:
         """Add a new file, which appears whole or not at all."""
         target = self._hadoop_path(self._root, name)
         draft = self._hadoop_path(self._root, f"_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
@@ -77,7 +77,7 @@ class Journal:
         if self.size() != after:
             raise ConcurrentWrite(f"another writer has added to {self._folder.path}")
         name = f"{after + 1:08d}.{quote(tag, safe='')}.json"
-        self._folder.add_text(name, json.dumps(entry, indent=1))
+        self._folder.add_file(name, json.dumps(entry, indent=1).encode())
 
     def has(self, tag: str) -> bool:
         return bool(self._folder.names(f"????????.{quote(tag, safe='')}.json"))
