@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.documents import KEY, Carried
-from ledgerfold.llm.shuffles import salted_lookup, stored
+from ledgerfold.llm.shuffles import stored
 from ledgerfold.operators.components import connected_components
+from ledgerfold.operators.skew import salted_lookup
 
 
 def components(links: DataFrame) -> DataFrame:

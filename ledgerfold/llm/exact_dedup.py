@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.classes import judge_by_class
 from ledgerfold.llm.documents import KEY, WHITE_SPACE, Carried, id_of, keyed_texts
-from ledgerfold.llm.shuffles import salted_lookup, stored
+from ledgerfold.llm.shuffles import stored
+from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.runtime import scratch_folder
 from ledgerfold.sources.folders import Folder
 

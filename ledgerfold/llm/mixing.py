@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.documents import KEY, WHITE_SPACE, Carried, whole_text
-from ledgerfold.llm.shuffles import salted_lookup, stored
+from ledgerfold.llm.shuffles import stored
 from ledgerfold.operators.ordering import with_running_totals
+from ledgerfold.operators.skew import salted_lookup
 
 #: Up to so many sources, their plan of five numbers each is broadcast.
 BROADCAST_SOURCES = 100_000

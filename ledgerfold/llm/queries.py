@@ -7,8 +7,10 @@ compared row by row.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import bpe, mixing, secret_scan, simhash
+from ledgerfold.llm import bpe, mixing, secret_scan, simhash, toxicity
 from ledgerfold.llm.exact_dedup import DigestIndex
+from ledgerfold.llm.line_dedup import dedup_lines
+from ledgerfold.llm.substring_dedup import remove_repeats
 
 #: Sources weigh 3, 1 and 2 in turn and share one and a half times the corpus.
 STANDARD_MIX = mixing.Recipe(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
@@ -18,6 +20,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The chain of insult, contempt and toxicity, learned from the folder's labelled documents."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return toxicity.fit_toxicity(docs, labels, cues=toxicity.CATEGORY_CUES)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line."""
+    return dedup_lines(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "bigint(n_lines) AS n_lines",
+        "bigint(size(exact_repeats)) AS n_exact_repeats",
+        "bigint(size(near_repeats)) AS n_near_repeats",
+        "text",
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the standard mix takes."""
     planned = mixing.plan_mix(read_table(spark, folder, "documents"), STANDARD_MIX)
@@ -26,6 +45,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of every category, and whether it is rejected as toxic."""
+    model = toxicity_model(spark, folder)
+    scores = (f"toxicity.{category} AS {category}_score" for category in model.categories)
+    scored = model.score(read_table(spark, folder, "documents"))
+    return scored.selectExpr("doc_id", "is_toxic", *scores)
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses and keeps when all repeated strings of 400 bytes go."""
+    return remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of all that equal it but for white space."""
     judged = DigestIndex.temporary(spark).admit(read_table(spark, folder, "documents"))

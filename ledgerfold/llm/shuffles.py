@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.runtime import scratch_table, session_settings, shuffle_partitions
 
 #: Once a result is in the shared folder, nothing can need the shuffle files behind it.
 _WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+TILE_ROWS = 1_000
+
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """``frame``, computed once into the shared folder, where it outlives any executor."""
@@ -19,15 +20,29 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
         return scratch_table(frame, label)
 
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, condition: Column, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """The inner join of ``rows``, where one key may have most rows, with few rows per key.
+    """The inner join on ``key`` and ``condition`` where a key may be crowded on both sides.
 
-    Every key's rows are dealt out by ``spread_by``, and its rows of ``table`` are copied to just
-    the salts that occur. A rare key therefore costs no copies, and no key has to be known as hot.
+    Each key's rows are compared in tiles of about ``tile_rows`` by ``tile_rows``, which go to
+    different tasks. Apart from the key, the two sides have no column name in common.
     """
-    salts = 2 * shuffle_partitions(rows)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    copies = salted.select(*key, "salt").distinct().join(table, list(key))
-    return salted.join(copies, [*key, "salt"]).drop("salt")
+
+    def bands(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
+
+    def dealt(side: DataFrame, own: str, across: str) -> DataFrame:
+        return salted_lookup(side, grid, [key], side.columns).select(
+            *side.columns,
+            F.pmod(F.hash(*side.columns), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across),
+        )
+
+    grid = stored(bands(left, "tile_row").join(bands(right, "tile_column"), key), "tiles")
+    return (
+        dealt(left, "tile_row", "tile_column")
+        .join(dealt(right, "tile_column", "tile_row"), [key, "tile_row", "tile_column"])
+        .where(condition)
+        .drop("tile_row", "tile_column")
+    )

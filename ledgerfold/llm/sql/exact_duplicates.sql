@@ -1,0 +1,12 @@
+WITH digests AS (
+    SELECT doc_id, length(coalesce(text, '')) AS length,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id,
+       first_value(doc_id) OVER best_first AS keep_id,
+       count(*) OVER (PARTITION BY text_sha256) AS group_size,
+       row_number() OVER best_first = 1 AS kept,
+       text_sha256
+FROM digests
+WINDOW best_first AS (PARTITION BY text_sha256 ORDER BY length DESC, doc_id NULLS LAST)
