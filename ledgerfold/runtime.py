@@ -43,14 +43,15 @@ def session_builder(app_name: str = "ledgerfold") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Without the setting it is the folder given to ``setCheckpointDir``, or else one in the SQL
-    warehouse, which a cluster must share as well.
+    Only a session that runs on one machine may go without the setting; it uses its SQL warehouse.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if configured and (current is None or urlparse(configured).path not in current):
         context.setCheckpointDir(configured)
     elif current is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return context.getCheckpointDir()
 
