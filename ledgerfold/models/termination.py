@@ -1,7 +1,8 @@
 """The risk that an account gets its final bill in the coming months.
 
-Use fades before an account ends. A logistic regression learns that from earlier month starts:
-what each open account's last months looked like then, and whether its final bill followed.
+Use fades before an account ends. A logistic regression learns that from every earlier month start
+whose horizon has passed: what each open account's last months looked like then, and whether its
+final bill followed.
 """
 
 from datetime import date
@@ -19,20 +20,16 @@ from ledgerfold.sources.tables import BillingTables
 #: Bill types.
 MONTHLY, FINAL, AFTER_FINAL = 1, 4, 7
 
-HISTORY_MONTHS = 12
-TRAINING_SNAPSHOTS = 3
 
-
-def termination_risk(tables: BillingTables, cut_off: date, horizon_months: int = 3) -> DataFrame:
+def termination_risk(
+    tables: BillingTables, cut_off: date, horizon_months: int = 3, history_months: int = 12
+) -> DataFrame:
     """``risk`` of each account that is open at ``cut_off``, from earlier bills and lines only.
 
+    An account's usual use is its mean over the ``history_months`` before a month start.
     ``terminated`` tells whether the final bill did come within the horizon, for evaluation.
     """
-    if cut_off.day != 1:
-        raise ValueError("the cut-off must be the first day of a month")
-    # Months count from the cut-off. A training snapshot's whole horizon lies before month 0.
-    training = [-horizon_months - earlier for earlier in range(TRAINING_SNAPSHOTS)]
-    snapshots = checkpoint(_snapshots(tables, cut_off, [0, *training], horizon_months))
+    snapshots = checkpoint(monthly_snapshots(tables, cut_off, horizon_months, history_months))
     examples = snapshots.where("snapshot < 0").select(
         array_to_vector("features").alias("features"), F.expr("double(terminated) AS label")
     )
@@ -52,8 +49,16 @@ def _risk(model: LogisticRegressionModel) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _snapshots(tables: BillingTables, cut_off: date, months: list[int], horizon: int) -> DataFrame:
-    """One row per snapshot month and account that was open when the month began."""
+def monthly_snapshots(
+    tables: BillingTables, cut_off: date, horizon: int, history_months: int
+) -> DataFrame:
+    """``features`` and outcome per account and start of a month at which it was open.
+
+    ``snapshot`` counts months from the cut-off. It is 0 for the rows to score; the rows to learn
+    from are those of all months whose whole horizon lies before the cut-off.
+    """
+    if cut_off.day != 1:
+        raise ValueError("the cut-off must be the first day of a month")
 
     def month_of(instant: str) -> Column:
         since_cut_off = F.months_between(utc_month(F.col(instant)), F.lit(cut_off))
@@ -77,10 +82,11 @@ def _snapshots(tables: BillingTables, cut_off: date, months: list[int], horizon:
         .groupBy("account_num")
         .agg(F.expr("map_from_entries(collect_list(struct(month, charges))) AS charges"))
     )
-    history = f"transform(sequence(1, {HISTORY_MONTHS}), back -> charges[snapshot - back])"
+    history = f"transform(sequence(1, {history_months}), back -> charges[snapshot - back])"
+    months = f"array_append(sequence(least(opened, -{horizon}), -{horizon}), 0)"
     return (
         accounts.join(use, "account_num", "left")
-        .withColumn("snapshot", F.explode(F.lit(months)))
+        .withColumn("snapshot", F.explode(F.expr(months)))
         .where("opened < snapshot AND (closed < snapshot) IS NOT TRUE")
         .selectExpr("*", f"array_compact({history}) AS past")
         .selectExpr("*", "try_divide(aggregate(past, 0L, (a, b) -> a + b), size(past)) AS usual")

@@ -7,7 +7,10 @@ import numpy as np
 import pytest
 
 from ledgerfold.models.naive_bayes import predict_held_out
+from ledgerfold.models.termination import monthly_snapshots
+from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.queries import models
+from ledgerfold.queries.common import plan_of
 from ledgerfold.queries.definitions import with_steps
 from tests.billing import Billing, instant
 from tests.comparing import rows_of, sql_result
@@ -87,6 +90,12 @@ def test_termination_risk_ranks_the_accounts_that_do_end(spark, sample):
     assert pairs_in_order / (ended * stayed) > 0.7
 
 
+def test_an_early_termination_is_learned_from(spark, tmp_path):
+    billing = Billing().add("billsummary", ("a", 1, 1, instant(5)), ("a", 2, 4, instant(40)))
+    snapshots = monthly_snapshots(billing.tables(spark, tmp_path), models.LAST_QUARTER, 3, 12)
+    assert rows_of(snapshots, "snapshot", "terminated") == [(-8, True)]
+
+
 def test_termination_risk_never_sees_the_future(spark, scrambled, scrambled_dir, tmp_path):
     cut_off = instant(275)
     other = with_other_amounts_from(scrambled, cut_off)
@@ -144,7 +153,19 @@ def test_policies_are_suggested_for_the_codes_that_lack_one(spark, sample):
     policies = sql_result(sample, "FROM rev_criteria").to_pandas()
     assert len(result) > 0
     assert result.merge(policies, on=["invoicing_co_id", "revenue_code_id"]).empty
-    assert result.revenue_type.notna().all() and (result.held_out_accuracy > 0.7).all()
+    assert result.revenue_type.notna().all()
+
+
+def test_policies_taken_out_of_the_tables_are_suggested_again(spark, sample):
+    plan = plan_of(spark, sample)
+    criteria, is_held_out = plan.tables["rev_criteria"], "revenue_code_id % 5 = 0"
+    tables = plan.tables.replace(rev_criteria=criteria.where(f"NOT {is_held_out}"))
+    suggested = table(models.policy_suggestion(spark, LedgerPlan(tables, plan.settings)))
+    true = table(criteria.where(is_held_out))
+    both = suggested.merge(true, on=["invoicing_co_id", "revenue_code_id"], suffixes=("", "_true"))
+    right_type = both.revenue_type == both.revenue_type_true
+    assert len(both) > 100 and right_type.mean() > 0.9
+    assert (right_type & (both.region_criteria == both.region_criteria_true)).mean() > 0.7
 
 
 @pytest.mark.parametrize("model", MODELS)
