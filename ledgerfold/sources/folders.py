@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -17,6 +17,14 @@ class ConcurrentWrite(RuntimeError):
     """Two jobs have written where only one may."""
 
 
+class FolderState(NamedTuple):
+    """What is stored at or below a path, and when the path last changed."""
+
+    files: int
+    size: int
+    modified: int
+
+
 class Folder:
     """A path on a Hadoop file system. It can be listed, read and added to, never cleared."""
 
@@ -27,9 +35,20 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def size(self) -> int:
-        """Bytes stored at or below this path."""
-        return self._files.getContentSummary(self._root).getLength()
+    def state(self) -> FolderState:
+        content = self._files.getContentSummary(self._root)
+        modified = self._files.getFileStatus(self._root).getModificationTime()
+        return FolderState(content.getFileCount(), content.getLength(), modified)
+
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
+    def move_to(self, path: str) -> None:
+        """Give this folder a new path on the same file system. Nothing may be there yet."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._root, target):
+            raise FileExistsError(path)
 
     def names(self, pattern: str = _VISIBLE) -> list[str]:
         """The entries that match a glob pattern, sorted; none if the folder does not exist yet."""
@@ -58,7 +77,7 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def _list(self, pattern: str) -> Sequence:
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         return self._files.listStatus(self._root, self._glob_filter(pattern))
 
@@ -79,8 +98,10 @@ class Journal:
         name = f"{after + 1:08d}.{quote(tag, safe='')}.json"
         self._folder.add_file(name, json.dumps(entry, indent=1).encode())
 
-    def has(self, tag: str) -> bool:
-        return bool(self._folder.names(f"????????.{quote(tag, safe='')}.json"))
+    def find(self, tag: str) -> Any:
+        """The newest entry with this tag, or None if there is none."""
+        names = self._folder.names(f"????????.{quote(tag, safe='')}.json")
+        return json.loads(self._folder.read_text(names[-1])) if names else None
 
     def last(self) -> Any:
         """The newest entry, or None if there is none."""

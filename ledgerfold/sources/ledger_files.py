@@ -2,36 +2,53 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import day_first_text
 from ledgerfold.functions.money import currency_text
 from ledgerfold.keys import CELL_MONEY
-from ledgerfold.sources.schemas import TableSchema
-from ledgerfold.sources.stored_table import StoredTable
+from ledgerfold.sources.folders import Folder
 
-_EXPORT = TableSchema("invoicing_co_id bigint, export_line string")
+#: The folder of the current export, and the file by which it is known as one.
+_CURRENT = "ledger"
+_MARKER = "_LEDGER_EXPORT"
 
 
-def export_ledger(cells: DataFrame, path: str) -> list[str]:
-    """Write one line per cell, one folder per company, and return those folders.
+def export_ledger(cells: DataFrame, path: str, archive: str | None = None) -> list[str]:
+    """Write a line per cell to ``path/ledger``, a folder per company, and return those folders.
 
-    The export replaces the previous one at ``path`` as a whole and only once it is complete.
-    The files of earlier exports stay on record, but :func:`read_export` no longer sees them.
+    The export takes the place of the previous one as a whole and only once it is complete, so
+    ``path`` never shows lines of two exports. What was handed to accounting before stays on record
+    in ``archive``, which must be on the same file system; by default it is ``<path>-archive``.
     """
-    export = _export_table(cells.sparkSession, path)
-    export.replace(cells.select("invoicing_co_id", _line().alias("export_line")))
-    return export.folders()
+    spark, path = cells.sparkSession, path.rstrip("/")
+    current = Folder(spark, f"{path}/{_CURRENT}")
+    if current.exists() and not current.names(_MARKER):
+        raise FileExistsError(f"{current.path} is not a ledger export")
+    now = datetime.now(timezone.utc)
+    record = f"{archive or f'{path}-archive'}/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = Folder(spark, f"{record}-draft")
+    lines = cells.select("invoicing_co_id", _line())
+    lines.write.partitionBy("invoicing_co_id").text(draft.path)
+    draft.add_file(_MARKER, b"")
+    if current.exists():
+        current.move_to(f"{record}-replaced")
+    draft.move_to(current.path)
+    return [f"{current.path}/{name}" for name in current.names()]
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the current export, each with the company of its folder."""
-    return _export_table(spark, path).read()
-
-
-def _export_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, _EXPORT, partition_by="invoicing_co_id", file_format="text")
+    current, schema = Folder(spark, f"{path}/{_CURRENT}"), "export_line string, invoicing_co_id long"
+    if current.names():
+        lines = spark.read.schema(schema).text(current.path)
+    else:
+        lines = spark.createDataFrame([], schema)
+    return lines.select("invoicing_co_id", "export_line")
 
 
 def _line() -> Column:

@@ -37,20 +37,22 @@ class StoredTable:
         path: str,
         schema: TableSchema,
         partition_by: str | None = None,
-        file_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
-        self._format = file_format
         self._commits = Journal(spark, f"{self.path}/_commits")
 
     def exists(self) -> bool:
         return self._commits.last() is not None
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._commits.size()
+
     def has_applied(self, label: str) -> bool:
-        return self._commits.has(label)
+        return self._commits.find(label) is not None
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold the table's current rows, or those of some partitions."""
@@ -72,7 +74,7 @@ class StoredTable:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.types.items())
             return self.spark.range(0).selectExpr(*nulls).where("false")
         reader = self.spark.read.schema(self.schema.ddl + ", write string")
-        stored = reader.load(folders, self._format, basePath=self.path)
+        stored = reader.load(folders, "parquet", basePath=self.path)
         return stored.selectExpr(*self.schema.columns)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -97,7 +99,7 @@ class StoredTable:
         attempt = f"write={write_id}"
         target = f"{self.path}/{attempt}"
         rows.selectExpr(*self.schema.columns).write.save(
-            target, self._format, partitionBy=self.partition_by
+            target, "parquet", partitionBy=self.partition_by
         )
         added = [attempt]
         if self.partition_by:
