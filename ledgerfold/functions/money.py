@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 Share = Callable[[Column, Column, Column], Column]
 
 _WHOLE_64_BITS = "decimal(19,0)"
+#: A little under 2 ** 63, which leaves room for rounding.
+_LARGEST_AMOUNT = 9.223372e18
 
 
 def booked_share(part: Column, whole: Column, amount: Column) -> Column:
@@ -25,6 +27,12 @@ def booked_share(part: Column, whole: Column, amount: Column) -> Column:
     return (units * 1000).cast("bigint")
 
 
+def share_overflows(part: Column, whole: Column, amount: Column) -> Column:
+    """Whether the share, or ``part`` with the share added, leaves 64 bits."""
+    share = F.try_divide(part.cast("double"), whole) * amount
+    return F.greatest(F.abs(share), F.abs(share + part)) > _LARGEST_AMOUNT
+
+
 def exact_share(part: Column, whole: Column, amount: Column) -> Column:
     """The cent rule of :func:`booked_share` in exact arithmetic."""
     shifted_ceiling = 5 - floor_share(-part, whole, amount)

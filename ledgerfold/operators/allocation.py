@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.money import Share, booked_share
+from ledgerfold.functions.money import Share, booked_share, share_overflows
 from ledgerfold.keys import BOOK, CELL, CELL_MONEY
 from ledgerfold.operators.configuration import criteria_region
 from ledgerfold.operators.failures import Reason
@@ -53,10 +53,12 @@ def by_ratio(share: Share = booked_share) -> Rule:
         "weights", lambda w: _placement(w["region_code"], share(w["region_mny"], total, amount))
     )
     default = F.array(_placement(F.col("ratio_region"), amount))
-    failure = F.expr(f"""
-        CASE WHEN total_mny = 0 THEN '{Reason.ZERO_BASE}'
-             WHEN total_mny IS NULL AND ratio_region IS NULL THEN '{Reason.NO_DEFAULT_REGION}'
-        END""")
+    overflows = F.exists("weights", lambda w: share_overflows(w["region_mny"], total, amount))
+    failure = (
+        F.when(total == 0, Reason.ZERO_BASE)
+        .when(total.isNull() & F.isnull("ratio_region"), Reason.NO_DEFAULT_REGION)
+        .when(overflows, Reason.SHARE_TOO_LARGE)
+    )
     return Rule(("RATIO",), F.when(total.isNull(), default).otherwise(shares), failure)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import let, sum_of
-from ledgerfold.functions.money import Share, booked_share
+from ledgerfold.functions.money import Share, booked_share, share_overflows
 from ledgerfold.keys import BOOK
 from ledgerfold.operators.failures import Reason
 
@@ -25,6 +25,8 @@ _STATE = """struct<
     shares array<struct<discount_code_id bigint, charge_code_id bigint, region_code string,
                         revenue_type string, pool_mny bigint, discount_mny bigint,
                         balance_mny bigint, cell_created boolean>>,
+    skipped array<struct<discount_code_id bigint, revenue_code_id bigint, region_code string,
+                         balance_mny bigint>>,
     failures array<struct<revenue_code_id bigint, reason string>>>"""
 
 _EMPTY_CELL = f"""struct(
@@ -35,7 +37,10 @@ _EMPTY_CELL = f"""struct(
 
 
 def prorate(books: DataFrame, share: Share = booked_share) -> DataFrame:
-    """Apply each book's ``discounts`` to its ``cells``, recording ``shares`` and ``failures``."""
+    """Apply each book's ``discounts`` to its ``cells``.
+
+    Records the ``shares``, the negative cells that were ``skipped``, and ``failures``.
+    """
     # Unpacking with a generator keeps later filters from being pushed into copies of the fold.
     return books.select("*", F.explode(F.array(_fold(share))).alias("closing")).selectExpr(
         "* EXCEPT (cells, failures, closing)", "closing.*"
@@ -87,7 +92,7 @@ def stacking_depth(routed: DataFrame) -> DataFrame:
 
 @cache
 def _fold(share: Share) -> Column:
-    opening = F.expr(f"CAST(struct(cells, array(), failures) AS {_STATE})")
+    opening = F.expr(f"CAST(struct(cells, array(), array(), failures) AS {_STATE})")
     return F.aggregate("discounts", opening, lambda state, terms: _Turn(state, terms, share).take())
 
 
@@ -127,10 +132,12 @@ class _Turn:
 
     def _settle(self, targets: Column, pool: Column) -> Column:
         needs_pool = ~self.is_adjustment & F.exists(targets, self._receives)
+        overflows = F.exists(targets, lambda cell: self._overflows(cell, pool))
         reason = F.coalesce(
             F.col("adjustment.fault"),
             F.when(F.size(targets) == 0, Reason.NO_TARGETS),
             F.when((pool == 0) & needs_pool, Reason.ZERO_BASE),
+            F.when(~self.is_adjustment & overflows, Reason.SHARE_TOO_LARGE),
         )
         discounted = F.transform(targets, lambda cell: self._with_share(cell, pool))
         return F.when(reason.isNull(), let(discounted, lambda d: self._apply(d, pool))).otherwise(
@@ -149,6 +156,10 @@ class _Turn:
         """Specific discounts skip negative cells. General ones don't, though the pool does."""
         return ~self.is_specific | (cell["post_general_mny"] >= 0)
 
+    def _overflows(self, cell: Column, pool: Column) -> Column:
+        balance = cell["post_general_mny"]
+        return share_overflows(balance, pool, self.terms["amount_mny"]) & self._receives(cell)
+
     def _with_share(self, cell: Column, pool: Column) -> Column:
         """The cell and its share, null if skipped. The adjustment goes to each cell in full."""
         amount = self.terms["amount_mny"]
@@ -161,12 +172,22 @@ class _Turn:
         untouched = F.filter(self.cells, lambda cell: ~self._is_target(cell))
         received = F.filter(discounted, lambda target: target["share"].isNotNull())
         shares = F.transform(received, lambda target: self._record(target, pool))
+        skipped = F.filter(discounted, lambda target: target["share"].isNull())["cell"]
         return F.struct(
             F.concat(untouched, F.transform(discounted, self._new_cell)).alias("cells"),
             F.concat(self.state["shares"], shares).alias("shares"),
+            F.concat(self.state["skipped"], F.transform(skipped, self._skip)).alias("skipped"),
             self.state["failures"].alias("failures"),
         )
 
+    def _skip(self, cell: Column) -> Column:
+        return F.struct(
+            self.terms["revenue_code_id"].alias("discount_code_id"),
+            cell["revenue_code_id"].alias("revenue_code_id"),
+            cell["region_code"].alias("region_code"),
+            cell["post_general_mny"].alias("balance_mny"),
+        )
+
     def _new_cell(self, target: Column) -> Column:
         cell = target["cell"]
         balance = cell["post_general_mny"] + F.coalesce(target["share"], F.lit(0))
