@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from ledgerfold.keys import ACCOUNT, BILL
 from ledgerfold.operators.lines import bill_totals, revenue_lines
 from ledgerfold.operators.ordering import with_running_totals
-from ledgerfold.operators.skew import HotKeys
-from ledgerfold.runtime import checkpoint
+from ledgerfold.operators.skew import salted_lookup
+from ledgerfold.runtime import checkpoint, scratch_table
 
 #: From so many bills on, an account's own median is its usual amount, and is trusted in full.
 OWN_MEDIAN_BILLS = 3
 ESTABLISHED_BILLS = 5
 
+_QUANTILE_ERROR = 0.001
+
 
 def score_bills(billdetails: DataFrame, flag_one_in: int = 100) -> DataFrame:
     """Score every bill and flag the highest-scoring one in ``flag_one_in``.
@@ -40,8 +42,16 @@ def score_bills(billdetails: DataFrame, flag_one_in: int = 100) -> DataFrame:
     deviation = f"abs(amount_mny - usual_mny) / if(usual_mny > 0, usual_mny, {typical})"
     is_overbilled = "is_established AND usual_mny > 0 AND amount_mny > usual_mny"
     score = f"if({is_overbilled}, {deviation}, log1p({deviation})) AS score"
-    hot_accounts = HotKeys.find(bills, ACCOUNT)
-    scored = hot_accounts.join(bills, habits).selectExpr(*bills.columns, score)
-    ranked = with_running_totals(scored, [], [F.desc("score"), *BILL], "amount_mny")
-    is_flagged = f"(place - 1) * {flag_one_in} < group_rows"
-    return ranked.selectExpr(*scored.columns, f"{is_flagged} AS flagged")
+    scored = salted_lookup(bills, habits, ACCOUNT, BILL).selectExpr(*bills.columns, score)
+    return _flag_highest(scratch_table(scored, "scores"), flag_one_in)
+
+
+def _flag_highest(scored: DataFrame, one_in: int) -> DataFrame:
+    """Only the bills above a quantile that surely lies below the last flagged one are ranked."""
+    count = scored.count()
+    surely_lower = 1 - 1 / one_in - 2 * (_QUANTILE_ERROR + 1 / max(count, 1))
+    floor = scored.approxQuantile("score", [max(surely_lower, 0.0)], _QUANTILE_ERROR) or [0.0]
+    is_high = F.col("score") >= floor[0]
+    ranked = with_running_totals(scored.where(is_high), [], [F.desc("score"), *BILL], "amount_mny")
+    high = ranked.selectExpr(*scored.columns, f"(place - 1) * {one_in} < {count} AS flagged")
+    return high.union(scored.where(~is_high).withColumn("flagged", F.lit(False)))

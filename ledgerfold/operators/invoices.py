@@ -18,14 +18,26 @@ def only_invoices(documents: DataFrame) -> DataFrame:
     return documents.where(IS_INVOICE).withColumnRenamed("bill_sequence", "bill_seq")
 
 
+def classified_bills(billsummary: DataFrame, classes: BillClasses) -> DataFrame:
+    """One row per bill and class. Grouping by the bill alone lets the join reuse the shuffle."""
+    bill_type = F.col("bill_type_id")
+    rows_by_class = F.map_from_arrays(
+        F.lit(list(classes)),
+        F.array(*(F.count_if(bill_type.isin(*types)) for types in classes.values())),
+    )
+    return (
+        billsummary.where(bill_type.isin([t for types in classes.values() for t in types]))
+        .groupBy(*BILL)
+        .agg(rows_by_class.alias("rows_by_class"))
+        .selectExpr(*BILL, "explode_outer(rows_by_class) AS (bill_type_name, bill_rows)")
+        .where("bill_rows > 0")
+    )
+
+
 def invoiced_bills(
-    documents: DataFrame,
-    billsummary: DataFrame,
-    companies: DataFrame,
-    classes: BillClasses,
-    scope: Column,
+    documents: DataFrame, classified: DataFrame, companies: DataFrame, scope: Column
 ) -> DataFrame:
-    """One row per bill and extraction that the bill's invoices put it in.
+    """One row per bill of :func:`classified_bills` and extraction that its invoices put it in.
 
     Repeated invoice and bill rows multiply a bill's money. They are counted here, in
     ``invoice_rows`` and ``bill_rows``, instead of being joined pairwise, so any number of copies
@@ -38,7 +50,7 @@ def invoiced_bills(
         .groupBy(*BILL, scope.alias("scope"), "invoicing_co_id", "vat_date")
         .agg(F.expr("count(*) AS invoice_rows"), F.expr("max(loaded_dtm) AS loaded_dtm"))
     )
-    return invoices.join(_classified_bills(billsummary, classes), list(BILL))
+    return invoices.join(classified, list(BILL))
 
 
 def extraction_list(bills: DataFrame) -> DataFrame:
@@ -63,19 +75,3 @@ def _move(documents: DataFrame, chosen: Column, source_group: int, target_group:
     group = F.col("ext_group_id")
     moved = F.when(chosen & (group == source_group), target_group).otherwise(group)
     return documents.withColumn("ext_group_id", moved)
-
-
-def _classified_bills(billsummary: DataFrame, classes: BillClasses) -> DataFrame:
-    """One row per bill and class. Grouping by the bill alone lets the join reuse the shuffle."""
-    bill_type = F.col("bill_type_id")
-    rows_by_class = F.map_from_arrays(
-        F.lit(list(classes)),
-        F.array(*(F.count_if(bill_type.isin(*types)) for types in classes.values())),
-    )
-    return (
-        billsummary.where(bill_type.isin([t for types in classes.values() for t in types]))
-        .groupBy(*BILL)
-        .agg(rows_by_class.alias("rows_by_class"))
-        .selectExpr(*BILL, "explode_outer(rows_by_class) AS (bill_type_name, bill_rows)")
-        .where("bill_rows > 0")
-    )

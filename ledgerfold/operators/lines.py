@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.codes import revenue_code
 from ledgerfold.keys import BILL, BOOK
-from ledgerfold.operators.skew import HotKeys
 
 #: Only lines of this feed are billed revenue.
 IS_REVENUE = "revenue_feed_id = -1"
@@ -59,16 +58,22 @@ def billed_totals(lines: DataFrame, bills: DataFrame) -> DataFrame:
     ``billed_mny`` and ``billed_lines`` count a line again for every repeat of its invoice or
     bill row, as the ledger does; ``amount_mny`` and ``line_count`` count it once.
     """
-    return _with_repeats(bill_totals(lines).join(_dated(bills), list(BILL)), "line_count")
+    return tag_totals(bill_totals(lines), bills)
 
 
-def tag_lines(lines: DataFrame, bills: DataFrame, hot_bills: HotKeys) -> DataFrame:
+def tag_totals(totals: DataFrame, bills: DataFrame) -> DataFrame:
+    """:func:`billed_totals` for lines that are summed already."""
+    return _with_repeats(totals.join(_dated(bills), list(BILL)), "line_count")
+
+
+def tag_lines(lines: DataFrame, bills: DataFrame) -> DataFrame:
     """Like :func:`billed_totals`, but line by line, for work that needs the revenue code.
 
     An ordinary bill has hardly more lines than codes, so summing by bill and code first would
-    cost a second shuffle of nearly all lines. They are shuffled once, with huge bills split.
+    cost a second shuffle of nearly all lines. They are shuffled once, and adaptive execution
+    splits the partition of a huge bill.
     """
-    return _with_repeats(hot_bills.join(lines, _dated(bills)), "1")
+    return _with_repeats(lines.join(_dated(bills), list(BILL)), "1")
 
 
 def repeat_lines(tagged: DataFrame) -> DataFrame:

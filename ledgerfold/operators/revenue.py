@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.keys import ACCOUNT, BOOK, COMPANY_CODE
-from ledgerfold.operators.skew import HotKeys
 from ledgerfold.runtime import shuffle_partitions
 
 
@@ -38,12 +37,10 @@ def extraction_totals(extractions: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def with_account_region(
-    rows: DataFrame, accounts: DataFrame, hot_accounts: HotKeys | None = None
-) -> DataFrame:
+def with_account_region(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``account_region`` and ``has_attributes``, which is null for an unknown account."""
     regions = accounts.selectExpr(*ACCOUNT, "region AS account_region", "true AS has_attributes")
-    return (hot_accounts or HotKeys(ACCOUNT)).join(rows, regions, keep_unmatched=True)
+    return rows.join(regions, list(ACCOUNT), "left")
 
 
 def with_sales_region(rows: DataFrame, sales_regions: DataFrame) -> DataFrame:

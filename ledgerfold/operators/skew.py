@@ -3,65 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.runtime import shuffle_partitions
 
-#: So many keys are salted at most. Any further one has under a thousandth of the rows; it is
-#: joined in the ordinary way, where adaptive execution splits its partition if need be.
-MAX_HOT_KEYS = 1000
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of a table's hot keys, and into how many pieces each is split for a join."""
-
-    key: Sequence[str]
-    hashes: Sequence[int] = ()
-    pieces: int = 1
-
-    @classmethod
-    def find(
-        cls,
-        rows: DataFrame,
-        key: Sequence[str],
-        rows_per_task: int = 100_000,
-        sample: float = 0.002,
-    ) -> HotKeys:
-        """The keys with more than about ``rows_per_task`` rows, judging by a sample."""
-        limit = rows_per_task * sample
-        hottest = (
-            rows.select(*key)
-            .sample(sample, seed=0)
-            .groupBy(F.xxhash64(*key).alias("hash"))
-            .agg(F.expr("count(*) AS sampled"))
-            .where(F.col("sampled") > limit)
-            .orderBy(F.desc("sampled"))
-            .take(MAX_HOT_KEYS)
-        )
-        if not hottest:
-            return cls(key)
-        pieces = min(ceil(hottest[0].sampled / limit), 4 * shuffle_partitions(rows))
-        return cls(key, [found.hash for found in hottest], pieces)
-
-    def join(self, rows: DataFrame, partners: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        """The exact join on the key, whatever keys are hot. ``partners`` has few rows per key.
-
-        A hot key's rows go to the piece of the task that read them, and its partners to every
-        piece. That parts even identical rows, and a task that is run again does just the same.
-        """
-        how = "left" if keep_unmatched else "inner"
-        if not self.hashes:
-            return rows.join(partners, list(self.key), how)
-        pieces = F.when(F.xxhash64(*self.key).isin(*self.hashes), self.pieces).otherwise(1)
-        salted = rows.withColumn("piece", F.spark_partition_id() % pieces)
-        copied = partners.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return salted.join(copied, [*self.key, "piece"], how).drop("piece")
-
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]

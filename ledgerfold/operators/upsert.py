@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def add_or_insert(
-    existing: DataFrame, arriving: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()
-) -> DataFrame:
-    """Add each arriving row to the existing one with its key, or insert it.
+def add_or_insert(existing: DataFrame, arriving: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add each arriving row to the existing one with its key, or insert it."""
+    return sum_by(existing.union(arriving.selectExpr(*existing.columns)), key)
 
-    Of the columns in ``greatest`` the greater value is kept instead of the sum.
-    """
+
+def sum_by(rows: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+    """One row per key with the sums of all other columns, or of some the ``greatest`` value."""
     merged = [
         F.expr(f"{'max' if name in greatest else 'sum'}({name}) AS {name}")
-        for name in existing.columns
+        for name in rows.columns
         if name not in key
     ]
-    return existing.union(arriving.selectExpr(*existing.columns)).groupBy(*key).agg(*merged)
+    return rows.groupBy(*key).agg(*merged)
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], tally: str) -> DataFrame:

@@ -11,25 +11,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import booked_share, exact_share
-from ledgerfold.keys import ACCOUNT, BILL, BOOK
+from ledgerfold.keys import BILL, BOOK
 from ledgerfold.operators import allocation, invoices, lines, revenue
+from ledgerfold.operators.bloom import probably_among
 from ledgerfold.operators.books import open_books
 from ledgerfold.operators.proration import prorate
 from ledgerfold.operators.ratios import with_weights
 from ledgerfold.operators.reconciliation import reconcile
 from ledgerfold.operators.routing import route
-from ledgerfold.operators.skew import HotKeys
 from ledgerfold.operators.validation import check_charge_rules, check_names, validate
 from ledgerfold.plans.lookups import Lookups
-from ledgerfold.runtime import shuffle_partitions
+from ledgerfold.runtime import scratch_table, shuffle_partitions
 from ledgerfold.settings import BillClasses, RunSettings
-from ledgerfold.sources.tables import FEW_BILLS, BillingTables
+from ledgerfold.sources.tables import BillingTables
 
 #: So many bills take about 100 MB in a task's hash table.
 BILLS_PER_HASH_TABLE = 500_000
@@ -48,33 +47,6 @@ class LedgerPlan:
         self.lookups = Lookups(tables, settings)
         self.share = exact_share if settings.exact_shares else booked_share
 
-    def limited_to(self, bills: DataFrame) -> LedgerPlan:
-        """This plan for work on the given bills only, its joins chosen by measuring them."""
-        count = bills.count()
-        plan = LedgerPlan(self.tables.limited_to(bills.select(*BILL), count), self.settings)
-        plan.lookups, plan.hot_bills = self.lookups, self.hot_bills
-        plan.hot_accounts = HotKeys.find(bills, ACCOUNT) if count > FEW_BILLS else HotKeys(ACCOUNT)
-        plan.bill_join = _join_method(count / shuffle_partitions(bills))
-        return plan
-
-    @cached_property
-    def hot_bills(self) -> HotKeys:
-        """The bills with too many lines for one task."""
-        return self._hot_keys("billdetails", BILL)
-
-    @cached_property
-    def hot_accounts(self) -> HotKeys:
-        """The accounts with too many invoices for one task."""
-        return self._hot_keys("inv_summary", ACCOUNT)
-
-    @cached_property
-    def bill_join(self) -> str:
-        """How lines meet their bills. Both grow with the data, so neither is broadcast."""
-        if self.tables.is_small("inv_summary"):
-            return "shuffle_hash"
-        documents = self.tables["inv_summary"]
-        return _join_method(documents.count() / shuffle_partitions(documents))
-
     def lines(self, codes: DataFrame | None = None) -> DataFrame:
         """The bill lines that are revenue and have a known code.
 
@@ -88,13 +60,12 @@ class LedgerPlan:
         self, documents: DataFrame, scope: Column, classes: BillClasses | None = None
     ) -> DataFrame:
         """The bills invoiced by ``documents``, with their extraction in the given scope."""
-        return invoices.invoiced_bills(
-            documents,
-            self.tables["billsummary"],
-            self.lookups.companies,
-            classes or self.settings.bill_classes,
-            scope,
-        )
+        classified = self.classified_bills(classes)
+        return invoices.invoiced_bills(documents, classified, self.lookups.companies, scope)
+
+    def classified_bills(self, classes: BillClasses | None = None) -> DataFrame:
+        classes = classes or self.settings.bill_classes
+        return invoices.classified_bills(self.tables["billsummary"], classes)
 
     def source_documents(self) -> DataFrame:
         return self.tables["inv_summary"].where(F.col("ext_group_id") == self.settings.source_group)
@@ -114,7 +85,12 @@ class LedgerPlan:
 
     def tagged_lines(self, bills: DataFrame, codes: DataFrame | None = None) -> DataFrame:
         """The lines of the given bills, with all columns of these."""
-        return lines.tag_lines(self.lines(codes), bills.hint(self.bill_join), self.hot_bills)
+        return lines.tag_lines(*self._ready_to_join(self.lines(codes), bills))
+
+    def bill_codes(self, bills: DataFrame) -> DataFrame:
+        """Like :meth:`tagged_lines`, but one row per bill and code, with the account's region."""
+        own_lines, bills = self._ready_to_join(self.lines(), self._located(bills))
+        return lines.tag_totals(lines.bill_totals(own_lines, "revenue_code_id"), bills)
 
     def code_revenue(
         self, bills: DataFrame, per: Sequence[str] = BOOK, codes: DataFrame | None = None
@@ -166,13 +142,21 @@ class LedgerPlan:
         return self.routed(revenue.by_extraction(self.code_revenue(self.source_bills())))
 
     def _located(self, rows: DataFrame) -> DataFrame:
-        accounts = self.tables["accountattributes"]
-        return revenue.with_account_region(rows, accounts, self.hot_accounts)
+        return revenue.with_account_region(rows, self.tables["accountattributes"])
 
-    def _hot_keys(self, table: str, key: Sequence[str]) -> HotKeys:
-        if self.tables.is_small(table):
-            return HotKeys(key)
-        return HotKeys.find(self.tables[table], key)
+    def _ready_to_join(self, all_lines: DataFrame, bills: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides grow with the data, so they meet by shuffle.
+
+        Before a large table of lines, the bills are stored and counted. Their Bloom filter then
+        keeps the lines of other bills out of the shuffle. And with a plain shuffle on either side,
+        adaptive execution is free to split the partition of a huge bill.
+        """
+        if self.tables.is_small("billdetails") and self.tables.is_small("billsummary"):
+            return all_lines, bills.hint("shuffle_hash")
+        bills = scratch_table(bills, "bills")
+        count = bills.count()
+        method = _join_method(count / shuffle_partitions(bills))
+        return probably_among(all_lines, bills, BILL, count), bills.hint(method)
 
 
 def _join_method(bills_per_task: float) -> str:

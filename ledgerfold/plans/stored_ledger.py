@@ -37,7 +37,7 @@ def backfill(
         claimed = plan.tables["inv_summary"].where("ext_group_id > 0")
         groups = [run.ext_group_id for run in claimed.select("ext_group_id").distinct().collect()]
     bills = scratch_table(bills.where(F.col("scope").isin(list(groups))), "bills")
-    slices = plan.limited_to(bills).slices(bills)
+    slices = plan.slices(bills)
     closed = checkpoint(plan.books(slices).select(*BOOK, *reconciliation.CLOSING_COLUMNS))
     _replace_groups(table, groups, closed)
     listed = invoices.extraction_list(bills).select(*BOOK)

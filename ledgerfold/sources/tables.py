@@ -2,31 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerfold.keys import BILL
-from ledgerfold.runtime import concurrently
 from ledgerfold.sources.folders import Folder
+from ledgerfold.sources.parquet_schemas import verify_files
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS
 
 #: Up to so many Parquet bytes, or so many rows, a table counts as small enough to broadcast.
 SMALL_TABLE_BYTES = 8 << 20
 SMALL_TABLE_ROWS = 200_000
-#: Up to so many bills, their keys are small enough to broadcast.
-FEW_BILLS = 500_000
-
-#: The tables that grow with the accounts, and the columns that tie their rows to a bill.
-_BILL_COLUMNS = {
-    "billdetails": ["account_num", "bill_seq"],
-    "billsummary": ["account_num", "bill_seq"],
-    "inv_summary": ["account_num", "bill_sequence"],
-    "accountattributes": ["account_num"],
-}
 
 
 @dataclass(frozen=True)
@@ -36,35 +24,35 @@ class BillingTables:
     read: Callable[[str], DataFrame]
     #: Whether a table has been measured and found small enough to broadcast.
     is_small: Callable[[str], bool] = lambda name: False
+    #: The tables of the same place, of which some are read from those of other names.
+    stored_as: Callable[[Mapping[str, str]], BillingTables] | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, verify: bool = False) -> BillingTables:
-        """Tables stored as ``<folder>/<name>.parquet``, read with their declared schemas.
+    def from_parquet(
+        cls, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None
+    ) -> BillingTables:
+        """Tables stored as ``<folder>/<name>.parquet``, or under their other name in ``names``.
 
-        A declared column that a file lacks would read as null. ``verify`` rules that out first,
-        as every job that books money should.
+        All files of a table are checked against its declared schema when it is first used.
         """
 
         def path(name: str) -> str:
-            return f"{folder.rstrip('/')}/{name}.parquet"
-
-        def check(name: str) -> None:
-            SOURCE_SCHEMAS[name].verify(name, spark.read.parquet(path(name)).schema)
+            return f"{folder.rstrip('/')}/{(names or {}).get(name, name)}.parquet"
 
         @cache
         def read(name: str) -> DataFrame:
-            return spark.read.schema(SOURCE_SCHEMAS[name].ddl).parquet(path(name))
+            table = spark.read.schema(SOURCE_SCHEMAS[name].ddl).parquet(path(name))
+            verify_files(spark, path(name), name, SOURCE_SCHEMAS[name])
+            return table
 
         @cache
         def is_small(name: str) -> bool:
-            return Folder(spark, path(name)).size() <= SMALL_TABLE_BYTES
+            return Folder(spark, path(name)).state().size <= SMALL_TABLE_BYTES
 
-        if verify:
-            concurrently(spark, (partial(check, name) for name in SOURCE_SCHEMAS))
-        return cls(read, is_small)
+        return cls(read, is_small, partial(cls.from_parquet, spark, folder))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> BillingTables:
@@ -90,22 +78,10 @@ class BillingTables:
         return BillingTables(
             lambda name: frames[name] if name in frames else self.read(name),
             lambda name: name not in frames and self.is_small(name),
+            self.stored_as and (lambda names: self.stored_as(names).replace(**frames)),
         )
 
-    def limited_to(self, bills: DataFrame, count: int | None = None) -> BillingTables:
-        """Tables that hold at least all rows of ``bills``, given as (account, bill number).
-
-        If the bills are few, the other rows are dropped as they are read. A small run or stream
-        batch then costs a scan of the large tables, but no shuffle of them. ``count`` is the
-        number of rows in ``bills``, if the caller has it already.
-        """
-        if (bills.count() if count is None else count) > FEW_BILLS:
-            return self
-        keys = bills.toDF(*BILL).distinct().selectExpr("*", "bill_seq AS bill_sequence")
-
-        def read(name: str) -> DataFrame:
-            if name not in _BILL_COLUMNS:
-                return self.read(name)
-            return self.read(name).join(F.broadcast(keys), _BILL_COLUMNS[name], "left_semi")
-
-        return BillingTables(read, self.is_small)
+    def verify(self) -> None:
+        """Open all tables now, so that a faulty one is refused before anything is written."""
+        for name in SOURCE_SCHEMAS:
+            self.read(name)

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import utc_month
 from ledgerfold.operators.upsert import keep_latest
-from ledgerfold.runtime import checkpoint
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS, TableSchema
 from ledgerfold.streaming.job import StreamJob
 
 _DOCUMENTS = TableSchema(
     "account_num string, bill_sequence bigint, invoice_type string, invoicing_co_name string, "
-    "vat_date date, ext_group_id bigint, loaded_dtm timestamp, deliveries bigint, load_month date",
+    "vat_date date, ext_group_id bigint, loaded_dtm timestamp, deliveries bigint",
     key=SOURCE_SCHEMAS["inv_summary"].key,
 )
 _PRECEDENCE = ("loaded_dtm", "ext_group_id", "vat_date", "invoicing_co_name")
@@ -21,26 +19,21 @@ _HAS_KEY = "bill_sequence IS NOT NULL AND invoice_type IS NOT NULL"
 class InvoiceUpsert(StreamJob):
     """Keeps each document's latest row and counts its ``deliveries``.
 
-    Documents are stored by the month of their latest load. A batch looks up its keys and rewrites
-    only the months that it adds to or takes from. Rows with an incomplete key are set aside.
+    A batch appends its own latest rows without reading the stored ones; the two are merged on
+    reading and in compaction. Rows with an incomplete key are set aside.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._documents = self._table("documents", _DOCUMENTS, partition_by="load_month")
+        self._documents = self._change_log("documents", _DOCUMENTS, _latest)
         self._quarantine = self._table("quarantine", SOURCE_SCHEMAS["inv_summary"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._quarantine.append(batch.where(f"NOT ({_HAS_KEY})"), label)
-        arriving = checkpoint(_latest(batch.where(_HAS_KEY).withColumn("deliveries", F.lit(1))))
-        sent_again = self._documents.read().join(arriving, list(_DOCUMENTS.key), "left_semi")
-        touched = sent_again.unionByName(arriving).select("load_month").distinct()
-        months = [row.load_month for row in touched.collect()]
-        merged = _latest(self._documents.read(months).unionByName(arriving))
-        self._documents.replace_partitions(months, merged, label)
+        self._documents.add(_latest(batch.where(_HAS_KEY).withColumn("deliveries", F.lit(1))), label)
 
     def result(self) -> DataFrame:
-        return self._documents.read().drop("load_month")
+        return self._documents.read()
 
     def quarantine(self) -> DataFrame:
         return self._quarantine.read()
@@ -48,4 +41,4 @@ class InvoiceUpsert(StreamJob):
 
 def _latest(rows: DataFrame) -> DataFrame:
     latest = keep_latest(rows, _DOCUMENTS.key, _PRECEDENCE, tally="deliveries")
-    return latest.withColumn("load_month", utc_month(F.col("loaded_dtm")))
+    return latest.select(*_DOCUMENTS.columns)

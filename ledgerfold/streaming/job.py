@@ -8,12 +8,15 @@ carry the batch id as their label, so a batch that is replayed after a stop coun
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerfold.sources.change_log import ChangeLog
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS, TableSchema
 from ledgerfold.sources.stored_table import StoredTable
+from ledgerfold.streaming.bill_store import BillStore
 
 
 def read_feed(
@@ -67,3 +70,11 @@ class StreamJob(ABC):
         self, name: str, schema: TableSchema, partition_by: str | None = None
     ) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+
+    def _change_log(
+        self, name: str, schema: TableSchema, merge: Callable[[DataFrame], DataFrame]
+    ) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, merge)
+
+    def _bill_store(self, ddl: str, build: Callable[[], DataFrame]) -> BillStore:
+        return BillStore(self.spark, f"{self.folder}/bills", ddl, build)

@@ -1,60 +1,110 @@
 """A provisional ledger that follows the invoices as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import month_start
-from ledgerfold.keys import BOOK, EXTRACTION
-from ledgerfold.operators.invoices import only_invoices
+from ledgerfold.functions.dates import month_start, utc_date
+from ledgerfold.keys import BILL, BOOK, EXTRACTION
+from ledgerfold.operators import invoices, lines, revenue
+from ledgerfold.operators.bloom import probably_among
 from ledgerfold.operators.reconciliation import ledger
-from ledgerfold.operators.upsert import add_or_insert
+from ledgerfold.operators.upsert import sum_by
 from ledgerfold.plans.ledger import LedgerPlan
-from ledgerfold.runtime import checkpoint
+from ledgerfold.runtime import scratch_table
 from ledgerfold.sources.schemas import EXTRACTION_DDL, LEDGER_SCHEMA, TableSchema
 from ledgerfold.streaming.job import StreamJob
 
+_BILLS = (
+    "bill_type_name string, bill_rows bigint, issue_date date, account_region string, "
+    "has_attributes boolean"
+)
+_LINE_TOTALS = TableSchema(
+    "account_num string, bill_seq bigint, revenue_code_id bigint, amount_mny bigint, "
+    "line_count bigint, issue_date date, issue_month date"
+)
 _SLICES = TableSchema(
     f"scope bigint, {EXTRACTION_DDL}, revenue_code_id bigint, account_region string, "
-    "billed_mny bigint, regional_mny bigint, vat_month date",
-    key=(*BOOK, "revenue_code_id", "account_region", "vat_month"),
+    "billed_mny bigint, regional_mny bigint",
+    key=(*BOOK, "revenue_code_id", "account_region"),
 )
-_CELLS = TableSchema(f"{LEDGER_SCHEMA.ddl}, vat_month date")
+_CELLS = TableSchema(f"{LEDGER_SCHEMA.ddl}, version int")
 
 
 class ProvisionalLedger(StreamJob):
     """From a feed of invoices: the ledger that a run over all of them so far would book.
 
-    Revenue slices are additive, so a batch only adds its own to the stored ones. Cells are not:
-    one invoice can move every share of its extraction, or fail it. The extractions that a batch
-    touches are therefore allocated anew from their slices, and only their months are rewritten.
-    The configuration is taken to be fixed; after changing it, start again in a new folder.
+    The bill lines are read once per job, summed by bill and code, and filed under the day on which
+    their bill was first issued. A batch reads the days of its own bills only.
+
+    Revenue slices are additive, so a batch just appends its own. Cells are not: one invoice can
+    move every share of its extraction, or fail it. The extractions that a batch touches are
+    therefore allocated anew from their slices and appended as a new version.
+
+    The static tables are taken to be fixed; after changing them, start again in a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, plan: LedgerPlan) -> None:
         super().__init__(spark, folder)
         self._plan = plan
-        self._slices = self._table("slices", _SLICES, partition_by="vat_month")
-        self._cells = self._table("ledger", _CELLS, partition_by="vat_month")
+        self._bills = self._bill_store(_BILLS, self._described_bills)
+        self._line_totals = self._table("line-totals", _LINE_TOTALS, partition_by="issue_month")
+        self._slices = self._change_log("slices", _SLICES, partial(sum_by, key=_SLICES.key))
+        self._cells = self._change_log("ledger", _CELLS, _latest_versions)
 
     def prepare(self, documents: DataFrame) -> DataFrame:
-        return documents.where(F.col("ext_group_id") == self._plan.settings.source_group)
+        in_group = F.col("ext_group_id") == self._plan.settings.source_group
+        return invoices.only_invoices(documents.where(in_group))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        vat_month = month_start(F.col("vat_date"))
-        plan = self._plan.limited_to(only_invoices(batch))
-        bills = plan.bills(batch, F.col("ext_group_id"))
-        arriving = checkpoint(plan.slices(bills).withColumn("vat_month", vat_month))
-        months = [row.vat_month for row in arriving.select("vat_month").distinct().collect()]
-        if not months:
+        lookups, scope = self._plan.lookups, F.col("ext_group_id")
+        bills = invoices.invoiced_bills(*self._bills.meet(batch), lookups.companies, scope)
+        bills = scratch_table(bills.where("vat_date IS NOT NULL"), "bills")
+        count, issue_dates, vat_dates = bills.selectExpr(
+            "count(*)", "collect_set(issue_date)", "collect_set(vat_date)"
+        ).first()
+        if not count:
             return
-        merged = add_or_insert(self._slices.read(months), arriving, _SLICES.key)
-        self._slices.replace_partitions(months, merged, label)
+        totals = probably_among(self._totals_of(issue_dates), bills, BILL, count)
+        tagged = lines.tag_totals(totals, bills)
+        self._slices.add(revenue.revenue_slices(tagged, lookups.account_region_codes), label)
 
-        affected = arriving.select(*EXTRACTION).distinct()
-        slices = self._slices.read(months).join(affected, list(EXTRACTION), "left_semi")
-        renewed = ledger(plan.books(slices), EXTRACTION).withColumn("vat_month", vat_month)
-        unaffected = self._cells.read(months).join(affected, list(EXTRACTION), "left_anti")
-        self._cells.replace_partitions(months, unaffected.unionByName(renewed), label)
+        affected = bills.select(*EXTRACTION).distinct()
+        slices = self._slices.read(F.expr(_is_among("vat_date", vat_dates)))
+        renewed = ledger(self._plan.books(slices.join(affected, list(EXTRACTION))), EXTRACTION)
+        # A row without a cell stands for the version, so that it counts even if it has none.
+        versions = renewed.unionByName(affected, allowMissingColumns=True)
+        self._cells.add(versions.withColumn("version", F.lit(self._cells.version())), label)
 
     def result(self) -> DataFrame:
-        return self._cells.read().drop("vat_month")
+        return self._cells.read().where("revenue_code_id IS NOT NULL").drop("version")
+
+    def _totals_of(self, issue_dates: list[date]) -> DataFrame:
+        if not self._line_totals.exists():
+            filed = (
+                lines.bill_totals(self._plan.lines(), "revenue_code_id")
+                .join(self._issue_dates(), list(BILL))
+                .withColumn("issue_month", month_start(F.col("issue_date")))
+            )
+            self._line_totals.replace(filed.sortWithinPartitions("issue_month", "issue_date"))
+        months = {day.replace(day=1) for day in issue_dates}
+        return self._line_totals.read(months).where(_is_among("issue_date", issue_dates))
+
+    def _described_bills(self) -> DataFrame:
+        bills = self._plan.classified_bills().join(self._issue_dates(), list(BILL))
+        return revenue.with_account_region(bills, self._plan.tables["accountattributes"])
+
+    def _issue_dates(self) -> DataFrame:
+        first_issue = utc_date(F.min("bill_dtm")).alias("issue_date")
+        return self._plan.tables["billsummary"].groupBy(*BILL).agg(first_issue)
+
+
+def _is_among(column: str, days: list[date]) -> str:
+    return f"""{column} IN ({", ".join(f"DATE '{day}'" for day in days)})"""
+
+
+def _latest_versions(cells: DataFrame) -> DataFrame:
+    latest = F.max("version").over(Window.partitionBy(*EXTRACTION))
+    return cells.withColumn("latest", latest).where("version = latest").drop("latest")

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.codes import bill_class
 from ledgerfold.functions.dates import micros, period_number
+from ledgerfold.keys import BILL
+from ledgerfold.operators.bloom import probably_among
 from ledgerfold.operators.invoices import only_invoices
+from ledgerfold.runtime import scratch_table
 from ledgerfold.settings import STANDARD_CLASSES, BillClasses
 from ledgerfold.sources.schemas import TableSchema
 from ledgerfold.streaming.job import StreamJob
@@ -22,7 +25,8 @@ class BillInvoiceMatch(StreamJob):
 
     A bill without one has a row with a null ``loaded_dtm``, which gives way if its invoice is
     delivered after all. A watermarked join could not take that row back, so both feeds are filed
-    by ``period`` of bill time instead, and a batch pairs anew just the periods it falls in.
+    by ``period`` of bill time instead. A batch looks up its own bills in the periods it falls in
+    and appends the rows that it adds to the result.
     """
 
     def __init__(
@@ -38,7 +42,7 @@ class BillInvoiceMatch(StreamJob):
         self._within = micros(within)
         self._period = period
         self._arrivals = self._table("arrivals", _TIMES, partition_by="period")
-        self._matches = self._table("matches", _TIMES, partition_by="period")
+        self._matches = self._change_log("matches", _TIMES, _without_answered)
 
     def prepare(self, billsummary: DataFrame, documents: DataFrame) -> DataFrame:
         """Both feeds as one. An invoice is filed under every period that its bill may lie in."""
@@ -51,17 +55,13 @@ class BillInvoiceMatch(StreamJob):
         return bills.unionByName(invoices, allowMissingColumns=True).select(*_TIMES.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        periods = [row.period for row in batch.select("period").distinct().collect()]
+        """The batch is filed last, so a replay finds the same earlier rows or has nothing to do."""
+        batch = scratch_table(batch, "batch")
+        count, periods = batch.selectExpr("count(*)", "collect_set(period)").first()
+        earlier = probably_among(self._arrivals.read(periods), batch, BILL, count)
+        of_new_bills = self._pairs(batch, earlier.union(batch), "left")
+        self._matches.add(of_new_bills.union(self._pairs(earlier, batch, "inner")), label)
         self._arrivals.append(batch, label)
-        arrived = self._arrivals.read(periods)
-        bills = arrived.where("bill_dtm IS NOT NULL").drop("loaded_dtm").alias("bill")
-        invoices = arrived.where("loaded_dtm IS NOT NULL").drop("bill_dtm").alias("invoice")
-        pairs_up = F.expr(f"""
-            bill.account_num = invoice.account_num AND bill.bill_seq = invoice.bill_seq
-            AND bill.period = invoice.period
-            AND unix_micros(loaded_dtm) - unix_micros(bill_dtm) BETWEEN 0 AND {self._within}""")
-        matches = bills.join(invoices, pairs_up, "left").select("bill.*", "loaded_dtm")
-        self._matches.replace_partitions(periods, matches, label)
 
     def result(self) -> DataFrame:
         return self._matches.read().drop("period")
@@ -70,3 +70,19 @@ class BillInvoiceMatch(StreamJob):
         """The bills without an invoice whose time for one has run out."""
         waited = F.unix_micros(F.lit(now)) - F.unix_micros("bill_dtm")
         return self.result().where(F.isnull("loaded_dtm") & (waited > self._within))
+
+    def _pairs(self, bills: DataFrame, invoices: DataFrame, how: str) -> DataFrame:
+        bills = bills.where("bill_dtm IS NOT NULL").drop("loaded_dtm").alias("bill")
+        invoices = invoices.where("loaded_dtm IS NOT NULL").drop("bill_dtm").alias("invoice")
+        pairs_up = F.expr(f"""
+            bill.account_num = invoice.account_num AND bill.bill_seq = invoice.bill_seq
+            AND bill.period = invoice.period
+            AND unix_micros(loaded_dtm) - unix_micros(bill_dtm) BETWEEN 0 AND {self._within}""")
+        return bills.join(invoices, pairs_up, how).select("bill.*", "loaded_dtm")
+
+
+def _without_answered(matches: DataFrame) -> DataFrame:
+    """Drop the rows that say a bill has no invoice where a pair has come since."""
+    issue = [*BILL, "bill_dtm"]
+    paired = matches.where("loaded_dtm IS NOT NULL")
+    return paired.unionByName(matches.where("loaded_dtm IS NULL").join(paired, issue, "left_anti"))

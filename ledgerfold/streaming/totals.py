@@ -1,10 +1,13 @@
-"""Running totals of what the next run will extract."""
+"""Running totals of what the next run will extract. A batch appends just its own sums."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerfold.keys import BILL, EXTRACTION
-from ledgerfold.operators.invoices import extraction_list
-from ledgerfold.operators.upsert import add_or_insert
+from ledgerfold.keys import EXTRACTION
+from ledgerfold.operators import invoices, lines, revenue
+from ledgerfold.operators.upsert import sum_by
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.sources.schemas import EXTRACTION_DDL, TableSchema
 from ledgerfold.streaming.job import StreamJob
@@ -24,14 +27,20 @@ class ExtractionCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, plan: LedgerPlan) -> None:
         super().__init__(spark, folder)
         self._plan = plan
-        self._counts = self._table("counts", _COUNTS)
+        self._bills = self._bill_store(
+            "bill_type_name string, bill_rows bigint", plan.classified_bills
+        )
+        merge = partial(sum_by, key=_COUNTS.key, greatest=["last_loaded_dtm"])
+        self._counts = self._change_log("counts", _COUNTS, merge)
+
+    def prepare(self, documents: DataFrame) -> DataFrame:
+        in_group = F.col("ext_group_id") == self._plan.settings.source_group
+        return invoices.only_invoices(documents.where(in_group))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        bills = batch.select("account_num", "bill_sequence")
-        tables = self._plan.tables.limited_to(bills).replace(inv_summary=batch)
-        arriving = extraction_list(LedgerPlan(tables, self._plan.settings).source_bills())
-        merged = add_or_insert(self._counts.read(), arriving, _COUNTS.key, ["last_loaded_dtm"])
-        self._counts.replace(merged, label)
+        companies = self._plan.lookups.companies
+        bills = invoices.invoiced_bills(*self._bills.meet(batch), companies, F.col("ext_group_id"))
+        self._counts.add(invoices.extraction_list(bills), label)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -43,13 +52,15 @@ class RevenueByCode(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, plan: LedgerPlan) -> None:
         super().__init__(spark, folder)
         self._plan = plan
-        self._revenue = self._table("revenue", _REVENUE)
+        self._bills = self._bill_store(
+            f"{EXTRACTION_DDL}, invoice_rows bigint, bill_rows bigint", plan.source_bills
+        )
+        self._revenue = self._change_log("revenue", _REVENUE, partial(sum_by, key=_REVENUE.key))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        tables = self._plan.tables.limited_to(batch.select(*BILL)).replace(billdetails=batch)
-        plan = LedgerPlan(tables, self._plan.settings)
-        arriving = plan.code_revenue(plan.source_bills())
-        self._revenue.replace(add_or_insert(self._revenue.read(), arriving, _REVENUE.key), label)
+        extractable = lines.extractable_lines(batch, self._plan.lookups.revenue_codes)
+        totals, bills = self._bills.meet(lines.bill_totals(extractable, "revenue_code_id"))
+        self._revenue.add(revenue.code_revenue(lines.tag_totals(totals, bills), EXTRACTION), label)
 
     def result(self) -> DataFrame:
         return self._revenue.read()

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from ledgerfold.runtime import session_builder
+from tests.metering import Meter
 from tests.scrambled import scrambled_billing
 
 
@@ -27,6 +28,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def metered(spark):
+    return lambda: Meter(spark)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables sf0.001, sf0.01 and sf0.1."""

@@ -2,24 +2,27 @@
 
 import random
 import re
+from dataclasses import replace
 from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.keys import ACCOUNT, BILL
+from ledgerfold.keys import BILL
+from ledgerfold.operators import bloom
 from ledgerfold.operators.components import connected_components
 from ledgerfold.operators.ordering import with_running_totals
 from ledgerfold.operators.reconciliation import ledger
-from ledgerfold.operators.skew import HotKeys
+from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.queries.definitions import definition
 from ledgerfold.reports.completeness import sequence_gaps
-from ledgerfold.runtime import scratch_folder
+from ledgerfold.runtime import scratch_folder, session_settings
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS
-from ledgerfold.sources.tables import FEW_BILLS, BillingTables
-from tests.billing import SETTINGS
+from ledgerfold.sources.tables import BillingTables
+from tests.billing import SETTINGS, Billing
 from tests.comparing import assert_matches_sql, rows_of
 
 
@@ -45,38 +48,61 @@ def plan_of(capsys):
     return explain
 
 
-def test_a_key_with_a_third_of_all_rows_is_found_and_spread(spark, as_if_large):
-    rows = spark.range(0, 90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id div 9) AS k")
-    partners = spark.range(10_000).selectExpr("id AS k", "id + 1 AS worth")
-    hot = HotKeys.find(rows, ["k"], rows_per_task=2000, sample=0.05)
-    assert len(hot.hashes) == 1
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        by_task = hot.join(rows, partners).groupBy(F.spark_partition_id())
+def test_a_key_with_a_third_of_all_rows_is_spread_though_they_lie_together(spark, as_if_large):
+    rows = spark.range(0, 90_000, numPartitions=1).selectExpr("id", "greatest(id, 30000) AS k")
+    partners = spark.range(90_000).selectExpr("id AS k", "id + 1 AS worth")
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with session_settings(spark, plain):
+        by_task = salted_lookup(rows, partners, ["k"], ["id"]).groupBy(F.spark_partition_id())
         loads = rows_of(by_task.agg(F.count("*"), F.sum("worth")))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(count for _, count, _ in loads) == 90_000
-    assert sum(worth for *_, worth in loads) == 90_000 + sum(n // 9 for n in range(90_000) if n % 3)
-    assert max(count for _, count, _ in loads) < 30_000
+    assert sum(worth for *_, worth in loads) == sum(max(n, 30_000) + 1 for n in range(90_000))
+    assert max(count for _, count, _ in loads) < 15_000
 
 
-def test_salting_and_shuffled_lookups_leave_the_ledger_alone(tables, scrambled_dir, as_if_large):
-    plan = LedgerPlan(BillingTables(tables.read), SETTINGS)
-    plan.hot_bills = HotKeys.find(tables["billdetails"], BILL, rows_per_task=8, sample=1.0)
-    plan.hot_accounts = HotKeys.find(tables["inv_summary"], ACCOUNT, rows_per_task=7, sample=1.0)
-    plan.bill_join = "merge"
-    plan.tables = plan.tables.replace(billdetails=tables["billdetails"].repartition(3, "line_text"))
-    assert plan.hot_bills.pieces > 1 and plan.hot_accounts.pieces > 1
-    cells = ledger(plan.source_books()).drop("scope")
+def test_the_plan_for_large_tables_leaves_the_ledger_alone(
+    tables, scrambled_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("ledgerfold.plans.ledger.BILLS_PER_HASH_TABLE", 1)
+    cells = ledger(LedgerPlan(BillingTables(tables.read), SETTINGS).source_books()).drop("scope")
     assert_matches_sql(cells, scrambled_dir, definition("regional_revenue_ledger"))
 
 
-@pytest.mark.parametrize("hot_bills", [HotKeys(BILL), HotKeys(BILL, hashes=[1, 2], pieces=8)])
-def test_the_ledger_scans_the_lines_once_in_the_jvm(tables, as_if_large, plan_of, hot_bills):
-    ledger_plan = LedgerPlan(tables, SETTINGS)
-    ledger_plan.hot_bills = hot_bills
-    plan = plan_of(ledger(ledger_plan.source_books()))
+def test_large_lines_are_read_once_and_only_the_group_s_own_are_shuffled(spark, data_dir, metered):
+    tables = BillingTables(BillingTables.from_parquet(spark, str(data_dir / "sf0.01")).read)
+    group = tables["inv_summary"].selectExpr("max(ext_group_id)").first()[0]
+    plan = LedgerPlan(tables, replace(SETTINGS, source_group=group))
+    own_lines = plan.tagged_lines(plan.source_bills()).count()
+    with metered() as meter:
+        ledger(plan.source_books()).collect()
+    all_lines = tables["billdetails"].count()
+    assert meter.rows_out("FileScan.*group_attr_1") == all_lines
+    assert 0 < meter.rows_out("BroadcastHashJoin.*bloom_block") < own_lines + all_lines / 8
+
+
+def test_a_huge_bill_whose_lines_lie_together_is_split(spark, tmp_path, as_if_large, plan_of):
+    billing = Billing.configured().code(40, 4, "RE")
+    for _ in range(50):
+        billing.bill(1, {40: 1})
+    first = billing.rows["billdetails"][0]
+    billing.add("billdetails", *((*first[:4], amount, *first[5:]) for amount in range(40_000)))
+    lines = f"{billing.save(tmp_path)}/billdetails.parquet"
+    pq.write_table(pq.read_table(lines), lines, row_group_size=4000)
+    in_miniature = {
+        "spark.sql.files.maxPartitionBytes": "32k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with session_settings(spark, in_miniature):
+        tables = BillingTables(BillingTables.from_parquet(spark, str(tmp_path)).read)
+        plan = LedgerPlan(tables, SETTINGS)
+        codes = plan.code_revenue(plan.source_bills())
+        assert [row.orig_revenue_mny for row in codes.collect()] == [50 + sum(range(40_000))]
+    assert "skew=true" in plan_of(codes)
+
+
+def test_the_ledger_scans_the_lines_once_in_the_jvm(tables, as_if_large, plan_of):
+    plan = plan_of(ledger(LedgerPlan(tables, SETTINGS).source_books()))
     (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "group_attr_1" in line]
     assert "EqualTo(revenue_feed_id,-1)" in scan and "line_text" not in scan
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
@@ -88,7 +114,7 @@ def test_the_ledger_scans_the_lines_once_in_the_jvm(tables, as_if_large, plan_of
 @pytest.mark.parametrize(("limit", "join"), [(1000, "ShuffledHashJoin"), (10, "SortMergeJoin")])
 def test_bills_are_hashed_only_if_they_fit(tables, plan_of, monkeypatch, limit, join):
     monkeypatch.setattr("ledgerfold.plans.ledger.BILLS_PER_HASH_TABLE", limit)
-    plan = LedgerPlan(tables.replace(inv_summary=tables["inv_summary"]), SETTINGS)
+    plan = LedgerPlan(BillingTables(tables.read), SETTINGS)
     assert join in plan_of(plan.code_revenue(plan.source_bills()))
 
 
@@ -106,12 +132,14 @@ def test_bucketed_lines_are_joined_where_they_lie(spark, tables, as_if_large, pl
     assert rows_of(bucketed) == rows_of(plain)
 
 
-def test_only_few_bills_are_broadcast_to_limit_the_tables(spark, tables):
-    lines = tables["billdetails"]
-    account, bill = lines.select(*BILL).first()
-    own = lines.where((lines.account_num == account) & (lines.bill_seq == bill))
-    assert rows_of(tables.limited_to(own.select(*BILL))["billdetails"]) == rows_of(own)
-    assert tables.limited_to(spark.range(FEW_BILLS + 1).selectExpr("'a'", "id")) is tables
+@pytest.mark.parametrize(("max_blocks", "most_strangers"), [(1000, 2000), (100, 25_000)])
+def test_the_bloom_filter_keeps_every_key_within_its_size(
+    spark, monkeypatch, max_blocks, most_strangers
+):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    passed = bloom.probably_among(spark.range(100_000), spark.range(0, 100_000, 20), ["id"], 5000)
+    keys, strangers = passed.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 > 0)").first()
+    assert keys == 5000 and strangers < most_strangers
 
 
 def test_running_totals_continue_across_ranges(spark):

@@ -1,19 +1,22 @@
-from pathlib import Path
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ledgerfold.operators.upsert import sum_by
 from ledgerfold.plans import deliveries, stored_ledger
 from ledgerfold.plans.ingest import LineIntake
+from ledgerfold.queries.controls import source_tables_load
+from ledgerfold.queries.ledger import ledger_file_export
+from ledgerfold.queries.runs import revenue_extraction_run
+from ledgerfold.sources import change_log
 from ledgerfold.sources.bill_line_files import read_bill_lines, write_bill_lines
 from ledgerfold.sources.folders import ConcurrentWrite
 from ledgerfold.sources.ledger_files import export_ledger, read_export
 from ledgerfold.sources.schemas import LEDGER_SCHEMA, SOURCE_SCHEMAS, SchemaMismatch, TableSchema
 from ledgerfold.sources.stored_table import StoredTable
 from ledgerfold.sources.tables import BillingTables
-from tests.billing import Billing, day, instant
+from tests.billing import Billing, day, instant, write_rows
 from tests.comparing import rows_of
 
 HEADER = ",".join(SOURCE_SCHEMAS["billdetails"].columns)
@@ -30,7 +33,46 @@ def test_a_table_that_breaks_its_schema_is_refused(spark, tmp_path, columns, mes
     folder = Billing().save(tmp_path)
     pq.write_table(pa.table(columns), tmp_path / "accountattributes.parquet")
     with pytest.raises(SchemaMismatch, match=message):
-        BillingTables.from_parquet(spark, folder, verify=True)
+        source_tables_load(spark, folder)
+
+
+class TestTableOfTwoFiles:
+    @pytest.fixture
+    def second_file(self, tmp_path):
+        billing = Billing.configured().code(40, 4, "RE").bill(1, {40: 100}).bill(1, {40: 50})
+        for table, rows in billing.rows.items():
+            for part in (0, 1):
+                write_rows(tmp_path / f"{table}.parquet/part {part}.parquet", table, rows[part::2])
+        return tmp_path / "billdetails.parquet/part 1.parquet"
+
+    def test_sound_files_are_accepted_from_their_footers(self, spark, tmp_path, second_file, metered):
+        with metered() as meter:
+            lines = BillingTables.from_parquet(spark, str(tmp_path))["billdetails"]
+        assert meter.rows_out("FileScan") == 0 and lines.count() == 2
+
+    @pytest.mark.parametrize("column", SOURCE_SCHEMAS["billdetails"].columns[2:])
+    def test_a_column_missing_from_one_file_is_refused(self, spark, tmp_path, second_file, column):
+        pq.write_table(pq.read_table(second_file).drop_columns(column), second_file)
+        with pytest.raises(SchemaMismatch, match=f"part%201.parquet: column {column} is missing"):
+            BillingTables.from_parquet(spark, str(tmp_path))["billdetails"]
+
+    @pytest.mark.parametrize("query", [source_tables_load, revenue_extraction_run, ledger_file_export])
+    def test_no_job_starts_on_a_mistyped_column(self, spark, tmp_path, second_file, query):
+        lines = pq.read_table(second_file)
+        narrow = lines["sum_attr_1_value"].cast(pa.int32())
+        pq.write_table(lines.set_column(4, "sum_attr_1_value", narrow), second_file)
+        with pytest.raises(SchemaMismatch, match="sum_attr_1_value is int, expected bigint"):
+            query(spark, str(tmp_path))
+
+
+def test_a_change_log_compacts_by_tiers_and_counts_a_label_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "WRITES_PER_TIER", 2)
+    schema = TableSchema("id bigint, amount bigint")
+    log = change_log.ChangeLog(spark, str(tmp_path), schema, lambda rows: sum_by(rows, ["id"]))
+    for batch in [1, 2, 3, 4, 2, 5]:
+        log.add(spark.range(0, 2, numPartitions=1).selectExpr("id", f"{batch}L AS amount"), str(batch))
+    assert rows_of(log.read()) == [(0, 15), (1, 15)]
+    assert len(log.read().inputFiles()) == 2
 
 
 class TestStoredTable:
@@ -85,17 +127,26 @@ class TestStoredTable:
         assert table.read().count() == 3 and not table.has_applied("batch")
 
 
-def test_a_second_export_replaces_the_first(spark, tmp_path):
-    def cells(company, region):
-        row = (company, "PERIODIC", day(32), 7, region, 1500, 0, -50)
-        return spark.createDataFrame([row], LEDGER_SCHEMA.ddl)
+def test_an_export_replaces_the_one_before_in_a_plain_listing(spark, tmp_path):
+    def export(*cells):
+        rows = [(company, "PERIODIC", day(32), 7, region, 1500, 0, -50) for company, region in cells]
+        export_ledger(spark.createDataFrame(rows, LEDGER_SCHEMA.ddl), str(inbox))
+        return sorted((file.parent.name, file.read_text()) for file in inbox.rglob("part-*"))
 
-    export_ledger(cells(2, "01"), str(tmp_path))
-    (folder,) = export_ledger(cells(3, "0|\r\n1"), str(tmp_path))
+    inbox = tmp_path / "inbox"
+    assert len(export((2, "01"), (3, "01"))) == 2
     line = "3|PERIODIC|01/02/2024|7|0   1|1.500|0.000|-0.050"
-    assert rows_of(read_export(spark, str(tmp_path))) == [(3, line)]
-    assert folder.endswith("invoicing_co_id=3")
-    assert [path.read_text() for path in Path(folder).glob("part-*")] == [line + "\n"]
+    assert export((3, "0|\r\n1")) == [("invoicing_co_id=3", line + "\n")]
+    assert [folder.name for folder in inbox.rglob("invoicing_co_id=*")] == ["invoicing_co_id=3"]
+    assert rows_of(read_export(spark, str(inbox))) == [(3, line)]
+    assert export() == [] and rows_of(read_export(spark, str(inbox))) == []
+    assert len(list((tmp_path / "inbox-archive").rglob("part-*"))) == 3
+
+
+def test_an_export_leaves_a_folder_alone_that_is_no_export(spark, tmp_path):
+    (tmp_path / "ledger").mkdir()
+    with pytest.raises(FileExistsError):
+        export_ledger(spark.createDataFrame([], LEDGER_SCHEMA.ddl), str(tmp_path))
 
 
 def test_every_value_survives_the_export_files(spark, tmp_path):
