@@ -7,23 +7,52 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold import __version__
-from ledgerfold.plans.run import Pause, RunReport, resume_extraction, run_extraction
+from ledgerfold.plans.ledger import LedgerPlan
+from ledgerfold.plans.run import (
+    Pause,
+    RunReport,
+    WrongSourceGroup,
+    resume_extraction,
+    run_extraction,
+)
 from ledgerfold.queries import all_queries
+from ledgerfold.queries.common import YEAR_END_RUN
+from ledgerfold.reports.tie_out import tie_out
 from ledgerfold.runtime import session_builder
 from ledgerfold.settings import STANDARD_CLASSES, WAITING_GROUP, Mode, RunSettings, VariableNames
 from ledgerfold.sources.database import BillingDatabase
 from ledgerfold.sources.database_store import DatabaseStore
 from ledgerfold.sources.ledger_files import export_ledger
-from ledgerfold.sources.run_store import FolderStore, NoOpenRun, RunInProgress, RunStore
+from ledgerfold.sources.run_store import FolderStore, NoOpenRun, RunInProgress, RunStore, UnknownRun
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch
 from ledgerfold.sources.tables import BillingTables
 
+_REFUSALS = (
+    SchemaMismatch,
+    RunInProgress,
+    NoOpenRun,
+    UnknownRun,
+    WrongSourceGroup,
+    FileExistsError,
+    argparse.ArgumentError,
+)
+
+_REPORTS = {
+    "summary": RunReport.summary,
+    "extractions": RunReport.extractions,
+    "failures": lambda report: report.audit_table("failure_log"),
+    "warnings": RunReport.warnings,
+    "journal": RunReport.journal,
+    "tie-out": lambda report: tie_out(report.store, report.group),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
@@ -31,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerfold").setLevel(logging.INFO)
     try:
         return args.action(args)
-    except (SchemaMismatch, RunInProgress, NoOpenRun, argparse.ArgumentError) as refusal:
+    except _REFUSALS as refusal:
         print(f"ledgerfold: {refusal}", file=sys.stderr)
         return 2
 
@@ -75,10 +104,35 @@ def _export(args: argparse.Namespace) -> int:
     return 0
 
 
+def _report(args: argparse.Namespace) -> int:
+    if args.database:
+        store = DatabaseStore(BillingDatabase(_spark(), **args.database))
+    else:
+        store = FolderStore(_spark(), args.store)
+    if store.run_of(args.group) is None:
+        raise UnknownRun(f"the store has no run of group {args.group}")
+    return _deliver(_REPORTS[args.name](RunReport(store, args.group)), args.to)
+
+
 def _query(args: argparse.Namespace) -> int:
-    result = all_queries()[args.name](_spark(), args.tables)
-    if args.to:
-        result.write.parquet(args.to)
+    """With a store, a query sees its invoices and register, and the settings of the group's run."""
+    tables, settings = BillingTables.from_parquet(_spark(), args.tables), YEAR_END_RUN
+    if args.store:
+        store = FolderStore(_spark(), args.store, tables)
+        tables, run = store.current_tables(), store.run_of(args.group)
+        settings = run.settings if run else settings
+    settings = replace(
+        settings,
+        run_date=args.run_date or settings.run_date,
+        mode=Mode.NORMAL if args.group == WAITING_GROUP else Mode.ERROR,
+        source_group=args.group,
+    )
+    return _deliver(all_queries()[args.name](_spark(), LedgerPlan(tables, settings)), args.to)
+
+
+def _deliver(result: DataFrame, path: str | None) -> int:
+    if path:
+        result.write.parquet(path)
     else:
         result.show(truncate=False)
     return 0
@@ -103,7 +157,7 @@ def _open(args: argparse.Namespace) -> tuple[BillingTables, RunStore]:
     if args.catalog:
         tables = BillingTables.from_catalog(_spark(), args.catalog)
     else:
-        tables = BillingTables.from_parquet(_spark(), args.tables, verify=True)
+        tables = BillingTables.from_parquet(_spark(), args.tables)
     return tables, FolderStore(_spark(), args.store, tables)
 
 
@@ -157,10 +211,23 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--to", required=True)
     export.set_defaults(action=_export)
 
-    query = commands.add_parser("query", help="show or store a ready-made query")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--to", help="new Parquet folder; without it the first rows are shown")
+
+    report = commands.add_parser("report", parents=[output], help="read back a stored run")
+    report.add_argument("name", choices=_REPORTS)
+    report.add_argument("group", type=int)
+    kept_in = report.add_mutually_exclusive_group(required=True)
+    kept_in.add_argument("--store")
+    kept_in.add_argument("--database", type=_json_file)
+    report.set_defaults(action=_report)
+
+    query = commands.add_parser("query", parents=[output], help="work out a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--tables", required=True)
-    query.add_argument("--to", help="new Parquet folder; without it the first rows are shown")
+    query.add_argument("--store", help="take invoices and register as the runs there left them")
+    query.add_argument("--group", type=int, default=WAITING_GROUP, help="default: those waiting")
+    query.add_argument("--run-date", type=date.fromisoformat, help="default: that of the group's run")
     query.set_defaults(action=_query)
 
     commands.add_parser("queries", help="list the queries").set_defaults(action=_list_queries)

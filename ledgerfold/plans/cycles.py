@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import utc_midnight
@@ -22,19 +22,12 @@ def run_cycles(
     A run sees the documents loaded before its date, and the last one sees all. An invoice that
     comes late is booked once, by a later run, in an extraction of its own.
     """
-    first, *later = _arrivals(tables["inv_summary"], cycles)
-    store = FolderStore(spark, path, tables.replace(inv_summary=first))
-    run_extraction(tables, store, cycles[0])
-    for settings, documents in zip(cycles[1:], later):
-        store.receive(f"cycle-{settings.run_date}", documents)
-        run_extraction(tables, store, settings)
-    return store
-
-
-def _arrivals(documents: DataFrame, cycles: Sequence[RunSettings]) -> list[DataFrame]:
-    """The documents that are new in each cycle."""
     dates = [settings.run_date for settings in cycles]
     if not dates or dates != sorted(set(dates)):
         raise ValueError("cycles need rising run dates")
-    seen = [F.lit(False), *(F.col("loaded_dtm") < utc_midnight(d) for d in dates[:-1]), F.lit(True)]
-    return [documents.where(now & ~before) for before, now in zip(seen, seen[1:])]
+    store = FolderStore(spark, path, tables)
+    for settings in cycles[:-1]:
+        loaded = tables["inv_summary"].where(F.col("loaded_dtm") < utc_midnight(settings.run_date))
+        run_extraction(tables.replace(inv_summary=loaded), store, settings)
+    run_extraction(tables, store, cycles[-1])
+    return store

@@ -1,6 +1,6 @@
 """The extraction run that follows each bill cycle.
 
-1. Park the source group's documents that are not invoices.
+1. Take up what is new in the invoice source, and park the documents that are not invoices.
 2. Number the group's extractions and register them as PENDING.
 3. Book every unprocessed extraction: write the audit tables, then the results in the register.
 4. Claim the group's invoices, also those of failed extractions.
@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.keys import EXTRACTION
-from ledgerfold.operators import books, invoices, reconciliation, register
+from ledgerfold.operators import books, invoices, journal, reconciliation, register
 from ledgerfold.operators.failures import Reason
+from ledgerfold.operators.warning_log import warning_log
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.runtime import checkpoint, scratch_table
-from ledgerfold.settings import RunSettings
+from ledgerfold.settings import WAITING_GROUP, Mode, RunSettings
 from ledgerfold.sources.run_store import NoOpenRun, Run, RunInProgress, RunStore
+from ledgerfold.sources.schemas import LEDGER_SCHEMA
 from ledgerfold.sources.tables import BillingTables
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,10 @@ _CONTROL_MONEY = {
 }
 
 
+class WrongSourceGroup(ValueError):
+    """The mode does not go with the source group."""
+
+
 class Pause(str, Enum):
     """Where a run can be held, for instance to inspect its ledger before invoices are claimed."""
 
@@ -72,6 +78,20 @@ class RunReport:
         )
         return self.audit_table("audit_byregion").join(extractions, "extraction_seq")
 
+    def warnings(self) -> DataFrame:
+        """What the run warned of, with each extraction's company, class and VAT date."""
+        warnings = self.audit_table("warning_log")
+        extractions = self._processed().select("extraction_seq", *EXTRACTION)
+        return warnings.join(extractions, "extraction_seq").select(
+            "extraction_seq", "ext_group_id", *EXTRACTION, *warnings.drop(*_STAMP).columns
+        )
+
+    def journal(self) -> DataFrame:
+        """A rerun's entries: reversals for the group it made invalid, bookings for its own."""
+        return self.audit_table("rerun_journal").selectExpr(
+            "entry_kind", "extraction_seq", "entry_group_id AS ext_group_id", *LEDGER_SCHEMA.columns
+        )
+
     def failed(self) -> bool:
         """Whether any extraction of the run failed."""
         return not self.audit_table("failure_log").isEmpty()
@@ -131,8 +151,7 @@ class RunSteps:
             if(invoicing_co_name IS NULL,
                array(struct(bigint(NULL) AS revenue_code_id, '{Reason.UNKNOWN_COMPANY}' AS reason)),
                failures)""")
-        plan = self._plan.limited_to(self._bills)
-        closed = plan.books(plan.slices(self._bills))
+        closed = self._plan.books(self._plan.slices(self._bills))
         # Books are few but wide. The hint keeps Spark from broadcasting them.
         numbered = checkpoint(
             self.worklist()
@@ -147,14 +166,34 @@ class RunSteps:
             "audit_byregion": reconciliation.ledger(numbered, _STAMP),
             "audit_rev_disc": books.discount_trail(numbered, _STAMP),
             "failure_log": books.failure_log(numbered, _STAMP),
+            "warning_log": warning_log(numbered, _STAMP),
         }
-        return audit, reconciliation.results(numbered, ("extraction_seq",))
+        results = reconciliation.results(numbered, ("extraction_seq",))
+        if self._run.settings.mode is Mode.ERROR:
+            audit["rerun_journal"] = self._journal(results, audit["audit_byregion"])
+        return audit, results
+
+    def _journal(self, results: DataFrame, ledger: DataFrame) -> DataFrame:
+        """Reversals come from the stored ledger: the configuration behind it may have changed."""
+        group, source = F.col("ext_group_id"), self._run.settings.source_group
+        replaced = self._store.register().where(group == source)
+        stored_ledger = self._store.audit_table("audit_byregion").where(group >= source)
+        entries = journal.reversals(replaced, stored_ledger).union(
+            journal.bookings(self.worklist().join(results, "extraction_seq"), ledger)
+        )
+        return entries.withColumn("ext_group_id", F.lit(self._run.group).cast("bigint"))
 
 
-def begin_or_resume(store: RunStore, settings: RunSettings) -> Run:
+def begin_or_resume(tables: BillingTables, store: RunStore, settings: RunSettings) -> Run:
     """The store's open run, or else a new one, with its other documents parked."""
+    if settings.mode is Mode.NORMAL and settings.source_group != WAITING_GROUP:
+        raise WrongSourceGroup("a normal run takes waiting invoices only; others would count twice")
+    if settings.mode is Mode.ERROR and settings.source_group <= WAITING_GROUP:
+        raise WrongSourceGroup("an error run needs the group of an earlier run")
+    tables.verify()
     run = store.open_run()
     if run is None:
+        store.take_up(tables["inv_summary"], settings)
         run = store.begin(settings)
         log.info("group %d: begun with %s", run.group, settings)
     elif run.settings.to_json() == settings.to_json():
@@ -170,10 +209,11 @@ def run_extraction(
 ) -> RunReport:
     """Extract the source group's invoices, or finish the run that was stopped doing so.
 
-    Invoices and register come from ``store``, all else from ``tables``. With nothing to extract
-    the run only parks: leftovers keep waiting and no group is invalidated.
+    Invoices and register come from ``store``, which first takes up the invoices that are new in
+    ``tables``. With nothing to extract the run only parks: leftovers keep waiting and no group is
+    invalidated.
     """
-    run = begin_or_resume(store, settings)
+    run = begin_or_resume(tables, store, settings)
     report = RunReport(store, run.group)
     steps = RunSteps(tables, store, run)
     if steps.has_extractions():

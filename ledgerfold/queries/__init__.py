@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and a folder of billing tables."""
+"""Ready-made queries. Each takes a session and a folder of billing tables, or a ``LedgerPlan``."""
 
 from __future__ import annotations
 

@@ -4,32 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.keys import CELL, EXTRACTION
 from ledgerfold.operators import allocation, ratios
-from ledgerfold.queries.common import year_end_plan
+from ledgerfold.queries.common import Source, plan_of
 
 
-def revenue_code_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_code_routing(spark: SparkSession, source: Source) -> DataFrame:
     """The rule and the turn of every billed code, in the extractions that pass validation."""
-    routed = year_end_plan(spark, data_dir).source_routes().where("is_valid")
+    routed = plan_of(spark, source).source_routes().where("is_valid")
     return routed.select(*EXTRACTION, "revenue_code_id", "route", "step", "orig_revenue_mny")
 
 
-def ratio_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_base(spark: SparkSession, source: Source) -> DataFrame:
     """Each extraction's regional weights, from the codes flagged for ratio use."""
-    return ratios.ratio_base(year_end_plan(spark, data_dir).source_routes()).drop("scope")
+    return ratios.ratio_base(plan_of(spark, source).source_routes()).drop("scope")
 
 
-def allocate_whole_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_whole_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Codes booked whole to the region in their name, the national or a configured region."""
-    routed = year_end_plan(spark, data_dir).source_routes()
+    routed = plan_of(spark, source).source_routes()
     postings = allocation.post(routed, [allocation.whole_amount()])
     return postings.where(allocation.IS_REVENUE_POSTING).selectExpr(
         *EXTRACTION, "revenue_code_id", "route", "region_code", "posted_mny AS orig_revenue_mny"
     )
 
 
-def allocate_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_by_ratio(spark: SparkSession, source: Source) -> DataFrame:
     """Codes split by the regional weights, or ``defaulted`` to one region where there are none."""
-    plan = year_end_plan(spark, data_dir)
+    plan = plan_of(spark, source)
     routed = plan.with_company_settings(plan.source_routes())
     postings = allocation.post(routed, [allocation.by_ratio()])
     return postings.where(allocation.IS_REVENUE_POSTING).selectExpr(
@@ -37,25 +37,25 @@ def allocate_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def allocate_by_account_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_by_account_region(spark: SparkSession, source: Source) -> DataFrame:
     """Codes booked to the sales regions of the accounts that were billed."""
-    plan = year_end_plan(spark, data_dir)
+    plan = plan_of(spark, source)
     routed = plan.routed(plan.regional_codes(plan.slices(plan.source_bills())))
     cells = allocation.gross_cells(allocation.post(routed, [allocation.by_account_region()]))
     return cells.select(*EXTRACTION, *CELL, "orig_revenue_mny")
 
 
-def region_cells_before_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_cells_before_discounts(spark: SparkSession, source: Source) -> DataFrame:
     """Gross regional revenue: the cells of all allocation rules together."""
-    return allocation.gross_cells(year_end_plan(spark, data_dir).source_postings()).drop("scope")
+    return allocation.gross_cells(plan_of(spark, source).source_postings()).drop("scope")
 
 
-def rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def rounding_drift(spark: SparkSession, source: Source) -> DataFrame:
     """What rounding to cents costs each ratio code, and where doubles depart from exact results."""
-    return ratios.rounding_drift(year_end_plan(spark, data_dir).source_routes()).drop("scope")
+    return ratios.rounding_drift(plan_of(spark, source).source_routes()).drop("scope")
 
 
-def allocate_by_ratio_without_residue(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_by_ratio_without_residue(spark: SparkSession, source: Source) -> DataFrame:
     """Ratio codes split so that the shares add up exactly and leave nothing to reconcile."""
-    routed = year_end_plan(spark, data_dir).source_routes()
+    routed = plan_of(spark, source).source_routes()
     return ratios.split_without_residue(routed).drop("scope")

@@ -2,42 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.queries.common import year_end_plan
+from ledgerfold.queries.common import Source, plan_of
 from ledgerfold.reports import management, sketches
-from ledgerfold.sources.tables import BillingTables
 
 
-def monthly_code_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_code_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue per company and code, with the previous month and the year to date."""
-    return management.code_trend(year_end_plan(spark, data_dir))
+    return management.code_trend(plan_of(spark, source))
 
 
-def top_accounts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_accounts_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """The ten accounts with the most revenue in each company and sales region."""
-    return management.top_accounts(year_end_plan(spark, data_dir))
+    return management.top_accounts(plan_of(spark, source))
 
 
-def account_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """All of a company's accounts ranked by revenue and classed by cumulative share."""
-    accounts = management.account_revenue(year_end_plan(spark, data_dir))
+    accounts = management.account_revenue(plan_of(spark, source))
     return management.revenue_concentration(accounts)
 
 
-def recurring_revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_revenue_movement(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's change in periodic revenue by accounts gained, lost, growing and shrinking."""
-    return management.recurring_movement(year_end_plan(spark, data_dir))
+    return management.recurring_movement(plan_of(spark, source))
 
 
-def approx_billed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_billed_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """About how many accounts each revenue code reaches, by month and overall."""
-    return sketches.accounts_reached(year_end_plan(spark, data_dir).lines())
+    return sketches.accounts_reached(plan_of(spark, source).lines())
 
 
-def approx_bill_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_bill_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated distribution of bill amounts per company, class and month."""
-    return sketches.bill_amount_quantiles(year_end_plan(spark, data_dir))
+    return sketches.bill_amount_quantiles(plan_of(spark, source))
 
 
-def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """The accounts that produce half a percent or more of a month's bill lines."""
-    return sketches.heavy_accounts(BillingTables.from_parquet(spark, data_dir)["billdetails"])
+    return sketches.heavy_accounts(plan_of(spark, source).tables["billdetails"])

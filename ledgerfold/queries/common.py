@@ -8,9 +8,14 @@ from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.settings import RunSettings
 from ledgerfold.sources.tables import BillingTables
 
-#: The run that the ready-made queries describe: the normal run that closes billing year 2024.
+#: The run that the queries describe by default: the normal run that closes billing year 2024.
 YEAR_END_RUN = RunSettings(run_date=date(2025, 1, 6))
 
+#: A folder of billing tables, or the plan of any other run.
+Source = str | LedgerPlan
 
-def year_end_plan(spark: SparkSession, data_dir: str) -> LedgerPlan:
-    return LedgerPlan(BillingTables.from_parquet(spark, data_dir), YEAR_END_RUN)
+
+def plan_of(spark: SparkSession, source: Source) -> LedgerPlan:
+    if isinstance(source, LedgerPlan):
+        return source
+    return LedgerPlan(BillingTables.from_parquet(spark, source), YEAR_END_RUN)

@@ -2,68 +2,67 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.queries.common import year_end_plan
+from ledgerfold.queries.common import Source, plan_of
 from ledgerfold.reports import audit_sample, completeness, configuration_checks, profile
-from ledgerfold.sources.tables import BillingTables
 
 
-def source_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_tables_load(spark: SparkSession, source: Source) -> DataFrame:
     """Check all source tables against their schemas and count rows, nulls and repeated keys."""
-    return profile.profile_tables(BillingTables.from_parquet(spark, data_dir, verify=True))
+    return profile.profile_tables(plan_of(spark, source).tables)
 
 
-def configuration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def configuration_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Faulty policies and discount rules, with the waiting money that each touches."""
-    return configuration_checks.audit_configuration(year_end_plan(spark, data_dir))
+    return configuration_checks.audit_configuration(plan_of(spark, source))
 
 
-def unplaced_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unplaced_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts whose missing or unmapped region keeps waiting money from a sales region."""
-    return configuration_checks.unplaced_accounts(year_end_plan(spark, data_dir))
+    return configuration_checks.unplaced_accounts(plan_of(spark, source))
 
 
-def unmapped_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_regions(spark: SparkSession, source: Source) -> DataFrame:
     """Account regions that a company must map before its waiting revenue can be booked."""
-    return configuration_checks.unmapped_regions(year_end_plan(spark, data_dir))
+    return configuration_checks.unmapped_regions(plan_of(spark, source))
 
 
-def invoice_defaults_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_defaults_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """The defaults in force on each invoice's VAT date, and where the run would use others."""
-    return configuration_checks.defaults_by_vat_date(year_end_plan(spark, data_dir))
+    return configuration_checks.defaults_by_vat_date(plan_of(spark, source))
 
 
-def revenue_leakage_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_leakage_waterfall(spark: SparkSession, source: Source) -> DataFrame:
     """All bill lines by month: waiting for the next run, or dropped by which test."""
-    return completeness.leakage_waterfall(year_end_plan(spark, data_dir))
+    return completeness.leakage_waterfall(plan_of(spark, source))
 
 
-def bill_invoice_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def bill_invoice_match(spark: SparkSession, source: Source) -> DataFrame:
     """Bills whose lines, bill row or invoice are missing or repeated."""
-    return completeness.three_way_match(BillingTables.from_parquet(spark, data_dir))
+    return completeness.three_way_match(plan_of(spark, source).tables)
 
 
-def repeated_bill_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_bill_inflation(spark: SparkSession, source: Source) -> DataFrame:
     """How far repeated bill and invoice rows inflate each extraction."""
-    return completeness.repeat_inflation(year_end_plan(spark, data_dir))
+    return completeness.repeat_inflation(plan_of(spark, source))
 
 
-def register_invoice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_invoice_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The register against the claimed invoices, to find those claimed but never booked."""
-    plan = year_end_plan(spark, data_dir)
+    plan = plan_of(spark, source)
     return completeness.audit_register(plan.claimed_bills(), plan.tables["audit_rev_ext"])
 
 
-def late_invoice_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_invoice_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """How much revenue of each VAT month arrived in which month."""
-    return completeness.late_invoices(year_end_plan(spark, data_dir))
+    return completeness.late_invoices(plan_of(spark, source))
 
 
-def bill_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def bill_sequence_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Holes in each account's bill numbers and the lines stranded in them."""
-    return completeness.sequence_gaps(BillingTables.from_parquet(spark, data_dir))
+    return completeness.sequence_gaps(plan_of(spark, source).tables)
 
 
-def monetary_unit_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def monetary_unit_audit_sample(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable sample of bills for auditors, with chances in proportion to their money."""
-    tables = BillingTables.from_parquet(spark, data_dir)
+    tables = plan_of(spark, source).tables
     return audit_sample.monetary_unit_sample(tables["billdetails"])

@@ -3,67 +3,67 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.operators import allocation, books, proration
-from ledgerfold.queries.common import year_end_plan
+from ledgerfold.queries.common import Source, plan_of
 from ledgerfold.reports import discount_analysis
 
 
-def account_region_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_region_discounts(spark: SparkSession, source: Source) -> DataFrame:
     """Discounts offset against their charge in the accounts' regions, ``covered`` or not."""
-    balanced = allocation.with_balances(year_end_plan(spark, data_dir).source_postings())
+    balanced = allocation.with_balances(plan_of(spark, source).source_postings())
     return allocation.account_region_discounts(balanced).drop("scope")
 
 
-def uncovered_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def uncovered_discounts(spark: SparkSession, source: Source) -> DataFrame:
     """Discounts given in regions where their charge was not billed, and so left unallocated."""
-    balanced = allocation.with_balances(year_end_plan(spark, data_dir).source_postings())
+    balanced = allocation.with_balances(plan_of(spark, source).source_postings())
     return allocation.uncovered_discounts(balanced)
 
 
-def discount_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_pools(spark: SparkSession, source: Source) -> DataFrame:
     """The revenue that each prorated discount drew on at its turn, and the rate that it took."""
-    return proration.discount_pools(year_end_plan(spark, data_dir).source_books()).drop("scope")
+    return proration.discount_pools(plan_of(spark, source).source_books()).drop("scope")
 
 
-def prorated_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def prorated_discounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each prorated discount's share of each cell, with the pool and the balance it left."""
-    closed = year_end_plan(spark, data_dir).source_books()
+    closed = plan_of(spark, source).source_books()
     return books.entries(closed, "shares").drop("scope", "cell_created")
 
 
-def adjustment_pair_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjustment_pair_discounts(spark: SparkSession, source: Source) -> DataFrame:
     """The adjustment discount, which goes in full to each of its cells and may open one."""
-    closed = year_end_plan(spark, data_dir).source_books()
+    closed = plan_of(spark, source).source_books()
     shares = proration.adjustment_shares(closed)
     return shares.drop("scope", "revenue_type", "pool_mny", "balance_mny")
 
 
-def region_cells_after_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_cells_after_discounts(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell gross, after specific and after general discounts, before reconciliation."""
-    closed = year_end_plan(spark, data_dir).source_books()
+    closed = plan_of(spark, source).source_books()
     return books.entries(closed, "cells").drop("scope", "discount_codes")
 
 
-def discount_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     """Which discount took how much from which charge in which region."""
-    closed = year_end_plan(spark, data_dir).source_books()
+    closed = plan_of(spark, source).source_books()
     return books.discount_trail(closed).drop("scope", "balance_mny")
 
 
-def over_discount_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def over_discount_warnings(spark: SparkSession, source: Source) -> DataFrame:
     """Discounts that leave a cell below zero. They are booked all the same."""
-    return books.over_discounts(year_end_plan(spark, data_dir).source_books()).drop("scope")
+    return books.over_discounts(plan_of(spark, source).source_books()).drop("scope")
 
 
-def discount_stacking_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_stacking_depth(spark: SparkSession, source: Source) -> DataFrame:
     """How deeply each prorated discount is stacked, and so which results depend on their order."""
-    return proration.stacking_depth(year_end_plan(spark, data_dir).source_routes()).drop("scope")
+    return proration.stacking_depth(plan_of(spark, source).source_routes()).drop("scope")
 
 
-def discount_rule_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_rule_families(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of codes that discount rules tie together, and the money waiting in each."""
-    return discount_analysis.rule_families(year_end_plan(spark, data_dir))
+    return discount_analysis.rule_families(plan_of(spark, source))
 
 
-def bill_level_discount_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def bill_level_discount_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Which of a customer's charges each discount on a waiting bill reduced."""
-    return discount_analysis.attribute_within_bills(year_end_plan(spark, data_dir))
+    return discount_analysis.attribute_within_bills(plan_of(spark, source))

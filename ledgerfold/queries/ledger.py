@@ -5,77 +5,82 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.keys import EXTRACTION
 from ledgerfold.operators import books, reconciliation
 from ledgerfold.plans import deliveries, restatement, stored_ledger
-from ledgerfold.queries.common import year_end_plan
-from ledgerfold.reports import management
+from ledgerfold.queries.common import Source, plan_of
+from ledgerfold.reports import drill_through, management
 from ledgerfold.runtime import scratch_folder
 from ledgerfold.settings import CLASSES_WITHOUT_INTERIM
 from ledgerfold.sources import ledger_files
 
 
-def extraction_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_failure_log(spark: SparkSession, source: Source) -> DataFrame:
     """Every reason for which an extraction fails, from validation to reconciliation."""
-    return books.failure_log(year_end_plan(spark, data_dir).source_books()).drop("scope")
+    return books.failure_log(plan_of(spark, source).source_books()).drop("scope")
 
 
-def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How many extractions and how much money each fault holds up: what to mend first."""
-    return books.failure_impact(year_end_plan(spark, data_dir).source_books())
+    return books.failure_impact(plan_of(spark, source).source_books())
 
 
-def extraction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Billed against allocated money, and the fate of the difference, where no code failed."""
-    closed = year_end_plan(spark, data_dir).source_books().where("outcome IS NOT NULL")
+    closed = plan_of(spark, source).source_books().where("outcome IS NOT NULL")
     money = ("billed_mny", "allocated_mny", "diff_mny")
     return closed.select(*EXTRACTION, *money, "plug_code_id", "plug_region", "outcome")
 
 
-def reconciliation_difference_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_difference_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Each reconciliation difference by cause, so that the default cell hides nothing."""
-    closed = year_end_plan(spark, data_dir).source_books()
+    closed = plan_of(spark, source).source_books()
     return reconciliation.difference_causes(closed).drop("scope")
 
 
-def regional_revenue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_revenue_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The main product, written and read back: money per extraction, code and sales region."""
     table = stored_ledger.ledger_table(spark, scratch_folder(spark, "ledger"))
-    stored_ledger.write_ledger(year_end_plan(spark, data_dir), table)
+    stored_ledger.write_ledger(plan_of(spark, source), table)
     return table.read().drop("source_group")
 
 
-def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_drill_through(spark: SparkSession, source: Source) -> DataFrame:
+    """Every cell of gross regional revenue with the bills behind it and their shares."""
+    return drill_through.bills_behind_cells(plan_of(spark, source))
+
+
+def history_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild and store every earlier run's ledger under today's configuration; its totals."""
     table = stored_ledger.ledger_table(spark, scratch_folder(spark, "backfill"))
-    return stored_ledger.backfill(year_end_plan(spark, data_dir), table)
+    return stored_ledger.backfill(plan_of(spark, source), table)
 
 
-def ledger_restatement_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_restatement_delta(spark: SparkSession, source: Source) -> DataFrame:
     """The correcting entries for letting interim bills count as periodic."""
-    return restatement.from_bill_classes(year_end_plan(spark, data_dir), CLASSES_WITHOUT_INTERIM)
+    return restatement.from_bill_classes(plan_of(spark, source), CLASSES_WITHOUT_INTERIM)
 
 
-def exact_shares_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_shares_delta(spark: SparkSession, source: Source) -> DataFrame:
     """The correcting entries for working out all shares exactly instead of in doubles."""
-    return restatement.to_exact_shares(year_end_plan(spark, data_dir))
+    return restatement.to_exact_shares(plan_of(spark, source))
 
 
-def gross_to_net_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def gross_to_net_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Gross revenue, discounts and net revenue of the successful extractions, with subtotals."""
-    closed = year_end_plan(spark, data_dir).source_books()
+    closed = plan_of(spark, source).source_books()
     return management.gross_to_net(reconciliation.ledger(reconciliation.successful(closed)))
 
 
-def ledger_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_file_export(spark: SparkSession, source: Source) -> DataFrame:
     """Export the successful extractions for accounting; the lines as read back."""
-    closed = year_end_plan(spark, data_dir).source_books()
+    closed = plan_of(spark, source).source_books()
     folder = scratch_folder(spark, "export")
     ledger_files.export_ledger(reconciliation.ledger(reconciliation.successful(closed)), folder)
     return ledger_files.read_export(spark, folder)
 
 
-def region_cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_cell_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the waiting revenue into stored cells quarter by quarter, the last quarter twice."""
     table = deliveries.cell_table(spark, scratch_folder(spark, "cells"))
-    quarters = deliveries.quarterly_deliveries(year_end_plan(spark, data_dir))
+    quarters = deliveries.quarterly_deliveries(plan_of(spark, source))
     for name, cells in quarters + quarters[-1:]:
         deliveries.merge_delivery(table, name, cells)
     return table.read()

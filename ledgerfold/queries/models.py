@@ -5,37 +5,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold.models import anomalies, forecast, policies, regions, segments, termination
-from ledgerfold.queries.common import year_end_plan
-from ledgerfold.sources.tables import BillingTables
+from ledgerfold.queries.common import Source, plan_of
 
 LAST_QUARTER = date(2024, 10, 1)
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each code's expected revenue in the latest month, beside what was billed."""
-    return forecast.forecast_revenue(year_end_plan(spark, data_dir).lines())
+    return forecast.forecast_revenue(plan_of(spark, source).lines())
 
 
-def bill_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def bill_amount_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """How unusual each bill is for its account; the top percent is flagged."""
-    return anomalies.score_bills(BillingTables.from_parquet(spark, data_dir)["billdetails"])
+    return anomalies.score_bills(plan_of(spark, source).tables["billdetails"])
 
 
-def termination_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def termination_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Each open account's risk of a final bill in the year's last quarter, as seen before it."""
-    return termination.termination_risk(BillingTables.from_parquet(spark, data_dir), LAST_QUARTER)
+    return termination.termination_risk(plan_of(spark, source).tables, LAST_QUARTER)
 
 
-def missing_region_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_region_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """A sales region for every account, learned from what the other accounts are billed."""
-    return regions.predict_regions(year_end_plan(spark, data_dir))
+    return regions.predict_regions(plan_of(spark, source))
 
 
-def account_revenue_mix_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_revenue_mix_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts in five segments by the mix of products they are billed for."""
-    return segments.segment_accounts(year_end_plan(spark, data_dir))
+    return segments.segment_accounts(plan_of(spark, source))
 
 
-def policy_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_suggestion(spark: SparkSession, source: Source) -> DataFrame:
     """An allocation policy for each billed code that a company has none for."""
-    return policies.suggest_policies(year_end_plan(spark, data_dir))
+    return policies.suggest_policies(plan_of(spark, source))

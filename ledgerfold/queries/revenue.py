@@ -5,42 +5,42 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.keys import EXTRACTION
 from ledgerfold.operators import invoices, lines, revenue
 from ledgerfold.operators.configuration import POLICY
-from ledgerfold.queries.common import year_end_plan
+from ledgerfold.queries.common import Source, plan_of
 from ledgerfold.reports import configuration_checks
 from ledgerfold.runtime import scratch_table
 
 
-def extraction_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_list(spark: SparkSession, source: Source) -> DataFrame:
     """The waiting invoices, counted per company, bill class and VAT date."""
-    bills = year_end_plan(spark, data_dir).source_bills()
+    bills = plan_of(spark, source).source_bills()
     return invoices.extraction_list(bills).select(*EXTRACTION, "invoice_count")
 
 
-def billed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def billed_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every bill line that the run extracts, with its extraction and numeric revenue code."""
-    plan = year_end_plan(spark, data_dir)
+    plan = plan_of(spark, source)
     return lines.repeat_lines(plan.tagged_lines(plan.source_bills())).drop("scope")
 
 
-def revenue_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_code(spark: SparkSession, source: Source) -> DataFrame:
     """Billed revenue per extraction and code, with the company's allocation policy."""
-    plan = year_end_plan(spark, data_dir)
+    plan = plan_of(spark, source)
     codes = plan.classified(plan.code_revenue(plan.source_bills()))
     code = ("revenue_code_id", "revenue_code_name")
     return codes.select(*EXTRACTION, *code, "orig_revenue_mny", "has_policy", *POLICY)
 
 
-def extraction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Invoices, lines, codes and money of every extraction, also of those without lines."""
-    plan = year_end_plan(spark, data_dir)
+    plan = plan_of(spark, source)
     bills = scratch_table(plan.source_bills(), "bills")
     totals = revenue.extraction_totals(invoices.extraction_list(bills), plan.code_revenue(bills))
     return totals.drop("scope")
 
 
-def revenue_by_account_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_account_region(spark: SparkSession, source: Source) -> DataFrame:
     """Each code's revenue by the region of the billed accounts, and that region's sales region."""
-    plan = year_end_plan(spark, data_dir)
+    plan = plan_of(spark, source)
     slices = plan.slices(plan.source_bills(), split_all=True)
     return (
         revenue.with_sales_region(slices, plan.lookups.sales_regions)
@@ -50,21 +50,21 @@ def revenue_by_account_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unclassified_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def unclassified_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Billed codes without a policy, each of which fails its extraction."""
-    return configuration_checks.unclassified_revenue(year_end_plan(spark, data_dir))
+    return configuration_checks.unclassified_revenue(plan_of(spark, source))
 
 
-def region_breakdown_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_breakdown_check(spark: SparkSession, source: Source) -> DataFrame:
     """Billed codes whose name should carry a sales region and does not."""
-    return configuration_checks.misnamed_codes(year_end_plan(spark, data_dir))
+    return configuration_checks.misnamed_codes(plan_of(spark, source))
 
 
-def single_charge_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def single_charge_rule_check(spark: SparkSession, source: Source) -> DataFrame:
     """Extractions that bill an account-region discount with more than one charge rule."""
-    return configuration_checks.ambiguous_discounts(year_end_plan(spark, data_dir))
+    return configuration_checks.ambiguous_discounts(plan_of(spark, source))
 
 
-def company_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_defaults(spark: SparkSession, source: Source) -> DataFrame:
     """Each company's default region and default cell on the run date."""
-    return year_end_plan(spark, data_dir).lookups.company_defaults()
+    return plan_of(spark, source).lookups.company_defaults()

@@ -16,7 +16,8 @@ from ledgerfold.plans.run import (
     resume_extraction,
     run_extraction,
 )
-from ledgerfold.queries.common import YEAR_END_RUN
+from ledgerfold.queries.common import YEAR_END_RUN, Source, plan_of
+from ledgerfold.reports.tie_out import tie_out
 from ledgerfold.runtime import scratch_folder
 from ledgerfold.settings import CLASSES_WITHOUT_INTERIM, Mode, RunSettings
 from ledgerfold.sources.run_store import FolderStore, RunStore
@@ -26,6 +27,9 @@ from ledgerfold.sources.tables import BillingTables
 RERUN_DATE = date(2024, 12, 30)
 CYCLE_DATES = (date(2024, 7, 1), date(2024, 10, 1), YEAR_END_RUN.run_date)
 
+#: The names under which the repaired configuration lies beside the original.
+MENDED_TABLES = {name: f"{name}_mended" for name in ("rev_criteria", "region_map", "discount_rules")}
+
 RESULT_COLUMNS = (
     "extraction_seq",
     "ext_group_id",
@@ -38,66 +42,82 @@ RESULT_COLUMNS = (
 )
 
 
-def revenue_extraction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_extraction_run(spark: SparkSession, source: Source) -> DataFrame:
     """The normal run; the extractions it processed, as stored."""
-    report = run_extraction(*_new_store(spark, data_dir), YEAR_END_RUN)
+    report = run_extraction(*_new_run(spark, source))
     return report.extractions().select(*RESULT_COLUMNS)
 
 
-def revenue_extraction_without_interim(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_extraction_without_interim(spark: SparkSession, source: Source) -> DataFrame:
     """The normal run with bill classes that leave out interim bills."""
-    settings = replace(YEAR_END_RUN, bill_classes=CLASSES_WITHOUT_INTERIM)
-    report = run_extraction(*_new_store(spark, data_dir), settings)
+    tables, store, settings = _new_run(spark, source)
+    report = run_extraction(tables, store, replace(settings, bill_classes=CLASSES_WITHOUT_INTERIM))
     return report.extractions().select(*RESULT_COLUMNS)
 
 
-def revenue_extraction_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_extraction_rerun(spark: SparkSession, source: Source) -> DataFrame:
     """Run the last group with a failure again in error mode; the whole register afterwards."""
-    tables, store = _new_store(spark, data_dir)
+    tables, store, _ = _new_run(spark, source)
     group = last_failed_group(store.register())
     if group is not None:
         run_extraction(tables, store, RunSettings(RERUN_DATE, Mode.ERROR, source_group=group))
     return _whole_register(store).select(*RESULT_COLUMNS)
 
 
-def revenue_extraction_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_extraction_restart(spark: SparkSession, source: Source) -> DataFrame:
     """A run that is held twice and resumed, then one with nothing to do; the whole register."""
-    tables, store = _new_store(spark, data_dir)
-    run_extraction(tables, store, YEAR_END_RUN, Pause.AFTER_REGISTERING)
+    tables, store, settings = _new_run(spark, source)
+    run_extraction(tables, store, settings, Pause.AFTER_REGISTERING)
     if store.open_run() is not None:
         resume_extraction(tables, store, Pause.AFTER_BOOKING)
         resume_extraction(tables, store)
-    run_extraction(tables, store, YEAR_END_RUN)
+    run_extraction(tables, store, settings)
     return _whole_register(store).select(*RESULT_COLUMNS)
 
 
-def successive_cycle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def successive_cycle_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Three runs that work off invoices as they arrived; the extractions they processed."""
-    tables = BillingTables.from_parquet(spark, data_dir, verify=True)
-    cycles = [RunSettings(run_date) for run_date in CYCLE_DATES]
-    store = run_cycles(spark, tables, scratch_folder(spark, "cycles"), cycles)
+    store = _after_all_cycles(spark, source)
     return _whole_register(store).where("processed_group IS NOT NULL").select(*RESULT_COLUMNS)
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_run_tie_out(spark: SparkSession, source: Source) -> DataFrame:
+    """After the three cycle runs, each one's bridge from billed to booked revenue."""
+    return tie_out(_after_all_cycles(spark, source))
+
+
+def rerun_after_repair(spark: SparkSession, source: Source) -> DataFrame:
+    """The run, then its rerun under the mended configuration; the journal for accounting."""
+    tables, store, settings = _new_run(spark, source)
+    first = run_extraction(tables, store, settings)
+    again = replace(settings, mode=Mode.ERROR, source_group=first.group)
+    return run_extraction(tables.stored_as(MENDED_TABLES), store, again).journal()
+
+
+def run_warnings(spark: SparkSession, source: Source) -> DataFrame:
+    """What the normal run warns of without failing, as stored."""
+    return run_extraction(*_new_run(spark, source)).warnings()
+
+
+def run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The normal run's closing report: extractions and money by company and status."""
-    return run_extraction(*_new_store(spark, data_dir), YEAR_END_RUN).summary()
+    return run_extraction(*_new_run(spark, source)).summary()
 
 
-def extraction_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """Number and register the new extractions; they and the leftovers are the run's work."""
-    tables, store = _new_store(spark, data_dir)
-    steps = RunSteps(tables, store, store.begin(YEAR_END_RUN))
+    tables, store, settings = _new_run(spark, source)
+    steps = RunSteps(tables, store, store.begin(settings))
     if not steps.has_extractions():
         return steps.worklist().where("false")
     steps.register_extractions()
     return steps.worklist()
 
 
-def audit_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_tables_publish(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the run's audit tables, and once more to the same effect; their control totals."""
-    tables, store = _new_store(spark, data_dir)
-    run = store.begin(YEAR_END_RUN)
+    tables, store, settings = _new_run(spark, source)
+    run = store.begin(settings)
     steps = RunSteps(tables, store, run)
     if steps.has_extractions():
         steps.register_extractions()
@@ -107,18 +127,23 @@ def audit_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return RunReport(store, run.group).control_totals()
 
 
-def invoice_group_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_group_update(spark: SparkSession, source: Source) -> DataFrame:
     """The invoice table as the run leaves it: other documents parked, invoices claimed."""
-    tables, store = _new_store(spark, data_dir)
-    run = begin_or_resume(store, YEAR_END_RUN)
+    tables, store, settings = _new_run(spark, source)
+    run = begin_or_resume(tables, store, settings)
     if RunSteps(tables, store, run).has_extractions():
         store.claim(run)
     return store.documents()
 
 
-def _new_store(spark: SparkSession, data_dir: str) -> tuple[BillingTables, FolderStore]:
-    tables = BillingTables.from_parquet(spark, data_dir, verify=True)
-    return tables, FolderStore(spark, scratch_folder(spark, "run"), tables)
+def _new_run(spark: SparkSession, source: Source) -> tuple[BillingTables, FolderStore, RunSettings]:
+    plan = plan_of(spark, source)
+    return plan.tables, FolderStore(spark, scratch_folder(spark, "run"), plan.tables), plan.settings
+
+
+def _after_all_cycles(spark: SparkSession, source: Source) -> FolderStore:
+    cycles = [RunSettings(run_date) for run_date in CYCLE_DATES]
+    return run_cycles(spark, plan_of(spark, source).tables, scratch_folder(spark, "cycles"), cycles)
 
 
 def _whole_register(store: RunStore) -> DataFrame:

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerfold.operators import invoices, register
 from ledgerfold.runtime import concurrently
 from ledgerfold.settings import Mode, RunSettings
 from ledgerfold.sources.folders import Journal
-from ledgerfold.sources.schemas import AUDIT_SCHEMAS, REGISTER_SCHEMA, SOURCE_SCHEMAS
+from ledgerfold.sources.schemas import AUDIT_SCHEMAS, REGISTER_SCHEMA, SOURCE_SCHEMAS, TableSchema
 from ledgerfold.sources.stored_table import StoredTable
 from ledgerfold.sources.tables import BillingTables
 
+_DOCUMENT = SOURCE_SCHEMAS["inv_summary"]
+#: A stored document keeps the group it came with, by which it is known again in the source.
+_RECEIVED = TableSchema(f"{_DOCUMENT.ddl}, received_group bigint, received_dat date")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -34,12 +40,29 @@ class NoOpenRun(LookupError):
     """The store has no stopped run to finish."""
 
 
+class UnknownRun(LookupError):
+    """The store does not hold the run that was asked for."""
+
+
+def _no_table(name: str) -> DataFrame:
+    raise UnknownRun("no run has registered anything in this store")
+
+
+_NO_ORIGIN = BillingTables(_no_table)
+
+
 class RunStore(Protocol):
     """What a run needs of its storage. Every change is safe to repeat after a stop."""
 
     def open_run(self) -> Run | None:
         """The run that was begun and not finished, if any."""
 
+    def run_of(self, group: int) -> Run | None:
+        """The run that drew this group, if it was made in this store."""
+
+    def take_up(self, source: DataFrame, settings: RunSettings) -> None:
+        """Before a run begins: store the rows of the invoice source that are new to the store."""
+
     def begin(self, settings: RunSettings) -> Run:
         """Draw a new group and note the run as open."""
 
@@ -72,17 +95,17 @@ class FolderStore:
     """A :class:`RunStore` in a folder that all executors can reach.
 
     A new store starts from the invoices and the register in ``origin``, which it never changes.
-    From then on its own copies count, and new documents come in through :meth:`receive`. Invoices
-    are partitioned by group, so a run reads and rewrites its source group and no history.
+    From then on its own copies count. Every normal run adds what is new in the invoice source,
+    and documents from elsewhere come in through :meth:`receive`. Invoices are partitioned by
+    group, so a run rewrites its source group and no history. A store that has had a run can be
+    opened without ``origin``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, origin: BillingTables) -> None:
+    def __init__(self, spark: SparkSession, path: str, origin: BillingTables = _NO_ORIGIN) -> None:
         self._spark = spark
         self._origin = origin
         self._log = Journal(spark, f"{path}/runs")
-        self._documents = StoredTable(
-            spark, f"{path}/inv_summary", SOURCE_SCHEMAS["inv_summary"], "ext_group_id"
-        )
+        self._documents = StoredTable(spark, f"{path}/inv_summary", _RECEIVED, "ext_group_id")
         self._register = StoredTable(spark, f"{path}/audit_rev_ext", REGISTER_SCHEMA)
         self._audit = {
             name: StoredTable(spark, f"{path}/{name}", schema, "ext_group_id")
@@ -95,6 +118,28 @@ class FolderStore:
             return None
         return Run(entry["group"], RunSettings.from_json(entry["settings"]))
 
+    def run_of(self, group: int) -> Run | None:
+        entry = self._log.find(f"{group}-begun")
+        return entry and Run(group, RunSettings.from_json(entry["settings"]))
+
+    def unreceived(self, source: DataFrame) -> DataFrame:
+        """The rows of the invoice source that the store lacks. Identical rows each count."""
+        source = source.select(*_DOCUMENT.columns)
+        folders = self._documents.folders()
+        if not folders:
+            return source
+        # Without this column every claimed invoice would look new, and be booked again.
+        stored = self._spark.read.parquet(folders[0]).schema
+        TableSchema("received_group bigint").verify(self._documents.path, stored)
+        as_received = self._documents.read().withColumn("ext_group_id", F.col("received_group"))
+        return source.exceptAll(as_received.select(*_DOCUMENT.columns))
+
+    def take_up(self, source: DataFrame, settings: RunSettings) -> None:
+        if settings.mode is Mode.NORMAL or not self._documents.exists():
+            new = _stamped(self.unreceived(source), settings.run_date)
+            # Parking them on the way in spares :meth:`park` a rewrite of the group.
+            self._documents.append(invoices.park_other_documents(new, settings.source_group))
+
     def begin(self, settings: RunSettings) -> Run:
         run = Run(register.next_group(self.documents(), self.register()), settings)
         if self.open_run() is not None:
@@ -106,7 +151,21 @@ class FolderStore:
         self._note("finished", run)
 
     def documents(self) -> DataFrame:
-        return self._documents.read() if self._documents.exists() else self._origin["inv_summary"]
+        if self._documents.exists():
+            return self._documents.read().select(*_DOCUMENT.columns)
+        return self._origin["inv_summary"]
+
+    def current_tables(self) -> BillingTables:
+        """The tables as the next run would see them, new invoices included. Nothing is stored."""
+        new = self.unreceived(self._origin["inv_summary"])
+        return self._origin.replace(
+            inv_summary=self._documents.read().select(*_DOCUMENT.columns).union(new),
+            audit_rev_ext=self.register().select(*SOURCE_SCHEMAS["audit_rev_ext"].columns),
+        )
+
+    def received_documents(self) -> DataFrame:
+        """The stored documents with ``received_dat``, the date of the run that took each up."""
+        return self._documents.read().drop("received_group")
 
     def register(self) -> DataFrame:
         if self._register.exists():
@@ -122,15 +181,14 @@ class FolderStore:
             raise RunInProgress("the open run would claim these invoices without booking them")
         if not self._documents.exists():
             documents = self._origin["inv_summary"].unionByName(documents)
-        self._documents.append(documents, label=delivery)
+        self._documents.append(_stamped(documents, None), label=delivery)
 
     def park(self, run: Run) -> None:
-        if self._log.last()["event"] == "parked":
-            return
         source = run.settings.source_group
-        rows = self._documents.read([source]) if self._documents.exists() else self.documents()
-        self._documents.replace_partitions([source], invoices.park_other_documents(rows, source))
-        self._note("parked", run)
+        rows = self._documents.read([source])
+        if not rows.where(f"NOT ({invoices.IS_INVOICE})").isEmpty():
+            parked = invoices.park_other_documents(rows, source)
+            self._documents.replace_partitions([source], parked)
 
     def add_extractions(self, run: Run, pending: DataFrame) -> None:
         if not self._register.exists():
@@ -157,3 +215,8 @@ class FolderStore:
     def _note(self, event: str, run: Run) -> None:
         entry = {"event": event, "group": run.group, "settings": run.settings.to_json()}
         self._log.add(f"{run.group}-{event}", entry, after=self._log.size())
+
+
+def _stamped(documents: DataFrame, run_date: date | None) -> DataFrame:
+    stamps = {"received_group": F.col("ext_group_id"), "received_dat": F.lit(run_date).cast("date")}
+    return documents.withColumns(stamps)

@@ -121,4 +121,12 @@ AUDIT_SCHEMAS = {
         "revenue_type string, discount_mny bigint, balance_mny bigint"
     ),
     "failure_log": TableSchema(_STAMP + "revenue_code_id bigint, reason string, detail string"),
+    "warning_log": TableSchema(
+        _STAMP + "warning string, discount_code_id bigint, revenue_code_id bigint, "
+        "region_code string, amount_mny bigint"
+    ),
+    # Written by reruns only. ``entry_group_id`` is the group of the entry's own extraction.
+    "rerun_journal": TableSchema(
+        f"{_STAMP}entry_kind string, entry_group_id bigint, {LEDGER_SCHEMA.ddl}"
+    ),
 }

@@ -8,7 +8,9 @@ import pytest
 from ledgerfold.cli import main
 from ledgerfold.keys import EXTRACTION
 from ledgerfold.operators.register import as_register, number_extractions
-from ledgerfold.plans.run import Pause, resume_extraction, run_extraction
+from ledgerfold.plans.run import Pause, WrongSourceGroup, resume_extraction, run_extraction
+from ledgerfold.queries.runs import rerun_after_repair
+from ledgerfold.reports.tie_out import tie_out
 from ledgerfold.settings import Mode, RunSettings, VariableNames
 from ledgerfold.sources.ledger_files import read_export
 from ledgerfold.sources.run_store import FolderStore, NoOpenRun, RunInProgress
@@ -140,6 +142,13 @@ def test_a_failure_is_mended_and_run_again_from_the_command_line(spark, tmp_path
     assert command("run", "--run-date", "2025-01-06", folder=faulty) == 1
     assert "group 5 finished" in capsys.readouterr().out
 
+    impact = str(tmp_path / "impact")
+    assert command("query", "failure_impact", "--group", "5", "--to", impact, folder=faulty) == 0
+    assert rows_of(spark.read.parquet(impact), "revenue_code_id", "held_mny") == [(41, 30)]
+    assert main(["report", "warnings", "5", "--store", str(tmp_path / "store")]) == 0
+    assert "EMPTY" in capsys.readouterr().out
+    assert main(["report", "tie-out", "6", "--store", str(tmp_path / "store")]) == 2
+
     assert command("resume", folder=faulty) == 2
     assert "no open run" in capsys.readouterr().err
 
@@ -164,6 +173,64 @@ def test_a_failure_is_mended_and_run_again_from_the_command_line(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize(("mode", "group"), [(Mode.NORMAL, 5), (Mode.ERROR, 0), (Mode.ERROR, -1)])
+def test_a_mode_that_does_not_fit_the_group_is_refused(tables, open_store, mode, group):
+    with pytest.raises(WrongSourceGroup):
+        run_extraction(tables, open_store(), replace(SETTINGS, mode=mode, source_group=group))
+    assert open_store().open_run() is None
+
+
+def test_the_next_cycle_finds_new_invoices_and_keeps_its_own_warnings(spark, tmp_path, open_store):
+    first = run_extraction(backlog().tables(spark, tmp_path / "first"), open_store(), SETTINGS)
+
+    grown = backlog().code(42, 4, "RE").code(81, 5, "DS", charges=[40, 42])
+    grown.code(80, 3, "DS", charges=[40]).variable("CO2_INV_DEFAULT REVCODE", 43)
+    grown.variable("CO2_INV_DEFAULT REGION", 0).bill(40, {40: 100, 42: -30, 81: -150, 80: -7})
+    grown.add("inv_summary", grown.rows["inv_summary"][0])
+    tables, later = grown.tables(spark, tmp_path / "second"), date(2025, 2, 3)
+    second = run_extraction(tables, open_store(), RunSettings(later))
+    idle = run_extraction(tables, open_store(), RunSettings(date(2025, 3, 3)))
+
+    received = open_store().received_documents()
+    assert received.count() == 7 and idle.extractions().isEmpty()
+    new = received.where(received.received_dat > SETTINGS.run_date)
+    assert rows_of(new, "account_num", "ext_group_id", "received_dat") == [
+        ("000000", 6, later),
+        ("000005", 6, later),
+    ]
+    warning = ("vat_date", "warning", "discount_code_id", "revenue_code_id", "amount_mny")
+    assert rows_of(first.warnings(), *warning) == [(None, "EMPTY", None, None, 0)]
+    assert rows_of(second.warnings(), *warning) == [
+        (day(40), "LOST", None, 43, -7),
+        (day(40), "OVER_DISCOUNT", 81, 40, -50),
+        (day(40), "SKIPPED", 81, 42, -30),
+        (day(40), "UNCOVERED", 80, 40, -7),
+    ]
+    store_alone = FolderStore(spark, str(tmp_path / "store"))
+    assert rows_of(tie_out(store_alone).drop("run_date")) == [
+        (5, 2, None, 0, 0, 0, 0, 0),
+        (5, 2, day(1), 130, 30, 0, 100, 200),
+        (5, 77, day(1), 0, 0, 0, 0, 0),
+        (6, 2, day(1), 100, 0, 0, 0, 100),
+        (6, 2, day(32), -87, 0, -7, 0, -80),
+    ]
+    assert rows_of(tie_out(store_alone, run_date=later), "ext_group_id") == [(6,), (6,)]
+
+
+def test_a_rerun_reverses_what_was_booked_and_books_what_now_succeeds(spark, tmp_path):
+    folder = backlog().save(tmp_path)
+    mended = Billing.configured().code(40, 3, "RE").code(41, 4, "RE")
+    for table in ("rev_criteria", "region_map", "discount_rules"):
+        write_rows(tmp_path / f"{table}_mended.parquet", table, mended.rows[table])
+    entry = ("entry_kind", "extraction_seq", "ext_group_id", "region_code", "post_general_mny")
+    assert rows_of(rerun_after_repair(spark, folder), *entry) == [
+        ("BOOKING", "25-0000011", 6, "01", 100),
+        ("BOOKING", "25-0000012", 6, "00", 20),
+        ("BOOKING", "25-0000012", 6, "01", 10),
+        ("REVERSAL", "25-0000001", 5, "00", -100),
+    ]
+
+
 def test_queries_from_the_command_line(spark, tmp_path, capsys):
     folder, target = backlog().save(tmp_path / "tables"), str(tmp_path / "result")
     assert main(["queries"]) == 0
