@@ -148,7 +148,7 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     ``formatted_chars`` is the length of all its examples.
     """
     reply = F.struct("n_turns", trainable_text(template).alias("reply"))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return (
         examples.groupBy("conv_id")
         .agg(

@@ -77,7 +77,8 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     )
     # One pass gives both the count of every shared element and, per set, that of its unshared.
     counts = holders.groupBy(
-        F.expr("if(count > 1, element, NULL) AS element"), F.expr("if(count = 1, node, NULL) AS node")
+        F.expr("if(count > 1, element, NULL) AS element"),
+        F.expr("if(count = 1, node, NULL) AS node"),
     ).agg(F.sum("count").alias("count"))
     counts = stored(counts, "element-counts")
     shared = counts.where("node IS NULL").select("element", "count")

@@ -38,6 +38,7 @@ BLOCK_BYTES = 256 << 10
 
 _PIECE = ["piece_high", "piece_low"]
 _PIECE_DDL = "piece_high long, piece_low long"
+_CUT_DDL = "spans array<struct<start int, end int>>, kept binary, text string"
 _ROWS_AT_ONCE = 10_000
 _halves = struct.Struct("<qq").unpack
 
@@ -67,7 +68,7 @@ def remove_repeats(
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(covered)).alias("spans"))
     )
-    result_type = DataType.fromDDL("spans array<struct<start int, end int>>, kept binary, text string")
+    result_type = DataType.fromDDL(_CUT_DDL)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)

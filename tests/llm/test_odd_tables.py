@@ -12,15 +12,17 @@ from ledgerfold.llm.line_dedup import dedup_lines
 from ledgerfold.llm.mixing import plan_mix
 from ledgerfold.llm.queries import STANDARD_MIX
 from ledgerfold.llm.secret_scan import find_secrets
-from ledgerfold.llm.shuffles import salted_lookup, tiled_join
+from ledgerfold.llm.shuffles import tiled_join
 from ledgerfold.llm.substring_dedup import remove_repeats
 from ledgerfold.llm.toxicity import fit_toxicity
+from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.runtime import session_settings
 from tests.llm.corpora import ODD_TEXTS, frame_of, prose
 
 OPERATORS = {
     "lines": dedup_lines,
-    "spot_signatures": lambda d: spot_signatures.near_duplicates(spot_signatures.with_fingerprints(d)),
+    "spot_signatures": spot_signatures.with_fingerprints,
+    "spot_classes": spot_signatures.near_duplicates,
     "mixing": lambda docs: plan_mix(docs, STANDARD_MIX),
     "toxicity": lambda d: fit_toxicity(d, d.selectExpr("doc_id", "doc_id % 2 AS toxic")).score(d),
     "substrings": remove_repeats,

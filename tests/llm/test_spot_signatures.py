@@ -41,7 +41,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, spots):
     pairs = [(text, with_typos(rng, text, 3)) for text in texts]
     pairs += [(a, b) for a in ODD_TEXTS for b in ODD_TEXTS]
     score = likeness(spots.signatures(F.col("a")), spots.signatures(F.col("b")))
-    for a, b, got in spark.createDataFrame(pairs, "a string, b string").select("*", score).collect():
+    scored = spark.createDataFrame(pairs, "a string, b string").select("*", score)
+    for a, b, got in scored.collect():
         assert got == jaccard(chains(a, spots), chains(b, spots))
 
 

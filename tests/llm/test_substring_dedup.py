@@ -58,8 +58,8 @@ def test_equals_counting_every_window(spark, length, block_bytes):
     passage, base = prose(rng, 25), prose(rng, 150)
     texts = [f"{prose(rng, 9)}{passage[n % 9 :]}{prose(rng, 9)}" for n in range(40)]
     texts += [with_typos(rng, base, 4) for _ in range(10)]
-    texts += [prose(rng, 30) + prose(rng, 2) * 12 + prose(rng, 30), "z" * (length + 1), "y" * length]
-    texts += ODD_TEXTS
+    texts += [prose(rng, 30) + prose(rng, 2) * 12 + prose(rng, 30)]
+    texts += ["z" * (length + 1), "y" * length, *ODD_TEXTS]
     result = remove_repeats(numbered(spark, texts), length, block_bytes)
     assert by_id(result, "kept_bytes", "size(removed_spans)") == window_by_window(texts, length)
 

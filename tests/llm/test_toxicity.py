@@ -3,7 +3,12 @@ import random
 import numpy as np
 import pytest
 
-from ledgerfold.llm.classifier_chain import ClassifierChain, LogisticModel, SparseMatrix, out_of_fold
+from ledgerfold.llm.classifier_chain import (
+    ClassifierChain,
+    LogisticModel,
+    SparseMatrix,
+    out_of_fold,
+)
 from ledgerfold.llm.queries import read_table
 from ledgerfold.llm.toxicity import CATEGORY_CUES, Training, fit_toxicity
 from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, numbered, prose
