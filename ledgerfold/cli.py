@@ -227,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--tables", required=True)
     query.add_argument("--store", help="take invoices and register as the runs there left them")
     query.add_argument("--group", type=int, default=WAITING_GROUP, help="default: those waiting")
-    query.add_argument("--run-date", type=date.fromisoformat, help="default: that of the group's run")
+    query.add_argument("--run-date", type=date.fromisoformat, help="default: that of the group")
     query.set_defaults(action=_query)
 
     commands.add_parser("queries", help="list the queries").set_defaults(action=_list_queries)

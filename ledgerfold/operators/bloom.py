@@ -34,4 +34,5 @@ def probably_among(rows: DataFrame, keys: DataFrame, key: Sequence[str], count:
         *(F.expr(f"bit_or({bits[word]}) AS bloom_{word}") for word in _WORDS)
     )
     all_set = " AND ".join(f"bloom_{word} & {bits[word]} != 0" for word in _WORDS)
-    return rows.join(F.broadcast(bloom), F.expr(f"{block} = bloom_block AND {all_set}"), "left_semi")
+    passes = F.expr(f"{block} = bloom_block AND {all_set}")
+    return rows.join(F.broadcast(bloom), passes, "left_semi")

@@ -28,7 +28,9 @@ RERUN_DATE = date(2024, 12, 30)
 CYCLE_DATES = (date(2024, 7, 1), date(2024, 10, 1), YEAR_END_RUN.run_date)
 
 #: The names under which the repaired configuration lies beside the original.
-MENDED_TABLES = {name: f"{name}_mended" for name in ("rev_criteria", "region_map", "discount_rules")}
+MENDED_TABLES = {
+    name: f"{name}_mended" for name in ("rev_criteria", "region_map", "discount_rules")
+}
 
 RESULT_COLUMNS = (
     "extraction_seq",

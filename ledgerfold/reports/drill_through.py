@@ -37,5 +37,6 @@ def bills_behind_cells(plan: LedgerPlan) -> DataFrame:
         revenue.with_sales_region(by_bill, plan.lookups.sales_regions)
         .join(scratch_table(cells, "cells"), [*BOOK, "revenue_code_id"])
         .selectExpr("*", f"inline({own_regions})", f"{bill_mny} AS bill_mny")
-        .selectExpr(*EXTRACTION, *CELL, *BILL, "route", "bill_mny", "bill_mny * fraction AS share_mny")
+        .withColumn("share_mny", F.expr("bill_mny * fraction"))
+        .select(*EXTRACTION, *CELL, *BILL, "route", "bill_mny", "share_mny")
     )

@@ -35,7 +35,7 @@ def tie_out(store: RunStore, group: int | None = None, run_date: date | None = N
         processed = processed.where(F.col("processed_group") == group)
     if run_date is not None:
         processed = processed.where(F.col("extraction_dat") == run_date)
-    groups = [run.processed_group for run in processed.select("processed_group").distinct().collect()]
+    groups = [number for (number,) in processed.select("processed_group").distinct().collect()]
 
     def of_these_runs(table: str) -> DataFrame:
         return store.audit_table(table).where(F.col("ext_group_id").isin(groups))

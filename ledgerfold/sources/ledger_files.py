@@ -43,7 +43,8 @@ def export_ledger(cells: DataFrame, path: str, archive: str | None = None) -> li
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the current export, each with the company of its folder."""
-    current, schema = Folder(spark, f"{path}/{_CURRENT}"), "export_line string, invoicing_co_id long"
+    current = Folder(spark, f"{path}/{_CURRENT}")
+    schema = "export_line string, invoicing_co_id bigint"
     if current.names():
         lines = spark.read.schema(schema).text(current.path)
     else:

@@ -30,7 +30,8 @@ class InvoiceUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._quarantine.append(batch.where(f"NOT ({_HAS_KEY})"), label)
-        self._documents.add(_latest(batch.where(_HAS_KEY).withColumn("deliveries", F.lit(1))), label)
+        arriving = batch.where(_HAS_KEY).withColumn("deliveries", F.lit(1))
+        self._documents.add(_latest(arriving), label)
 
     def result(self) -> DataFrame:
         return self._documents.read()

@@ -45,7 +45,7 @@ class TestTableOfTwoFiles:
                 write_rows(tmp_path / f"{table}.parquet/part {part}.parquet", table, rows[part::2])
         return tmp_path / "billdetails.parquet/part 1.parquet"
 
-    def test_sound_files_are_accepted_from_their_footers(self, spark, tmp_path, second_file, metered):
+    def test_sound_files_pass_by_their_footers(self, spark, tmp_path, second_file, metered):
         with metered() as meter:
             lines = BillingTables.from_parquet(spark, str(tmp_path))["billdetails"]
         assert meter.rows_out("FileScan") == 0 and lines.count() == 2
@@ -56,7 +56,9 @@ class TestTableOfTwoFiles:
         with pytest.raises(SchemaMismatch, match=f"part%201.parquet: column {column} is missing"):
             BillingTables.from_parquet(spark, str(tmp_path))["billdetails"]
 
-    @pytest.mark.parametrize("query", [source_tables_load, revenue_extraction_run, ledger_file_export])
+    @pytest.mark.parametrize(
+        "query", [source_tables_load, revenue_extraction_run, ledger_file_export]
+    )
     def test_no_job_starts_on_a_mistyped_column(self, spark, tmp_path, second_file, query):
         lines = pq.read_table(second_file)
         narrow = lines["sum_attr_1_value"].cast(pa.int32())
@@ -70,7 +72,8 @@ def test_a_change_log_compacts_by_tiers_and_counts_a_label_once(spark, tmp_path,
     schema = TableSchema("id bigint, amount bigint")
     log = change_log.ChangeLog(spark, str(tmp_path), schema, lambda rows: sum_by(rows, ["id"]))
     for batch in [1, 2, 3, 4, 2, 5]:
-        log.add(spark.range(0, 2, numPartitions=1).selectExpr("id", f"{batch}L AS amount"), str(batch))
+        changes = spark.range(0, 2, numPartitions=1).selectExpr("id", f"{batch}L AS amount")
+        log.add(changes, str(batch))
     assert rows_of(log.read()) == [(0, 15), (1, 15)]
     assert len(log.read().inputFiles()) == 2
 
@@ -129,7 +132,7 @@ class TestStoredTable:
 
 def test_an_export_replaces_the_one_before_in_a_plain_listing(spark, tmp_path):
     def export(*cells):
-        rows = [(company, "PERIODIC", day(32), 7, region, 1500, 0, -50) for company, region in cells]
+        rows = [(co, "PERIODIC", day(32), 7, region, 1500, 0, -50) for co, region in cells]
         export_ledger(spark.createDataFrame(rows, LEDGER_SCHEMA.ddl), str(inbox))
         return sorted((file.parent.name, file.read_text()) for file in inbox.rglob("part-*"))
 

@@ -172,7 +172,8 @@ def register_invoice_audit():
         billing.bill(vat_day, {}, group=5)
     entries = [(None, "SUCCESS"), (day(1), "FAILED"), (day(1), "success"), (day(3), "SUCCESS")]
     for number, (vat_date, status) in enumerate(entries):
-        billing.add("audit_rev_ext", (f"24-{number:07d}", 5, 2, day(9), vat_date, "PERIODIC", status))
+        entry = (f"24-{number:07d}", 5, 2, day(9), vat_date, "PERIODIC", status)
+        billing.add("audit_rev_ext", entry)
     return billing, [
         (5, 2, "PERIODIC", None, 0, 1, "OK"),
         (5, *FIRST_DAY, 1, 2, "NOT_BOOKED"),
@@ -184,7 +185,8 @@ def register_invoice_audit():
 @case
 def late_invoice_revenue():
     """The last second of January is still on time."""
-    billing = Billing.configured().add("billdetails", line("a", 1, 10, "?"), line("a", 1, 5, feed=1))
+    billing = Billing.configured()
+    billing.add("billdetails", line("a", 1, 10, "?"), line("a", 1, 5, feed=1))
     loads = [instant(32, seconds=-1), instant(32), instant(40)]
     billing.add("inv_summary", *(invoice("a", 1, 30, loaded) for loaded in loads))
     return billing.add("inv_summary", invoice("b", None, 33, instant(31))), [
@@ -198,7 +200,8 @@ def late_invoice_revenue():
 def configuration_audit():
     billing = Billing.configured().add("revenuecode", *((code, "A code") for code in (1, 3, 4, 5)))
     policies = [(1, 4, "RE"), (1, 3, "RE"), (2, 5, "DG"), (3, 5, "DS"), (4, 6, "RE"), (5, 4, "RE")]
-    billing.add("rev_criteria", *((2, code, "N", *rest) for code, *rest in policies + policies[-1:]))
+    policies.append(policies[-1])
+    billing.add("rev_criteria", *((2, code, "N", *rest) for code, *rest in policies))
     billing.add("discount_rules", (2, None, 2), (3, 1, 2), (3, 2, 2))
     return billing.bill(1, {1: 10, 4: 3}).bill(2, {1: 5}).bill(1, {3: 9}, group=4), [
         (2, 1, "CONFLICTING_POLICY", 2, 15),
