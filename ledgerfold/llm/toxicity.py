@@ -33,7 +33,9 @@ CATEGORY_CUES = {
 #: A word also counts under its first so many characters, which its inflections share.
 STEM_LENGTHS = (4, 5, 6, 7)
 
-#: The G statistic that a term must reach with some category; p is about 0.0001.
+#: A term must raise the odds of some category by this factor, and with this G statistic, at which
+#: p is about 0.0001.
+LEAST_ODDS_RATIO = 4.0
 LEAST_ASSOCIATION = 15.0
 
 _WORD = re.compile(r"[^\W_]+")
@@ -171,7 +173,8 @@ def _telling_terms(examples: DataFrame, width: int, max_terms: int) -> tuple[str
             return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
         fit = part(hits, texts * rate) + part(texts - hits, texts * (1 - rate))
-        return F.when(hits > texts * rate, 2 * fit).otherwise(0)
+        raises_odds = hits * (1 - rate) > LEAST_ODDS_RATIO * (texts - hits) * rate
+        return F.when(raises_odds, 2 * fit).otherwise(0)
 
     rates = [(hits or 0) / (totals[0] or 1) for hits in totals[1:]]
     strongest = F.array_max(F.array(*map(association, positives, rates))).alias("association")
@@ -193,7 +196,8 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for part in pa.table(batch).to_batches(max_chunksize=_TEXTS_AT_ONCE):
             counts: dict[tuple, Counter] = {}
             for labels, text in zip(part["labels"].to_pylist(), part["text"].to_pylist()):
-                counts.setdefault(tuple(labels), Counter()).update(_terms_of(text))
+                if terms := _terms_of(text):
+                    counts.setdefault(tuple(labels), Counter()).update(terms)
             for labels, counter in counts.items():
                 columns = {
                     "labels": pa.repeat(pa.scalar(labels, pa.list_(pa.float64())), len(counter)),
