@@ -112,9 +112,8 @@ def _best_per_digest(digests: DataFrame) -> DataFrame:
 
 def _longest_first(digests: DataFrame, parts: int) -> list[DataFrame]:
     """All rows, cut by length into about equal parts."""
-    shares = [part / parts for part in range(1, parts)]
-    borders = {int(border) for border in digests.approxQuantile("length", shares, 0.01)}
-    floors = sorted(borders | {0}, reverse=True)
+    borders = digests.approxQuantile("length", [part / parts for part in range(parts)], 0.01)
+    floors = sorted({0, *map(int, borders[1:])}, reverse=True)
     return [
         digests.where((F.col("length") >= floor) & (F.col("length") < ceiling))
         for floor, ceiling in zip(floors, [2**31, *floors])

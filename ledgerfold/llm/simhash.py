@@ -83,20 +83,22 @@ def close_pairs(
     ship_package(fingerprints.sparkSession)
     distinct = fingerprints.select("node").distinct()
     keys = stored(distinct.mapInArrow(_keys, "node long, key long, flips long"), "fuzzy-keys")
-    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = keys.groupBy("key").count().where("count > 1")
+    shared = stored(shared.selectExpr("key", f"count > {crowded_key} AS crowded"), "shared-keys")
     midway_words = """concat(array(node), transform(
         filter(sequence(0, 63), bit -> bit_get(flips, bit) = 1), bit -> node ^ shiftleft(1L, bit)
     ))"""
-    cells = F.expr(f"explode(if(members > {crowded_key}, {midway_words}, array(0L)))")
-    entries = keys.join(stored(shared, "shared-keys"), "key")
-    entries = stored(entries.select("key", "node", "flips", cells.alias("cell")), "key-cells")
+    cells = F.expr(f"explode(if(crowded, {midway_words}, array(0L)))")
+    entries = stored(keys.join(shared, "key").withColumn("cell", cells), "key-cells")
     others = entries.select("key", "cell", F.col("node").alias("other"))
     difference = F.col("node").bitwiseXOR(F.col("other"))
+    step = _lowest_bit(difference)
     return (
         entries.join(others, ["key", "cell"])
         .where((F.col("node") < F.col("other")) & (F.bit_count(difference) <= max_distance))
         .where(F.shiftright("key", golay.KEY_BITS) == _first_intact_segment(difference))
-        .where(F.col("flips").bitwiseAND(_lowest_bit(difference)) != 0)
+        .where(F.col("flips").bitwiseAND(step) != 0)
+        .where(~F.col("crowded") | (F.col("cell") == F.col("node").bitwiseXOR(step)))
         .select("node", "other")
     )
 
