@@ -12,7 +12,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -41,6 +41,7 @@ LONGEST_CACHED_WORD = 32
 _WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _ASTRAL = re.compile("[\U00010000-\U0010ffff]")
 _MERGED = -1
+_TEXTS_AT_ONCE = 500
 
 Ranges = tuple[tuple[int, int], ...]
 
@@ -64,11 +65,12 @@ class Tokenizer:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         to_bytes = {ord(symbol): byte for byte, symbol in enumerate(alphabet)}
-        self._strings = {
+        strings = {
             token_id: token.translate(to_bytes).encode("latin-1")
             for token, token_id in vocabulary.items()
             if token not in self._special
         } | {token_id: token.encode() for token, token_id in self._special.items()}
+        self._strings = pa.array([strings.get(n, b"") for n in range(max(strings) + 1)])
 
         # Classes within the basic plane are bitmaps to ``re``; the rest is a slow list of ranges.
         classes = classes or character_classes()
@@ -86,9 +88,12 @@ class Tokenizer:
                 packed += map(self._known.__getitem__, words.findall(part))
         return b"".join(packed)
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """Unknown ids are skipped, and bytes that form no character become U+FFFD."""
-        return b"".join(filter(None, map(self._strings.get, ids))).decode(errors="replace")
+        ids = np.asarray(ids, np.int64)
+        strings = self._strings.take(ids[(ids >= 0) & (ids < len(self._strings))])
+        # An Arrow array holds its strings one after another.
+        return str(strings.buffers()[2][: strings.total_values_length], "utf-8", "replace")
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word. Of equal ranks the leftmost pair is merged first."""
@@ -149,20 +154,18 @@ def encode(
     @F.arrow_udf(f"token_ids {id_type}, n_tokens bigint, decoded string")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _worker_tokenizer(*shared.value)
-        for texts in batches:
-            ids = [tokenizer.encode(text.as_py()) for text in texts]
-            decoded = (
-                tokenizer.decode(_unpack(row).tolist()).encode() if round_trip else None
-                for row in ids
-            )
-            yield pa.StructArray.from_arrays(
-                [
-                    pa.array(ids, pa.binary()) if packed else _as_lists(ids),
-                    pa.array([len(row) // 4 for row in ids], pa.int64()),
-                    pa.array(decoded, pa.string(), size=len(ids)),
-                ],
-                ["token_ids", "n_tokens", "decoded"],
-            )
+        for batch in batches:
+            for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                ids = [tokenizer.encode(t) for t in batch.slice(start, _TEXTS_AT_ONCE).to_pylist()]
+                decoded = [tokenizer.decode(_unpack(row)) if round_trip else None for row in ids]
+                yield pa.StructArray.from_arrays(
+                    [
+                        pa.array(ids, pa.binary()) if packed else _as_lists(ids),
+                        pa.array([len(row) // 4 for row in ids], pa.int64()),
+                        pa.array(decoded, pa.string()),
+                    ],
+                    ["token_ids", "n_tokens", "decoded"],
+                )
 
     carried = Carried(docs)
     encoded = carried.rows.withColumn("encoded", bpe_encode("text"))
@@ -171,15 +174,13 @@ def encode(
 
 
 def decode(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids`` in either form. Null ids give the empty text."""
+    """Add ``decoded``, the text of ``token_ids`` in either form. Null ids are skipped."""
     shared = _broadcast_vocabulary(rows.sparkSession, path)
 
     @F.arrow_udf("string")
     def bpe_decode(batch: pa.Array) -> pa.Array:
         tokenizer = _worker_tokenizer(*shared.value)
-        values = (row.as_py() or [] for row in batch)
-        lists = (_unpack(ids).tolist() if isinstance(ids, bytes) else ids for ids in values)
-        return pa.array([tokenizer.decode(ids) for ids in lists], pa.string())
+        return pa.array([tokenizer.decode(_ids_of(row)) for row in batch], pa.string())
 
     return rows.withColumn("decoded", bpe_decode("token_ids"))
 
@@ -252,6 +253,12 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, "<i4")
 
 
+def _ids_of(row: pa.Scalar) -> np.ndarray:
+    if row.is_valid and isinstance(row, pa.ListScalar):
+        return row.values.drop_null().to_numpy()
+    return _unpack(row.as_py() or b"")
+
+
 def _as_lists(rows: list[bytes]) -> pa.Array:
     offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, _unpack(b"".join(rows)))
