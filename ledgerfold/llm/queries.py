@@ -15,6 +15,22 @@ from ledgerfold.llm.substring_dedup import remove_repeats
 #: Sources weigh 3, 1 and 2 in turn and share one and a half times the corpus.
 STANDARD_MIX = mixing.Recipe(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
 
+#: What :func:`exact_duplicates` returns, in DuckDB's SQL.
+EXACT_DUPLICATES_SQL = r"""
+WITH digests AS (
+    SELECT doc_id, length(coalesce(text, '')) AS length,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id,
+       first_value(doc_id) OVER best_first AS keep_id,
+       count(*) OVER (PARTITION BY text_sha256) AS group_size,
+       row_number() OVER best_first = 1 AS kept,
+       text_sha256
+FROM digests
+WINDOW best_first AS (PARTITION BY text_sha256 ORDER BY length DESC, doc_id NULLS LAST)
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -1,10 +1,8 @@
-from importlib.resources import files
-
 import duckdb
 import pyarrow.parquet as pq
 
 from ledgerfold.llm.exact_dedup import DigestIndex
-from ledgerfold.llm.queries import exact_duplicates
+from ledgerfold.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, read_texts, table_of
 
@@ -16,7 +14,7 @@ def test_equals_its_sql(spark, data_dir, tmp_path):
     pq.write_table(documents, tmp_path / "documents.parquet")
     with duckdb.connect() as database:
         database.register("documents", documents)
-        expected = database.sql((files("ledgerfold.llm") / "sql/exact_duplicates.sql").read_text())
+        expected = database.sql(EXACT_DUPLICATES_SQL)
         found = exact_duplicates(spark, str(tmp_path))
         assert found.columns == expected.columns
         assert sorted(rows_of(found), key=str) == sorted(expected.fetchall(), key=str)
