@@ -9,7 +9,7 @@ from ledgerfold.sources.database_store import DatabaseStore
 from ledgerfold.sources.run_store import FolderStore
 from ledgerfold.sources.tables import BillingTables
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "BillingDatabase",

@@ -29,8 +29,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def metered(spark):
-    return lambda: Meter(spark)
+def metered(spark, tmp_path_factory):
+    return lambda: Meter(spark, tmp_path_factory.mktemp("events"))
 
 
 @pytest.fixture(scope="session")

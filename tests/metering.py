@@ -1,35 +1,51 @@
-"""How many rows the operators of all jobs in a block put out, from Spark's own SQL metrics."""
+"""How many rows the operators of all jobs in a block put out, from Spark's event log."""
 
+import json
 import re
+from collections import Counter
+from pathlib import Path
 
 
 class Meter:
-    def __init__(self, spark) -> None:
-        self._spark = spark
-        self._executions = spark._jsparkSession.sharedState().statusStore()
-        self._as_java = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+    """Writes an event log to a new ``folder`` for the length of a ``with`` block."""
+
+    def __init__(self, spark, folder: Path) -> None:
+        self._context, self._folder, jvm = spark._jsc.sc(), folder, spark._jvm
+        conf = self._context.getConf().set("spark.eventLog.compress", "false")
+        conf.set("spark.eventLog.rolling.enabled", "false")
+        self._log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+        )
+        self._operators: dict[int, str] = {}
+        self._rows: Counter = Counter()
 
     def __enter__(self) -> "Meter":
-        self._first = self._next_id()
+        self._context.listenerBus().waitUntilEmpty()
+        self._log.start()
+        self._context.addSparkListener(self._log)
         return self
 
     def __exit__(self, *error) -> None:
-        self._ids = range(self._first, self._next_id())
+        self._context.listenerBus().waitUntilEmpty()
+        self._context.removeSparkListener(self._log)
+        self._log.stop()
+        with (self._folder / "events").open(encoding="utf-8") as lines:
+            for event in map(json.loads, lines):
+                if "sparkPlanInfo" in event:
+                    self._note(event["sparkPlanInfo"])
+                self._rows.update(dict(event.get("accumUpdates", ())))
+                for metric in event.get("Task Info", {}).get("Accumulables", ()):
+                    if metric["Name"] == "number of output rows":
+                        self._rows[metric["ID"]] += int(metric["Update"])
 
     def rows_out(self, operator: str) -> int:
         """The sum over all operators whose description matches this pattern."""
-        total = 0
-        for execution in self._ids:
-            values = self._executions.executionMetrics(execution).mkString("\n")
-            for node in self._as_java(self._executions.planGraph(execution).allNodes()):
-                if re.search(operator, node.desc()):
-                    for metric in self._as_java(node.metrics()):
-                        found = re.search(rf"^{metric.accumulatorId()} -> ([\d,]+)$", values, re.M)
-                        if found and metric.name() == "number of output rows":
-                            total += int(found[1].replace(",", ""))
-        return total
-
-    def _next_id(self) -> int:
-        self._spark.range(1).collect()
-        self._spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return self._executions.executionsList().last().executionId() + 1
+        matching = (n for n, said in self._operators.items() if re.search(operator, said))
+        return sum(self._rows[metric] for metric in matching)
+
+    def _note(self, node: dict) -> None:
+        for metric in node["metrics"]:
+            if metric["name"] == "number of output rows":
+                self._operators[metric["accumulatorId"]] = node["simpleString"]
+        for child in node["children"]:
+            self._note(child)
