@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.skew import salted_lookup
-from ledgerfold.runtime import scratch_table, session_settings, shuffle_partitions
+from ledgerfold.runtime import scratch_table, session_settings
 
 #: Once a result is in the shared folder, nothing can need the shuffle files behind it.
 _WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
