@@ -34,9 +34,9 @@ CATEGORY_CUES = {
 STEM_LENGTHS = (4, 5, 6, 7)
 
 #: A term must raise the odds of some category by this factor, and with this G statistic, at which
-#: p is about 0.0001.
+#: p is about 0.001.
 LEAST_ODDS_RATIO = 4.0
-LEAST_ASSOCIATION = 15.0
+LEAST_ASSOCIATION = 10.8
 
 _WORD = re.compile(r"[^\W_]+")
 _TERM_COUNTS = pa.list_(pa.struct([("term", pa.int32()), ("count", pa.int32())]))
