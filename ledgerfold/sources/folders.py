@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from typing import Any, NamedTuple
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -17,14 +17,6 @@ class ConcurrentWrite(RuntimeError):
     """Two jobs have written where only one may."""
 
 
-class FolderState(NamedTuple):
-    """What is stored at or below a path, and when the path last changed."""
-
-    files: int
-    size: int
-    modified: int
-
-
 class Folder:
     """A path on a Hadoop file system. It can be listed, read and added to, never cleared."""
 
@@ -35,10 +27,14 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def state(self) -> FolderState:
-        content = self._files.getContentSummary(self._root)
-        modified = self._files.getFileStatus(self._root).getModificationTime()
-        return FolderState(content.getFileCount(), content.getLength(), modified)
+    def size(self) -> int:
+        """Bytes stored at or below this path."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def file_version(self) -> tuple[int, int] | None:
+        """If the path is a single file, its size and the time of its last change."""
+        status = self._files.getFileStatus(self._root)
+        return (status.getLen(), status.getModificationTime()) if status.isFile() else None
 
     def exists(self) -> bool:
         return self._files.exists(self._root)

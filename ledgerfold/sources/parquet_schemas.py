@@ -15,7 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from ledgerfold.sources.folders import Folder, FolderState
+from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.schemas import TableSchema
 
 #: For each type, a value beyond all real ones.
@@ -29,22 +29,21 @@ _MARKERS = {
 
 
 def verify_files(spark: SparkSession, path: str, table: str, schema: TableSchema) -> None:
-    """Raise ``SchemaMismatch`` if any file lacks a declared column or has it in another type.
-
-    A table that has passed is not checked again until its files change.
-    """
-    _verify(spark, path, table, schema, Folder(spark, path).state())
+    """Raise ``SchemaMismatch`` if any file lacks a declared column or has it in another type."""
+    version = Folder(spark, path).file_version()
+    if version is not None:
+        schema.verify(table, _schema_of_file(spark, path, version))
+        return
+    for stored in _merged_or_clashing(spark, path):
+        schema.verify(table, stored)
+    for (file,) in _lacking_a_column(spark, path, schema).toLocalIterator():
+        schema.verify(f"{table}, file {file}", spark.read.parquet(unquote(file)).schema)
 
 
 @lru_cache(maxsize=256)
-def _verify(
-    spark: SparkSession, path: str, table: str, schema: TableSchema, state: FolderState
-) -> None:
-    for stored in _merged_or_clashing(spark, path):
-        schema.verify(table, stored)
-    if state.files > 1:
-        for (file,) in _lacking_a_column(spark, path, schema).toLocalIterator():
-            schema.verify(f"{table}, file {file}", spark.read.parquet(unquote(file)).schema)
+def _schema_of_file(spark: SparkSession, path: str, version: tuple[int, int]) -> StructType:
+    """Read once for each version of a file."""
+    return spark.read.parquet(path).schema
 
 
 def _merged_or_clashing(spark: SparkSession, path: str) -> list[StructType]:

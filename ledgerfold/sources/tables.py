@@ -50,12 +50,14 @@ class BillingTables:
 
         @cache
         def is_small(name: str) -> bool:
-            return Folder(spark, path(name)).state().size <= SMALL_TABLE_BYTES
+            return Folder(spark, path(name)).size() <= SMALL_TABLE_BYTES
 
         return cls(read, is_small, partial(cls.from_parquet, spark, folder))
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> BillingTables:
+    def from_catalog(
+        cls, spark: SparkSession, database: str, names: Mapping[str, str] | None = None
+    ) -> BillingTables:
         """Tables in the session's catalog, each checked against its declared schema.
 
         Where the bill tables are bucketed by account and bill number, no line is shuffled.
@@ -63,7 +65,7 @@ class BillingTables:
 
         @cache
         def read(name: str) -> DataFrame:
-            table = spark.table(f"{database}.{name}")
+            table = spark.table(f"{database}.{(names or {}).get(name, name)}")
             SOURCE_SCHEMAS[name].verify(name, table.schema)
             return table.select(*SOURCE_SCHEMAS[name].columns)
 
@@ -71,7 +73,7 @@ class BillingTables:
         def is_small(name: str) -> bool:
             return read(name).limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
 
-        return cls(read, is_small)
+        return cls(read, is_small, partial(cls.from_catalog, spark, database))
 
     def replace(self, **frames: DataFrame) -> BillingTables:
         """The same tables with some of them swapped for the given frames, of unknown size."""

@@ -41,7 +41,7 @@ class BillStore:
             rows = self._build().selectExpr("*", _BILL_HASH)
             self._table.replace(rows.sortWithinPartitions("bill_hash"))
         stored = self._table.read()
-        if self._folder.state().size > tables.SMALL_TABLE_BYTES:
+        if self._folder.size() > tables.SMALL_TABLE_BYTES:
             batch = scratch_table(batch, "batch")
             count = batch.count()
             if count > POINT_LOOKUPS:
