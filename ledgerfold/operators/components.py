@@ -7,6 +7,7 @@ grows with the logarithm of a component's size, not with the length of its chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.runtime import checkpoint
 
 
@@ -37,8 +38,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
+    """Salted, because the centre of a component ends up in all of its edges."""
     least = edges.groupBy("graph", "node").agg(F.expr("min(least(node, other)) AS least"))
-    return edges.join(least, ["graph", "node"])
+    return salted_lookup(edges, least, ["graph", "node"], spread_by=["other"])
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
