@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ from corpus_pipeline import STAGES, run
 from ledgerfold.llm.queries import read_table
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.llm.simhash import simhash
-from tests.llm.corpora import ODD_TEXTS, frame_of
+from tests.llm.corpora import ODD_TEXTS, frame_of, prose
 
 
 def stage_by_stage(spark, docs, folder) -> dict[str, list]:
@@ -21,7 +22,11 @@ def stage_by_stage(spark, docs, folder) -> dict[str, list]:
 
 def test_each_stage_does_its_part(spark, data_dir):
     folder = data_dir / "sf0.01"
-    rows = stage_by_stage(spark, read_table(spark, str(folder), "documents"), folder)
+    # Made up: a long text, and a near copy of it.
+    text = prose(random.Random(1), 5000)
+    planted = frame_of(spark, [(-2, text, "src0"), (-1, f"{text} more", "src0")])
+    docs = read_table(spark, str(folder), "documents")
+    rows = stage_by_stage(spark, docs.unionByName(planted, allowMissingColumns=True), folder)
     ids = {name: Counter(row.doc_id for row in found) for name, found in rows.items()}
 
     labels = pq.read_table(folder / "labels.parquet").to_pylist()
@@ -35,6 +40,7 @@ def test_each_stage_does_its_part(spark, data_dir):
 
     prints = [simhash(row.text.encode()) % 2**64 for row in rows["simhash_near_dedup"]]
     assert ids["simhash_near_dedup"] < ids["exact_dedup"]
+    assert (ids["exact_dedup"] - ids["simhash_near_dedup"]).keys() & {-1, -2} == {-1}
     assert all((a ^ b).bit_count() > 2 for n, a in enumerate(prints) for b in prints[:n])
 
     assert set(ids["source_mixing"]) <= set(ids["simhash_near_dedup"])
