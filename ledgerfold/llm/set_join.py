@@ -4,19 +4,23 @@ Three bounds prune the comparisons. Similar sets have similar lengths, so sets m
 neighbouring length partitions. With the elements ordered from rare to common, they share one of
 their first few. And the place of that element limits how many more they can share.
 
-The sets under one element are first compared with one of them only. That already connects a group
-of near copies, whose other pairs then need no look: what remains to compare are the sets outside
-each element's largest class.
+The sets under one element are first compared with one of them only, the most copied. That already
+connects a group of near copies, whose other pairs then need no look. While many pairs remain and
+it helps, further leaders are tried. Last, the sets outside each element's largest class are
+compared with all others.
 """
 
 from __future__ import annotations
 
+from itertools import count
+from math import inf
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import let
 from ledgerfold.llm.classes import components
-from ledgerfold.llm.shuffles import stored, tiled_join
+from ledgerfold.llm.shuffles import TILE_ROWS, stored, tiled_join
 from ledgerfold.operators.skew import salted_lookup
 
 #: The bounds are loosened by this much, so that rounding cannot prune a pair at the threshold.
@@ -31,41 +35,72 @@ def jaccard(a: Column, b: Column) -> Column:
     )
 
 
-def spanning_links(sets: DataFrame, threshold: float) -> DataFrame:
-    """Similar pairs ``(node, other)`` that connect exactly what all similar pairs connect.
+def spanning_links(
+    sets: DataFrame, threshold: float, pairs_per_entry: int = TILE_ROWS
+) -> DataFrame:
+    """Links ``(node, other)`` that connect exactly what all similar pairs connect.
 
-    ``sets`` has a unique ``node`` and an array of distinct ``elements``; it is read several
-    times. Empty sets get no links.
+    ``sets`` has a unique ``node``, an array of distinct ``elements`` and how many ``copies`` of it
+    there are; it is read several times. Empty sets get no links. No further leaders are tried once
+    the pairs left to look at are down to ``pairs_per_entry`` of the index.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     loose = threshold * (1 - _MARGIN)
+    worth_comparing = F.expr("class <> partner_class") & _may_reach(loose)
     entries = stored(_index(sets, loose), "set-index")
+    affordable, pairs_before = pairs_per_entry * entries.count(), inf
+
+    links = sets.selectExpr("node", "node AS other").limit(0)
+    labelled = outsiders = entries.withColumn("class", F.col("entry.node"))
+    for attempt in count():
+        led = salted_lookup(labelled, _leaders(outsiders, attempt), ["bucket"], ["entry"])
+        found = _verified(led.where(worth_comparing), sets, threshold)
+        links = components(links.union(found)).withColumnRenamed("component", "other")
+        labelled = stored(_with_class(entries, links), "set-classes")
+        divided = stored(_divided_buckets(labelled), "divided-buckets")
+        pairs = divided.agg(F.sum("pairs")).first()[0]
+        if not pairs:
+            return links
+        outsiders = salted_lookup(labelled, divided, ["bucket"], ["entry"])
+        outsiders = outsiders.where("class <> largest").select(labelled.columns)
+        outsiders = stored(outsiders, "outsiders")
+        if pairs <= affordable or pairs > pairs_before / 2:
+            break
+        pairs_before = pairs
+
+    partners = labelled.selectExpr("bucket", "entry AS partner", "class AS partner_class")
+    unconnected = tiled_join(outsiders, partners, "bucket", worth_comparing)
+    return links.union(_verified(unconnected, sets, threshold))
+
+
+def _leaders(entries: DataFrame, attempt: int) -> DataFrame:
+    """One entry per bucket: at first the likeliest original, afterwards any."""
+    likeliest = [] if attempt else [-F.col("copies"), F.col("entry.before")]
+    order = F.struct(*likeliest, F.xxhash64(F.lit(attempt), "bucket", "entry"))
+    leader = F.struct(F.col("entry").alias("partner"), F.col("class").alias("partner_class"))
+    leaders = entries.groupBy("bucket").agg(F.min_by(leader, order).alias("leader"))
+    return leaders.select("bucket", "leader.*")
+
+
+def _with_class(entries: DataFrame, stars: DataFrame) -> DataFrame:
+    return entries.join(stars, F.col("entry.node") == F.col("node"), "left").select(
+        *entries.columns, F.coalesce("other", "entry.node").alias("class")
+    )
 
-    leaders = entries.groupBy("bucket").agg(F.min("entry").alias("partner"))
-    led = salted_lookup(entries, leaders, ["bucket"], ["entry"]).where("entry <> partner")
-    first_links = _verified(led.where(_may_reach(loose)), sets, threshold)
 
-    labelled = (
-        entries.withColumn("node", F.col("entry.node"))
-        .join(components(first_links), "node", "left")
-        .selectExpr("bucket", "entry", "coalesce(component, node) AS class")
-    )
-    labelled = stored(labelled, "set-classes")
-    largest = (
+def _divided_buckets(labelled: DataFrame) -> DataFrame:
+    """Buckets of several classes: the ``largest``, and the ``pairs`` with a set outside it."""
+    return (
         labelled.groupBy("bucket", "class")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
-    )
-    outsiders = salted_lookup(labelled, largest, ["bucket"], ["entry"]).where("class <> largest")
-    unconnected = tiled_join(
-        stored(outsiders.drop("largest"), "outsiders"),
-        labelled.selectExpr("bucket", "entry AS partner", "class AS partner_class"),
-        "bucket",
-        F.expr("class <> partner_class") & _may_reach(loose),
+        .agg(
+            F.expr("max(struct(count, class)).class AS largest"),
+            F.expr("double(sum(count) - max(count)) * sum(count) AS pairs"),
+        )
+        .where("pairs > 0")
     )
-    return first_links.union(_verified(unconnected, sets, threshold))
 
 
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
@@ -87,9 +122,9 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     spare = F.col("length") - F.ceil(F.col("length") * threshold)
     elements = (
         sets.join(unshared, "node", "left")
-        .selectExpr("node", "elements", "size(elements) AS length", "nvl(unshared, 0) AS unshared")
+        .withColumns({"length": F.size("elements"), "unshared": F.expr("nvl(unshared, 0)")})
         .where(F.col("unshared") <= spare)
-        .selectExpr("node", "length", "unshared", "explode(elements) AS element")
+        .selectExpr("node", "copies", "length", "unshared", "explode(elements) AS element")
     )
     rare_first = Window.partitionBy("node").orderBy("count", "element")
     partition = F.floor(F.log(1 / threshold, "length"))
@@ -99,7 +134,9 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("before") <= spare)
         .withColumn("partition", F.explode(F.array(partition, partition + 1)))
         .selectExpr(
-            "xxhash64(element, partition) AS bucket", "struct(before, length, node) AS entry"
+            "xxhash64(element, partition) AS bucket",
+            "struct(before, length, node) AS entry",
+            "copies",
         )
     )
 

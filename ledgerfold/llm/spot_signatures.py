@@ -105,10 +105,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spot
     the smallest id reachable over links, and ``kept`` marks that one row of each component, also
     among repeated rows. Null and empty texts are alike.
     """
-    texts = keyed_texts(docs).withColumn("node", F.xxhash64("text"))
-    sets = texts.select("node", spots.signatures(F.col("text")).alias("elements"))
-    links = spanning_links(stored(sets.dropDuplicates(["node"]), "signatures"), threshold)
-    classes = duplicate_classes(stored(texts.select(*KEY, "node"), "members"), links)
+    members = keyed_texts(docs).select(*KEY, spots.signatures(F.col("text")).alias("elements"))
+    members = stored(members.withColumn("node", F.xxhash64("elements")), "signatures")
+    sets = members.groupBy("node").agg(
+        F.first("elements").alias("elements"), F.count("*").alias("copies")
+    )
+    links = spanning_links(stored(sets, "signature-sets"), threshold)
+    classes = duplicate_classes(members.drop("elements"), links)
     carried, judged = judge_by_class(docs, classes)
     return carried.restore(judged, {"component_id": id_of("keep_no"), "kept": F.col("kept")})
 

@@ -56,12 +56,13 @@ def test_classes_equal_those_of_comparing_all_documents(spark):
     assert found == {doc_id: (least, least == doc_id) for doc_id, least in expected.items()}
 
 
-@pytest.mark.parametrize("threshold", [0.6, 1.0])
-def test_links_span_the_components_where_all_elements_are_common(spark, threshold):
+@pytest.mark.parametrize("threshold, pairs_per_entry", [(0.6, 0), (1.0, 1000)])
+def test_links_span_the_components_where_all_elements_are_common(spark, threshold, pairs_per_entry):
     rng = random.Random(3)
     sets = [set(rng.sample(range(24), rng.randrange(1, 11))) for _ in range(250)]
     frame = spark.createDataFrame(enumerate(map(list, sets)), "node long, elements array<long>")
-    links = {frozenset(link) for link in spanning_links(frame, threshold).collect()}
+    found = spanning_links(frame.withColumn("copies", F.lit(1)), threshold, pairs_per_entry)
+    links = set(map(frozenset, found.collect()))
     assert smallest_reachable(250, lambda a, b: {a, b} in links) == smallest_reachable(
         250, lambda a, b: jaccard(sets[a], sets[b]) >= threshold
     )
