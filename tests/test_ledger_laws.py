@@ -30,7 +30,7 @@ def expected(billing):
 
 def test_the_random_tables_reach_every_branch(expected):
     reasons = {reason for book in expected.values() for _, reason in book.failures}
-    assert reasons == set(EXPLANATIONS) - {"10", "26", "27"}
+    assert reasons == set(EXPLANATIONS) - {"10", "26", "27", "OVERFLOW"}
     assert {"BALANCED", "PLUGGED", "LOST"} <= {book.outcome for book in expected.values()}
 
 

@@ -355,14 +355,26 @@ def discount_pools():
     ]
 
 
+LARGE = 5_000_000_000
+
+
+def with_shares_beyond_64_bits() -> Billing:
+    """A ratio share overflows on day 1 and a discount share on day 2. Day 3 is sound."""
+    billing = with_weights("01", "02").code(70, 5, "DG", charges=[1, 2])
+    billing.bill(1, {1: LARGE, 2: 1 - LARGE, 20: LARGE}).bill(2, {1: 1, 2: -LARGE, 70: -LARGE})
+    return billing.bill(3, {1: 9})
+
+
+@case
+def extraction_failure_log():
+    overflow = ("OVERFLOW", "a share of this code is too large to be booked")
+    return with_shares_beyond_64_bits(), [(*FIRST_DAY, 20, *overflow), (*SECOND_DAY, 70, *overflow)]
+
+
 @case
 def run_summary():
-    """A ratio share and a discount share beyond 64 bits each fail their own extraction only."""
-    large = 5_000_000_000
-    billing = with_weights("01", "02").code(70, 5, "DG", charges=[1, 2])
-    billing.bill(1, {1: large, 2: 1 - large, 20: large}).bill(2, {1: 1, 2: -large, 70: -large})
-    return billing.bill(3, {1: 9}), [
-        (2, "FAILED", 2, 0, 2 - large, 4, 2 - large, True),
+    return with_shares_beyond_64_bits(), [
+        (2, "FAILED", 2, 0, 2 - LARGE, 4, 2 - LARGE, True),
         (2, "SUCCESS", 1, 0, 9, 1, 9, True),
     ]
 
