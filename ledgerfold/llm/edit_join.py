@@ -7,9 +7,9 @@ one segment width here, and the last segment is cut from the end, so two edits t
 probes a line.
 
 Lines that share a crowded segment are not paired off. They are first compared with the earliest
-of them, which settles the variants of one line. The others are partitioned again, without that
-segment and without the start and end that nearly all of them share, which parts the lines of one
-template. Whatever is still crowded after that is compared in tiles. No match is missed.
+of them, which settles the close variants of one line. If they are very many, or share more than
+that segment as the lines of one template do, they are then partitioned again without what they
+share. Whatever is left is compared in tiles, by sketch first. No match is missed.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import let
 from ledgerfold.llm import edit_distance
-from ledgerfold.llm.shuffles import stored, tiled_join
+from ledgerfold.llm.shuffles import TILE_ROWS, stored, tiled_join
 from ledgerfold.operators.skew import salted_lookup
 
 #: A segment is crowded when more lines than this have it.
 CROWDED_SEGMENT = 32
 
-#: How often the lines of a crowded segment are partitioned again.
+#: How often the lines of a crowded segment may be partitioned again.
 REPARTITIONS = 2
 
 
@@ -68,16 +68,10 @@ def near_repeats(
         "traits", "line AS rest", "0L AS context", "int(NULL) AS edits", "true AS indexed"
     )
     found: list[DataFrame] = []
+    left_over: list[DataFrame] = []
     for repartitions_left in range(REPARTITIONS, -1, -1):
         keyed = stored(_keyed(entries, tolerance), "segments")
-        index = keyed.where("indexed").select("key", F.col("traits").alias("earlier"))
-        probes = keyed.select("key", "traits")
-        for settled in found:
-            probes = probes.join(settled, F.col("traits.place") == F.col("place"), "left_anti")
-        if not repartitions_left:
-            candidates = tiled_join(probes, index, "key", _may_match(tolerance))
-            found.append(_verified(candidates, lines, tolerance))
-            break
+        probes, index = _two_sides(keyed, found)
         crowded = (
             index.groupBy("key")
             .agg(F.min("earlier").alias("earlier"), F.count("*").alias("lines"))
@@ -89,8 +83,31 @@ def near_repeats(
         found.append(_verified(candidates, lines, tolerance))
         if crowded.isEmpty():
             break
-        entries = _remainders(keyed.join(crowded, "key", "left_semi"), entries)
-    return reduce(DataFrame.unionByName, found)
+        rests = _remainders(keyed.join(crowded, "key", "left_semi"), entries)
+        again = F.col("worth_parting") & F.lit(repartitions_left > 0)
+        if not rests.where(~again).isEmpty():
+            left_over.append(rests.where(~again))
+        if rests.where(again).isEmpty():
+            break
+        entries = (
+            rests.where(again)
+            .groupBy("traits", "rest", F.col("key").alias("context"), "edits")
+            .agg(F.bool_or("indexed").alias("indexed"))
+        )
+    if left_over:
+        probes, index = _two_sides(reduce(DataFrame.union, left_over), found)
+        candidates = tiled_join(probes, index, "key", _may_match(tolerance))
+        found.append(_verified(candidates, lines, tolerance))
+    return reduce(DataFrame.union, found)
+
+
+def _two_sides(keyed: DataFrame, found: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The probes and the index. A line that has its match stops probing, but stays indexed."""
+    probes = keyed.select("key", "traits")
+    if found:
+        settled = reduce(DataFrame.union, found)
+        probes = probes.join(settled, F.col("traits.place") == F.col("place"), "left_anti")
+    return probes, keyed.where("indexed").select("key", F.col("traits").alias("earlier"))
 
 
 def _probes(text: Column, tolerance: Tolerance, fixed_edits: Column) -> Column:
@@ -155,37 +172,42 @@ def _keyed(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 
 def _remainders(crowded: DataFrame, entries: DataFrame) -> DataFrame:
-    """The entries of the next partition: what is left to tell a crowded segment's lines apart.
+    """The ``rest`` that tells the lines of a crowded key apart, and if they are ``worth_parting``.
 
     Cutting equally many characters off the same end of two strings never moves them further
-    apart, so a cut that suits most of the lines is safe for all.
+    apart, so a cut that suits most of the lines is safe for all. Where it takes off little, the
+    lines differ all over, and another partition would mostly multiply them.
     """
     rests = (
         crowded.join(entries.select(_entry(), "rest"), "entry")
         .withColumn("rest", F.expr("if(width = 0, rest, overlay(rest, '', start, width))"))
-        .select("traits", "rest", F.col("key").alias("context"), "edits", "indexed")
+        .select("key", "traits", "rest", "edits", "indexed")
     )
     rests = stored(rests, "remainders")
-    models = rests.groupBy("context").agg(F.min_by("rest", F.xxhash64("traits")).alias("model"))
+    models = rests.groupBy("key").agg(F.min_by("rest", F.xxhash64("traits")).alias("model"))
 
     def widely_shared(a: Column, b: Column) -> Column:
         return F.percentile_approx(edit_distance.common_prefix_length(a, b), 0.1, 100)
 
     cuts = (
-        salted_lookup(rests, models, ["context"], ["traits"])
-        .groupBy("context")
+        salted_lookup(rests, models, ["key"], ["traits"])
+        .groupBy("key")
         .agg(
             widely_shared(F.col("rest"), F.col("model")).alias("head"),
             widely_shared(F.reverse("rest"), F.reverse("model")).alias("tail"),
+            F.avg(F.length("rest")).alias("usual_length"),
+            F.count_if("indexed").alias("lines"),
         )
     )
-    cores = (
-        salted_lookup(rests, stored(cuts, "cuts"), ["context"], ["traits"])
-        .withColumn("rest", F.expr("substr(rest, head + 1, length(rest) - head - tail)"))
-        .groupBy("traits", "rest", "context", "edits")
-        .agg(F.bool_or("indexed").alias("indexed"))
+    trimmed = salted_lookup(rests, stored(cuts, "cuts"), ["key"], ["traits"]).selectExpr(
+        "key",
+        "traits",
+        "substr(rest, head + 1, length(rest) - head - tail) AS rest",
+        "edits",
+        "indexed",
+        f"3 * (head + tail) >= usual_length OR lines > {TILE_ROWS} AS worth_parting",
     )
-    return stored(cores, "entries")
+    return stored(trimmed, "trimmed-remainders")
 
 
 def _may_match(tolerance: Tolerance) -> Column:
