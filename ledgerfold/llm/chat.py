@@ -1,8 +1,9 @@
 """Formatting conversations as training examples, one per assistant turn.
 
-An example is the whole conversation up to a reply, and only that reply is trainable. The examples
-of a long conversation grow with the square of its length, so they are dealt out in blocks before
-they are written out. One conversation must fit in a row, as its last example does.
+An example is the whole conversation up to a reply, and only that reply is trainable. Turns are
+shuffled once, and a short conversation is expanded where it lands. The examples of a long one grow
+with the square of its length, so they are dealt out in blocks first. One conversation must fit in
+a row, as its last example does.
 """
 
 from __future__ import annotations
@@ -83,15 +84,29 @@ def expand_replies(
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to one example per reply.
 
-    Returns ``conv_id``, ``n_turns`` (in the example), ``text`` and the loss mask ``loss_start`` to
-    exclusive ``loss_end``, in code points from 0, which covers the reply without its markers. With
-    ``keep_unanswered``, a conversation that does not end in a reply gets a last example of all its
-    turns with an empty mask, so that no turn is lost.
+    Returns ``conv_id``, ``n_turns`` (in the example), ``is_last`` (of its conversation), ``text``
+    and the loss mask ``loss_start`` to exclusive ``loss_end``, in code points from 0, which covers
+    the reply without its markers. With ``keep_unanswered``, a conversation that does not end in a
+    reply gets a last example of all its turns with an empty mask, so that no turn is lost.
 
     Turns are ordered by ``turn``, null last, then by role and text. A null role or text is empty,
     every repeated row is a turn, and rows without ``conv_id`` form one conversation. Other columns
     are ignored, and no rows give no examples.
     """
+    short, long = expand_short_and_long(turns, template, trained_role, keep_unanswered)
+    return short.union(long)
+
+
+def expand_short_and_long(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trained_role: str = "assistant",
+    keep_unanswered: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`expand_replies`: those of conversations that fit a block, and the rest.
+
+    The first frame is still partitioned by ``conv_id``, so grouping it by that costs no shuffle.
+    """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), whole_text().alias("text"))
 
@@ -107,31 +122,19 @@ def expand_replies(
             F.transform("turns", lambda t: template.render(t["role"], t["text"])).alias("rendered"),
             F.array_compact(F.transform("turns", example_end)).alias("ends"),
         )
+        .withColumn("last_end", F.array_max("ends"))
     )
+    fits_a_block = F.size("ends") <= EXAMPLES_PER_BLOCK
     blocks = (
-        conversations.selectExpr(
-            "*", f"explode(sequence(1, greatest(size(ends), 1), {EXAMPLES_PER_BLOCK})) AS block"
-        )
+        conversations.where(~fits_a_block)
+        .selectExpr("*", f"explode(sequence(1, size(ends), {EXAMPLES_PER_BLOCK})) AS block")
         .withColumn("ends", F.slice("ends", F.col("block"), EXAMPLES_PER_BLOCK))
         .withColumn("rendered", F.slice("rendered", 1, F.array_max("ends")))
         .repartition(shuffle_partitions(turns), "conv_id", "block")
     )
-    last = F.element_at("rendered", F.col("n_turns"))
-    header = template.header(F.lit(trained_role))
-    reply_length = F.length(last) - F.length(header) - len(template.turn_end)
-    loss_end = F.length("text") - len(template.turn_end)
     return (
-        blocks.select("conv_id", "rendered", F.explode("ends").alias("n_turns"))
-        .withColumn("text", F.array_join(F.slice("rendered", 1, F.col("n_turns")), ""))
-        .select(
-            "conv_id",
-            "n_turns",
-            "text",
-            (loss_end - F.when(last.startswith(header), reply_length).otherwise(0)).alias(
-                "loss_start"
-            ),
-            loss_end.alias("loss_end"),
-        )
+        _examples(conversations.where(fits_a_block), template, trained_role),
+        _examples(blocks, template, trained_role),
     )
 
 
@@ -144,25 +147,54 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """Control figures per conversation, taken from the formatted examples alone.
 
     ``n_turns`` and ``turns_sha256`` (of role, line feed, text, line feed per turn) describe its
-    longest example, ``loss_chars`` and ``loss_sha256`` all trainable text in order, and
+    last example, ``loss_chars`` and ``loss_sha256`` all trainable text in order, and
     ``formatted_chars`` is the length of all its examples.
     """
     reply = F.struct("n_turns", trainable_text(template).alias("reply"))
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return (
-        examples.groupBy("conv_id")
-        .agg(
-            F.max_by("text", "n_turns").alias("longest"),
-            F.array_join(F.sort_array(F.collect_list(reply))["reply"], "").alias("loss"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-        )
-        .withColumn("turns", template.parse(F.col("longest")))
+        examples.withColumn("turns", F.when(F.col("is_last"), template.parse(F.col("text"))))
         .select(
             "conv_id",
+            reply.alias("reply"),
+            F.length("text").alias("chars"),
             F.size("turns").cast("bigint").alias("n_turns"),
             F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        )
+        .groupBy("conv_id")
+        .agg(
+            F.max("n_turns").alias("n_turns"),
+            F.max("turns_sha256").alias("turns_sha256"),
+            F.array_join(F.sort_array(F.collect_list("reply"))["reply"], "").alias("loss"),
+            F.sum("chars").alias("formatted_chars"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            "turns_sha256",
             F.length("loss").cast("bigint").alias("loss_chars"),
             F.sha2("loss", 256).alias("loss_sha256"),
             "formatted_chars",
         )
     )
+
+
+def _examples(blocks: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
+    """For each of a row's ``ends``, the example made of so many of its ``rendered`` turns."""
+    last = F.element_at("rendered", F.col("n_turns"))
+    header = template.header(F.lit(trained_role))
+    reply_length = F.length(last) - F.length(header) - len(template.turn_end)
+    loss_length = F.when(last.startswith(header), reply_length).otherwise(0)
+    return (
+        blocks.select("conv_id", "rendered", "last_end", F.explode("ends").alias("n_turns"))
+        .withColumn("text", F.array_join(F.slice("rendered", 1, F.col("n_turns")), ""))
+        .withColumn("loss_end", F.length("text") - len(template.turn_end))
+        .select(
+            "conv_id",
+            "n_turns",
+            F.expr("n_turns = last_end AS is_last"),
+            "text",
+            (F.col("loss_end") - loss_length).alias("loss_start"),
+            "loss_end",
+        )
+    )

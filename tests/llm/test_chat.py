@@ -5,7 +5,14 @@ import random
 
 import pytest
 
-from ledgerfold.llm.chat import ChatTemplate, expand_replies, read_back, trainable_text
+from ledgerfold.llm.chat import (
+    EXAMPLES_PER_BLOCK,
+    ChatTemplate,
+    expand_replies,
+    expand_short_and_long,
+    read_back,
+    trainable_text,
+)
 
 TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = [*ChatTemplate().controls, "<", "[", "\\", "/s>", "INST]", "|turn|>", "$1", "\n", "😀"]
@@ -46,6 +53,18 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_only_conversations_beyond_one_block_are_shuffled_again(spark):
+    sizes = [1, EXAMPLES_PER_BLOCK, EXAMPLES_PER_BLOCK + 1, 3 * EXAMPLES_PER_BLOCK]
+    rows = [(size, n, "assistant", f"reply {n}") for size in sizes for n in range(1, size + 1)]
+    turns = spark.createDataFrame(rows, TURNS)
+    found = expand_replies(turns).select("conv_id", "n_turns", "is_last", trainable_text())
+    assert sorted(found.collect()) == [(size, n, n == size, text) for size, n, _, text in rows]
+
+    short = read_back(expand_short_and_long(turns)[0])
+    assert short._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(row.conv_id for row in short.collect()) == sizes[:2]
+
+
 def test_no_turns_and_no_replies_give_no_examples(spark):
     turns = spark.createDataFrame([(1, 0, "user", "Anyone?")], TURNS)
     assert expand_replies(turns).isEmpty()
