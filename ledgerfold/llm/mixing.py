@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.documents import KEY, WHITE_SPACE, Carried, whole_text
@@ -20,6 +20,8 @@ from ledgerfold.llm.shuffles import stored
 from ledgerfold.operators.ordering import with_running_totals
 from ledgerfold.operators.skew import salted_lookup
 
+Weights = Mapping[str | None, float] | Sequence[float]
+
 #: Up to so many sources, their plan of five numbers each is broadcast.
 BROADCAST_SOURCES = 100_000
 
@@ -37,7 +39,7 @@ class Recipe:
     times its source's size; the excess goes to the other sources by weight.
     """
 
-    weights: Mapping[str | None, float] | Sequence[float]
+    weights: Weights
     total_share: float = 1.0
     max_epochs: int = 2
     seed: int = 0
@@ -80,24 +82,33 @@ def mix_sources(docs: DataFrame, recipe: Recipe, quality: Column | None = None)
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``target`` to one row per ``source`` with its ``source_size``.
 
-    Resharing the excess until none is left has a closed form. Order the sources by how soon they
-    reach their ceiling; supposing that those before one are full gives a number of words per unit
-    of weight, and the greatest of these numbers is the true one.
+    The sources stay spread over the cluster, so there may be as many as there are documents.
     """
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    by_room = Window.orderBy(F.try_divide("ceiling", "weight"), "source")
-    before = by_room.rowsBetween(Window.unboundedPreceding, -1)
-    from_here = by_room.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     ceiling = F.when(F.col("weight") > 0, F.col("source_size") * recipe.max_epochs).otherwise(0)
-    budget = F.sum("source_size").over(everything) * float(recipe.total_share)
-    left = budget - F.coalesce(F.sum("ceiling").over(before), F.lit(0))
-    return (
-        sizes.withColumn("weight", _weight(recipe.weights))
-        .withColumn("ceiling", ceiling)
-        .withColumn("level", F.try_divide(left, F.sum("weight").over(from_here)))
-        .withColumn("target", F.least("ceiling", F.max("level").over(everything) * F.col("weight")))
-        .select(*sizes.columns, "target")
-    )
+    sources = stored(_with_weight(sizes, recipe.weights).withColumn("ceiling", ceiling), "sources")
+    target = F.least("ceiling", F.col("weight") * _words_per_weight(sources, recipe.total_share))
+    return sources.select(*sizes.columns, target.alias("target"))
+
+
+def _words_per_weight(sources: DataFrame, total_share: float) -> float:
+    """What a unit of weight gets once the excess of all full sources has been reshared.
+
+    A pass shares what the full sources leave among the others. That is a Newton step on a concave
+    function, so a few passes settle any number of sources.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("ceiling") <= F.col("weight") * level
+        words, held, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, F.col("ceiling")).otherwise(0)),
+            # A sum of decimals does not depend on the order of its rows.
+            F.sum(F.when(~is_full, F.col("weight").cast("decimal(38, 18)"))),
+        ).first()
+        raised = (words * total_share - held) / float(open_weight) if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
 
 
 def _plan(docs: DataFrame, recipe: Recipe, quality: Column | None) -> tuple[Carried, DataFrame]:
@@ -114,7 +125,6 @@ def _plan(docs: DataFrame, recipe: Recipe, quality: Column | None) -> tuple[Carr
     sizes = draws.groupBy("source_no", "source").agg(F.sum("size").alias("source_size"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     budgets = source_targets(sizes, recipe).drop("source").withColumn("epochs", epochs)
-    budgets = stored(budgets, "budgets")
     few_sources = budgets.count() <= BROADCAST_SOURCES
 
     def with_source(rows: DataFrame, per_source: DataFrame, spread_by: list[str]) -> DataFrame:
@@ -142,7 +152,7 @@ def _draw(quality: Column, seed: int) -> Column:
     return -F.log(uniform) / rate
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _with_weight(sizes: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = {name: float(weight) for name, weight in weights.items() if name is not None}
         table = F.map_from_arrays(
@@ -150,6 +160,8 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
             F.lit(list(named.values())).cast("array<double>"),
         )
         unnamed = F.when(F.isnull("source"), float(weights.get(None, 0)))
-        return F.coalesce(unnamed, F.try_element_at(table, F.col("source")), F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+        weight = F.coalesce(unnamed, F.try_element_at(table, F.col("source")), F.lit(0.0))
+        return sizes.withColumn("weight", weight)
+    placed = with_running_totals(sizes, [], [F.asc_nulls_last("source")], "source_size")
+    weight = F.lit([float(weight) for weight in weights])[(F.col("place") - 1) % len(weights)]
+    return placed.select(*sizes.columns, weight.alias("weight"))

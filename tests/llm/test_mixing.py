@@ -79,6 +79,16 @@ def test_named_weights_and_a_budget_beyond_all_ceilings(spark):
     assert targets(9) == {"web": 200, "books": 20, None: 100, "spam": 0}
 
 
+def test_targets_of_very_many_uneven_sources(spark):
+    sizes = spark.range(100_000).selectExpr(
+        "nullif(concat('host', id), 'host7') AS source",
+        "shiftright(pmod(xxhash64(id), 1000000), int(id % 21)) AS source_size",
+    )
+    expected = reshared(dict(sizes.collect()), STANDARD_MIX)
+    found = source_targets(sizes, STANDARD_MIX).select("source", "target").collect()
+    assert len(found) == len(expected) and dict(found) == pytest.approx(expected)
+
+
 def test_repeated_rows_each_count_and_are_drawn_together(spark):
     docs = frame_of(spark, [(1, "a b", "x")] * 2 + [(None, "c d", "x")] * 2)
     plan = plan_mix(docs, STANDARD_MIX).select("source_size", "doc_id", "copies").collect()
