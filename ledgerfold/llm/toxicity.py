@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -60,10 +61,13 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A term is a stem, or a whole word followed by a space. The last category is the verdict."""
+    """The last category is the verdict.
+
+    ``terms`` maps stems, and whole words followed by a space, to the trust in them, from 0 to 1.
+    """
 
     categories: tuple[str, ...]
-    terms: tuple[str, ...]
+    terms: Mapping[str, float]
     chain: ClassifierChain
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -162,8 +166,11 @@ def _examples(
     )
 
 
-def _telling_terms(examples: DataFrame, width: int, max_terms: int) -> tuple[str, ...]:
-    """The terms that are most clearly more frequent in some category than outside it."""
+def _telling_terms(examples: DataFrame, width: int, max_terms: int) -> dict[str, float]:
+    """The terms that are most clearly more frequent in some category than outside it.
+
+    The trust in a term is the share of its association that lies above the least one admitted.
+    """
     positives = [F.sum(F.col("labels")[place] * F.col("texts")) for place in range(width)]
     totals = examples.withColumn("texts", F.lit(1)).agg(F.sum("texts"), *positives).first()
     texts = F.sum("texts")
@@ -187,7 +194,7 @@ def _telling_terms(examples: DataFrame, width: int, max_terms: int) -> tuple[str
         .orderBy(F.desc("association"), "term")
         .take(max_terms)
     )
-    return tuple(row.term for row in chosen)
+    return {row.term: 1 - LEAST_ASSOCIATION / row.association for row in chosen}
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +220,7 @@ def _terms_of(text: str) -> set[str]:
     return stems | {f"{word} " for word in words}
 
 
-def _term_counts(texts: Iterable[pa.Scalar], terms: Sequence[str]) -> pa.Array:
+def _term_counts(texts: Iterable[pa.Scalar], terms: Collection[str]) -> pa.Array:
     """How often each term occurs in each text, found in one pass by an automaton."""
     automaton = ahocorasick.Automaton()
     for number, term in enumerate(terms):
@@ -235,15 +242,22 @@ def _term_counts(texts: Iterable[pa.Scalar], terms: Sequence[str]) -> pa.Array:
     return pa.array([counts(text.as_py()) for text in texts], _TERM_COUNTS)
 
 
-def _features(counts: pa.Array, lengths: pa.Array, terms: Sequence[str]) -> SparseMatrix:
-    """Per term its damped count and its density, and last the text's damped length."""
+def _features(counts: pa.Array, lengths: pa.Array, terms: Mapping[str, float]) -> SparseMatrix:
+    """The damped count and density of each term and of all terms together, and the damped length.
+
+    Through the pooled count, a term that few labelled texts have borrows weight from the others.
+    """
     rows = pc.list_parent_indices(counts).to_numpy()
     found = pc.list_flatten(counts)
     columns, count = found.field("term").to_numpy(), found.field("count").to_numpy()
     scale = 1 + lengths.to_numpy() / _TYPICAL_CHARS
-    return SparseMatrix(
+    trust = np.fromiter(terms.values(), float)
+    pooled = np.bincount(rows, count * trust[columns], len(scale))
+    per_term = SparseMatrix(
         np.tile(rows, 2),
         np.concatenate([columns, columns + len(terms)]),
         np.concatenate([np.log1p(count), 4 * count / scale[rows]]),
         (len(scale), 2 * len(terms)),
-    ).with_column(np.log(scale))
+    )
+    overall = (np.log1p(pooled), 4 * pooled / scale, np.log(scale))
+    return reduce(SparseMatrix.with_column, overall, per_term)
