@@ -1,8 +1,8 @@
 """Checking that every file of a Parquet table has the declared columns.
 
 Spark takes a table's schema from one file and reads a column that another file lacks as null,
-which for money would mean booking too little without a word. Both checks here run on the
-executors, and of a sound file they read the footer only.
+which for money would mean booking too little without a word. A table is checked on the executors
+beforehand, from the footers of its files. A stream's files are checked while they are read.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from functools import lru_cache, reduce
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgerfold.sources.folders import Folder
@@ -40,6 +42,30 @@ def verify_files(spark: SparkSession, path: str, table: str, schema: TableSchema
         schema.verify(f"{table}, file {file}", spark.read.parquet(unquote(file)).schema)
 
 
+def checked_stream(
+    reader: DataStreamReader, path: str, table: str, schema: TableSchema
+) -> DataFrame:
+    """The stream of files in ``path``. Using a column that a file lacks fails the batch by name."""
+
+    def checked(name: str, kind: str) -> Column:
+        refusal = F.raise_error(f"{table}: a file in {path} lacks the column {name}")
+        is_absent = F.expr(f"{name} <=> {_MARKERS[kind]}")
+        return F.when(is_absent, refusal).otherwise(F.col(name)).alias(name)
+
+    rows = reader.schema(_with_markers(schema)).parquet(path)
+    return rows.select(*(checked(name, kind) for name, kind in schema.types.items()))
+
+
+def _with_markers(schema: TableSchema) -> StructType:
+    """The schema under which a column that a file lacks reads as its marker instead of null."""
+    return StructType(
+        [
+            StructField(name, DataType.fromDDL(kind), metadata={"EXISTS_DEFAULT": _MARKERS[kind]})
+            for name, kind in schema.types.items()
+        ]
+    )
+
+
 @lru_cache(maxsize=256)
 def _schema_of_file(spark: SparkSession, path: str, version: tuple[int, int]) -> StructType:
     """Read once for each version of a file."""
@@ -58,19 +84,14 @@ def _merged_or_clashing(spark: SparkSession, path: str) -> list[StructType]:
 
 
 def _lacking_a_column(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """The files in which a column reads as its marker, the default given for an absent column.
+    """The files in which a column reads as its marker.
 
     A file that has the column is skipped by its statistics. Timestamps in the old 96-bit form
     have none, so they are looked at apart from the other columns.
     """
-    markers = {name: _MARKERS[kind] for name, kind in schema.types.items()}
-    fields = [
-        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": markers[field.name]})
-        for field in DataType.fromDDL(schema.ddl)
-    ]
-    rows = spark.read.schema(StructType(fields)).parquet(path)
+    rows = spark.read.schema(_with_markers(schema)).parquet(path)
     tests: dict[bool, list[str]] = {}
     for name, kind in schema.types.items():
-        tests.setdefault(kind == "timestamp", []).append(f"{name} <=> {markers[name]}")
+        tests.setdefault(kind == "timestamp", []).append(f"{name} <=> {_MARKERS[kind]}")
     marked = (rows.where(" OR ".join(t)).select("_metadata.file_path") for t in tests.values())
     return reduce(DataFrame.union, marked).distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerfold.sources.change_log import ChangeLog
+from ledgerfold.sources.parquet_schemas import checked_stream
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS, TableSchema
 from ledgerfold.sources.stored_table import StoredTable
 from ledgerfold.streaming.bill_store import BillStore
@@ -22,11 +23,15 @@ from ledgerfold.streaming.bill_store import BillStore
 def read_feed(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``path``, as a stream with a source table's schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table].ddl)
+    """The Parquet files that arrive in ``path``, as a stream with a source table's schema.
+
+    A file that lacks a column which the job uses stops the job before its batch counts. Once the
+    file has been replaced by a sound one of the same name, the job can be started again.
+    """
+    reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return checked_stream(reader, path, table, SOURCE_SCHEMAS[table])
 
 
 class StreamJob(ABC):
