@@ -34,12 +34,11 @@ def duplicate_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     by_node = salted_lookup(nodes.drop("first"), keepers, ["component"], ["node"]).selectExpr(
         "node", "keeper.doc_no AS keep_no", "keeper.doc_hash AS keep_hash"
     )
-    return salted_lookup(members, by_node, ["node"], KEY).distinct()
+    return salted_lookup(members.distinct(), by_node, ["node"], KEY)
 
 
 def judge_by_class(docs: DataFrame, classes: DataFrame) -> tuple[Carried, DataFrame]:
     """The carried rows of ``docs`` with their class and ``kept``, true for one row per class."""
     carried = Carried(docs)
-    is_keeper = F.expr("doc_no = keep_no AND doc_hash = keep_hash")
-    judged = carried.with_findings(classes)
-    return carried, judged.withColumn("kept", is_keeper & carried.is_first_copy())
+    is_kept = F.expr("doc_no = keep_no AND doc_hash = keep_hash AND is_first_copy")
+    return carried, carried.with_findings(classes).withColumn("kept", is_kept)

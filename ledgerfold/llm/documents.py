@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.llm.shuffles import stored
+from ledgerfold.operators.skew import salted_lookup
+from ledgerfold.runtime import checkpoint, shuffle_partitions
+
 #: Two bigints, never null, that name a document and order it. Repeated rows share them.
 KEY = ["doc_no", "doc_hash"]
 
 #: The ``doc_no`` of a document without an id.
 LAST = 2**63 - 1
 
+#: An id is crowded when it has more rows than this, and more than one partition's share of all.
+CROWDED_ID = 1_000
+
 #: The characters that separate words, for use in a character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -46,15 +56,47 @@ class Carried:
             *(_quoted(name).alias(alias) for alias, name in self._names.items()),
         )
 
+    def texts(self) -> DataFrame:
+        """Every key with its text, fit for shuffling by key.
+
+        The repeated rows of a crowded id are counted where they lie, and two stand in for all of
+        them, which still shows that they repeat.
+        """
+
+        def stand_ins(texts: DataFrame) -> DataFrame:
+            counted = texts.groupBy(*texts.columns).count()
+            twice = F.expr("explode(sequence(1, least(count, 2)))")
+            return counted.withColumn("copy", twice).select(*texts.columns)
+
+        return self._by_crowding(self.rows.select(*KEY, "text"), lambda texts: texts, stand_ins)
+
     def with_findings(self, findings: DataFrame) -> DataFrame:
-        """``rows`` with the columns of ``findings``, which has at most one row per key."""
-        return self.rows.join(findings, KEY, "left")
+        """``rows`` with the columns of ``findings``, which has at most one row per key.
 
-    def is_first_copy(self) -> Column:
-        """True for exactly one of the rows that share both id and text."""
+        Also adds ``is_first_copy``, true for exactly one of the rows that share both id and text.
+        The rows of a crowded id stay spread over the tasks, even if they are all the same.
+        """
         others = [alias for alias, name in self._names.items() if name.lower() != "text"]
         order = F.xxhash64(F.struct(*others).cast("string"))
-        return F.row_number().over(Window.partitionBy(*KEY).orderBy(order)) == 1
+        if self._crowded_ids:
+            findings = stored(findings, "findings")
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            copy_no = F.row_number().over(Window.partitionBy(*KEY).orderBy(order))
+            return rows.join(findings, KEY, "left").withColumn("is_first_copy", copy_no == 1)
+
+        def spread(rows: DataFrame) -> DataFrame:
+            # Equal rows differ only in their position, which is saved so that no retry changes it.
+            position = F.struct(order, F.monotonically_increasing_id())
+            rows = checkpoint(rows.withColumn("position", position))
+            firsts = rows.groupBy(*KEY).agg(F.min("position").alias("first_position"))
+            return (
+                salted_lookup(rows, firsts.join(findings, KEY, "left"), KEY, ["position"])
+                .withColumn("is_first_copy", F.expr("position = first_position"))
+                .drop("position", "first_position")
+            )
+
+        return self._by_crowding(self.rows, gathered, spread)
 
     def restore(self, rows: DataFrame, added: Mapping[str, Column] | None = None) -> DataFrame:
         """The original columns in their order, with ``added`` replacing or following them."""
@@ -65,6 +107,19 @@ class Carried:
         ]
         return rows.select(*own, *pending.values())
 
+    @cached_property
+    def _crowded_ids(self) -> list[int]:
+        """Found from the id column alone. There are always fewer than shuffle partitions."""
+        limit = max(CROWDED_ID, self.rows.count() // shuffle_partitions(self.rows))
+        crowded = self.rows.groupBy("doc_no").count().where(F.col("count") > limit)
+        return [row.doc_no for row in crowded.collect()]
+
+    def _by_crowding(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
+        if not self._crowded_ids:
+            return ordinary(rows)
+        is_crowded = F.col("doc_no").isin(self._crowded_ids)
+        return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
+
 
 def _key_and_text() -> list[Column]:
     doc_id = F.col("doc_id").cast("bigint")

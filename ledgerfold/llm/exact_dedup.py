@@ -93,7 +93,7 @@ class DigestIndex:
             self._append(self.unseen(_best_per_digest(instalment)))
         sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
         groups = sizes.join(self.entries().hint("merge"), "digest")
-        classes = salted_lookup(digests.drop("length"), groups, ["digest"], KEY).distinct()
+        classes = salted_lookup(digests.drop("length").distinct(), groups, ["digest"], KEY)
         return judge_by_class(docs, classes)
 
     def _append(self, entries: DataFrame) -> None:

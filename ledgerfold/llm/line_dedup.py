@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import let
-from ledgerfold.llm.documents import KEY, WHITE_SPACE, Carried, keyed_texts
+from ledgerfold.llm.documents import KEY, WHITE_SPACE, Carried
 from ledgerfold.llm.edit_join import Tolerance, near_repeats, probe_keys
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.operators.skew import salted_lookup
@@ -27,7 +27,8 @@ def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFram
 
     A null text becomes empty. Repeated rows count as one document and get the same result.
     """
-    texts = keyed_texts(docs)
+    carried = Carried(docs)
+    texts = carried.texts()
     line = F.col("line")
     lines = (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -46,7 +47,7 @@ def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFram
     copied = distinct.where("copies > 1").select(*_DIGEST, "first")
     exact = salted_lookup(lines.drop("keys"), copied, _DIGEST, ["place"]).where("place > first")
     near = near_repeats(_with_text(_sharing_a_key(distinct), texts), tolerance)
-    return _without(docs, exact.select("place"), near)
+    return _without(carried, exact.select("place"), near)
 
 
 def _sharing_a_key(distinct: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _without(docs: DataFrame, exact: DataFrame, near: DataFrame) -> DataFrame:
+def _without(carried: Carried, exact: DataFrame, near: DataFrame) -> DataFrame:
     repeats = (
         exact.selectExpr("place.*", "true AS is_exact")
         .unionByName(near.selectExpr("place.*", "false AS is_exact"))
@@ -90,7 +91,6 @@ def _without(docs: DataFrame, exact: DataFrame, near: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size(lines) - 1), F.concat(exact_numbers, near_numbers)
     )
     text = let(lines, lambda all_: F.array_join(F.transform(kept, lambda n: all_[n]), "\n"))
-    carried = Carried(docs)
     return carried.restore(
         carried.with_findings(repeats),
         {

@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 
 from ledgerfold.llm.anchors import anchored_runs
 from ledgerfold.llm.bwt import repeated_windows
-from ledgerfold.llm.documents import KEY, Carried, keyed_texts
+from ledgerfold.llm.documents import KEY, Carried
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.runtime import ship_package
@@ -60,7 +60,9 @@ def remove_repeats(
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
     ship_package(docs.sparkSession)
-    texts = keyed_texts(docs).select(*KEY, F.col("text").cast("binary").alias("data"))
+    carried = Carried(docs)
+    data = F.col("text").cast("binary")
+    texts = carried.texts().select(*KEY, data.alias("data"))
     slacks = sorted({min_length * 3 // 4, min_length // 10, min_length // 100, 0}, reverse=True)
     covered = F.struct(F.col("first").alias("start"), (F.col("stop") + min_length - 1).alias("end"))
     spans = (
@@ -76,8 +78,6 @@ def remove_repeats(
         rows = zip(map(_value, data), map(_value, covers))
         return pa.array([_cut_out(*row) if row[1] else None for row in rows], arrow_type)
 
-    carried = Carried(docs)
-    data = F.col("text").cast("binary")
     rows = carried.with_findings(stored(spans, "repeated-spans"))
     rows = rows.withColumn("cut", cut_out(F.when(F.isnotnull("spans"), data), "spans"))
     return carried.restore(
