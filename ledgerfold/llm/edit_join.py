@@ -10,6 +10,8 @@ Lines that share a crowded segment are not paired off. They are first compared w
 of them, which settles the close variants of one line. If they are very many, or share more than
 that segment as the lines of one template do, they are then partitioned again without what they
 share. Whatever is left is compared in tiles, by sketch first. No match is missed.
+
+A tolerance without a greatest number of edits is served by :mod:`proportional_join`.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import let
 from ledgerfold.llm import edit_distance
+from ledgerfold.llm.proportional_join import proportional_repeats
 from ledgerfold.llm.shuffles import TILE_ROWS, stored, tiled_join
 from ledgerfold.operators.skew import salted_lookup
 
@@ -34,17 +37,25 @@ REPARTITIONS = 2
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Lines match within one edit per ``chars_per_edit`` of the shorter, ``max_edits`` at most."""
+    """Lines match within one edit per ``chars_per_edit`` of the shorter, ``max_edits`` at most.
+
+    With ``max_edits=None`` the edits allowed keep growing with the length.
+    """
 
-    max_edits: int = 2
+    max_edits: int | None = 2
     chars_per_edit: int = 10
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= edit_distance.LARGEST_BOUND or self.chars_per_edit < 1:
+        if self.max_edits is None:
+            usable = self.chars_per_edit >= 2
+        else:
+            usable = 0 <= self.max_edits <= edit_distance.LARGEST_BOUND and self.chars_per_edit >= 1
+        if not usable:
             raise ValueError(f"unusable tolerance: {self}")
 
     def edits(self, length: Column) -> Column:
-        return F.least(F.lit(self.max_edits), (length / self.chars_per_edit).cast("int"))
+        edits = (length / self.chars_per_edit).cast("int")
+        return edits if self.max_edits is None else F.least(F.lit(self.max_edits), edits)
 
 
 def probe_keys(line: Column, tolerance: Tolerance) -> Column:
@@ -59,6 +70,8 @@ def near_repeats(
 
     Lines and places are distinct; a place may be of any type that can be ordered.
     """
+    if tolerance.max_edits is None:
+        return proportional_repeats(lines, tolerance.chars_per_edit, crowded_segment)
     line = F.col("line")
     traits = F.struct(
         "place", F.length(line).alias("length"), edit_distance.pair_parities(line).alias("sketch")

@@ -1,7 +1,8 @@
 """Removing the lines of a corpus that repeat an earlier line, exactly or nearly.
 
 Lines are ordered by document id and then by their number. Copies are collapsed by digest before
-anything is compared, and a line's text is only fetched if it shares a segment with another.
+anything is compared. Under a tolerance of a few edits at most, a line's text is only fetched if it
+shares a segment with another.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from ledgerfold.operators.skew import salted_lookup
 _DIGEST = ["digest_high", "digest_low"]
 
 
-def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance(max_edits=None)) -> DataFrame:
     """Every row of ``docs``, its ``text`` without the lines that repeat an earlier line.
 
     A line goes if any earlier line, of the same or another document and itself kept or not, equals
     or matches it. No two remaining lines match. Lines end at line feeds; blank ones always stay.
+    By default, lines of any length match within one edit per ten characters of the shorter.
     Adds ``n_lines`` and the numbers, from 0, of the ``exact_repeats`` and ``near_repeats``.
 
     A null text becomes empty. Repeated rows count as one document and get the same result.
@@ -30,13 +32,15 @@ def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFram
     carried = Carried(docs)
     texts = carried.texts()
     line = F.col("line")
+    few_edits = tolerance.max_edits is not None
+    keys = probe_keys(line, tolerance) if few_edits else F.array().cast("array<bigint>")
     lines = (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(line.rlike(f"[^{WHITE_SPACE}]"))
         .select(
             F.struct(*KEY, "line_no").alias("place"),
             *(F.xxhash64(F.lit(half), line).alias(half) for half in _DIGEST),
-            probe_keys(line, tolerance).alias("keys"),
+            keys.alias("keys"),
         )
     )
     lines = stored(lines, "line-digests")
@@ -46,7 +50,8 @@ def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFram
     distinct = stored(distinct, "distinct-lines")
     copied = distinct.where("copies > 1").select(*_DIGEST, "first")
     exact = salted_lookup(lines.drop("keys"), copied, _DIGEST, ["place"]).where("place > first")
-    near = near_repeats(_with_text(_sharing_a_key(distinct), texts), tolerance)
+    suspects = _sharing_a_key(distinct) if few_edits else distinct.select("first.*")
+    near = near_repeats(_with_text(suspects, texts), tolerance)
     return _without(carried, exact.select("place"), near)
 
 

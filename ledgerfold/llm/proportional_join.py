@@ -1,0 +1,206 @@
+"""Finding the lines that match an earlier line when the edits allowed grow with their length.
+
+Of s disjoint segments of a line, k edits leave s - k intact, each near its old position. Probing
+for every segment at every shift would take about k * k probes a line. Here a line lists each of its
+substrings once instead, keyed by its band of lengths and by the zone in which the substring starts.
+Later lines look up their segments in the bands and zones that they can reach, and a pair is
+compared if enough segments are found. No match is missed, however long the lines are.
+
+Lines that share a crowded segment are first compared with the earliest of them, which settles the
+close variants of one line without pairing them off.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerfold.functions.arrays import let
+from ledgerfold.llm.edit_distance import common_prefix_length
+from ledgerfold.llm.shuffles import stored
+
+#: Every character costs a shuffled row, so the bands take turns: about so many, unless that would
+#: leave a turn fewer than ``TURN_CHARACTERS``.
+TURNS = 24
+TURN_CHARACTERS = 25_000_000
+
+#: Substrings are cut from pieces of this length, as Spark walks a string from its start each time.
+_PIECE = 64
+
+
+class _Band(NamedTuple):
+    """Lines of ``low`` to ``high`` characters, the width of their substrings and of their zones."""
+
+    low: int
+    high: int
+    width: int
+    zone_width: int
+
+
+def proportional_repeats(lines: DataFrame, chars_per_edit: int, crowded_segment: int) -> DataFrame:
+    """The ``place`` of every ``line`` that matches one with a smaller place.
+
+    Lines match within one edit per ``chars_per_edit`` of the shorter. No line or place repeats.
+    """
+    lines = lines.select("place", "line", F.length("line").alias("length"))
+    lines = stored(lines.where(F.col("length") >= chars_per_edit), "lines")
+    ranked = lines.orderBy("place").withColumn("rank", F.monotonically_increasing_id())
+    lines = stored(ranked, "ranked-lines")
+    bands = list(_bands(lines.agg(F.max("length")).first()[0] or 0, chars_per_edit))
+    if not bands:
+        return lines.select("place")
+    found = [_verified(_with_earliest(lines, bands, crowded_segment), lines, chars_per_edit)]
+    unsettled = stored(lines.drop("place").join(found[0], "rank", "left_anti"), "unsettled-lines")
+    for turn in _turns(lines, bands):
+        candidates = _candidates(unsettled, lines, turn, chars_per_edit)
+        nearby = _within_reach(lines, turn, chars_per_edit)
+        found.append(_verified(candidates, nearby, chars_per_edit))
+    return lines.join(reduce(DataFrame.union, found), "rank", "left_semi").select("place")
+
+
+def _bands(longest: int, chars_per_edit: int) -> Iterator[_Band]:
+    """A band's width gives every line that can match one of its lines more segments than edits."""
+    low = chars_per_edit
+    while low <= longest:
+        high = low + low // chars_per_edit
+        partners = _partner_lengths(low, high, chars_per_edit)
+        width = min(length // (min(length, high) // chars_per_edit + 1) for length in partners)
+        yield _Band(low, high, width, high // chars_per_edit)
+        low = high + 1
+
+
+def _partner_lengths(low: int, high: int, chars_per_edit: int) -> range:
+    shortest = max(low - low // chars_per_edit, chars_per_edit)
+    return range(shortest, high + high // chars_per_edit + 1)
+
+
+def _within_reach(lines: DataFrame, bands: Sequence[_Band], chars_per_edit: int) -> DataFrame:
+    lengths = _partner_lengths(bands[0].low, bands[-1].high, chars_per_edit)
+    return lines.where(F.col("length").between(lengths[0], lengths[-1]))
+
+
+def _turns(lines: DataFrame, bands: Sequence[_Band]) -> Iterator[list[_Band]]:
+    """The bands that have lines, in runs of about equally many characters."""
+    sizes = dict(_in_bands(lines, bands).groupBy("low").sum("length").collect())
+    share = max(sum(sizes.values()) / TURNS, TURN_CHARACTERS)
+    turn: list[_Band] = []
+    for band in (band for band in bands if band.low in sizes):
+        if turn and sum(sizes[taken.low] for taken in [*turn, band]) > share:
+            yield turn
+            turn = []
+        turn.append(band)
+    yield turn
+
+
+def _in_bands(lines: DataFrame, bands: Sequence[_Band], reach: str = "0") -> DataFrame:
+    """Each line with the fields of every band that lies within ``reach`` of its length."""
+    fields = ", ".join(f"{name}: int" for name in _Band._fields)
+    table = F.expr(f"array({', '.join(f'struct{tuple(band)}' for band in bands)})")
+    near = F.filter(
+        table.cast(f"array<struct<{fields}>>"),
+        lambda b: F.col("length").between(b["low"] - F.expr(reach), b["high"] + F.expr(reach)),
+    )
+    return lines.select("rank", "line", "length", F.inline(near))
+
+
+def _segments(banded: DataFrame) -> DataFrame:
+    return (
+        banded.selectExpr("*", "explode(sequence(0, int(length div width) - 1)) AS number")
+        .selectExpr("*", "number * width AS home")
+        .selectExpr("*", "substr(line, home + 1, width) AS segment")
+    )
+
+
+def _substrings(banded: DataFrame) -> DataFrame:
+    """One row per line and key, so that a repetitive line does not multiply the join."""
+    last = f"least(offset + {_PIECE - 1}, length - width)"
+    return (
+        banded.selectExpr("*", f"explode(sequence(0, length - width, {_PIECE})) AS offset")
+        .selectExpr("*", f"substr(line, offset + 1, {_PIECE - 1} + width) AS piece")
+        .selectExpr("*", f"explode(sequence(offset, {last})) AS start")
+        .selectExpr(
+            "xxhash64(low, start div zone_width, substr(piece, start - offset + 1, width)) AS key",
+            "rank AS earlier",
+            "length AS earlier_length",
+            "start",
+        )
+        .groupBy("key", "earlier", "earlier_length")
+        .agg(F.min("start").alias("first_start"), F.max("start").alias("last_start"))
+    )
+
+
+def _with_earliest(lines: DataFrame, bands: Sequence[_Band], crowded_segment: int) -> DataFrame:
+    """Each line with the one that is the earliest in most of its crowded segments."""
+    keyed = _segments(_in_bands(lines, bands)).selectExpr(
+        "xxhash64(low, home div zone_width, segment) AS key", "rank"
+    )
+    crowded = (
+        keyed.groupBy("key")
+        .agg(F.min("rank").alias("earlier"), F.count("*").alias("segments"))
+        .where(F.col("segments") > crowded_segment)
+    )
+    return (
+        keyed.join(stored(crowded.drop("segments"), "crowded-segments"), "key")
+        .where("earlier < rank")
+        .groupBy("rank", "earlier")
+        .count()
+        .groupBy("rank")
+        .agg(F.expr("max_by(earlier, struct(count, -earlier)) AS earlier"))
+    )
+
+
+def _candidates(
+    later: DataFrame, earlier: DataFrame, bands: Sequence[_Band], chars_per_edit: int
+) -> DataFrame:
+    """The pairs in which an earlier line of these bands holds enough segments of the later one."""
+    reach = f"(length div {chars_per_edit})"
+    first = f"home - least(number, ({reach} + least(length - low, {reach})) div 2)"
+    last = f"home + least(number, ({reach} + least(high - length, {reach})) div 2)"
+    zones = f"sequence(({first}) div zone_width, ({last}) div zone_width)"
+    probes = (
+        _segments(_in_bands(_within_reach(later, bands, chars_per_edit), bands, reach))
+        .selectExpr("*", f"explode({zones}) AS zone")
+        .selectExpr("xxhash64(low, zone, segment) AS key", "rank", "length", "number", "width")
+    )
+    edits = F.expr(f"least(length, earlier_length) div {chars_per_edit}")
+    number, segments = F.col("number"), F.expr("length div width")
+    before, after = (
+        F.expr(f"greatest(first_start - ({home}), {home} - last_start, 0)")
+        for home in ("number * width", "number * width + earlier_length - length")
+    )
+    return (
+        _substrings(_in_bands(earlier, bands))
+        .join(probes, "key")
+        .where("earlier < rank")
+        # Enough of the intact segments have no more edits than segments on either side of them.
+        .where((before + after <= edits) & (before <= number) & (after < segments - number))
+        .groupBy("rank", "earlier", (segments - edits).alias("needed"))
+        .count()
+        .where("count >= needed")
+        .select("rank", "earlier")
+    )
+
+
+def _without_common_start(pair: Column) -> Column:
+    """Also reversed, so that a second use takes off the common end."""
+    return let(
+        common_prefix_length(pair[0], pair[1]),
+        lambda common: F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1))),
+    )
+
+
+def _verified(candidates: DataFrame, lines: DataFrame, chars_per_edit: int) -> DataFrame:
+    others = lines.selectExpr("rank AS earlier", "line AS other", "length AS other_length")
+    edits = F.expr(f"int(least(length, other_length) div {chars_per_edit})")
+    cores = let(let(F.array("line", "other"), _without_common_start), _without_common_start)
+    distance = let(cores, lambda pair: F.call_function("levenshtein", pair[0], pair[1], edits))
+    matched = (
+        candidates.join(others, "earlier")
+        .join(lines, "rank")
+        .where(distance >= 0)
+    )
+    return stored(matched.select("rank").distinct(), "near-repeats")

@@ -43,7 +43,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that are within two edits of an earlier line."""
+    """Each document without the lines within one edit per ten characters of an earlier line."""
     return dedup_lines(read_table(spark, folder, "documents")).selectExpr(
         "doc_id",
         "bigint(n_lines) AS n_lines",

@@ -1,13 +1,15 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import edit_join
+from ledgerfold.llm import edit_join, proportional_join
 from ledgerfold.llm.edit_distance import bounded_edit_distance, may_be_within, pair_parities
 from ledgerfold.llm.edit_join import Tolerance, near_repeats
 from ledgerfold.llm.line_dedup import dedup_lines
-from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, numbered, prose, with_typos
+from ledgerfold.llm.queries import deduplicated_lines
+from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, numbered, prose, table_of, with_typos
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -23,6 +25,15 @@ def matches(a: str, b: str, tolerance: Tolerance) -> bool:
     return within(a, b, min(tolerance.max_edits, min(len(a), len(b)) // tolerance.chars_per_edit))
 
 
+def full_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for number, x in enumerate(a, 1):
+        above, row = row, [number]
+        for column, y in enumerate(b):
+            row.append(min(above[column] + (x != y), above[column + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 def line_by_line(texts: list, tolerance: Tolerance) -> dict:
     seen, results = set(), {}
     for doc_id, text in enumerate(texts):
@@ -67,6 +78,45 @@ def test_equals_comparing_every_line_with_all_earlier_ones(spark, tolerance):
     assert by_id(result, "text", "exact_repeats", "near_repeats") == line_by_line(texts, tolerance)
 
 
+def test_long_lines_match_up_to_one_edit_per_ten_characters(spark, tmp_path):
+    # Made-up lines, corrupted on purpose.
+    rng, texts, expected = random.Random(3), [], []
+    for length in (30, 100, 919, 4000):
+        for too_many in (0, 1):
+            line = prose(rng, length)[:length]
+            changed = {*range(0, length - 9, 10), 5 * too_many}
+            variant = "".join("#" if n in changed else char for n, char in enumerate(line))
+            texts.append(f"{line}\n{variant}")
+            expected.append(texts[-1] if too_many else line)
+    head, tail = prose(rng, 80), prose(rng, 80)
+    texts.append(f"{head} cat {tail}\n{head} horse {tail}")
+    expected.append(f"{head} cat {tail}")
+    pq.write_table(table_of(enumerate(texts)), tmp_path / "documents.parquet")
+    assert by_id(deduplicated_lines(spark, str(tmp_path)), "text") == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("chars_per_edit, crowded_segment", [(10, 1000), (3, 3)])
+def test_a_growing_tolerance_loses_no_match(spark, monkeypatch, chars_per_edit, crowded_segment):
+    monkeypatch.setattr(proportional_join, "TURN_CHARACTERS", 6000)
+    rng, lines = random.Random(4), []
+    for length in [*range(1, 45), 63, 64, 79, 80, 89, 90, 99, 100, 130, 181, 350]:
+        base, most = prose(rng, length)[:length], length // chars_per_edit
+        lines += [base, base[most:], base + "é" * most]
+        lines += [with_typos(rng, base, most + extra) for extra in (0, 1, 2)]
+    lines = list(dict.fromkeys(lines))
+    rng.shuffle(lines)
+
+    def match(a: str, b: str) -> bool:
+        edits = min(len(a), len(b)) // chars_per_edit
+        return abs(len(a) - len(b)) <= edits and full_distance(a, b) <= edits
+
+    frame = spark.createDataFrame(enumerate(lines), "place int, line string")
+    found = near_repeats(frame, Tolerance(None, chars_per_edit), crowded_segment).collect()
+    assert sorted(row.place for row in found) == [
+        place for place, line in enumerate(lines) if any(match(line, a) for a in lines[:place])
+    ]
+
+
 def test_crowded_segments_lose_no_match(spark):
     rng = random.Random(2)
     base, tolerance = prose(rng, 12), Tolerance()
