@@ -39,6 +39,10 @@ SKIPPED = tuple(
     """.split()
 )
 
+#: Anchored chains stand for a text only if they hold this share of its content words. In prose
+#: they hold about twice as much.
+LEAST_COVER = 0.2
+
 
 @dataclass(frozen=True)
 class Spots:
@@ -53,8 +57,9 @@ class Spots:
         """The sorted, distinct 64-bit hashes of a text's signatures; never an empty array.
 
         Words are runs of letters and digits, in lower case. Chains are cut short by the end of the
-        text. In a text without anchors every content word starts a chain, and a text without
-        these, a null or empty one too, is its own single signature.
+        text, and an anchor that gets no content word is ignored. Where the anchored chains hold
+        less than ``LEAST_COVER`` of the content words, each of these starts a chain as well. A
+        text without content words, a null or empty one too, is its own single signature.
         """
         text = F.coalesce(text, F.lit(""))
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -62,20 +67,30 @@ class Spots:
         return F.sort_array(F.array_distinct(hashes))
 
     def _chains(self, words: Column) -> Column:
+        steps = range(self.spacing - 1, self.spacing * self.chain_length, self.spacing)
+
         def with_flags(is_common: Column) -> Column:
             def with_content(content: Column) -> Column:
                 def signature(head: Column, next_content: Column) -> Column:
-                    steps = range(self.spacing - 1, self.spacing * self.chain_length, self.spacing)
                     return F.xxhash64(head, *(F.get(content, next_content + n) for n in steps))
 
                 def at_common_word(place: Column, common_before: Column) -> Column:
-                    anchored = signature(words[place], place - common_before)
-                    return F.when(words[place].isin(*self.anchors), anchored)
+                    next_content = place - common_before
+                    has_chain = next_content + steps.start < F.size(content)
+                    spot = F.struct(words[place].alias("anchor"), next_content.alias("next"))
+                    return F.when(words[place].isin(*self.anchors) & has_chain, spot)
+
+                def with_spots(spots: Column) -> Column:
+                    chains = F.transform(spots, lambda s: F.array(*(s["next"] + n for n in steps)))
+                    held = F.filter(F.flatten(chains), lambda n: n < F.size(content))
+                    enough = F.size(F.array_distinct(held)) >= LEAST_COVER * F.size(content)
+                    anchored = F.transform(spots, lambda s: signature(s["anchor"], s["next"]))
+                    unanchored = F.transform(content, lambda word, n: signature(word, n + 1))
+                    return F.when(enough, anchored).otherwise(F.concat(anchored, unanchored))
 
                 places = F.transform(is_common, lambda common, place: F.when(common, place))
-                spotted = F.array_compact(F.transform(F.array_compact(places), at_common_word))
-                unanchored = F.transform(content, lambda word, place: signature(word, place + 1))
-                return _or_else(spotted, unanchored)
+                spots = F.array_compact(F.transform(F.array_compact(places), at_common_word))
+                return let(spots, with_spots)
 
             return let(F.filter(words, lambda _, place: ~is_common[place]), with_content)
 

@@ -13,13 +13,15 @@ def chains(text: str | None, spots: Spots) -> set:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     common = {*spots.anchors, *spots.skipped}
 
-    def chain(place: int) -> tuple:
-        content = [word for word in words[place + 1 :] if word not in common]
-        return words[place], *content[spots.spacing - 1 :: spots.spacing][: spots.chain_length]
+    def chain(head: int) -> list:
+        following = [place for place in content if place > head]
+        return following[spots.spacing - 1 :: spots.spacing][: spots.chain_length]
 
-    anchored = {chain(place) for place, word in enumerate(words) if word in spots.anchors}
-    unanchored = {chain(place) for place, word in enumerate(words) if word not in common}
-    return anchored or unanchored or {text or ""}
+    content = [place for place, word in enumerate(words) if word not in common]
+    heads = [place for place, word in enumerate(words) if word in spots.anchors and chain(place)]
+    if 5 * len({place for head in heads for place in chain(head)}) < len(content):
+        heads += content
+    return {tuple(words[place] for place in (head, *chain(head))) for head in heads} or {text or ""}
 
 
 def jaccard(a: set, b: set) -> float:
@@ -34,6 +36,16 @@ def test_a_chain_passes_over_common_words(spark):
     assert len(found[0][0]) == 2
 
 
+def test_texts_with_few_anchors_are_told_apart_by_their_other_words(spark):
+    one, other = (" ".join(f"{stem}{n}" for n in range(100)) for stem in ("row", "cell"))
+    footer = "Read the terms before ordering"
+    texts = [f"{one}\n{footer}", f"{other}\n{footer}", footer, "red green the", "north south the"]
+    texts += ["of the", "to the", f"{one} more\n{footer}"]
+    docs = numbered(spark, texts)
+    assert len(set(by_id(with_fingerprints(docs), "fingerprint").values())) == len(texts)
+    assert by_id(near_duplicates(docs), "component_id") == dict(enumerate([*range(7), 0]))
+
+
 @pytest.mark.parametrize("spots", [Spots(), Spots(chain_length=2, spacing=2)])
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, spots):
     rng = random.Random(1)
