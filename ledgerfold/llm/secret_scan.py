@@ -2,7 +2,8 @@
 
 Every long run of key characters is a candidate. A window slides along it while the character
 counts, and with them the Shannon entropy, are updated by one character a step. How much entropy
-is suspicious depends on the narrowest alphabet that holds the candidate. Nothing is shuffled.
+is suspicious depends on the alphabet, so each alphabet judges its own runs within the candidate.
+Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -57,13 +58,16 @@ class CharacterClass:
 
 
 #: From the narrowest alphabet to the widest. Most random windows of each reach its threshold.
+#: The two cases are apart because their runs can overlap, in digits.
 CHARACTER_CLASSES = (
-    CharacterClass("hex", re.compile("[0-9a-f]+|[0-9A-F]+"), 20, 3.0),
-    CharacterClass("base36", re.compile("[0-9a-z]+|[0-9A-Z]+"), 20, 3.5),
+    CharacterClass("hex", re.compile("[0-9a-f]+"), 20, 3.0),
+    CharacterClass("hex", re.compile("[0-9A-F]+"), 20, 3.0),
+    CharacterClass("base36", re.compile("[0-9a-z]+"), 20, 3.5),
+    CharacterClass("base36", re.compile("[0-9A-Z]+"), 20, 3.5),
     CharacterClass("base64", re.compile("[A-Za-z0-9+/_-]+"), 20, 3.7),
 )
 
-#: Patterns for whole candidates that may look random but are no secrets.
+#: Patterns for whole candidates, or whole runs in them, that may look random but are no secrets.
 ALLOW_LIST = (
     r"[0-9_/+-]+",  # numbers and dates
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
@@ -112,24 +116,39 @@ class Scanner:
         for candidate in _CANDIDATE.finditer(text):
             for kind, pattern in (("access", _ACCESS_KEY), ("hex", _HEX)):
                 found += [(kind, *hit.span()) for hit in pattern.finditer(text, *candidate.span())]
-            if not any(pattern.fullmatch(candidate[0]) for pattern in self._allowed):
+            if not self._is_allowed(candidate[0]):
                 found += self._random_stretches(candidate[0], candidate.start())
         return sorted(found, key=lambda span: span[1])
 
     def _random_stretches(self, candidate: str, offset: int) -> list[Span]:
-        """The union of the candidate's windows that reach the threshold of its class."""
-        chars = next((c for c in self._classes if c.alphabet.fullmatch(candidate)), None)
-        if chars is None:
-            return []
+        """The union of all random windows, each stretch named by the narrowest class to hold it."""
         stretches: list[list[int]] = []
-        for start, entropy in enumerate(window_entropies(candidate, chars.window), offset):
-            if entropy < chars.min_entropy:
-                continue
+        for start, end in sorted(self._random_windows(candidate)):
             if stretches and start <= stretches[-1][1]:
-                stretches[-1][1] = start + chars.window
+                stretches[-1][1] = max(stretches[-1][1], end)
             else:
-                stretches.append([start, start + chars.window])
-        return [(f"entropy_{chars.name}", start, end) for start, end in stretches]
+                stretches.append([start, end])
+        return [
+            (self._kind(candidate[start:end]), offset + start, offset + end)
+            for start, end in stretches
+        ]
+
+    def _random_windows(self, candidate: str) -> Iterator[tuple[int, int]]:
+        """The windows that reach the threshold of a class within a run of its alphabet."""
+        for chars in self._classes:
+            for run in chars.alphabet.finditer(candidate):
+                if len(run[0]) < chars.window or self._is_allowed(run[0]):
+                    continue
+                for start, bits in enumerate(window_entropies(run[0], chars.window), run.start()):
+                    if bits >= chars.min_entropy:
+                        yield start, start + chars.window
+
+    def _kind(self, stretch: str) -> str:
+        holding = (chars for chars in self._classes if chars.alphabet.fullmatch(stretch))
+        return f"entropy_{next(holding, self._classes[-1]).name}"
+
+    def _is_allowed(self, string: str) -> bool:
+        return any(pattern.fullmatch(string) for pattern in self._allowed)
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:

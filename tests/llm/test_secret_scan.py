@@ -43,6 +43,17 @@ def test_most_random_keys_are_found_without_any_pattern(alphabet):
     assert all(6 <= start < end <= 46 for found in spans for _, start, end in found)
 
 
+@pytest.mark.parametrize("prefix", ["KEY_", "key-", "keys/", "code"])
+def test_a_prefix_hides_nothing_of_a_key(prefix):
+    rng, scanner = random.Random(5), Scanner()
+    for _ in range(300):
+        key = "".join(rng.choices("0123456789ABCDEF", k=32))  # Made up for the test.
+        joined = scanner.spans(prefix + key)
+        for _, start, end in scanner.spans(" " * len(prefix) + key):
+            assert any(first <= start and end <= last for _, first, last in joined)
+        assert all(a[2] < b[1] for a, b in zip(joined, joined[1:]))
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
