@@ -7,10 +7,13 @@ compared row by row.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import bpe, mixing, secret_scan, simhash, toxicity
+from ledgerfold.llm import bpe, mixing, ngram_join, secret_scan, simhash, toxicity
+from ledgerfold.llm.clustering import cluster_summary, fit_centroids
 from ledgerfold.llm.exact_dedup import DigestIndex
 from ledgerfold.llm.line_dedup import dedup_lines
+from ledgerfold.llm.shuffles import stored
 from ledgerfold.llm.substring_dedup import remove_repeats
+from ledgerfold.llm.token_alignment import align_tokens, with_support
 
 #: Sources weigh 3, 1 and 2 in turn and share one and a half times the corpus.
 STANDARD_MIX = mixing.Recipe(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
@@ -31,6 +34,41 @@ FROM digests
 WINDOW best_first AS (PARTITION BY text_sha256 ORDER BY length DESC, doc_id NULLS LAST)
 """
 
+#: What :func:`shingle_components` returns, in DuckDB's SQL, by counting the overlap of all pairs.
+SHINGLE_COMPONENTS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS length, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
+    FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER in_text, lead(word, 2) OVER in_text) AS shingle
+    FROM words
+    WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(length - 2, 1)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 90 * (a.n_shingles + b.n_shingles - common)
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT doc_id, other FROM reachable JOIN links ON reached = one
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id
+FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -123,3 +161,29 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents")).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept"
     )
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens in two vocabularies align, and how usual its links are."""
+    aligned = align_tokens(read_table(spark, folder, "documents"))
+    counts = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
+    digest = "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    supported = with_support(aligned.selectExpr(*counts, digest, "pairs", "pair_links"))
+    return supported.select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's cluster out of eight, with its distance and the clusters' inertia."""
+    vectors = read_table(spark, folder, "embeddings")
+    centroids = fit_centroids(vectors)
+    assigned = stored(centroids.assign(vectors).select("vec_id", "cluster", "distance"), "clusters")
+    return assigned.join(F.broadcast(cluster_summary(assigned, centroids)), "cluster").selectExpr(
+        *assigned.columns, "cluster_inertia", "inertia", "sha2(centroid, 256) AS centroid_sha256"
+    )
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class among those that share nine tenths of their three-word shingles."""
+    similarity = ngram_join.Similarity(shingle_words=3, threshold=0.9)
+    classed = ngram_join.near_duplicates(read_table(spark, folder, "documents"), similarity)
+    return classed.select("doc_id", "n_shingles", "component_id")

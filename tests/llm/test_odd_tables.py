@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import bpe, simhash, spot_signatures
+from ledgerfold.llm import bpe, ngram_join, simhash, spot_signatures
 from ledgerfold.llm.exact_dedup import DigestIndex
 from ledgerfold.llm.line_dedup import dedup_lines
 from ledgerfold.llm.mixing import plan_mix
@@ -14,6 +14,7 @@ from ledgerfold.llm.queries import STANDARD_MIX
 from ledgerfold.llm.secret_scan import find_secrets
 from ledgerfold.llm.shuffles import tiled_join
 from ledgerfold.llm.substring_dedup import remove_repeats
+from ledgerfold.llm.token_alignment import align_tokens, with_support
 from ledgerfold.llm.toxicity import fit_toxicity
 from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.runtime import session_settings
@@ -30,11 +31,15 @@ OPERATORS = {
     "bpe": bpe.encode,
     "secrets": find_secrets,
     "simhash": simhash.near_duplicates,
+    "alignment": lambda docs: with_support(align_tokens(docs)),
+    "shingles": ngram_join.near_duplicates,
 }
 
 #: Names that the operators use inside, and names that they add.
 INNER = ["doc_no", "doc_hash", "node", "salt", "draw", "spans", "exact", "carried_0", "a.b`c"]
+INNER += ["row_no", "own_0", "aligned", "digest_high"]
 ADDED = ["KEPT", "size", "fingerprint", "n_lines", "n_bytes", "n_tokens", "secrets", "toxicity"]
+ADDED += ["Pairs", "n_best", "groups", "n_shingles"]
 
 
 @pytest.mark.parametrize("name", OPERATORS)
