@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 from urllib.parse import quote
 
@@ -78,17 +78,28 @@ class Folder:
         return self._files.listStatus(self._root, self._glob_filter(pattern))
 
 
+def unfenced() -> None:
+    """The fence of a folder that only one job knows."""
+
+
 class Journal:
-    """A series of JSON entries in a folder, numbered without gaps. Each can be found by its tag."""
+    """A series of JSON entries in a folder, numbered without gaps. Each can be found by its tag.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``fence`` is called before every entry, and raises if this job may no longer write.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, fence: Callable[[], None] = unfenced
+    ) -> None:
         self._folder = Folder(spark, path)
+        self._fence = fence
 
     def size(self) -> int:
         return self._folder.count()
 
     def add(self, tag: str, entry: object, after: int) -> None:
         """Add an entry, provided that the journal still has the size ``after`` that was seen."""
+        self._fence()
         if self.size() != after:
             raise ConcurrentWrite(f"another writer has added to {self._folder.path}")
         name = f"{after + 1:08d}.{quote(tag, safe='')}.json"

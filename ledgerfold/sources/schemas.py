@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -28,6 +29,10 @@ class TableSchema:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
+        return spark.range(0).selectExpr(*nulls).where("false")
+
     def verify(self, table: str, stored: StructType) -> None:
         """Raise :class:`SchemaMismatch` naming each faulty column. Further columns are fine."""
         found = {column.name.lower(): column.dataType.simpleString() for column in stored}
@@ -92,10 +97,12 @@ SOURCE_SCHEMAS = {
 }
 
 #: The register as runs keep it. ``processed_group`` is the run that worked the extraction; for
-#: a leftover of a stopped run it differs from ``ext_group_id``.
+#: a leftover of a stopped run it differs from ``ext_group_id``. A rerun leaves its date and the
+#: status that it found with each extraction that it makes invalid.
 REGISTER_SCHEMA = TableSchema(
     SOURCE_SCHEMAS["audit_rev_ext"].ddl
-    + ", invoice_count bigint, tot_revenue_mny bigint, processed_group bigint",
+    + ", invoice_count bigint, tot_revenue_mny bigint, processed_group bigint"
+    + ", invalidated_dat date, prior_status string",
     key=("extraction_seq",),
 )
 
@@ -108,7 +115,7 @@ _STAMP = "ext_group_id bigint, extraction_seq string, "
 
 LEDGER_SCHEMA = TableSchema(f"{EXTRACTION_DDL}, {_CELL_DDL}")
 
-#: What a run writes beside the register, every row stamped with its run and extraction.
+#: What a run writes beside the register, every row stamped with its run.
 AUDIT_SCHEMAS = {
     "audit_revcode": TableSchema(
         _STAMP + "revenue_code_id bigint, revenue_code_name string, orig_revenue_mny bigint, "
@@ -125,8 +132,24 @@ AUDIT_SCHEMAS = {
         _STAMP + "warning string, discount_code_id bigint, revenue_code_id bigint, "
         "region_code string, amount_mny bigint"
     ),
+    "rejected_lines": TableSchema(
+        _STAMP + "account_num string, bill_seq bigint, group_attr_1 string, reason string, "
+        "line_count bigint, rejected_mny bigint"
+    ),
+    "line_control": TableSchema(
+        "ext_group_id bigint, accepted_lines bigint, accepted_mny bigint, rejected_lines bigint, "
+        "rejected_mny bigint"
+    ),
     # Written by reruns only. ``entry_group_id`` is the group of the entry's own extraction.
     "rerun_journal": TableSchema(
         f"{_STAMP}entry_kind string, entry_group_id bigint, {LEDGER_SCHEMA.ddl}"
     ),
 }
+
+#: The changes to claimed invoices. Runs that extract nothing share their group with the next, so
+#: the run that found a change is also named by its number.
+INVOICE_CHANGE_SCHEMA = TableSchema(
+    "run_number int, ext_group_id bigint, found_dat date, account_num string, "
+    "bill_sequence bigint, invoicing_co_name string, vat_date date, claimed_group bigint, "
+    "change_kind string, row_change bigint, bill_mny bigint, again_mny bigint"
+)

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.sources.folders import Folder, Journal
+from ledgerfold.sources.folders import Folder, Journal, unfenced
 from ledgerfold.sources.schemas import TableSchema
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -28,7 +28,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class StoredTable:
     """Files under ``path``, optionally partitioned by one integer or date column.
 
-    A write may carry a ``label``, such as a batch id. A label takes effect once only.
+    A write may carry a ``label``, such as a batch id. A label takes effect once only. ``fence``
+    is called before every commit, and raises if this job may no longer write.
     """
 
     def __init__(
@@ -37,12 +38,16 @@ class StoredTable:
         path: str,
         schema: TableSchema,
         partition_by: str | None = None,
+        *,
+        fence: Callable[[], None] = unfenced,
+        rows_per_file: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
-        self._commits = Journal(spark, f"{self.path}/_commits")
+        self._commits = Journal(spark, f"{self.path}/_commits", fence)
+        self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
 
     def exists(self) -> bool:
         return self._commits.last() is not None
@@ -71,8 +76,7 @@ class StoredTable:
         """The rows as of now, undisturbed by later writes. An unwritten table is empty."""
         folders = self.folders(partitions)
         if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.types.items())
-            return self.spark.range(0).selectExpr(*nulls).where("false")
+            return self.schema.empty(self.spark)
         reader = self.spark.read.schema(self.schema.ddl + ", write string")
         stored = reader.load(folders, "parquet", basePath=self.path)
         return stored.selectExpr(*self.schema.columns)
@@ -99,7 +103,7 @@ class StoredTable:
         attempt = f"write={write_id}"
         target = f"{self.path}/{attempt}"
         rows.selectExpr(*self.schema.columns).write.save(
-            target, "parquet", partitionBy=self.partition_by
+            target, "parquet", partitionBy=self.partition_by, **self._options
         )
         added = [attempt]
         if self.partition_by:
