@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import Share, booked_share, share_overflows
+from ledgerfold.functions.wide import WIDE, narrowed
 from ledgerfold.keys import BOOK, CELL, CELL_MONEY
 from ledgerfold.operators.configuration import criteria_region
 from ledgerfold.operators.failures import Reason
@@ -57,7 +58,7 @@ def by_ratio(share: Share = booked_share) -> Rule:
     failure = (
         F.when(total == 0, Reason.ZERO_BASE)
         .when(total.isNull() & F.isnull("ratio_region"), Reason.NO_DEFAULT_REGION)
-        .when(overflows, Reason.SHARE_TOO_LARGE)
+        .when(overflows, Reason.OUT_OF_RANGE)
     )
     return Rule(("RATIO",), F.when(total.isNull(), default).otherwise(shares), failure)
 
@@ -123,14 +124,13 @@ def with_balances(postings: DataFrame) -> DataFrame:
     """Add the ``gross_mny`` of each posting's cell and its ``balance_mny`` after all postings.
 
     Only revenue opens a cell. A discount that finds none is uncovered: both are null, and its
-    money is left to reconciliation.
+    money is left to reconciliation. A balance beyond 64 bits is null, and fails the book there.
     """
     cell = f"(PARTITION BY {', '.join(BOOK)}, charge_code_id, region_code)"
     gross = f"sum(if(revenue_type = 'RE', posted_mny, NULL)) OVER {cell}"
+    balance = narrowed(f"sum(CAST(posted_mny AS {WIDE})) OVER {cell}")
     return postings.selectExpr(
-        "*",
-        f"{gross} AS gross_mny",
-        f"if({gross} IS NULL, NULL, sum(posted_mny) OVER {cell}) AS balance_mny",
+        "*", f"{gross} AS gross_mny", f"if({gross} IS NULL, NULL, {balance}) AS balance_mny"
     )
 
 

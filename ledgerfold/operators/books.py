@@ -7,13 +7,16 @@ extraction with a billion bill lines has no larger a book than one that bills ea
 each region.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.wide import checked_sum
 from ledgerfold.keys import BOOK
 from ledgerfold.operators.allocation import IS_OFFSET_POSTING, IS_REVENUE_POSTING
 from ledgerfold.operators.configuration import POLICY
-from ledgerfold.operators.failures import explanation
+from ledgerfold.operators.failures import Reason, explanation
 
 _CONTENTS = {
     "billed_mny": "sum(orig_revenue_mny) FILTER (WHERE leads_code)",
@@ -36,10 +39,13 @@ _CONTENTS = {
         sort_array(collect_list(struct(revenue_type = 'DG' AS is_general, revenue_code_id,
                                        revenue_type, orig_revenue_mny AS amount_mny, charge_codes))
                    FILTER (WHERE route = 'PRORATE'))""",
-    "failures": """
+    "failures": f"""concat(
         flatten(collect_list(transform(if(is_valid, array(failure), violations),
                                        reason -> struct(revenue_code_id, reason AS reason)))
-                FILTER (WHERE failure IS NOT NULL OR size(violations) > 0))""",
+                FILTER (WHERE failure IS NOT NULL OR size(violations) > 0)),
+        if(any(orig_revenue_mny IS NULL),
+           array(struct(bigint(NULL) AS revenue_code_id, '{Reason.OUT_OF_RANGE}' AS reason)),
+           array()))""",
     "is_valid": "first(is_valid)",
     "adjustment": "first(adjustment)",
     "plug_code_id": "first(plug_code_id)",
@@ -47,9 +53,9 @@ _CONTENTS = {
 }
 
 
-def open_books(balanced: DataFrame) -> DataFrame:
+def open_books(balanced: DataFrame, per: Sequence[str] = BOOK) -> DataFrame:
     """Gather balanced postings into books. Spark builds only the arrays that a query reads."""
-    return balanced.groupBy(*BOOK).agg(
+    return balanced.groupBy(*per).agg(
         *(F.expr(f"{content} AS {name}") for name, content in _CONTENTS.items())
     )
 
@@ -75,7 +81,7 @@ def over_discounts(books: DataFrame) -> DataFrame:
 
 
 def failure_log(books: DataFrame, key: tuple[str, ...] = BOOK) -> DataFrame:
-    """One row per extraction, code and reason. Reasons of reconciliation have no code."""
+    """One row per extraction, code and reason. Those of a whole book have no code."""
     return entries(books, "failures", key).withColumn("detail", explanation(F.col("reason")))
 
 
@@ -86,9 +92,9 @@ def failure_impact(books: DataFrame) -> DataFrame:
         .groupBy("invoicing_co_id", "revenue_code_id", "reason")
         .agg(
             F.expr("count(*) AS extraction_count"),
-            F.expr("sum(billed_mny) AS held_mny"),
+            F.expr(f"{checked_sum('billed_mny')} AS held_mny"),
             F.expr("count_if(is_sole) AS sole_count"),
-            F.expr("sum(if(is_sole, billed_mny, 0)) AS sole_mny"),
+            F.expr(f"{checked_sum('if(is_sole, billed_mny, 0)')} AS sole_mny"),
             F.expr("min(vat_date) AS first_vat_date"),
         )
     )

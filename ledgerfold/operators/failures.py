@@ -26,10 +26,11 @@ class Reason:
     NO_TARGETS = "23"
     NO_ADJUSTMENT_PAIR = "26"
     BAD_ADJUSTMENT_PAIR = "27"
-    SHARE_TOO_LARGE = "OVERFLOW"
     # All codes are booked, but their difference to the billed total has nowhere to go.
     NO_PLUG_CODE = "24"
     NO_PLUG_REGION = "25"
+    # With a code, that code books nothing. Without one, the extraction's own sums are too large.
+    OUT_OF_RANGE = "OVERFLOW"
 
 
 EXPLANATIONS = {
@@ -48,7 +49,7 @@ EXPLANATIONS = {
     Reason.NO_TARGETS: "none of the charge codes of this discount has a cell",
     Reason.NO_ADJUSTMENT_PAIR: "the adjustment pair is not configured",
     Reason.BAD_ADJUSTMENT_PAIR: "the adjustment pair is not two codes with a comma between them",
-    Reason.SHARE_TOO_LARGE: "a share of this code is too large to be booked",
+    Reason.OUT_OF_RANGE: "a share or a sum is too large to be booked",
     Reason.NO_PLUG_CODE: "a difference is left and no default revenue code is in force",
     Reason.NO_PLUG_REGION: "a difference is left and no default region is in force",
 }

@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.arrays import let, sum_of
+from ledgerfold.functions.arrays import let
 from ledgerfold.functions.money import Share, booked_share, share_overflows
 from ledgerfold.keys import BOOK
 from ledgerfold.operators.failures import Reason
@@ -125,19 +125,17 @@ class _Turn:
         """The state after this turn. A failing discount changes no cell."""
         return let(
             F.filter(self.cells, self._is_target),
-            lambda targets: let(
-                sum_of(targets, self._pooled_money), lambda pool: self._settle(targets, pool)
-            ),
+            lambda targets: let(self._pool(targets), lambda pool: self._settle(targets, pool)),
         )
 
     def _settle(self, targets: Column, pool: Column) -> Column:
         needs_pool = ~self.is_adjustment & F.exists(targets, self._receives)
-        overflows = F.exists(targets, lambda cell: self._overflows(cell, pool))
+        overflows = pool.isNull() | F.exists(targets, lambda cell: self._overflows(cell, pool))
         reason = F.coalesce(
             F.col("adjustment.fault"),
             F.when(F.size(targets) == 0, Reason.NO_TARGETS),
             F.when((pool == 0) & needs_pool, Reason.ZERO_BASE),
-            F.when(~self.is_adjustment & overflows, Reason.SHARE_TOO_LARGE),
+            F.when(~self.is_adjustment & overflows, Reason.OUT_OF_RANGE),
         )
         discounted = F.transform(targets, lambda cell: self._with_share(cell, pool))
         return F.when(reason.isNull(), let(discounted, lambda d: self._apply(d, pool))).otherwise(
@@ -148,9 +146,15 @@ class _Turn:
         return F.array_contains(cell["discount_codes"], self.terms["revenue_code_id"])
 
     @staticmethod
-    def _pooled_money(cell: Column) -> Column:
-        balance = cell["post_general_mny"]
-        return F.when(F.least(cell["post_specified_mny"], balance) > 0, balance)
+    def _pool(targets: Column) -> Column:
+        """The sum of the positive balances, or null if it leaves 64 bits."""
+
+        def add(pool: Column, cell: Column) -> Column:
+            balance = cell["post_general_mny"]
+            is_pooled = (cell["post_specified_mny"] > 0) & (balance > 0)
+            return F.when(is_pooled, F.try_add(pool, balance)).otherwise(pool)
+
+        return F.aggregate(targets, F.expr("0L"), add)
 
     def _receives(self, cell: Column) -> Column:
         """Specific discounts skip negative cells. General ones don't, though the pool does."""
@@ -190,7 +194,7 @@ class _Turn:
 
     def _new_cell(self, target: Column) -> Column:
         cell = target["cell"]
-        balance = cell["post_general_mny"] + F.coalesce(target["share"], F.lit(0))
+        balance = F.try_add(cell["post_general_mny"], F.coalesce(target["share"], F.lit(0)))
         specified = F.when(self.is_specific, balance).otherwise(cell["post_specified_mny"])
         cell = cell.withField("post_specified_mny", specified)
         return cell.withField("post_general_mny", balance)
@@ -204,7 +208,7 @@ class _Turn:
             self.terms["revenue_type"].alias("revenue_type"),
             pool.alias("pool_mny"),
             share.alias("discount_mny"),
-            (cell["post_general_mny"] + share).alias("balance_mny"),
+            F.try_add(cell["post_general_mny"], share).alias("balance_mny"),
             cell["revenue_code_id"].eqNullSafe(self.opened_code).alias("cell_created"),
         )
 

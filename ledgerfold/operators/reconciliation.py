@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerfold.functions.wide import WIDE, narrowed
 from ledgerfold.keys import BOOK, CELL, CELL_MONEY
 from ledgerfold.operators.failures import Reason
 
@@ -16,32 +17,39 @@ CLOSING_COLUMNS = (
     "plug_mny",
 )
 
+_IS_DEFAULT = "c.revenue_code_id = plug_code_id AND c.region_code = plug_region"
+_OVERFLOWS = " OR ".join(f"try_add(c.{money}, diff_mny) IS NULL" for money in CELL_MONEY)
 _OUTCOME = f"""
     CASE WHEN size(failures) > 0 THEN NULL
-         WHEN billed_mny = allocated_mny THEN 'BALANCED'
+         WHEN diff_mny IS NULL THEN '{Reason.OUT_OF_RANGE}'
+         WHEN diff_mny = 0 THEN 'BALANCED'
          WHEN plug_code_id IS NULL THEN '{Reason.NO_PLUG_CODE}'
          WHEN plug_region IS NULL THEN '{Reason.NO_PLUG_REGION}'
-         WHEN exists(cells, c -> c.revenue_code_id = plug_code_id AND c.region_code = plug_region)
-         THEN 'PLUGGED'
-         ELSE 'LOST' END"""
+         ELSE nvl(get(transform(filter(cells, c -> {_IS_DEFAULT}),
+                                c -> if({_OVERFLOWS}, '{Reason.OUT_OF_RANGE}', 'PLUGGED')), 0),
+                  'LOST') END"""
 
 
-def reconcile(books: DataFrame) -> DataFrame:
+def reconcile(books: DataFrame, carried: str = "0") -> DataFrame:
     """Add ``allocated_mny``, ``diff_mny`` and ``outcome`` to prorated books.
 
     The difference goes to the company's default cell ('PLUGGED', with ``plug_mny``). If the
     extraction has no such cell it stays unbooked ('LOST'), which is no failure; if the company
-    has no default cell, the extraction fails. A book in which a code failed has no outcome.
+    has no default cell, or a sum leaves 64 bits, the extraction fails. A book in which a code
+    failed has no outcome. ``carried`` is the money of cells that lie on other pages.
     """
+    allocated = f"""aggregate(cells, CAST({carried} AS {WIDE}),
+                              (total, c) -> total + c.post_general_mny)"""
     return (
-        books.selectExpr("*", f"{_total('cells', 'post_general_mny')} AS allocated_mny")
-        .selectExpr("*", "billed_mny - allocated_mny AS diff_mny", f"{_OUTCOME} AS outcome")
+        books.selectExpr("*", f"{narrowed(allocated)} AS allocated_mny")
+        .selectExpr("*", "try_subtract(billed_mny, allocated_mny) AS diff_mny")
+        .selectExpr("*", f"{_OUTCOME} AS outcome")
         .selectExpr(
             "* EXCEPT (failures)",
             "if(outcome = 'PLUGGED', diff_mny, 0) AS plug_mny",
-            f"""if(outcome IN ('{Reason.NO_PLUG_CODE}', '{Reason.NO_PLUG_REGION}'),
-                   array(struct(bigint(NULL) AS revenue_code_id, outcome AS reason)),
-                   failures) AS failures""",
+            """if(outcome NOT IN ('BALANCED', 'PLUGGED', 'LOST'),
+                  array(struct(bigint(NULL) AS revenue_code_id, outcome AS reason)),
+                  failures) AS failures""",
         )
     )
 
@@ -60,13 +68,16 @@ def successful(books: DataFrame) -> DataFrame:
 
 
 def results(books: DataFrame, key: tuple[str, ...] = BOOK) -> DataFrame:
-    """Status and totals of each reconciled book. An extraction without a book has zeros."""
+    """Status and totals of each reconciled book. An extraction without a book has zeros.
+
+    A total beyond 64 bits is null.
+    """
     return books.selectExpr(
         *key,
         "if(array_size(failures) > 0, 'FAILED', 'SUCCESS') AS status",
-        "nvl(billed_mny, 0) AS tot_revenue_mny",
+        "nvl2(cells, billed_mny, 0) AS tot_revenue_mny",
         "bigint(nvl(array_size(cells), 0)) AS cell_count",
-        "nvl(allocated_mny + plug_mny, 0) AS allocated_mny",
+        "nvl2(cells, allocated_mny + plug_mny, 0) AS allocated_mny",
     )
 
 

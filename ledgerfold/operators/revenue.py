@@ -11,19 +11,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.wide import WIDE, checked_sum, narrowed, wide_sum
 from ledgerfold.keys import ACCOUNT, BOOK, COMPANY_CODE
 from ledgerfold.runtime import shuffle_partitions
 
+SLICE = (*BOOK, "revenue_code_id", "account_region")
+SLICE_MONEY = ("billed_mny", "regional_mny")
+_BOOK = ", ".join(BOOK)
+
+#: A tagged line's money with all its repeats, or null if that leaves 64 bits.
+_BILLED = "try_multiply(amount_mny, invoice_rows * bill_rows)"
+
 
 def code_revenue(tagged: DataFrame, per: Sequence[str] = BOOK) -> DataFrame:
     """From tagged lines to each code's amount, ``orig_revenue_mny``, and its ``line_count``."""
+    return _by_code(tagged, per, "sum(billed_mny)")
+
+
+def checked_code_revenue(tagged: DataFrame) -> DataFrame:
+    """:func:`code_revenue` per extraction, where an amount beyond 64 bits is null, not an error."""
+    return _by_code(tagged, BOOK, checked_sum(_BILLED))
+
+
+def _by_code(tagged: DataFrame, per: Sequence[str], total: str) -> DataFrame:
     return tagged.groupBy(*per, "revenue_code_id").agg(
-        F.expr("sum(billed_mny) AS orig_revenue_mny"), F.expr("sum(billed_lines) AS line_count")
+        F.expr(f"{total} AS orig_revenue_mny"), F.expr("sum(billed_lines) AS line_count")
     )
 
 
 def extraction_totals(extractions: DataFrame, codes: DataFrame) -> DataFrame:
-    """Control totals of :func:`code_revenue` for every extraction, also one without lines."""
+    """Control totals of the codes for every extraction, also one without lines.
+
+    A total beyond 64 bits is null.
+    """
+    total = checked_sum("nvl2(revenue_code_id, orig_revenue_mny, 0)")
     return (
         extractions.unionByName(codes, allowMissingColumns=True)
         .groupBy(*BOOK)
@@ -31,7 +52,7 @@ def extraction_totals(extractions: DataFrame, codes: DataFrame) -> DataFrame:
             F.expr("sum(invoice_count) AS invoice_count"),
             F.expr("coalesce(sum(line_count), 0) AS line_count"),
             F.expr("count(revenue_code_id) AS code_count"),
-            F.expr("coalesce(sum(orig_revenue_mny), 0) AS tot_revenue_mny"),
+            F.expr(f"{total} AS tot_revenue_mny"),
             F.expr("count(revenue_code_id) = 0 AS is_empty"),
         )
     )
@@ -48,26 +69,71 @@ def with_sales_region(rows: DataFrame, sales_regions: DataFrame) -> DataFrame:
     return rows.join(sales_regions, ["invoicing_co_id", "account_region"], "left")
 
 
-def revenue_slices(tagged: DataFrame, split_codes: DataFrame | None = None) -> DataFrame:
+def revenue_slices(
+    tagged: DataFrame, split_codes: DataFrame | None = None, also_by: Sequence[str] = ()
+) -> DataFrame:
     """Revenue per extraction, code and account region: all that a ledger needs of the lines.
 
     The lines must be tagged with bills that went through :func:`with_account_region`.
     ``billed_mny`` adds up to the code's amount. ``regional_mny`` is the money that may follow
     the account region: it leaves out accounts without attributes (null if no other was billed)
-    and counts repeated bill rows once. Both are additive over invoices.
+    and counts repeated bill rows once. Both are additive over invoices. If either leaves 64 bits,
+    ``billed_mny`` is null.
 
     With ``split_codes``, a single column of code ids, all other codes stay in one slice.
     """
     region = F.col("account_region")
     if split_codes is not None:
         region = F.when(F.col("revenue_code_id").isin(split_codes), region)
+    regional = "if(has_attributes, try_multiply(amount_mny, invoice_rows), NULL)"
     return (
         tagged.withColumn("account_region", region)
-        .groupBy(*BOOK, "revenue_code_id", "account_region")
+        .groupBy(*SLICE, *also_by)
+        .agg(*_slice_sums(_BILLED, regional), F.expr("sum(billed_lines) AS line_count"))
+    )
+
+
+def merged_slices(slices: DataFrame) -> DataFrame:
+    """The slices of several sets of invoices as those of all together."""
+    return slices.groupBy(*SLICE).agg(*_slice_sums(*SLICE_MONEY))
+
+
+def _slice_sums(billed: str, regional: str) -> list[Column]:
+    regional_sum = narrowed(wide_sum(regional))
+    regional_fits = f"count({regional}) = 0 OR {regional_sum} IS NOT NULL"
+    return [
+        F.expr(f"if({regional_fits}, {checked_sum(billed)}, NULL) AS billed_mny"),
+        F.expr(f"{regional_sum} AS regional_mny"),
+    ]
+
+
+def volume(amounts: Sequence[str], over: str = "") -> str:
+    """SQL for the sum of the rows' largest ``amounts`` without their signs, if that fits 64 bits.
+
+    If it does, so does every sum of these amounts, in any order. It is null if the first one is.
+    """
+    sizes = ", ".join(f"abs(CAST({amount} AS {WIDE}))" for amount in amounts)
+    total = narrowed(f"sum(greatest(0, {sizes})) {over}")
+    return f"if(every({amounts[0]} IS NOT NULL) {over}, {total}, NULL)"
+
+
+def within_range(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """The range test: all ``amounts`` of an extraction become null if it has no :func:`volume`."""
+    tested = rows.withColumn("volume", F.expr(volume(amounts, f"OVER (PARTITION BY {_BOOK})")))
+    kept = {amount: F.expr(f"nvl2(volume, {amount}, NULL)") for amount in amounts}
+    return tested.withColumns(kept).drop("volume")
+
+
+def headroom(slices: DataFrame) -> DataFrame:
+    """Per extraction: its total, its :func:`volume`, and how often that fits into 64 bits."""
+    return (
+        slices.groupBy(*BOOK)
         .agg(
-            F.expr("sum(billed_mny) AS billed_mny"),
-            F.expr("sum(if(has_attributes, amount_mny * invoice_rows, NULL)) AS regional_mny"),
+            F.expr(f"{checked_sum('billed_mny')} AS tot_revenue_mny"),
+            F.expr(f"{volume(SLICE_MONEY)} AS volume_mny"),
         )
+        .withColumn("in_range", F.isnotnull("volume_mny"))
+        .withColumn("headroom", F.expr(f"{2**63 - 1} div nullif(volume_mny, 0)"))
     )
 
 

@@ -62,8 +62,12 @@ def charge_rule_offenders(checked: DataFrame) -> DataFrame:
 
 
 def validate(checked: DataFrame) -> DataFrame:
-    """After both checks, list each code's ``violations`` and say if its extraction ``is_valid``."""
-    sound = F.expr("every(has_policy AND NOT bad_name AND NOT many_charges)")
+    """After both checks, list each code's ``violations`` and say if its extraction ``is_valid``.
+
+    An extraction whose amounts the range test has made null is not.
+    """
+    sound = F.expr("""
+        every(has_policy AND NOT bad_name AND NOT many_charges AND orig_revenue_mny IS NOT NULL)""")
     violations = F.expr(f"""
         concat(if(has_policy, array(), array('{Reason.NO_POLICY}')),
                if(bad_name, array('{Reason.BAD_NAME}'), array()),

@@ -25,7 +25,7 @@ def billed_lines(spark: SparkSession, source: Source) -> DataFrame:
 def revenue_by_code(spark: SparkSession, source: Source) -> DataFrame:
     """Billed revenue per extraction and code, with the company's allocation policy."""
     plan = plan_of(spark, source)
-    codes = plan.classified(plan.code_revenue(plan.source_bills()))
+    codes = plan.classified(revenue.checked_code_revenue(plan.tagged_lines(plan.source_bills())))
     code = ("revenue_code_id", "revenue_code_name")
     return codes.select(*EXTRACTION, *code, "orig_revenue_mny", "has_policy", *POLICY)
 
@@ -34,8 +34,14 @@ def extraction_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Invoices, lines, codes and money of every extraction, also of those without lines."""
     plan = plan_of(spark, source)
     bills = scratch_table(plan.source_bills(), "bills")
-    totals = revenue.extraction_totals(invoices.extraction_list(bills), plan.code_revenue(bills))
-    return totals.drop("scope")
+    codes = revenue.checked_code_revenue(plan.tagged_lines(bills))
+    return revenue.extraction_totals(invoices.extraction_list(bills), codes).drop("scope")
+
+
+def extraction_headroom(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each extraction's money is from the 64 bits beyond which it fails."""
+    plan = plan_of(spark, source)
+    return revenue.headroom(plan.slices(plan.source_bills())).drop("scope")
 
 
 def revenue_by_account_region(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,7 +50,7 @@ def revenue_by_account_region(spark: SparkSession, source: Source) -> DataFrame:
     slices = plan.slices(plan.source_bills(), split_all=True)
     return (
         revenue.with_sales_region(slices, plan.lookups.sales_regions)
-        .where("regional_mny IS NOT NULL")
+        .where("regional_mny IS NOT NULL OR billed_mny IS NULL")
         .withColumnRenamed("regional_mny", "revenue_mny")
         .select(*EXTRACTION, "revenue_code_id", "account_region", "sales_region_id", "revenue_mny")
     )

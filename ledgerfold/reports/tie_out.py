@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.dates import month_start
+from ledgerfold.functions.wide import checked_sum
 from ledgerfold.keys import EXTRACTION
 from ledgerfold.operators.register import with_ledger_totals
 from ledgerfold.sources.run_store import RunStore
@@ -42,6 +43,7 @@ def tie_out(store: RunStore, group: int | None = None, run_date: date | None = N
 
     failures = of_these_runs("failure_log").selectExpr("extraction_seq", "true AS failed")
     repeats = Window.partitionBy("processed_group", *EXTRACTION).orderBy(F.desc("extraction_seq"))
+    sums = {name: checked_sum(f"if({of}, {money}, 0)") for name, (money, of) in _FIGURES.items()}
     return (
         with_ledger_totals(processed, of_these_runs("audit_byregion"))
         .join(failures.distinct(), "extraction_seq", "left")
@@ -53,5 +55,5 @@ def tie_out(store: RunStore, group: int | None = None, run_date: date | None = N
             "invoicing_co_id",
             month_start(F.col("vat_date")).alias("vat_month"),
         )
-        .agg(*(F.expr(f"sum(if({of}, {m}, 0)) AS {name}") for name, (m, of) in _FIGURES.items()))
+        .agg(*(F.expr(total).alias(name) for name, total in sums.items()))
     )

@@ -367,7 +367,7 @@ def with_shares_beyond_64_bits() -> Billing:
 
 @case
 def extraction_failure_log():
-    overflow = ("OVERFLOW", "a share of this code is too large to be booked")
+    overflow = ("OVERFLOW", "a share or a sum is too large to be booked")
     return with_shares_beyond_64_bits(), [(*FIRST_DAY, 20, *overflow), (*SECOND_DAY, 70, *overflow)]
 
 
