@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.dates import utc_date
 from ledgerfold.keys import BILL, BOOK
 from ledgerfold.settings import PARKED_GROUP, BillClasses
 
@@ -34,6 +35,11 @@ def classified_bills(billsummary: DataFrame, classes: BillClasses) -> DataFrame:
     )
 
 
+def first_issues(billsummary: DataFrame) -> DataFrame:
+    """Each bill's ``issue_date``: the day, in UTC, on which it was first issued."""
+    return billsummary.groupBy(*BILL).agg(utc_date(F.min("bill_dtm")).alias("issue_date"))
+
+
 def invoiced_bills(
     documents: DataFrame, classified: DataFrame, companies: DataFrame, scope: Column
 ) -> DataFrame:

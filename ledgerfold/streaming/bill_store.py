@@ -10,43 +10,44 @@ from ledgerfold.keys import BILL
 from ledgerfold.operators.bloom import probably_among
 from ledgerfold.runtime import scratch_table
 from ledgerfold.sources import tables
+from ledgerfold.sources.file_index import FileIndex
 from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.schemas import TableSchema
 from ledgerfold.sources.stored_table import StoredTable
 
-#: The hashes of up to so many rows are handed to the Parquet reader, which skips other pages.
-POINT_LOOKUPS = 1_000
-
-_BILL_HASH = f"xxhash64({', '.join(BILL)}) AS bill_hash"
+#: What one straggler in a batch costs at most: a file of a few megabytes.
+BILLS_PER_FILE = 250_000
 
 
 class BillStore:
-    """Rows per bill with the further columns ``ddl``, stored in the order of the bill's hash.
+    """Rows per bill with the further columns ``ddl``, filed by one of these, the date ``day``.
+
+    The bills of a batch are mostly of a few days, and so lie in a few files. An index names these,
+    and no other file is opened.
 
     ``build`` is called once, for the first batch. After the tables behind it have changed, start
     the job again in a new folder.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, ddl: str, build: Callable[[], DataFrame]
+        self, spark: SparkSession, path: str, ddl: str, day: str, build: Callable[[], DataFrame]
     ) -> None:
-        schema = TableSchema(f"bill_hash bigint, account_num string, bill_seq bigint, {ddl}")
-        self._table = StoredTable(spark, path, schema)
-        self._folder = Folder(spark, path)
+        schema = TableSchema(f"account_num string, bill_seq bigint, {ddl}")
+        self._table = StoredTable(spark, path, schema, rows_per_file=BILLS_PER_FILE)
+        self._index = FileIndex(self._table, f"{path}-index")
+        self._day = day
         self._build = build
+        self._bytes: int | None = None
 
     def meet(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The batch, which is read only once, and at least all stored rows of its bills."""
-        if not self._table.exists():
-            rows = self._build().selectExpr("*", _BILL_HASH)
-            self._table.replace(rows.sortWithinPartitions("bill_hash"))
-        stored = self._table.read()
-        if self._folder.size() > tables.SMALL_TABLE_BYTES:
-            batch = scratch_table(batch, "batch")
-            count = batch.count()
-            if count > POINT_LOOKUPS:
-                stored = probably_among(stored, batch, BILL, count)
-            else:
-                hashes = (f"{row.bill_hash}L" for row in batch.selectExpr(_BILL_HASH).collect())
-                stored = stored.where(f"bill_hash IN ({', '.join(hashes) or 'NULL'})")
-        return batch, stored.drop("bill_hash")
+        if self._bytes is None:
+            if not self._table.exists():
+                by_day = self._build().hint("rebalance", self._day)
+                self._table.replace(by_day.sortWithinPartitions(self._day, *BILL))
+            self._bytes = Folder(self._table.spark, self._table.path).size()
+        if self._bytes <= tables.SMALL_TABLE_BYTES:
+            return batch, self._table.read()
+        batch = scratch_table(batch, "batch")
+        count = batch.count()
+        return batch, probably_among(self._index.rows_near(batch, count), batch, BILL, count)

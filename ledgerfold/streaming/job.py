@@ -81,5 +81,5 @@ class StreamJob(ABC):
     ) -> ChangeLog:
         return ChangeLog(self.spark, f"{self.folder}/{name}", schema, merge)
 
-    def _bill_store(self, ddl: str, build: Callable[[], DataFrame]) -> BillStore:
-        return BillStore(self.spark, f"{self.folder}/bills", ddl, build)
+    def _bill_store(self, ddl: str, day: str, build: Callable[[], DataFrame]) -> BillStore:
+        return BillStore(self.spark, f"{self.folder}/bills", ddl, day, build)

@@ -1,17 +1,15 @@
 """A provisional ledger that follows the invoices as they arrive."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.dates import month_start, utc_date
-from ledgerfold.keys import BILL, BOOK, EXTRACTION
+from ledgerfold.functions.dates import month_start
+from ledgerfold.keys import BILL, EXTRACTION
 from ledgerfold.operators import invoices, lines, revenue
 from ledgerfold.operators.bloom import probably_among
 from ledgerfold.operators.reconciliation import ledger
-from ledgerfold.operators.upsert import sum_by
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.runtime import scratch_table
 from ledgerfold.sources.schemas import EXTRACTION_DDL, LEDGER_SCHEMA, TableSchema
@@ -27,8 +25,7 @@ _LINE_TOTALS = TableSchema(
 )
 _SLICES = TableSchema(
     f"scope bigint, {EXTRACTION_DDL}, revenue_code_id bigint, account_region string, "
-    "billed_mny bigint, regional_mny bigint",
-    key=(*BOOK, "revenue_code_id", "account_region"),
+    "billed_mny bigint, regional_mny bigint"
 )
 _CELLS = TableSchema(f"{LEDGER_SCHEMA.ddl}, version int")
 
@@ -49,9 +46,9 @@ class ProvisionalLedger(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, plan: LedgerPlan) -> None:
         super().__init__(spark, folder)
         self._plan = plan
-        self._bills = self._bill_store(_BILLS, self._described_bills)
+        self._bills = self._bill_store(_BILLS, "issue_date", self._described_bills)
         self._line_totals = self._table("line-totals", _LINE_TOTALS, partition_by="issue_month")
-        self._slices = self._change_log("slices", _SLICES, partial(sum_by, key=_SLICES.key))
+        self._slices = self._change_log("slices", _SLICES, revenue.merged_slices)
         self._cells = self._change_log("ledger", _CELLS, _latest_versions)
 
     def prepare(self, documents: DataFrame) -> DataFrame:
@@ -97,8 +94,7 @@ class ProvisionalLedger(StreamJob):
         return revenue.with_account_region(bills, self._plan.tables["accountattributes"])
 
     def _issue_dates(self) -> DataFrame:
-        first_issue = utc_date(F.min("bill_dtm")).alias("issue_date")
-        return self._plan.tables["billsummary"].groupBy(*BILL).agg(first_issue)
+        return invoices.first_issues(self._plan.tables["billsummary"])
 
 
 def _is_among(column: str, days: list[date]) -> str:

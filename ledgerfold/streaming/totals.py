@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.keys import EXTRACTION
+from ledgerfold.keys import BILL, EXTRACTION
 from ledgerfold.operators import invoices, lines, revenue
 from ledgerfold.operators.upsert import sum_by
 from ledgerfold.plans.ledger import LedgerPlan
@@ -28,7 +28,7 @@ class ExtractionCounts(StreamJob):
         super().__init__(spark, folder)
         self._plan = plan
         self._bills = self._bill_store(
-            "bill_type_name string, bill_rows bigint", plan.classified_bills
+            "bill_type_name string, bill_rows bigint, issue_date date", "issue_date", self._issued
         )
         merge = partial(sum_by, key=_COUNTS.key, greatest=["last_loaded_dtm"])
         self._counts = self._change_log("counts", _COUNTS, merge)
@@ -45,6 +45,10 @@ class ExtractionCounts(StreamJob):
     def result(self) -> DataFrame:
         return self._counts.read()
 
+    def _issued(self) -> DataFrame:
+        issues = invoices.first_issues(self._plan.tables["billsummary"])
+        return self._plan.classified_bills().join(issues, list(BILL))
+
 
 class RevenueByCode(StreamJob):
     """From a feed of bill lines: revenue and lines per extraction and code."""
@@ -52,9 +56,8 @@ class RevenueByCode(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, plan: LedgerPlan) -> None:
         super().__init__(spark, folder)
         self._plan = plan
-        self._bills = self._bill_store(
-            f"{EXTRACTION_DDL}, invoice_rows bigint, bill_rows bigint", plan.source_bills
-        )
+        invoiced = f"{EXTRACTION_DDL}, invoice_rows bigint, bill_rows bigint"
+        self._bills = self._bill_store(invoiced, "vat_date", plan.source_bills)
         self._revenue = self._change_log("revenue", _REVENUE, partial(sum_by, key=_REVENUE.key))
 
     def apply(self, batch: DataFrame, label: str) -> None:
