@@ -26,6 +26,8 @@ class BillingTables:
     is_small: Callable[[str], bool] = lambda name: False
     #: The tables of the same place, of which some are read from those of other names.
     stored_as: Callable[[Mapping[str, str]], BillingTables] | None = None
+    #: If the lines are filed by bill: from some bills and their number to at least their lines.
+    lines_of: Callable[[DataFrame, int], DataFrame] | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -81,6 +83,19 @@ class BillingTables:
             lambda name: frames[name] if name in frames else self.read(name),
             lambda name: name not in frames and self.is_small(name),
             self.stored_as and (lambda names: self.stored_as(names).replace(**frames)),
+            None if "billdetails" in frames else self.lines_of,
+        )
+
+    def with_lines(
+        self, lines: DataFrame, lines_of: Callable[[DataFrame, int], DataFrame]
+    ) -> BillingTables:
+        """The same tables with other bill lines, of which a part can be read by bill."""
+        swapped = self.replace(billdetails=lines)
+        return BillingTables(
+            swapped.read,
+            swapped.is_small,
+            self.stored_as and (lambda names: self.stored_as(names).with_lines(lines, lines_of)),
+            lines_of,
         )
 
     def verify(self) -> None:
