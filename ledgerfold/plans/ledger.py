@@ -10,7 +10,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ledgerfold.keys import BILL, BOOK
 from ledgerfold.operators import allocation, invoices, lines, revenue
 from ledgerfold.operators.bloom import probably_among
 from ledgerfold.operators.books import open_books
+from ledgerfold.operators.paged_books import paged_books
 from ledgerfold.operators.proration import prorate
 from ledgerfold.operators.ratios import with_weights
 from ledgerfold.operators.reconciliation import reconcile
@@ -52,9 +54,7 @@ class LedgerPlan:
 
         Work that concerns a few ``codes`` only names them here, so no other line is shuffled.
         """
-        lookups = self.lookups
-        wanted = lookups.revenue_codes if codes is None else lookups.revenue_codes_among(codes)
-        return lines.extractable_lines(self.tables["billdetails"], wanted)
+        return self._extractable(self.tables["billdetails"], codes)
 
     def bills(
         self, documents: DataFrame, scope: Column, classes: BillClasses | None = None
@@ -85,11 +85,20 @@ class LedgerPlan:
 
     def tagged_lines(self, bills: DataFrame, codes: DataFrame | None = None) -> DataFrame:
         """The lines of the given bills, with all columns of these."""
-        return lines.tag_lines(*self._ready_to_join(self.lines(codes), bills))
+        return lines.tag_lines(*self._ready_to_join(partial(self._extractable, codes=codes), bills))
+
+    def judged_lines(self, bills: DataFrame) -> DataFrame:
+        """Like :meth:`tagged_lines`, with the account's region and also those with a code fault."""
+
+        def judged(billdetails: DataFrame) -> DataFrame:
+            parsed = lines.revenue_lines(billdetails)
+            return lines.with_code_fault(parsed, self.lookups.revenue_codes)
+
+        return lines.tag_lines(*self._ready_to_join(judged, self._located(bills)))
 
     def bill_codes(self, bills: DataFrame) -> DataFrame:
         """Like :meth:`tagged_lines`, but one row per bill and code, with the account's region."""
-        own_lines, bills = self._ready_to_join(self.lines(), self._located(bills))
+        own_lines, bills = self._ready_to_join(self._extractable, self._located(bills))
         return lines.tag_totals(lines.bill_totals(own_lines, "revenue_code_id"), bills)
 
     def code_revenue(
@@ -116,7 +125,8 @@ class LedgerPlan:
         return route(validate(with_weights(checked)))
 
     def regional_codes(self, slices: DataFrame) -> DataFrame:
-        return revenue.codes_with_regions(revenue.by_extraction(slices), self.lookups.sales_regions)
+        tested = revenue.within_range(revenue.by_extraction(slices), revenue.SLICE_MONEY)
+        return revenue.codes_with_regions(tested, self.lookups.sales_regions)
 
     def with_company_settings(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.lookups.company_settings, "invoicing_co_id", "left")
@@ -131,6 +141,10 @@ class LedgerPlan:
         opened = open_books(allocation.with_balances(self.postings(slices)))
         return reconcile(prorate(opened, self.share))
 
+    def paged_books(self, slices: DataFrame) -> DataFrame:
+        """The same books over several rows each, for configurations too wide for one."""
+        return paged_books(allocation.with_balances(self.postings(slices)), self.share)
+
     def source_postings(self) -> DataFrame:
         return self.postings(self.slices(self.source_bills()))
 
@@ -139,24 +153,35 @@ class LedgerPlan:
 
     def source_routes(self) -> DataFrame:
         """The run's routed codes, for the rules that need no account regions."""
-        return self.routed(revenue.by_extraction(self.code_revenue(self.source_bills())))
+        codes = revenue.checked_code_revenue(self.tagged_lines(self.source_bills()))
+        return self.routed(revenue.within_range(revenue.by_extraction(codes), ["orig_revenue_mny"]))
+
+    def _extractable(self, billdetails: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+        lookups = self.lookups
+        wanted = lookups.revenue_codes if codes is None else lookups.revenue_codes_among(codes)
+        return lines.extractable_lines(billdetails, wanted)
 
     def _located(self, rows: DataFrame) -> DataFrame:
         return revenue.with_account_region(rows, self.tables["accountattributes"])
 
-    def _ready_to_join(self, all_lines: DataFrame, bills: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _ready_to_join(
+        self, prepare: Callable[[DataFrame], DataFrame], bills: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
         """Both sides grow with the data, so they meet by shuffle.
 
         Before a large table of lines, the bills are stored and counted. Their Bloom filter then
         keeps the lines of other bills out of the shuffle. And with a plain shuffle on either side,
-        adaptive execution is free to split the partition of a huge bill.
+        adaptive execution is free to split the partition of a huge bill. Of lines that are filed
+        by bill, only the months of these bills are read at all.
         """
         if self.tables.is_small("billdetails") and self.tables.is_small("billsummary"):
-            return all_lines, bills.hint("shuffle_hash")
+            return prepare(self.tables["billdetails"]), bills.hint("shuffle_hash")
         bills = scratch_table(bills, "bills")
         count = bills.count()
         method = _join_method(count / shuffle_partitions(bills))
-        return probably_among(all_lines, bills, BILL, count), bills.hint(method)
+        lines_of = self.tables.lines_of
+        billdetails = lines_of(bills, count) if lines_of else self.tables["billdetails"]
+        return probably_among(prepare(billdetails), bills, BILL, count), bills.hint(method)
 
 
 def _join_method(bills_per_task: float) -> str:

@@ -42,6 +42,12 @@ def regional_revenue_ledger(spark: SparkSession, source: Source) -> DataFrame:
     return table.read().drop("source_group")
 
 
+def paged_regional_ledger(spark: SparkSession, source: Source) -> DataFrame:
+    """The same ledger with discounts applied level by level, so that no book must fit one row."""
+    plan = plan_of(spark, source)
+    return reconciliation.ledger(plan.paged_books(plan.slices(plan.source_bills())), EXTRACTION)
+
+
 def ledger_drill_through(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell of gross regional revenue with the bills behind it and their shares."""
     return drill_through.bills_behind_cells(plan_of(spark, source))
