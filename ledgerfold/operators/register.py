@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import sum_of
 from ledgerfold.functions.codes import extraction_seq, extraction_seq_parts
+from ledgerfold.functions.wide import checked_sum
 from ledgerfold.sources.schemas import REGISTER_SCHEMA
 
 
@@ -112,20 +113,28 @@ def record_results(
     )
 
 
-def invalidate_group(register: DataFrame, group: int) -> DataFrame:
-    """Mark all extractions of a group that has been run again. Their rows stay."""
-    return register.withColumn("status", F.expr(f"if(ext_group_id = {group}, 'INVALID', status)"))
+def invalidate_group(register: DataFrame, group: int, run_date: date) -> DataFrame:
+    """Mark all extractions of a group that has been run again, keeping what they were till when."""
+    marks = {
+        "status": F.lit("INVALID"),
+        "prior_status": F.col("status"),
+        "invalidated_dat": F.lit(run_date),
+    }
+    chosen = F.expr(f"ext_group_id = {group} AND status IS DISTINCT FROM 'INVALID'")
+    return register.withColumns(
+        {name: F.when(chosen, new).otherwise(F.col(name)) for name, new in marks.items()}
+    )
 
 
 def with_ledger_totals(register: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``cell_count`` and ``allocated_mny`` from the stored ledger; null where not processed."""
     totals = ledger.groupBy("extraction_seq").agg(
-        F.expr("count(*) AS cells"), F.expr("sum(post_general_mny) AS money")
+        F.expr("count(*) AS cells"), F.expr(f"{checked_sum('post_general_mny')} AS money")
     )
     return register.join(totals, "extraction_seq", "left").selectExpr(
         *REGISTER_SCHEMA.columns,
         "nvl2(processed_group, nvl(cells, 0), NULL) AS cell_count",
-        "nvl2(processed_group, nvl(money, 0), NULL) AS allocated_mny",
+        "nvl2(processed_group, nvl2(cells, money, 0), NULL) AS allocated_mny",
     )
 
 
@@ -135,6 +144,6 @@ def summarise(processed: DataFrame, run_failed: bool) -> DataFrame:
     return processed.groupBy("invoicing_co_id", "status").agg(
         F.expr("count(*) AS extraction_count"),
         F.expr("count_if(ext_group_id != processed_group) AS leftover_count"),
-        *(F.sum(name).alias(name) for name in figures),
+        *(F.expr(checked_sum(name)).alias(name) for name in figures),
         F.lit(run_failed).alias("run_failed"),
     )

@@ -1,11 +1,13 @@
 """The extraction run that follows each bill cycle.
 
-1. Take up what is new in the invoice source, and park the documents that are not invoices.
+1. Take up what has changed in the invoice source, and park the documents that are not invoices.
 2. Number the group's extractions and register them as PENDING.
 3. Book every unprocessed extraction: write the audit tables, then the results in the register.
+   Rejected lines and changes to claimed invoices are stored with them.
 4. Claim the group's invoices, also those of failed extractions.
 
 A run that stops anywhere is finished by starting it again: the store tells what is left to do.
+While a run is at work, a second starter is refused before it writes.
 """
 
 from __future__ import annotations
@@ -19,14 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.keys import EXTRACTION
-from ledgerfold.operators import books, invoices, journal, reconciliation, register
+from ledgerfold.operators import books, invoice_changes, invoices, journal, reconciliation, register
 from ledgerfold.operators.failures import Reason
 from ledgerfold.operators.warning_log import warning_log
 from ledgerfold.plans.ledger import LedgerPlan
+from ledgerfold.plans.line_scan import LineScan
 from ledgerfold.runtime import checkpoint, scratch_table
 from ledgerfold.settings import WAITING_GROUP, Mode, RunSettings
 from ledgerfold.sources.run_store import NoOpenRun, Run, RunInProgress, RunStore
-from ledgerfold.sources.schemas import LEDGER_SCHEMA
+from ledgerfold.sources.schemas import AUDIT_SCHEMAS, LEDGER_SCHEMA
 from ledgerfold.sources.tables import BillingTables
 
 log = logging.getLogger(__name__)
@@ -59,6 +62,8 @@ class RunReport:
 
     store: RunStore
     group: int
+    #: Tells the run from earlier ones that drew the same group and extracted nothing.
+    number: int | None = None
 
     def extractions(self) -> DataFrame:
         """The register rows that the run processed, with the totals of their stored ledger."""
@@ -80,12 +85,30 @@ class RunReport:
 
     def warnings(self) -> DataFrame:
         """What the run warned of, with each extraction's company, class and VAT date."""
-        warnings = self.audit_table("warning_log")
-        extractions = self._processed().select("extraction_seq", *EXTRACTION)
-        return warnings.join(extractions, "extraction_seq").select(
-            "extraction_seq", "ext_group_id", *EXTRACTION, *warnings.drop(*_STAMP).columns
+        return self._with_extraction("warning_log")
+
+    def rejected_lines(self) -> DataFrame:
+        """The lines that the run left out for their code, per extraction, bill and code text."""
+        return self._with_extraction("rejected_lines")
+
+    def line_control(self) -> DataFrame:
+        """One row, also for an idle run: the lines and money that it accepted and rejected.
+
+        A leftover that repeats an extraction does not count its lines again here.
+        """
+        figures = AUDIT_SCHEMAS["line_control"].columns[1:]
+        return self.audit_table("line_control").selectExpr(
+            f"{self.group}L AS ext_group_id",
+            *(f"if(count(*) = 0, 0, max({name})) AS {name}" for name in figures),
         )
 
+    def invoice_changes(self) -> DataFrame:
+        """The claimed invoices that the run found edited, withdrawn or sent again."""
+        changes = self.store.invoice_changes().where(F.col("ext_group_id") == self.group)
+        if self.number is not None:
+            changes = changes.where(F.col("run_number") == self.number)
+        return changes.drop("run_number")
+
     def journal(self) -> DataFrame:
         """A rerun's entries: reversals for the group it made invalid, bookings for its own."""
         return self.audit_table("rerun_journal").selectExpr(
@@ -110,6 +133,13 @@ class RunReport:
             .agg(F.expr("count(*) AS row_count"), F.expr("sum(money) AS money_mny"))
         )
 
+    def _with_extraction(self, table: str) -> DataFrame:
+        rows = self.audit_table(table)
+        extractions = self._processed().select("extraction_seq", *EXTRACTION)
+        return rows.join(extractions, "extraction_seq").select(
+            "extraction_seq", "ext_group_id", *EXTRACTION, *rows.drop(*_STAMP).columns
+        )
+
     def _processed(self) -> DataFrame:
         return self.store.register().where(F.col("processed_group") == self.group)
 
@@ -117,19 +147,45 @@ class RunReport:
 class RunSteps:
     """The work of an open run whose other documents are parked, one step at a time."""
 
-    def __init__(self, tables: BillingTables, store: RunStore, run: Run) -> None:
+    def __init__(
+        self, tables: BillingTables, store: RunStore, run: Run, paged: bool = False
+    ) -> None:
         self._store = store
         self._run = run
-        self._plan = LedgerPlan(tables.replace(inv_summary=store.documents()), run.settings)
+        self._paged = paged
+        self._plan = LedgerPlan(tables.replace(inv_summary=store.documents_for(run)), run.settings)
+        self._changes = store.unreported_changes(run)
 
     @cached_property
     def _bills(self) -> DataFrame:
         """Stored once, so that numbering and booking share the join and see the same bills."""
         return scratch_table(self._plan.source_bills(), "bills")
 
+    @cached_property
+    def _lines(self) -> LineScan:
+        return LineScan(self._plan, self._bills, self._watched_bills())
+
     def has_extractions(self) -> bool:
         return not self._bills.isEmpty()
 
+    def has_work(self) -> bool:
+        """A rerun whose invoices have all been withdrawn still has their booking to reverse."""
+        if self.has_extractions():
+            return True
+        if self._run.settings.mode is Mode.NORMAL:
+            return False
+        as_claimed = self._plan.tables.replace(inv_summary=self._store.documents())
+        return not LedgerPlan(as_claimed, self._run.settings).source_bills().isEmpty()
+
+    def report_changes(self) -> None:
+        """Store the changes to claimed invoices that the intake found, with the money at stake."""
+        if self._changes is None or self._changes.isEmpty():
+            return
+        extracted = self._bills.join(self._plan.lookups.companies, "invoicing_co_id")
+        changes = invoice_changes.with_money(self._changes, self._lines.watched_money(), extracted)
+        self._store.report_changes(self._run, changes)
+        log.warning("group %d: claimed invoices have changed; see its changes", self._run.group)
+
     def register_extractions(self) -> None:
         extractions, run = invoices.extraction_list(self._bills), self._run
         pending = register.number_extractions(
@@ -141,6 +197,13 @@ class RunSteps:
         companies = self._plan.lookups.companies
         return register.worklist(self._store.register(), companies, self._run.group)
 
+    def is_booked(self) -> bool:
+        """Whether the register has all results, and after a rerun the old group as invalid."""
+        settings, undone = self._run.settings, "extraction_dat IS NULL"
+        if settings.mode is Mode.ERROR:
+            undone += f" OR ext_group_id = {settings.source_group} AND status != 'INVALID'"
+        return self._store.register().where(undone).isEmpty()
+
     def book(self) -> tuple[dict[str, DataFrame], DataFrame]:
         """The audit tables and the results of the work list, ready for ``RunStore.publish``.
 
@@ -151,15 +214,19 @@ class RunSteps:
             if(invoicing_co_name IS NULL,
                array(struct(bigint(NULL) AS revenue_code_id, '{Reason.UNKNOWN_COMPANY}' AS reason)),
                failures)""")
-        closed = self._plan.books(self._plan.slices(self._bills))
+        plan, lines, group = self._plan, self._lines, F.lit(self._run.group).cast("bigint")
+        closed = (plan.paged_books if self._paged else plan.books)(lines.slices())
         # Books are few but wide. The hint keeps Spark from broadcasting them.
         numbered = checkpoint(
             self.worklist()
             .hint("shuffle_hash")
             .join(closed, list(EXTRACTION), "left")
-            .withColumn("ext_group_id", F.lit(self._run.group).cast("bigint"))
+            .withColumn("ext_group_id", group)
             .withColumn("failures", failures)
         )
+        heads = numbered.where("overleaf IS NULL") if self._paged else numbered
+        totals = (F.lit(value).cast("bigint").alias(name) for name, value in lines.totals.items())
+        log.info("group %d: %s", self._run.group, lines.totals)
         audit = {
             "audit_revcode": books.entries(numbered, "codes", _STAMP),
             "audit_ratio": books.entries(numbered, "weights", _STAMP),
@@ -167,12 +234,20 @@ class RunSteps:
             "audit_rev_disc": books.discount_trail(numbered, _STAMP),
             "failure_log": books.failure_log(numbered, _STAMP),
             "warning_log": warning_log(numbered, _STAMP),
+            "rejected_lines": lines.rejected().join(heads[[*_STAMP, *EXTRACTION]], [*EXTRACTION]),
+            "line_control": _one_row(closed).select(group.alias("ext_group_id"), *totals),
         }
-        results = reconciliation.results(numbered, ("extraction_seq",))
+        results = reconciliation.results(heads, ("extraction_seq",))
+        results = results.select("extraction_seq", "status", "tot_revenue_mny")
         if self._run.settings.mode is Mode.ERROR:
             audit["rerun_journal"] = self._journal(results, audit["audit_byregion"])
         return audit, results
 
+    def _watched_bills(self) -> DataFrame | None:
+        if self._changes is None:
+            return None
+        return self._changes.withColumnRenamed("bill_sequence", "bill_seq")
+
     def _journal(self, results: DataFrame, ledger: DataFrame) -> DataFrame:
         """Reversals come from the stored ledger: the configuration behind it may have changed."""
         group, source = F.col("ext_group_id"), self._run.settings.source_group
@@ -184,6 +259,10 @@ class RunSteps:
         return entries.withColumn("ext_group_id", F.lit(self._run.group).cast("bigint"))
 
 
+def _one_row(beside: DataFrame) -> DataFrame:
+    return beside.sparkSession.range(1, numPartitions=1)
+
+
 def begin_or_resume(tables: BillingTables, store: RunStore, settings: RunSettings) -> Run:
     """The store's open run, or else a new one, with its other documents parked."""
     if settings.mode is Mode.NORMAL and settings.source_group != WAITING_GROUP:
@@ -205,29 +284,38 @@ def begin_or_resume(tables: BillingTables, store: RunStore, settings: RunSetting
 
 
 def run_extraction(
-    tables: BillingTables, store: RunStore, settings: RunSettings, pause: Pause | None = None
+    tables: BillingTables,
+    store: RunStore,
+    settings: RunSettings,
+    pause: Pause | None = None,
+    paged: bool = False,
 ) -> RunReport:
     """Extract the source group's invoices, or finish the run that was stopped doing so.
 
     Invoices and register come from ``store``, which first takes up the invoices that are new in
     ``tables``. With nothing to extract the run only parks: leftovers keep waiting and no group is
-    invalidated.
+    invalidated. ``paged`` books the same in more steps, where an extraction's cells and shares are
+    too many for one row.
     """
-    run = begin_or_resume(tables, store, settings)
-    report = RunReport(store, run.group)
-    steps = RunSteps(tables, store, run)
-    if steps.has_extractions():
-        steps.register_extractions()
-        log.info("group %d: extractions registered", run.group)
-        if pause is Pause.AFTER_REGISTERING:
-            return report
-        if not steps.worklist().isEmpty():
-            store.publish(run, *steps.book())
-        log.info("group %d: extractions booked", run.group)
-        if pause is Pause.AFTER_BOOKING:
-            return report
-        store.claim(run)
-    store.finish(run)
+    with store.writing():
+        run = begin_or_resume(tables, store, settings)
+        report = RunReport(store, run.group, run.number)
+        steps = RunSteps(tables, store, run, paged)
+        if steps.has_work():
+            steps.register_extractions()
+            log.info("group %d: extractions registered", run.group)
+            if pause is Pause.AFTER_REGISTERING:
+                return report
+            if not steps.is_booked():
+                store.publish(run, *steps.book())
+            steps.report_changes()
+            log.info("group %d: extractions booked", run.group)
+            if pause is Pause.AFTER_BOOKING:
+                return report
+            store.claim(run)
+        else:
+            steps.report_changes()
+        store.finish(run)
     if report.failed():
         log.warning("group %d: finished with failed extractions; see its failure log", run.group)
     else:
@@ -236,10 +324,11 @@ def run_extraction(
 
 
 def resume_extraction(
-    tables: BillingTables, store: RunStore, pause: Pause | None = None
+    tables: BillingTables, store: RunStore, pause: Pause | None = None, paged: bool = False
 ) -> RunReport:
     """Go on with the store's open run, under the settings it was started with."""
-    run = store.open_run()
-    if run is None:
-        raise NoOpenRun("the store has no open run")
-    return run_extraction(tables, store, run.settings, pause)
+    with store.writing():
+        run = store.open_run()
+        if run is None:
+            raise NoOpenRun("the store has no open run")
+        return run_extraction(tables, store, run.settings, pause, paged)

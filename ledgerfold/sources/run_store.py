@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, wraps
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.operators import invoices, register
+from ledgerfold.operators import invoice_changes, invoices, register
 from ledgerfold.runtime import concurrently
-from ledgerfold.settings import Mode, RunSettings
+from ledgerfold.settings import WAITING_GROUP, Mode, RunSettings
 from ledgerfold.sources.folders import Journal
-from ledgerfold.sources.schemas import AUDIT_SCHEMAS, REGISTER_SCHEMA, SOURCE_SCHEMAS, TableSchema
+from ledgerfold.sources.invoice_intake import DOCUMENT, InvoiceIntake
+from ledgerfold.sources.lease import WriterLease
+from ledgerfold.sources.schemas import (
+    AUDIT_SCHEMAS,
+    INVOICE_CHANGE_SCHEMA,
+    REGISTER_SCHEMA,
+    SOURCE_SCHEMAS,
+)
 from ledgerfold.sources.stored_table import StoredTable
 from ledgerfold.sources.tables import BillingTables
 
-_DOCUMENT = SOURCE_SCHEMAS["inv_summary"]
-#: A stored document keeps the group it came with, by which it is known again in the source.
-_RECEIVED = TableSchema(f"{_DOCUMENT.ddl}, received_group bigint, received_dat date")
-
 
 @dataclass(frozen=True)
 class Run:
-    """A run's own group and the settings it was started with."""
+    """A run's own group, the settings it was started with, and its place among the store's runs."""
 
     group: int
     settings: RunSettings
+    number: int | None = None
 
 
 class RunInProgress(RuntimeError):
@@ -44,6 +49,10 @@ class UnknownRun(LookupError):
     """The store does not hold the run that was asked for."""
 
 
+class PeriodClosed(ValueError):
+    """The run is dated in an accounting period that has been closed."""
+
+
 def _no_table(name: str) -> DataFrame:
     raise UnknownRun("no run has registered anything in this store")
 
@@ -54,6 +63,9 @@ _NO_ORIGIN = BillingTables(_no_table)
 class RunStore(Protocol):
     """What a run needs of its storage. Every change is safe to repeat after a stop."""
 
+    def writing(self, take_over: bool = False) -> AbstractContextManager:
+        """Be the store's only writer for the length of a block, or raise ``LeaseHeld``."""
+
     def open_run(self) -> Run | None:
         """The run that was begun and not finished, if any."""
 
@@ -72,6 +84,18 @@ class RunStore(Protocol):
     def documents(self) -> DataFrame:
         """The invoice table with its current groups."""
 
+    def documents_for(self, run: Run) -> DataFrame:
+        """At least the documents that the run extracts, and none that it must not."""
+
+    def unreported_changes(self, run: Run) -> DataFrame | None:
+        """The changed versions of claimed invoices that the run has yet to report, if any."""
+
+    def report_changes(self, run: Run, changes: DataFrame) -> None:
+        """Store these changes with their money, stamped with the run."""
+
+    def invoice_changes(self) -> DataFrame:
+        """The changes that all runs have reported."""
+
     def register(self) -> DataFrame:
         """The register of all runs."""
 
@@ -91,6 +115,15 @@ class RunStore(Protocol):
         """Move the source group's invoices to the run's group."""
 
 
+def _writes(method: Callable) -> Callable:
+    @wraps(method)
+    def leased(store: FolderStore, *args, **options):
+        with store.writing():
+            return method(store, *args, **options)
+
+    return leased
+
+
 class FolderStore:
     """A :class:`RunStore` in a folder that all executors can reach.
 
@@ -99,51 +132,64 @@ class FolderStore:
     and documents from elsewhere come in through :meth:`receive`. Invoices are partitioned by
     group, so a run rewrites its source group and no history. A store that has had a run can be
     opened without ``origin``.
+
+    Whatever changes the store holds its ``lease``, by default one in the store's own folder.
+    Reading needs none.
     """
 
-    def __init__(self, spark: SparkSession, path: str, origin: BillingTables = _NO_ORIGIN) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        origin: BillingTables = _NO_ORIGIN,
+        lease: WriterLease | None = None,
+    ) -> None:
         self._spark = spark
         self._origin = origin
-        self._log = Journal(spark, f"{path}/runs")
-        self._documents = StoredTable(spark, f"{path}/inv_summary", _RECEIVED, "ext_group_id")
-        self._register = StoredTable(spark, f"{path}/audit_rev_ext", REGISTER_SCHEMA)
+        self._lease = lease or WriterLease(spark, f"{path}/lease")
+        fence = self._lease.confirm
+        table = partial(StoredTable, spark, fence=fence)
+        self._log = Journal(spark, f"{path}/runs", fence)
+        self._closings = Journal(spark, f"{path}/closings", fence)
+        self._intake = InvoiceIntake(spark, path, fence)
+        self._documents = self._intake.documents
+        self._changes = table(f"{path}/invoice_changes", INVOICE_CHANGE_SCHEMA, "run_number")
+        self._register = table(f"{path}/audit_rev_ext", REGISTER_SCHEMA)
         self._audit = {
-            name: StoredTable(spark, f"{path}/{name}", schema, "ext_group_id")
+            name: table(f"{path}/{name}", schema, "ext_group_id")
             for name, schema in AUDIT_SCHEMAS.items()
         }
 
+    def writing(self, take_over: bool = False) -> AbstractContextManager[int]:
+        return self._lease.held(take_over)
+
     def open_run(self) -> Run | None:
         entry = self._log.last()
-        if entry is None or entry["event"] == "finished":
-            return None
-        return Run(entry["group"], RunSettings.from_json(entry["settings"]))
+        return None if entry is None or entry["event"] == "finished" else _run_in(entry)
 
     def run_of(self, group: int) -> Run | None:
         entry = self._log.find(f"{group}-begun")
-        return entry and Run(group, RunSettings.from_json(entry["settings"]))
-
-    def unreceived(self, source: DataFrame) -> DataFrame:
-        """The rows of the invoice source that the store lacks. Identical rows each count."""
-        source = source.select(*_DOCUMENT.columns)
-        folders = self._documents.folders()
-        if not folders:
-            return source
-        # Without this column every claimed invoice would look new, and be booked again.
-        stored = self._spark.read.parquet(folders[0]).schema
-        TableSchema("received_group bigint").verify(self._documents.path, stored)
-        as_received = self._documents.read().withColumn("ext_group_id", F.col("received_group"))
-        return source.exceptAll(as_received.select(*_DOCUMENT.columns))
+        return entry and _run_in(entry)
+
+    def source_differences(self, source: DataFrame) -> DataFrame:
+        """How the invoice source differs from when it was last taken up. Nothing is stored."""
+        return self._intake.differences(source)
 
+    @_writes
     def take_up(self, source: DataFrame, settings: RunSettings) -> None:
+        self._refuse_closed(settings.run_date)
         if settings.mode is Mode.NORMAL or not self._documents.exists():
-            new = _stamped(self.unreceived(source), settings.run_date)
-            # Parking them on the way in spares :meth:`park` a rewrite of the group.
-            self._documents.append(invoices.park_other_documents(new, settings.source_group))
+            self._intake.take_up(source, settings, self._next_run_number())
+        else:
+            self._intake.complete()
 
+    @_writes
     def begin(self, settings: RunSettings) -> Run:
-        run = Run(register.next_group(self.documents(), self.register()), settings)
+        self._refuse_closed(settings.run_date)
         if self.open_run() is not None:
             raise RunInProgress("another run has begun in this store")
+        group = register.next_group(self.documents(), self.register())
+        run = Run(group, settings, self._next_run_number())
         self._note("begun", run)
         return run
 
@@ -152,20 +198,48 @@ class FolderStore:
 
     def documents(self) -> DataFrame:
         if self._documents.exists():
-            return self._documents.read().select(*_DOCUMENT.columns)
+            return self._documents.read().select(*DOCUMENT.columns)
         return self._origin["inv_summary"]
 
-    def current_tables(self) -> BillingTables:
-        """The tables as the next run would see them, new invoices included. Nothing is stored."""
-        new = self.unreceived(self._origin["inv_summary"])
+    def documents_for(self, run: Run) -> DataFrame:
+        """A rerun books its group as the source last showed it: edits count, and withdrawals."""
+        if run.settings.mode is Mode.ERROR and self._documents.exists():
+            return self._intake.standing(run.settings.source_group)
+        return self.documents()
+
+    def current_tables(self, group: int = WAITING_GROUP) -> BillingTables:
+        """The tables as the next run of a group would see them. Nothing is stored."""
+        new = invoice_changes.rows_to_store(self.source_differences(self._origin["inv_summary"]))
+        documents = self._documents.read().select(*DOCUMENT.columns)
+        documents = documents.union(new.select(*DOCUMENT.columns))
+        if group != WAITING_GROUP and self._documents.exists():
+            others = documents.where(~F.col("ext_group_id").eqNullSafe(group))
+            documents = others.union(self._intake.standing(group))
         return self._origin.replace(
-            inv_summary=self._documents.read().select(*_DOCUMENT.columns).union(new),
+            inv_summary=documents,
             audit_rev_ext=self.register().select(*SOURCE_SCHEMAS["audit_rev_ext"].columns),
         )
 
     def received_documents(self) -> DataFrame:
         """The stored documents with ``received_dat``, the date of the run that took each up."""
-        return self._documents.read().drop("received_group")
+        return self._documents.read().select(*DOCUMENT.columns, "received_dat")
+
+    def unreported_changes(self, run: Run) -> DataFrame | None:
+        if run.number is None or self._changes.has_applied(f"run-{run.number}"):
+            return None
+        return self._intake.changed_versions(run.number)
+
+    @_writes
+    def report_changes(self, run: Run, changes: DataFrame) -> None:
+        stamps = {
+            "run_number": F.lit(run.number),
+            "ext_group_id": F.lit(run.group).cast("bigint"),
+            "found_dat": F.lit(run.settings.run_date),
+        }
+        self._changes.append(changes.withColumns(stamps), label=f"run-{run.number}")
+
+    def invoice_changes(self) -> DataFrame:
+        return self._changes.read()
 
     def register(self) -> DataFrame:
         if self._register.exists():
@@ -175,14 +249,28 @@ class FolderStore:
     def audit_table(self, name: str) -> DataFrame:
         return self._audit[name].read()
 
+    def closing_dates(self) -> list[date]:
+        """The last days of the accounting periods that have been closed."""
+        return [date.fromisoformat(day) for day in self._closings.last() or ()]
+
+    @_writes
+    def close_period(self, last_day: date) -> None:
+        """From now on refuse every run dated up to this day, so that its closing stands."""
+        if self.open_run() is not None:
+            raise RunInProgress("the open run could still book into this period")
+        if last_day not in self.closing_dates():
+            self._refuse_closed(last_day)
+            days = [day.isoformat() for day in (*self.closing_dates(), last_day)]
+            self._closings.add(days[-1], days, after=len(days) - 1)
+
+    @_writes
     def receive(self, delivery: str, documents: DataFrame) -> None:
         """Add newly loaded documents. A delivery that was received before is ignored."""
         if self.open_run() is not None:
             raise RunInProgress("the open run would claim these invoices without booking them")
-        if not self._documents.exists():
-            documents = self._origin["inv_summary"].unionByName(documents)
-        self._documents.append(_stamped(documents, None), label=delivery)
+        self._intake.deliver(delivery, documents, lambda: self._origin["inv_summary"])
 
+    @_writes
     def park(self, run: Run) -> None:
         source = run.settings.source_group
         rows = self._documents.read([source])
@@ -190,11 +278,13 @@ class FolderStore:
             parked = invoices.park_other_documents(rows, source)
             self._documents.replace_partitions([source], parked)
 
+    @_writes
     def add_extractions(self, run: Run, pending: DataFrame) -> None:
         if not self._register.exists():
             pending = self.register().unionByName(pending)
         self._register.append(pending, label=f"pending-{run.group}")
 
+    @_writes
     def publish(self, run: Run, audit: Mapping[str, DataFrame], results: DataFrame) -> None:
         writes = [
             partial(self._audit[name].replace_partitions, [run.group], rows)
@@ -204,19 +294,28 @@ class FolderStore:
         settings = run.settings
         updated = register.record_results(self.register(), results, settings.run_date, run.group)
         if settings.mode is Mode.ERROR:
-            updated = register.invalidate_group(updated, settings.source_group)
+            updated = register.invalidate_group(updated, settings.source_group, settings.run_date)
         self._register.replace(updated)
 
+    @_writes
     def claim(self, run: Run) -> None:
         source = run.settings.source_group
         claimed = invoices.claim_invoices(self._documents.read([source]), source, run.group)
         self._documents.replace_partitions([source], claimed)
 
+    def _next_run_number(self) -> int:
+        return self._log.size() // 2 + 1
+
+    def _refuse_closed(self, day: date) -> None:
+        if later := [closing for closing in self.closing_dates() if closing >= day]:
+            raise PeriodClosed(f"{day} lies in the period that was closed on {later[0]}")
+
     def _note(self, event: str, run: Run) -> None:
         entry = {"event": event, "group": run.group, "settings": run.settings.to_json()}
-        self._log.add(f"{run.group}-{event}", entry, after=self._log.size())
+        with self.writing() as fence:
+            entry |= {"number": run.number, "fence": fence}
+            self._log.add(f"{run.group}-{event}", entry, after=self._log.size())
 
 
-def _stamped(documents: DataFrame, run_date: date | None) -> DataFrame:
-    stamps = {"received_group": F.col("ext_group_id"), "received_dat": F.lit(run_date).cast("date")}
-    return documents.withColumns(stamps)
+def _run_in(entry: Mapping) -> Run:
+    return Run(entry["group"], RunSettings.from_json(entry["settings"]), entry.get("number"))

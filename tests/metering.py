@@ -18,6 +18,7 @@ class Meter:
         )
         self._operators: dict[int, str] = {}
         self._rows: Counter = Counter()
+        self.shuffled_rows = 0
 
     def __enter__(self) -> "Meter":
         self._context.listenerBus().waitUntilEmpty()
@@ -37,6 +38,8 @@ class Meter:
                 for metric in event.get("Task Info", {}).get("Accumulables", ()):
                     if metric["Name"] == "number of output rows":
                         self._rows[metric["ID"]] += int(metric["Update"])
+                    elif metric["Name"] == "internal.metrics.shuffle.write.recordsWritten":
+                        self.shuffled_rows += int(metric["Update"])
 
     def rows_out(self, operator: str) -> int:
         """The sum over all operators whose description matches this pattern."""
