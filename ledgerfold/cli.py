@@ -24,13 +24,24 @@ from ledgerfold.plans.run import (
 )
 from ledgerfold.queries import all_queries
 from ledgerfold.queries.common import YEAR_END_RUN
+from ledgerfold.reports.period_close import period_close
 from ledgerfold.reports.tie_out import tie_out
 from ledgerfold.runtime import session_builder
 from ledgerfold.settings import STANDARD_CLASSES, WAITING_GROUP, Mode, RunSettings, VariableNames
 from ledgerfold.sources.database import BillingDatabase
 from ledgerfold.sources.database_store import DatabaseStore
+from ledgerfold.sources.lease import LeaseHeld, LeaseLost, WriterLease
 from ledgerfold.sources.ledger_files import export_ledger
-from ledgerfold.sources.run_store import FolderStore, NoOpenRun, RunInProgress, RunStore, UnknownRun
+from ledgerfold.sources.line_archive import LineArchive
+from ledgerfold.sources.parquet_schemas import verify_files
+from ledgerfold.sources.run_store import (
+    FolderStore,
+    NoOpenRun,
+    PeriodClosed,
+    RunInProgress,
+    RunStore,
+    UnknownRun,
+)
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch
 from ledgerfold.sources.tables import BillingTables
 
@@ -40,7 +51,11 @@ _REFUSALS = (
     NoOpenRun,
     UnknownRun,
     WrongSourceGroup,
+    LeaseHeld,
+    LeaseLost,
+    PeriodClosed,
     FileExistsError,
+    FileNotFoundError,
     argparse.ArgumentError,
 )
 
@@ -49,6 +64,9 @@ _REPORTS = {
     "extractions": RunReport.extractions,
     "failures": lambda report: report.audit_table("failure_log"),
     "warnings": RunReport.warnings,
+    "rejected-lines": RunReport.rejected_lines,
+    "line-control": RunReport.line_control,
+    "changes": RunReport.invoice_changes,
     "journal": RunReport.journal,
     "tie-out": lambda report: tie_out(report.store, report.group),
 }
@@ -74,15 +92,20 @@ def _run(args: argparse.Namespace) -> int:
         VariableNames.from_dict(args.variable_names),
         args.exact_shares,
     )
-    return _close(run_extraction(*_open(args), settings, args.pause_after))
+    tables, store = _open_for_run(args)
+    with store.writing(args.take_over):
+        return _close(run_extraction(tables, store, settings, args.pause_after, args.paged))
 
 
 def _resume(args: argparse.Namespace) -> int:
-    return _close(resume_extraction(*_open(args), args.pause_after))
+    tables, store = _open_for_run(args)
+    with store.writing(args.take_over):
+        return _close(resume_extraction(tables, store, args.pause_after, args.paged))
 
 
 def _close(report: RunReport) -> int:
     report.summary().orderBy("invoicing_co_id", "status").show(1000)
+    report.line_control().show()
     state = "finished" if report.store.open_run() is None else "paused"
     print(f"group {report.group} {state}")
     return int(report.failed())
@@ -94,10 +117,28 @@ def _receive(args: argparse.Namespace) -> int:
         raise argparse.ArgumentError(None, "a billing database receives its documents by itself")
     documents, schema = _spark().read.parquet(args.documents), SOURCE_SCHEMAS["inv_summary"]
     schema.verify(args.documents, documents.schema)
-    store.receive(args.delivery, documents.select(*schema.columns))
+    with store.writing(args.take_over):
+        store.receive(args.delivery, documents.select(*schema.columns))
+    return 0
+
+
+def _file_lines(args: argparse.Namespace) -> int:
+    schema = SOURCE_SCHEMAS["billdetails"]
+    lines = _spark().read.schema(schema.ddl).parquet(args.lines)
+    verify_files(_spark(), args.lines, args.lines, schema)
+    bills = BillingTables.from_parquet(_spark(), args.tables)["billsummary"]
+    LineArchive(_spark(), args.archive).file(args.delivery, lines, bills, args.take_over)
     return 0
 
 
+def _close_period(args: argparse.Namespace) -> int:
+    store = FolderStore(_spark(), args.store)
+    if not args.preview:
+        store.close_period(args.last_day)
+    report = period_close(store, sorted({*store.closing_dates(), args.last_day}))
+    return _deliver(report.where(report.closing_date == args.last_day), args.to)
+
+
 def _export(args: argparse.Namespace) -> int:
     _, store = _open(args)
     print(*export_ledger(RunReport(store, args.group).successful_ledger(), args.to), sep="\n")
@@ -119,7 +160,7 @@ def _query(args: argparse.Namespace) -> int:
     tables, settings = BillingTables.from_parquet(_spark(), args.tables), YEAR_END_RUN
     if args.store:
         store = FolderStore(_spark(), args.store, tables)
-        tables, run = store.current_tables(), store.run_of(args.group)
+        tables, run = store.current_tables(args.group), store.run_of(args.group)
         settings = run.settings if run else settings
     settings = replace(
         settings,
@@ -151,7 +192,8 @@ def _spark() -> SparkSession:
 def _open(args: argparse.Namespace) -> tuple[BillingTables, RunStore]:
     if args.database:
         database = BillingDatabase(_spark(), **args.database)
-        return database.tables(), DatabaseStore(database)
+        lease = args.store and WriterLease(_spark(), f"{args.store}/lease")
+        return database.tables(), DatabaseStore(database, lease=lease)
     if not args.store:
         raise argparse.ArgumentError(None, "--tables and --catalog need a --store")
     if args.catalog:
@@ -161,6 +203,11 @@ def _open(args: argparse.Namespace) -> tuple[BillingTables, RunStore]:
     return tables, FolderStore(_spark(), args.store, tables)
 
 
+def _open_for_run(args: argparse.Namespace) -> tuple[BillingTables, RunStore]:
+    tables, store = _open(args)
+    return LineArchive(_spark(), args.archive).serving(tables) if args.archive else tables, store
+
+
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text())
 
@@ -178,7 +225,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database", type=_json_file, help="JSON file with the JDBC connection")
     storage.add_argument("--store", help="shared folder for invoices, register and audit tables")
 
-    pausing = argparse.ArgumentParser(add_help=False, parents=[storage])
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("--take-over", action="store_true", help="the last writer is dead")
+
+    pausing = argparse.ArgumentParser(add_help=False, parents=[storage, writing])
+    pausing.add_argument("--archive", help="take the bill lines from this archive")
+    pausing.add_argument("--paged", action="store_true", help="for very wide configurations")
     pausing.add_argument("--pause-after", type=Pause, metavar="{registering,booking}")
 
     starting = argparse.ArgumentParser(add_help=False, parents=[pausing])
@@ -201,11 +253,18 @@ def _parser() -> argparse.ArgumentParser:
     resume = commands.add_parser("resume", parents=[pausing], help="finish a stopped run")
     resume.set_defaults(action=_resume)
 
-    receive = commands.add_parser("receive", parents=[storage], help="add new tax documents")
+    receive = commands.add_parser("receive", parents=[storage, writing], help="add tax documents")
     receive.add_argument("documents", help="Parquet path")
     receive.add_argument("--delivery", required=True, help="a name; each is taken once only")
     receive.set_defaults(action=_receive)
 
+    filing = commands.add_parser("file-lines", parents=[writing], help="add lines to an archive")
+    filing.add_argument("lines", help="Parquet path")
+    filing.add_argument("--archive", required=True)
+    filing.add_argument("--tables", required=True, help="folder with billsummary.parquet")
+    filing.add_argument("--delivery", required=True, help="a name; each is taken once only")
+    filing.set_defaults(action=_file_lines)
+
     export = commands.add_parser("export", parents=[storage], help="write a run's ledger files")
     export.add_argument("group", type=int)
     export.add_argument("--to", required=True)
@@ -222,6 +281,12 @@ def _parser() -> argparse.ArgumentParser:
     kept_in.add_argument("--database", type=_json_file)
     report.set_defaults(action=_report)
 
+    close = commands.add_parser("close", parents=[output], help="close an accounting period")
+    close.add_argument("last_day", type=date.fromisoformat)
+    close.add_argument("--store", required=True)
+    close.add_argument("--preview", action="store_true", help="report, but leave the period open")
+    close.set_defaults(action=_close_period)
+
     query = commands.add_parser("query", parents=[output], help="work out a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--tables", required=True)
