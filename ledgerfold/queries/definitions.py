@@ -4,7 +4,8 @@
 
     -- uses: ledger_cells, scoped_invoices=claimed_invoices
 
-``a=b`` makes step ``b`` stand in wherever step ``a`` is used.
+``a=b`` makes step ``b`` stand in wherever step ``a`` is used. A step that has stand-ins of its own
+is worked out apart, so that one statement can hold two runs under different rules.
 """
 
 from __future__ import annotations
@@ -25,16 +26,21 @@ def definition(query: str) -> str:
     return with_steps((_SQL / f"{query}.sql").read_text())
 
 
-def with_steps(statement: str) -> str:
+def with_steps(statement: str, more_steps: Path | None = None) -> str:
     """Put the steps that ``statement`` uses, directly or not, into a WITH clause before it."""
+    folders = filter(None, [_SQL / "steps", more_steps])
+    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
     stand_ins = dict(use.split("=") for use in _uses(statement) if "=" in use)
     steps: dict[str, str] = {}
 
     def include(text: str) -> None:
         for name in _uses(text):
             if "=" not in name and name not in steps:
-                step = (_SQL / "steps" / f"{stand_ins.get(name, name)}.sql").read_text()
-                include(step)
+                step = files[stand_ins.get(name, name)].read_text()
+                if any("=" in use for use in _uses(step)):
+                    step = with_steps(step, more_steps)
+                else:
+                    include(step)
                 steps[name] = f"{name} AS MATERIALIZED (\n{step})"
 
     include(statement)

@@ -4,7 +4,9 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerfold.functions.dates import utc_midnight
 from ledgerfold.keys import EXTRACTION
 from ledgerfold.operators.register import last_failed_group, with_ledger_totals
 from ledgerfold.plans.cycles import run_cycles
@@ -17,9 +19,11 @@ from ledgerfold.plans.run import (
     run_extraction,
 )
 from ledgerfold.queries.common import YEAR_END_RUN, Source, plan_of
+from ledgerfold.reports.period_close import period_close
 from ledgerfold.reports.tie_out import tie_out
 from ledgerfold.runtime import scratch_folder
 from ledgerfold.settings import CLASSES_WITHOUT_INTERIM, Mode, RunSettings
+from ledgerfold.sources.line_archive import LineArchive
 from ledgerfold.sources.run_store import FolderStore, RunStore
 from ledgerfold.sources.tables import BillingTables
 
@@ -27,6 +31,10 @@ from ledgerfold.sources.tables import BillingTables
 RERUN_DATE = date(2024, 12, 30)
 CYCLE_DATES = (date(2024, 7, 1), date(2024, 10, 1), YEAR_END_RUN.run_date)
 
+#: The day on which the first cycle is repaired, and the quarter ends around it.
+REPAIR_DATE = date(2025, 1, 13)
+CLOSING_DATES = (date(2024, 9, 30), date(2024, 12, 31), date(2025, 3, 31))
+
 #: The names under which the repaired configuration lies beside the original.
 MENDED_TABLES = {
     name: f"{name}_mended" for name in ("rev_criteria", "region_map", "discount_rules")
@@ -60,10 +68,15 @@ def revenue_extraction_without_interim(spark: SparkSession, source: Source) -> D
 def revenue_extraction_rerun(spark: SparkSession, source: Source) -> DataFrame:
     """Run the last group with a failure again in error mode; the whole register afterwards."""
     tables, store, _ = _new_run(spark, source)
-    group = last_failed_group(store.register())
-    if group is not None:
-        run_extraction(tables, store, RunSettings(RERUN_DATE, Mode.ERROR, source_group=group))
-    return _whole_register(store).select(*RESULT_COLUMNS)
+    return _rerun_last_failure(tables, store)
+
+
+def archived_lines_rerun(spark: SparkSession, source: Source) -> DataFrame:
+    """The same rerun on lines filed by their bill's month, of which it reads only its own."""
+    tables, store, _ = _new_run(spark, source)
+    archive = LineArchive(spark, scratch_folder(spark, "archive"))
+    archive.file("history", tables["billdetails"], tables["billsummary"])
+    return _rerun_last_failure(archive.serving(tables), store)
 
 
 def revenue_extraction_restart(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,6 +101,26 @@ def stored_run_tie_out(spark: SparkSession, source: Source) -> DataFrame:
     return tie_out(_after_all_cycles(spark, source))
 
 
+def pending_invoice_intake(spark: SparkSession, source: Source) -> DataFrame:
+    """What has changed in the invoice source since a store took it up for the second cycle."""
+    tables, store, _ = _new_run(spark, source)
+    documents, run_date = tables["inv_summary"], CYCLE_DATES[1]
+    loaded = documents.where(F.col("loaded_dtm") < utc_midnight(run_date))
+    store.take_up(loaded, RunSettings(run_date))
+    return store.source_differences(documents)
+
+
+def regional_period_close(spark: SparkSession, source: Source) -> DataFrame:
+    """The cycle runs and a repair of the first; each region's revenue from quarter to quarter."""
+    tables, store = plan_of(spark, source).tables, _after_all_cycles(spark, source)
+    first_cycle = store.register().where(F.col("extraction_dat") == CYCLE_DATES[0])
+    group = first_cycle.agg(F.max("processed_group")).first()[0]
+    if group is not None:
+        repair = RunSettings(REPAIR_DATE, Mode.ERROR, source_group=group)
+        run_extraction(tables.stored_as(MENDED_TABLES), store, repair)
+    return period_close(store, CLOSING_DATES)
+
+
 def rerun_after_repair(spark: SparkSession, source: Source) -> DataFrame:
     """The run, then its rerun under the mended configuration; the journal for accounting."""
     tables, store, settings = _new_run(spark, source)
@@ -101,6 +134,11 @@ def run_warnings(spark: SparkSession, source: Source) -> DataFrame:
     return run_extraction(*_new_run(spark, source)).warnings()
 
 
+def run_line_control(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines and money that the normal run accepted and rejected, as observed on its scan."""
+    return run_extraction(*_new_run(spark, source)).line_control()
+
+
 def run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The normal run's closing report: extractions and money by company and status."""
     return run_extraction(*_new_run(spark, source)).summary()
@@ -148,5 +186,12 @@ def _after_all_cycles(spark: SparkSession, source: Source) -> FolderStore:
     return run_cycles(spark, plan_of(spark, source).tables, scratch_folder(spark, "cycles"), cycles)
 
 
+def _rerun_last_failure(tables: BillingTables, store: RunStore) -> DataFrame:
+    group = last_failed_group(store.register())
+    if group is not None:
+        run_extraction(tables, store, RunSettings(RERUN_DATE, Mode.ERROR, source_group=group))
+    return _whole_register(store).select(*RESULT_COLUMNS)
+
+
 def _whole_register(store: RunStore) -> DataFrame:
     return with_ledger_totals(store.register(), store.audit_table("audit_byregion"))

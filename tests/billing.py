@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerfold.plans.ledger import LedgerPlan
+from ledgerfold.queries.runs import MENDED_TABLES
 from ledgerfold.settings import RunSettings
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS
 from ledgerfold.sources.tables import BillingTables
@@ -86,7 +87,10 @@ class Billing:
             self.add("billdetails", (account, 1, str(code), -1, amount, None, issued))
         return self if region is ... else self.add("accountattributes", (account, region))
 
-    def save(self, folder: Path) -> str:
+    def save(self, folder: Path, mended: "Billing | None" = None) -> str:
+        """Write all tables, and beside them the configuration of ``mended``, or this one again."""
+        for table, name in MENDED_TABLES.items():
+            write_rows(folder / f"{name}.parquet", table, (mended or self).rows[table])
         for table, rows in self.rows.items():
             write_rows(folder / f"{table}.parquet", table, rows)
         return str(folder)

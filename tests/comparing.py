@@ -1,12 +1,11 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from ledgerfold.sources.schemas import SOURCE_SCHEMAS
-
 
 def rows_of(frame, *columns) -> list[tuple]:
     """A frame's rows as sorted tuples, nulls first and timestamps in UTC."""
@@ -16,8 +15,8 @@ def rows_of(frame, *columns) -> list[tuple]:
 
 def sql_result(folder, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SOURCE_SCHEMAS:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -48,4 +48,4 @@ def scrambled():
 
 @pytest.fixture(scope="session")
 def scrambled_dir(scrambled, tmp_path_factory) -> str:
-    return scrambled.save(tmp_path_factory.mktemp("scrambled"))
+    return scrambled.save(tmp_path_factory.mktemp("scrambled"), mended=scrambled_billing(seed=9))
