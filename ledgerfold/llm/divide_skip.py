@@ -62,8 +62,8 @@ def divide_skip(
             yield number
 
 
-def spanning_pairs(sets: Sequence[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
-    """Pairs of places in ``sets`` that connect what all pairs of this Jaccard similarity do."""
+def least_reachable(sets: Sequence[np.ndarray], threshold: Fraction) -> list[int]:
+    """For each set, the first that can be reached over pairs of this Jaccard similarity."""
     parents = list(range(len(sets)))
 
     def root(place: int) -> int:
@@ -71,9 +71,10 @@ def spanning_pairs(sets: Sequence[np.ndarray], threshold: Fraction) -> list[tupl
             parents[place] = place = parents[parents[place]]
         return place
 
-    for one, other in _similar_pairs(sets, threshold):
-        parents[root(other)] = root(one)
-    return [(place, root(place)) for place in range(len(sets)) if parents[place] != place]
+    for pair in _similar_pairs(sets, threshold):
+        first, second = sorted(map(root, pair))
+        parents[second] = first
+    return [root(place) for place in range(len(sets))]
 
 
 def _similar_pairs(sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[tuple[int, int]]:

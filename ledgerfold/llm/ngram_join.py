@@ -8,16 +8,15 @@ hold the inverted lists of a corpus, so the sets are dealt to shards in which al
 2. With the shingles ordered from rare to common, two similar sets share one of their first few.
    The sets that begin with a shingle go to the shard of their leader, the likeliest original. Near
    copies have the same leaders, so each set is sent about once.
-3. A shard too large for a task is searched in parts, each with the leader. That connects most of a
-   large group of near copies. Only the sets left outside its largest class then meet all other
-   parts, in tiles. No link is lost.
+3. A shard too large for a task is searched in parts, each with the leader and a few other pilots.
+   That connects most of a large group of near copies. Only the sets left outside the largest class
+   then meet all other parts, in tiles. No link is lost.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -27,8 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from ledgerfold.llm.classes import components, duplicate_classes, judge_by_class
-from ledgerfold.llm.divide_skip import spanning_pairs
+from ledgerfold.llm.classes import components, judge_by_class
+from ledgerfold.llm.divide_skip import least_reachable
 from ledgerfold.llm.documents import KEY, Carried, id_of, keyed_texts
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.operators.bloom import probably_among
@@ -39,7 +38,9 @@ from ledgerfold.runtime import ship_package, shuffle_partitions
 PART_SETS = 256
 PART_SHINGLES = 500_000
 
-_LINK = pa.schema({"node": pa.int64(), "other": pa.int64()})
+#: Beside the leader, about so many sets are searched with every part of their shard.
+PILOTS = 8
+
 _SUMMARY = pa.struct({"digest": pa.binary(), "size": pa.int64(), "quarter": pa.list_(pa.int64())})
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,16 +91,15 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     ship_package(docs.sparkSession)
     summaries = stored(_summaries(keyed_texts(docs), similarity), "shingle-summaries")
     summaries = summaries.where("size > 0")
-    sets = summaries.groupBy("digest", "size").agg(
-        F.min(F.struct(*KEY)).alias("first"), F.first("quarter").alias("quarter")
-    )
-    sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "different-sets")
-    suspects = _with_shingles(_suspects(sets, similarity), Carried(docs).texts(), similarity)
+    sets = stored(_different_sets(summaries, similarity), "different-sets")
+    suspects = _with_shingles(sets.where("may_link"), Carried(docs).texts(), similarity)
 
-    members = salted_lookup(summaries.drop("quarter"), sets["digest", "node"], ["digest"], KEY)
-    members = stored(members.drop("digest"), "set-members")
-    classes = duplicate_classes(members, similar_links(suspects, similarity))
-    carried, judged = judge_by_class(docs, classes)
+    # A set is named by its first document, so a component's least node is the one that stays.
+    keepers = sets.join(components(similar_links(suspects, similarity)), "node", "left").selectExpr(
+        "digest", "inline(array(nvl(component, node))) AS (keep_no, keep_hash)"
+    )
+    classes = salted_lookup(summaries.drop("quarter"), keepers, ["digest"], ["row"])
+    carried, judged = judge_by_class(docs, classes.drop("digest", "row").dropDuplicates(KEY))
     added = {
         "n_shingles": F.expr("nvl(size, 0)"),
         "component_id": F.when(F.isnull("size"), id_of("doc_no")).otherwise(id_of("keep_no")),
@@ -111,19 +111,20 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 def similar_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(node, other)`` that connect exactly what all similar pairs connect.
 
-    ``sets`` has a unique ``node`` and its different ``shingles``; it is read several times.
+    ``sets`` is read several times. Each has its different ``shingles``, a unique ``node`` of any
+    type that can be ordered, and a unique bigint ``row``.
     """
     ship_package(sets.sparkSession)
-    sets = sets.select("node", "shingles", F.size("shingles").cast("bigint").alias("size"))
-    dealt = stored(_in_parts(_shards(sets, similarity), ["shard"]), "shards")
-    own_or_all = F.expr("explode(if(node = shard, sequence(0, parts - 1), array(part)))")
-    links = _searched(dealt.select("node", "shard", own_or_all.alias("tile")), sets, similarity)
-    parted = dealt.where("parts > 1").select("node", "size", "shard")
-    if parted.isEmpty():
-        return links
-    classes = components(links)
-    across = _searched(_tiles(parted, classes), sets, similarity)
-    return classes.toDF("node", "other").union(across)
+    members = stored(_shards(sets, similarity), "shards")
+    needed = f"ceil(greatest(count(*) / {PART_SETS}, sum(size) / {PART_SHINGLES}))"
+    crowded = members.groupBy("shard").agg(
+        F.count("*").alias("members"), F.expr(f"least({needed}, count(*)) AS parts")
+    )
+    crowded = stored(crowded.where("parts > 1"), "crowded-shards")
+    found = _searched(_in_parts(members, crowded), sets, similarity)
+    if not crowded.isEmpty():
+        found = found.union(_searched(_in_tiles(members, crowded, found), sets, similarity))
+    return found.select("node", "other")
 
 
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,114 +134,130 @@ def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.array([(xxh3_128_digest(s), len(s), s[s & 3 == 0]) for s in sets], _SUMMARY)
 
     summary = shingle_summary(F.col("text").cast("binary")).alias("summary")
-    return texts.select(*KEY, summary).select(*KEY, "summary.*")
+    row = F.monotonically_increasing_id().alias("row")
+    return texts.select(*KEY, summary).select(*KEY, "summary.*", row)
 
 
-def _suspects(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``node`` and first document of every set that can have a partner."""
+def _different_sets(summaries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``digest``: its first document as ``node``, and whether it ``may_link`` with another."""
     own = (
-        sets.select("node", F.explode("quarter").alias("shingle"))
+        summaries.select("row", F.xxhash64("digest").alias("tag"), "quarter")
+        .withColumn("shingle", F.explode("quarter"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .where("holders = 1")
-        .groupBy("node")
+        .agg(F.expr("min(tag) = max(tag) AS is_own"), F.min("row").alias("row"))
+        .where("is_own")
+        .groupBy("row")
         .count()
     )
-    counted = sets.join(own, "node", "left")
-    suspects = counted.where(F.expr("nvl(count, 0)") <= similarity.spare())
-    return stored(suspects.select("node", "first.*"), "suspects")
+    return (
+        summaries.join(own, "row", "left")
+        .groupBy("digest", "size")
+        .agg(F.min(F.struct(*KEY)).alias("node"), F.expr("nvl(max(count), 0) AS own"))
+        .select("digest", "node", (F.col("own") <= similarity.spare()).alias("may_link"))
+    )
 
 
-def _with_shingles(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_shingles(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def shingles(batch: pa.Array) -> pa.Array:
-        sets = [shingle_set(text.as_py(), similarity.shingle_words) for text in batch]
-        return pa.array(sets, pa.list_(pa.int64()))
+        hashes = [shingle_set(text.as_py(), similarity.shingle_words) for text in batch]
+        return pa.array(hashes, pa.list_(pa.int64()))
 
-    wanted = probably_among(texts, suspects, KEY, suspects.count()).dropDuplicates(KEY)
-    sets = wanted.join(suspects, KEY).select("node", shingles(F.col("text").cast("binary")))
-    return stored(sets.toDF("node", "shingles"), "shingle-sets")
+    firsts = sets.select("node.*")
+    wanted = probably_among(texts, firsts, KEY, firsts.count()).dropDuplicates(KEY)
+    shingled = wanted.join(firsts, KEY).select(
+        F.struct(*KEY).alias("node"), shingles(F.col("text").cast("binary")).alias("shingles")
+    )
+    return stored(shingled.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
 
 
 def _shards(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, size, shard)`` such that any two similar sets share a shard."""
-    held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    """``(row, size, shard)`` such that any two similar sets share a shard."""
+    held = sets.selectExpr("row", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    # Stored, so that both sides are plain shuffles, of which Spark splits a common shingle's part.
     shared = stored(held.groupBy("shingle").count().where("count > 1"), "shared-shingles")
-    of_set = Window.partitionBy("node")
-    place = F.row_number().over(of_set.orderBy("count", "shingle"))
+    rare_first = Window.partitionBy("row").orderBy("count", "shingle")
+    whole_set = rare_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own, place = F.col("size") - F.count("*").over(whole_set), F.row_number().over(rare_first)
     beginnings = (
-        salted_lookup(held, shared, ["shingle"], ["node"])
-        .withColumn("place", place)
-        .withColumn("own", F.col("size") - F.count("*").over(of_set))
+        held.join(shared, "shingle")
+        .withColumns({"own": own, "place": place})
         .where(F.expr("own + place - 1") <= similarity.spare())
     )
-    beginnings = stored(beginnings.select("node", "size", "own", "shingle"), "beginnings")
+    beginnings = stored(beginnings.select("row", "size", "own", "shingle"), "beginnings")
     leaders = (
         beginnings.groupBy("shingle")
-        .agg(F.min(F.struct("own", "node"))["node"].alias("shard"), F.count("*").alias("holders"))
+        .agg(F.min(F.struct("own", "row"))["row"].alias("shard"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    led = salted_lookup(beginnings, leaders, ["shingle"], ["node"])
-    return stored(led.select("node", "size", "shard").distinct(), "led-sets")
+    led = salted_lookup(beginnings, leaders, ["shingle"], ["row"])
+    return led.select("row", "size", "shard").distinct()
 
 
-def _in_parts(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add into how many ``parts`` the group must be cut, and the member's ``part``."""
-    needed = F.expr(f"ceil(greatest(count(*) / {PART_SETS}, sum(size) / {PART_SHINGLES}))")
-    parts = members.groupBy(*group).agg(F.least(needed, F.count("*")).alias("parts"))
-    parted = salted_lookup(members, parts, group, ["node"])
-    return parted.withColumn("part", F.pmod(F.hash("node"), F.col("parts")))
+def _in_parts(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each set with its part as ``tile``. The leader and a few other pilots are in all parts."""
+    is_drawn = f"pmod(xxhash64(row), members) < least({PILOTS}, members div parts)"
+    return (
+        members.join(crowded, "shard", "left")
+        .withColumn("is_pilot", F.expr(f"parts IS NOT NULL AND (row = shard OR {is_drawn})"))
+        .withColumn("part", F.expr("pmod(hash(row), nvl(parts, 1))"))
+        .withColumn("tile", F.expr("explode(if(is_pilot, sequence(0, parts - 1), array(part)))"))
+    )
 
 
-def _tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(node, shard, tile)`` such that two sets share a tile unless both are in the largest class.
+def _in_tiles(members: DataFrame, crowded: DataFrame, found: DataFrame) -> DataFrame:
+    """Any two sets of a crowded shard share a ``tile``, unless both have its most followed pilot.
 
     The parts of the other sets come first, and a tile is two parts, the lesser of which is theirs.
     """
-    labelled = members.join(classes, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    largest = (
-        labelled.groupBy("shard", "component")
+    followers = found.where("pilot IS NOT NULL").select("shard", "pilot", "row").distinct()
+    most_followed = (
+        followers.groupBy("shard", "pilot")
         .count()
         .groupBy("shard")
-        .agg(F.expr("max(struct(count, component)).component AS largest"))
+        .agg(F.expr("max(struct(count, pilot)) AS most"))
     )
-    sided = salted_lookup(labelled, largest, ["shard"], ["node"]).selectExpr(
-        "node", "size", "shard", "component = largest AS inside"
+    grid = crowded.join(most_followed, "shard", "left").selectExpr(
+        "shard",
+        "most.pilot",
+        "ceil(parts * (1 - nvl(most.count, 0) / members)) AS outer_parts",
+        "ceil(parts * nvl(most.count, 0) / members) AS inner_parts",
     )
-    parted = stored(_in_parts(stored(sided, "sides"), ["shard", "inside"]), "parted-sides")
-    grid = (
-        parted.groupBy("shard")
-        .agg(
-            F.expr("max(if(inside, 0, parts)) AS outer_parts"),
-            F.expr("max(if(inside, parts, 0)) AS inner_parts"),
-        )
-        .where("outer_parts > 0")
-    )
-    partners = "explode(sequence(0, outer_parts + if(inside, 0, inner_parts) - 1)) AS partner"
+    part = "if(inside, outer_parts + pmod(hash(row), inner_parts), pmod(hash(row), outer_parts))"
+    partners = "explode(sequence(0, outer_parts + if(inside, 0, inner_parts) - 1))"
+    tile = "shiftleft(least(part, partner), 32) + greatest(part, partner)"
     return (
-        salted_lookup(parted, grid, ["shard"], ["node"])
-        .selectExpr("node", "shard", "part + if(inside, outer_parts, 0) AS part", partners)
+        members.join(stored(grid.where("outer_parts > 0"), "grid"), "shard")
+        .join(followers.withColumn("inside", F.lit(True)), followers.columns, "left")
+        .selectExpr("row", "shard", f"{part} AS part", f"{partners} AS partner")
         .where("part != partner")
-        .selectExpr(
-            "node", "shard", "shiftleft(least(part, partner), 32) + greatest(part, partner) AS tile"
-        )
+        .selectExpr("row", "shard", f"{tile} AS tile", "false AS is_pilot")
     )
 
 
 def _searched(tiled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set with a link in its tile, and the least ``other`` and a ``pilot`` of its class."""
+
     def search(tile: pa.Table) -> pa.Table:
-        nodes = tile["node"].to_numpy()
+        tile = tile.sort_by("node")
         shingles = [row.values.to_numpy() for row in tile["shingles"]]
-        pairs = np.array(spanning_pairs(shingles, similarity.fraction), np.int64).reshape(-1, 2)
-        return pa.table([nodes[pairs[:, 0]], nodes[pairs[:, 1]]], schema=_LINK)
-
-    links = (
-        tiled.join(sets.select("node", "shingles"), "node")
+        roots = np.array(least_reachable(shingles, similarity.fraction))
+        rows, leader = tile["row"].to_numpy(), tile["shard"][0].as_py()
+        pilots = sorted(np.flatnonzero(tile["is_pilot"]), key=lambda place: rows[place] == leader)
+        pilot_of = {roots[place]: rows[place] for place in pilots}
+        columns = {
+            **{name: tile[name] for name in ("shard", "row", "node")},
+            "other": tile["node"].take(roots),
+            "pilot": pa.array(map(pilot_of.get, roots), pa.int64()),
+        }
+        return pa.table(columns).filter(np.bincount(roots)[roots] > 1)
+
+    loaded = tiled.select("row", "shard", "tile", "is_pilot").join(sets, "row")
+    node = dict(sets.dtypes)["node"]
+    found = (
         # Few bytes make much work here, so Spark must not merge the tasks by their size.
-        .repartition(shuffle_partitions(sets), "shard", "tile")
+        loaded.repartition(shuffle_partitions(sets), "shard", "tile")
         .groupBy("shard", "tile")
-        .applyInArrow(search, "node bigint, other bigint")
+        .applyInArrow(search, f"shard bigint, row bigint, node {node}, other {node}, pilot bigint")
     )
-    return stored(links, "similar-sets")
+    return stored(found, "similar-sets")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerfold.llm import divide_skip, ngram_join
-from ledgerfold.llm.divide_skip import Postings, spanning_pairs
+from ledgerfold.llm.divide_skip import Postings, least_reachable
 from ledgerfold.llm.ngram_join import Similarity, near_duplicates, similar_links
 from ledgerfold.llm.queries import SHINGLE_COMPONENTS_SQL, shingle_components
 from tests.comparing import rows_of
@@ -60,8 +60,8 @@ def test_a_shard_is_connected_as_by_comparing_all_pairs(threshold, count):
     rng = random.Random(count)
     for changes in (3, 6, 12, 30):
         sets = variants(rng, count, 40, changes)
-        pairs = spanning_pairs([np.array(list(elements)) for elements in sets], threshold)
-        assert classes_of(pairs, count) == plain_classes(sets, threshold)
+        roots = least_reachable([np.array(list(elements)) for elements in sets], threshold)
+        assert dict(enumerate(roots)) == plain_classes(sets, threshold)
 
 
 def test_classes_equal_those_of_comparing_all_documents(spark):
@@ -85,7 +85,8 @@ def test_a_crowded_shard_is_cut_up_without_losing_a_link(spark, monkeypatch):
     sets = variants(random.Random(3), 200, 40, 9)
     frame = spark.createDataFrame(enumerate(map(list, sets)), "node long, shingles array<long>")
     expected = plain_classes(sets, Fraction(9, 10))
-    assert classes_of(similar_links(frame, Similarity(3, 0.9)).collect(), 200) == expected
+    links = similar_links(frame.selectExpr("*", "1000 - node AS row"), Similarity(3, 0.9))
+    assert classes_of(links.collect(), 200) == expected
     assert 20 < len(set(expected.values())) < 180
 
 
