@@ -115,6 +115,8 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "n_bytes - length(kept_bytes) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "size(removed_spans) > 0 AS has_repeats",
+        "text",
     )
 
 

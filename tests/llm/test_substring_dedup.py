@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import Counter
 from itertools import groupby
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from ledgerfold.llm.anchors import anchored_runs
 from ledgerfold.llm.bwt import bounded_common_prefixes, suffix_array
+from ledgerfold.llm.queries import deduplicated_passages
 from ledgerfold.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, numbered, prose, read_texts, with_typos
 
@@ -81,3 +83,13 @@ def test_repeated_rows_repeat_each_other(spark):
     rows = [(1, "the same text")] * 2 + [(1, "another one"), (None, "same text, no id")]
     result = remove_repeats(frame_of(spark, rows), 8).collect()
     assert sorted(row.text for row in result) == ["", "", ", no id", "another one"]
+
+
+def test_the_query_reports_what_each_document_loses(spark, data_dir):
+    texts = read_texts(data_dir / "sf0.001")
+    result = deduplicated_passages(spark, str(data_dir / "sf0.001"))
+    found, plain = by_id(result, *result.columns[1:]), window_by_window(texts.values(), 400)
+    for (doc_id, text), (kept, spans) in zip(texts.items(), plain.values()):
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        assert found[doc_id][:5] == (size, size - len(kept), spans, digest, spans > 0)
+        assert (found[doc_id][5] == text) == (spans == 0)
