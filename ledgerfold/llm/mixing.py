@@ -19,6 +19,7 @@ from ledgerfold.llm.documents import KEY, WHITE_SPACE, Carried, whole_text
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.operators.ordering import with_running_totals
 from ledgerfold.operators.skew import salted_lookup
+from ledgerfold.runtime import checkpoint
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -66,7 +67,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, quality: Column | None = None) ->
     Adds ``size`` (words), ``source_size``, ``target`` (its source's budget in words) and
     ``copies``. Documents are taken whole, so a source ends within half a document of its target.
     ``quality`` defaults to :func:`prose_share`. A null ``source`` is a source of its own. Repeated
-    rows each count and are drawn together. A source without any words is not taken.
+    rows each count and are drawn together, except where the budget ends among them.
+    A source without any words is not taken.
     """
     carried, planned = _plan(docs, recipe, quality)
     names = ("size", "source_size", "target", "copies")
@@ -120,7 +122,9 @@ def _plan(docs: DataFrame, recipe: Recipe, quality: Column | None) -> tuple[Carr
         size=word_count(whole_text()),
         draw=_draw(prose_share(whole_text()) if quality is None else quality, recipe.seed),
     )
-    draws = carried.rows.groupBy("source_no", "source", "draw").agg(F.sum("size").alias("size"))
+    draws = carried.rows.groupBy("source_no", "source", "draw").agg(
+        F.sum("size").alias("size"), F.count("*").alias("tied")
+    )
     draws = stored(draws, "draws")
     sizes = draws.groupBy("source_no", "source").agg(F.sum("size").alias("source_size"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
@@ -133,15 +137,34 @@ def _plan(docs: DataFrame, recipe: Recipe, quality: Column | None) -> tuple[Carr
         return salted_lookup(rows, per_source, ["source_no"], spread_by)
 
     ranked = with_running_totals(draws.drop("source"), ["source_no"], ["draw"], "size")
+    fitting = "ceil(try_divide(left_over * tied, size) - 0.5)"
     cut_offs = (
         with_source(ranked, budgets, ["draw"])
-        .where("running_total - size / 2 < target - epochs * source_size")
+        .withColumn("left_over", F.expr("target - epochs * source_size - (running_total - size)"))
+        .where("size / tied / 2 < left_over")
         .groupBy("source_no")
-        .agg(F.max("draw").alias("cut_off"))
+        .agg(
+            F.max("draw").alias("cut_off"),
+            F.expr(f"max(if({fitting} < tied, {fitting}, NULL)) AS tied_taken"),
+        )
     )
     plan = stored(budgets.join(cut_offs, "source_no", "left"), "mix-plan")
     copies = F.expr("epochs + if(draw <= cut_off, 1, 0)")
-    return carried, with_source(carried.rows, plan, KEY).withColumn("copies", copies)
+    planned = with_source(carried.rows, plan, KEY).withColumn("copies", copies)
+    if plan.where("tied_taken IS NOT NULL").isEmpty():
+        return carried, planned
+    return carried, _with_ties_split(planned)
+
+
+def _with_ties_split(planned: DataFrame) -> DataFrame:
+    """Of repeated rows among which a budget ends, only the first ``tied_taken`` are drawn."""
+    is_tied = F.expr("tied_taken IS NOT NULL AND draw = cut_off")
+    # Equal rows differ only in their position, which is saved so that no retry changes it.
+    position = F.struct(F.xxhash64(F.struct("*").cast("string")), F.monotonically_increasing_id())
+    tied = checkpoint(planned.where(is_tied).withColumn("position", position))
+    numbered = with_running_totals(tied, ["source_no"], ["position"], "size")
+    drawn = numbered.withColumn("copies", F.expr("epochs + if(place <= tied_taken, 1, 0)"))
+    return planned.where(~is_tied).union(drawn.select(*planned.columns))
 
 
 def _draw(quality: Column, seed: int) -> Column:

@@ -1,14 +1,19 @@
+import math
 import random
 import re
+import struct
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgerfold.llm import mixing
 from ledgerfold.llm.mixing import Recipe, mix_sources, plan_mix, source_targets
-from ledgerfold.llm.queries import STANDARD_MIX
-from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, prose
+from ledgerfold.llm.queries import STANDARD_MIX, source_mix
+from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, prose, table_of
 
 
 def reshared(sizes: dict, recipe: Recipe) -> dict:
@@ -49,6 +54,32 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, rows):
     assert all(max(times) - min(times) <= 1 and max(times) <= 2 for times in copies.values())
 
 
+def test_the_query_draws_what_sorting_each_source_by_its_keys_does(spark, rows, tmp_path):
+    def key(row: tuple) -> float:
+        text, bits = row[1] or "", 42
+        for part in (struct.pack("<i", 0), struct.pack("<q", row[0]), text.encode()):
+            bits = xxh64_intdigest(part, bits)
+        quality = len(regex.findall(r"[\p{L}\p{M} \t-\r]", text)) / (len(text) or 1)
+        return -math.log(((bits >> 12) + 0.5) / 2**52) / max(quality, mixing.LEAST_QUALITY)
+
+    words = {doc_id: len((text or "").encode().split()) for doc_id, text, _ in rows}
+    sizes, expected = Counter(), {}
+    for doc_id, _, source in rows:
+        sizes[source] += words[doc_id]
+    for source, target in reshared(sizes, STANDARD_MIX).items():
+        epochs, left_over = divmod(target, sizes[source] or 1)
+        for doc_id, *_ in sorted((row for row in rows if row[2] == source), key=key):
+            expected[doc_id] = words[doc_id] * (epochs + (words[doc_id] / 2 < left_over))
+            left_over -= words[doc_id]
+    pq.write_table(table_of(rows), tmp_path / "documents.parquet")
+    assert by_id(source_mix(spark, str(tmp_path)), "taken") == expected
+
+
+def test_a_budget_may_end_among_the_copies_of_one_row(spark):
+    plan = plan_mix(frame_of(spark, [(1, "a b c", "x")] * 100), STANDARD_MIX)
+    assert Counter(row.copies for row in plan.collect()) == {1: 50, 2: 50}
+
+
 def test_the_mix_follows_the_plan_however_rows_lie_and_sources_are_joined(spark, rows, monkeypatch):
     plan = by_id(plan_mix(frame_of(spark, rows), STANDARD_MIX), "copies")
     monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 0)
