@@ -51,8 +51,8 @@ class Tokenizer:
 
     def __init__(self, definition: str, classes: tuple[Ranges, ...] | None = None) -> None:
         spec = json.loads(definition)
-        _refuse_other_kinds(spec)
-        vocabulary, alphabet = spec["model"]["vocab"], _byte_alphabet()
+        refuse_other_kinds(spec)
+        vocabulary, alphabet = spec["model"]["vocab"], byte_alphabet()
         self._byte_ids = [vocabulary[symbol] for symbol in alphabet]
         self._ranks: list[dict[int, int]] = [{} for _ in range(max(vocabulary.values()) + 1)]
         self._merged_ids = []
@@ -74,8 +74,8 @@ class Tokenizer:
 
         # Classes within the basic plane are bitmaps to ``re``; the rest is a slow list of ranges.
         classes = classes or character_classes()
-        self._basic_words = _word_pattern(classes, 0xFFFF)
-        self._any_words = _word_pattern(classes, 0x10FFFF)
+        self._basic_words = word_pattern(classes, 0xFFFF)
+        self._any_words = word_pattern(classes, 0x10FFFF)
         self._known = _WordCache(self)
 
     def encode(self, text: str) -> bytes:
@@ -204,7 +204,7 @@ def _broadcast_vocabulary(spark: SparkSession, path: str | None) -> Broadcast:
     if file.stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{file} is too large for a vocabulary")
     definition = file.read_text(encoding="utf-8")
-    _refuse_other_kinds(json.loads(definition))
+    refuse_other_kinds(json.loads(definition))
     ship_package(spark)
     return spark.sparkContext.broadcast((definition, character_classes()))
 
@@ -215,7 +215,7 @@ def _worker_tokenizer(definition: str, classes: tuple[Ranges, ...]) -> Tokenizer
     return Tokenizer(definition, classes)
 
 
-def _refuse_other_kinds(spec: dict) -> None:
+def refuse_other_kinds(spec: dict) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip")
@@ -230,14 +230,14 @@ def _refuse_other_kinds(spec: dict) -> None:
         raise ValueError("only plain byte-level BPE vocabularies are supported")
 
 
-def _byte_alphabet() -> list[str]:
+def byte_alphabet() -> list[str]:
     """The character that stands for each byte: itself if printable, else one from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spare = iter(range(0x100, 0x200))
     return [chr(byte if byte in printable else next(spare)) for byte in range(0x100)]
 
 
-def _word_pattern(classes: tuple[Ranges, ...], highest: int) -> re.Pattern[str]:
+def word_pattern(classes: tuple[Ranges, ...], highest: int) -> re.Pattern[str]:
     letters, numbers, spaces = (
         "".join(f"\\U{first:08x}-\\U{last:08x}" for first, last in ranges if first <= highest)
         for ranges in classes

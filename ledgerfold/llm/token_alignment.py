@@ -11,9 +11,7 @@ word of a batch is therefore encoded and aligned once, and the texts are put tog
 
 from __future__ import annotations
 
-import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -28,6 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 from ledgerfold.llm import bpe, token_groups
 from ledgerfold.llm.documents import Carried
+from ledgerfold.llm.ranked_bpe import RankedBpe
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.llm.token_groups import ID_BITS, Side
 from ledgerfold.operators.skew import salted_lookup
@@ -39,8 +38,10 @@ DEFAULT_PIECE_FILE = "piece_bpe_32k.model"
 #: The counts of up to so many pairs of ids, about 100 MB, are broadcast.
 BROADCAST_PAIRS = 2_000_000
 
-_BYTES_AT_ONCE = 3 << 20
-_WORD_BORDER = re.compile(r" (?<=\S )(?=.)", re.DOTALL)
+_BYTES_AT_ONCE = 5 << 20
+_WORDS_AT_ONCE = 500
+#: The bytes with which white space can begin in UTF-8.
+_BLANK_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _PIECE_SPACE = "▁"
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _ADDED = {
@@ -77,7 +78,7 @@ def align_tokens(
                 yield _aligned(texts, vocabularies)
 
     carried = Carried(docs)
-    aligned = carried.rows.withColumn("aligned", token_alignment("text"))
+    aligned = carried.rows.withColumn("aligned", token_alignment(F.col("text").cast("binary")))
     return carried.restore(aligned, {name: F.col("aligned")[name] for name in _ADDED})
 
 
@@ -144,12 +145,8 @@ class _Vocabularies:
     """Both tokenizers, with the number of bytes behind each id."""
 
     def __init__(self, definition: bytes, model: bytes, classes: tuple[bpe.Ranges, ...]) -> None:
-        spec = json.loads(definition) | {"added_tokens": []}
-        entries = spec["model"]["vocab"]
-        self._a = bpe.Tokenizer(json.dumps(spec), classes)
-        self.lengths_a = np.zeros(max(entries.values()) + 1, np.int64)
-        self.lengths_a[list(entries.values())] = list(map(len, entries))
-
+        self._a = RankedBpe(definition.decode(), classes)
+        self.lengths_a = self._a.lengths
         self._b = SentencePieceProcessor(model_proto=model)
         pieces = [self._piece_bytes(number) for number in range(self._b.vocab_size())]
         if any(b" " in piece.lstrip(b" ") for piece in pieces):
@@ -157,18 +154,16 @@ class _Vocabularies:
         self._pieces = pa.array(pieces)
         self.lengths_b = np.array(list(map(len, pieces)))
 
-    def encode(self, words: list[str]) -> tuple[pa.Array, pa.Array]:
-        """The ids of a space and each word. A word that B does not spell gets none on either side.
+    def encode(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The ids of words that begin with a space. One that B does not spell gets none at all.
 
         A has a token for every byte, so it spells everything.
         """
-        spaced = [f" {word}" for word in words]
-        packed = [self._a.encode(word) for word in spaced]
-        borders = np.cumsum([0, *map(len, packed)]) // 4
-        a = pa.LargeListArray.from_arrays(borders, np.frombuffer(b"".join(packed), "<i4"))
-        b = pa.array(self._b.encode(words, num_threads=1), a.type)
+        spaced = words.to_numpy(zero_copy_only=False)
+        a = pa.array(map(self._a.encode, spaced), pa.large_list(pa.int64()))
+        b = pa.array(self._b.encode([word[1:] for word in spaced], num_threads=1), a.type)
         pieces = pa.LargeListArray.from_arrays(b.offsets, self._pieces.take(b.values))
-        spelled = pc.equal(pc.binary_join(pieces, b""), pa.array(spaced, pa.binary()))
+        spelled = pc.equal(pc.binary_join(pieces, b""), words.cast(pa.binary()))
         return tuple(pc.if_else(spelled, ids, pa.scalar([], a.type)) for ids in (a, b))
 
     def _piece_bytes(self, number: int) -> bytes:
@@ -181,13 +176,19 @@ class _Vocabularies:
 class _AlignedWords:
     """The groups and links of some different words, from which texts are put together."""
 
-    def __init__(self, words: list[str], vocabularies: _Vocabularies) -> None:
+    def __init__(self, words: pa.Array, vocabularies: _Vocabularies) -> None:
         encoded = vocabularies.encode(words)
-        ids_a, ids_b = (ids.flatten().to_numpy().astype(np.int64) for ids in encoded)
+        ids_a, ids_b = (ids.flatten().to_numpy() for ids in encoded)
         starts_a, starts_b = (ids.offsets.to_numpy() for ids in encoded)
-        cuts_a, cuts_b = token_groups.common_cuts(
-            vocabularies.lengths_a[ids_a].tolist(), vocabularies.lengths_b[ids_b].tolist()
-        )
+        lengths_a, lengths_b = vocabularies.lengths_a[ids_a], vocabularies.lengths_b[ids_b]
+        cuts = [np.zeros((2, 1), np.int64)]
+        for first, stop in pairwise([*range(0, len(words), _WORDS_AT_ONCE), len(words)]):
+            more = token_groups.common_cuts(
+                lengths_a[starts_a[first] : starts_a[stop]].tolist(),
+                lengths_b[starts_b[first] : starts_b[stop]].tolist(),
+            )
+            cuts.append(cuts[-1][:, -1:] + more[:, 1:])
+        cuts_a, cuts_b = np.hstack(cuts)
         a, b = Side(ids_a, cuts_a), Side(ids_b, cuts_b)
         first_groups = np.searchsorted(cuts_a, starts_a)
         by_word = pa.LargeListArray.from_arrays(first_groups, token_groups.written(a, b))
@@ -210,15 +211,30 @@ class _AlignedWords:
 
 
 def _aligned(texts: pa.Array, vocabularies: _Vocabularies) -> pa.Array:
-    split = [pa.array(_WORD_BORDER.split(text.as_py()), pa.string()) for text in texts]
-    numbered = pa.concat_arrays(split).dictionary_encode()
-    words = _AlignedWords(numbered.dictionary.to_pylist(), vocabularies)
-    numbers, borders = numbered.indices.to_numpy(), np.cumsum([0, *map(len, split)])
+    all_words, borders = _words(texts)
+    numbered = all_words.dictionary_encode()
+    words, numbers = _AlignedWords(numbered.dictionary, vocabularies), numbered.indices.to_numpy()
     rows = [words.text_of(numbers[start:stop]) for start, stop in pairwise(borders)]
     kinds = [*[pa.int64()] * len(_COUNTS), pa.string(), *[pa.list_(pa.int64())] * 2]
     return pa.array(rows, pa.struct(zip(_ADDED, kinds)))
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of a space and each text, and the number of each text's first word.
+
+    A word starts at every lone space that no white space follows.
+    """
+    spaced = [b" " + text.as_py() for text in texts]
+    data, starts = b"".join(spaced), np.cumsum([0, *map(len, spaced)])
+    values, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    is_space = values == ord(" ")
+    spaces = 1 + np.flatnonzero(is_space[1:-1] & ~is_space[:-2])
+    is_cut[spaces[~np.isin(values[spaces + 1], _BLANK_STARTS)]] = is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, starts)
+
+
 def _in_portions(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole texts of about ``_BYTES_AT_ONCE``."""
     portions = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE

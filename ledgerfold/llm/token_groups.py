@@ -38,13 +38,13 @@ class Side:
         return keys >> ID_BITS, keys % (1 << ID_BITS), times
 
 
-def common_cuts(lengths_a: Iterable[int], lengths_b: Iterable[int]) -> list[np.ndarray]:
+def common_cuts(lengths_a: Iterable[int], lengths_b: Iterable[int]) -> np.ndarray:
     """For each side, how many tokens lie before the start and before every common end."""
     index_a, index_b = (
         dict(zip(accumulate(lengths, initial=0), count())) for lengths in (lengths_a, lengths_b)
     )
     ends = sorted(index_a.keys() & index_b.keys())
-    return [np.fromiter(map(index.get, ends), np.int64) for index in (index_a, index_b)]
+    return np.array([np.fromiter(map(index.get, ends), np.int64) for index in (index_a, index_b)])
 
 
 def written(a: Side, b: Side) -> pa.Array:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ledgerfold.llm import token_alignment
+from ledgerfold.llm import bpe, token_alignment
 from ledgerfold.llm.queries import token_alignments
+from ledgerfold.llm.ranked_bpe import RankedBpe
 from ledgerfold.llm.token_alignment import align_tokens, pair_counts, parsed_groups, with_support
 from ledgerfold.llm.token_groups import common_cuts
 from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, numbered, read_texts, table_of
@@ -80,6 +81,17 @@ def test_groups_end_where_both_sides_do():
     assert [list(cuts) for cuts in common_cuts([], [])] == [[0], [0]]
 
 
+def test_merging_by_rank_gives_the_ids_of_the_tokenizers_library():
+    byte_level, rng = libraries()[0], random.Random(2)
+    ranked = RankedBpe(byte_level.to_str(), bpe.character_classes())
+    entries = byte_level.decode_batch([[number] for number in range(50_256)])
+    texts = [*entries, *("".join(rng.choices(entries, k=3)) for _ in range(5000))]
+    texts += [f"a{chr(point)}'s 1{chr(point)} " for point in range(0xE000, 0x20000, 7)]
+    texts += [" " * 20_000 + "<|endoftext|>"]
+    expected = byte_level.encode_batch_fast(texts, add_special_tokens=False)
+    assert [ranked.encode(text) for text in texts] == [encoded.ids for encoded in expected]
+
+
 def test_the_query_equals_aligning_whole_texts_token_by_token(spark, data_dir, tmp_path):
     rng = random.Random(1)
     # Made-up noise, rich in the white space at which words are cut.
