@@ -75,9 +75,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
-    """The chain of insult, contempt and toxicity, learned from the folder's labelled documents."""
+    """The chain of two kinds of toxicity and the verdict, learned from the folder's labels."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    return toxicity.fit_toxicity(docs, labels, cues=toxicity.CATEGORY_CUES)
+    return toxicity.fit_toxicity(docs, labels, kinds=2)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

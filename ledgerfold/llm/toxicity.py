@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import ahocorasick
@@ -25,12 +25,6 @@ from ledgerfold.llm.documents import Carried, whole_text
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.runtime import ship_package
 
-#: English words that sort documents already labelled toxic into categories.
-CATEGORY_CUES = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
-}
-
 #: A word also counts under its first so many characters, which its inflections share.
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -43,18 +37,18 @@ _WORD = re.compile(r"[^\W_]+")
 _TERM_COUNTS = pa.list_(pa.struct([("term", pa.int32()), ("count", pa.int32())]))
 _TYPICAL_CHARS = 600
 _TEXTS_AT_ONCE = 500
+_FACTOR_STEPS = 100
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds and settings of a fit.
 
-    At most ``max_examples`` labelled documents, chosen by the hash of their id, and ``max_terms``
-    terms are used. Only their counts reach the process that fits.
+    At most ``max_examples`` labelled documents, chosen by the hash of their id, are used. Only
+    the counts of their telling terms reach the process that fits.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 1_000
     folds: int = 3
     penalty: float = 0.3
 
@@ -64,11 +58,13 @@ class ToxicityModel:
     """The last category is the verdict.
 
     ``terms`` maps stems, and whole words followed by a space, to the trust in them, from 0 to 1.
+    ``kind_terms`` shows what each category that was found in the data is about.
     """
 
     categories: tuple[str, ...]
     terms: Mapping[str, float]
     chain: ClassifierChain
+    kind_terms: Mapping[str, Mapping[str, float]]
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``toxicity``, a struct of each category's probability, and ``is_toxic``.
@@ -98,21 +94,20 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str] = ("toxic",),
-    cues: Mapping[str, Sequence[str]] | None = None,
+    kinds: int = 0,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn the chain from ``labels``: ``doc_id`` and a 0/1 column per category, in chain order.
 
-    Where the labels have no finer categories, ``cues`` supplies some to lead the chain: a document
-    is in one if it has the last label and one of its words. A null label is left out of that
-    category's fit, rows without an id are left out, and of conflicting labels the greater holds.
-    Without any positive label, nothing is found toxic.
+    Where the labels have no finer categories, so many ``kinds`` are found in the data to lead the
+    chain: sets of terms that occur together in the documents with the last label. A null label is
+    left out of that category's fit, rows without an id are left out, and of conflicting labels the
+    greater holds. Without any positive label, nothing is found toxic.
     """
     ship_package(docs.sparkSession)
-    cues = cues or {}
-    examples = stored(_examples(docs, labels, categories, cues, training), "examples")
-    width = len(cues) + len(categories)
-    terms = _telling_terms(examples, width, training.max_terms)
+    examples = stored(_examples(docs, labels, categories, training), "examples")
+    width = len(categories)
+    terms = _telling_terms(examples, width)
 
     @F.arrow_udf("array<struct<term int, count int>>")
     def term_counts(texts: pa.Array) -> pa.Array:
@@ -126,22 +121,41 @@ def fit_toxicity(
         *(F.col("labels")[place].alias(f"label_{place}") for place in range(width)),
     ).toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    counts = table["counts"].combine_chunks()
+    given = [table[f"label_{place}"].to_numpy() for place in range(width)]
+    found, weights = _kinds(_occurrences(counts, len(terms)), given[-1], kinds)
     chain = ClassifierChain.fit(
-        _features(table["counts"].combine_chunks(), table["length"], terms),
-        [table[f"label_{place}"].to_numpy() for place in range(width)],
+        _features(counts, table["length"], terms),
+        [*found, *given],
         # Copies share a fold, or they would vouch for each other.
         table["text_hash"].to_numpy() % training.folds,
         training.penalty,
     )
-    return ToxicityModel((*cues, *categories), terms, chain)
+    names = [f"kind_{number + 1}" for number in range(kinds)]
+    kind_terms = {name: dict(zip(terms, own.tolist())) for name, own in zip(names, weights)}
+    return ToxicityModel((*names, *categories), terms, chain, kind_terms)
+
+
+def _kinds(counts: SparseMatrix, verdicts: np.ndarray, kinds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each kind's labels, and its weight on every term, by non-negative matrix factorisation.
+
+    A toxic document is of every kind that explains half an even share of its terms or more.
+    """
+    # A text that was copied makes all its rare words telling. It must not outweigh the others.
+    shares = (verdicts > 0)[counts.rows] / np.bincount(counts.rows)[counts.rows]
+    toxic = replace(counts, values=shares)
+    rng = np.random.default_rng(0)
+    of_docs, of_terms = (rng.uniform(0.5, 1, (kinds, size)) for size in toxic.shape)
+    sides = (of_docs, of_terms, toxic), (of_terms, of_docs, toxic.transposed())
+    for own, other, matrix in sides * _FACTOR_STEPS * bool(kinds):
+        own *= np.array([matrix.times(row) for row in other]) / (other @ other.T @ own + 1e-12)
+    explained = of_docs * of_terms.sum(axis=1, keepdims=True)
+    belongs = (explained > 0) & (2 * kinds * explained >= explained.sum(axis=0))
+    return np.where(verdicts > 0, belongs, verdicts), of_terms
 
 
 def _examples(
-    docs: DataFrame,
-    labels: DataFrame,
-    categories: Sequence[str],
-    cues: Mapping[str, Sequence[str]],
-    training: Training,
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
 ) -> DataFrame:
     given = F.array(*(F.max(F.col(name).cast("double")) for name in categories))
     sample = (
@@ -151,23 +165,16 @@ def _examples(
         .orderBy(F.xxhash64("doc_id"))
         .limit(training.max_examples)
     )
-
-    def cued(words: Sequence[str]) -> Column:
-        mentioned = F.col("text").rlike(rf"(?iU)\b({'|'.join(map(re.escape, words))})\b")
-        verdict = F.element_at("labels", -1)
-        return F.when(verdict > 0, mentioned.cast("double")).otherwise(verdict)
-
-    derived = F.array(*map(cued, cues.values())).cast("array<double>")
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     return (
         labelled.groupBy("doc_id", "labels")
         .agg(F.min("text").alias("text"))
-        .withColumns({"labels": F.concat(derived, "labels"), "text_hash": F.xxhash64("text")})
+        .withColumn("text_hash", F.xxhash64("text"))
     )
 
 
-def _telling_terms(examples: DataFrame, width: int, max_terms: int) -> dict[str, float]:
-    """The terms that are most clearly more frequent in some category than outside it.
+def _telling_terms(examples: DataFrame, width: int) -> dict[str, float]:
+    """All terms that are clearly more frequent in some category than outside it.
 
     The trust in a term is the share of its association that lies above the least one admitted.
     """
@@ -192,7 +199,7 @@ def _telling_terms(examples: DataFrame, width: int, max_terms: int) -> dict[str,
         .agg(strongest)
         .where(F.col("association") >= LEAST_ASSOCIATION)
         .orderBy(F.desc("association"), "term")
-        .take(max_terms)
+        .collect()
     )
     return {row.term: 1 - LEAST_ASSOCIATION / row.association for row in chosen}
 
@@ -242,14 +249,19 @@ def _term_counts(texts: Iterable[pa.Scalar], terms: Collection[str]) -> pa.Array
     return pa.array([counts(text.as_py()) for text in texts], _TERM_COUNTS)
 
 
+def _occurrences(counts: pa.Array, terms: int) -> SparseMatrix:
+    rows, found = pc.list_parent_indices(counts).to_numpy(), pc.list_flatten(counts)
+    columns, values = found.field("term").to_numpy(), found.field("count").to_numpy()
+    return SparseMatrix(rows, columns, values, (len(counts), terms))
+
+
 def _features(counts: pa.Array, lengths: pa.Array, terms: Mapping[str, float]) -> SparseMatrix:
     """The damped count and density of each term and of all terms together, and the damped length.
 
     Through the pooled count, a term that few labelled texts have borrows weight from the others.
     """
-    rows = pc.list_parent_indices(counts).to_numpy()
-    found = pc.list_flatten(counts)
-    columns, count = found.field("term").to_numpy(), found.field("count").to_numpy()
+    found = _occurrences(counts, len(terms))
+    rows, columns, count = found.rows, found.columns, found.values
     scale = 1 + lengths.to_numpy() / _TYPICAL_CHARS
     trust = np.fromiter(terms.values(), float)
     pooled = np.bincount(rows, count * trust[columns], len(scale))

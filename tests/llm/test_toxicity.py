@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,9 +10,9 @@ from ledgerfold.llm.classifier_chain import (
     SparseMatrix,
     out_of_fold,
 )
-from ledgerfold.llm.queries import read_table
-from ledgerfold.llm.toxicity import CATEGORY_CUES, Training, fit_toxicity
-from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, numbered, prose
+from ledgerfold.llm.queries import read_table, toxicity_model, toxicity_scores
+from ledgerfold.llm.toxicity import Training, fit_toxicity
+from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, numbered, prose, read_texts
 
 
 def sparse(dense: np.ndarray) -> SparseMatrix:
@@ -23,7 +24,7 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     is_held_out = "pmod(xxhash64(left(text, 40)), 4) = 0"
-    model = fit_toxicity(docs.where(f"NOT {is_held_out}"), labels, cues=CATEGORY_CUES)
+    model = fit_toxicity(docs.where(f"NOT {is_held_out}"), labels, kinds=2)
     scored = model.score(docs.where(is_held_out)).join(labels, "doc_id")
     caught, flagged, toxic = scored.selectExpr(
         "count_if(is_toxic AND toxic = 1)", "count_if(is_toxic)", "sum(toxic)"
@@ -72,5 +73,31 @@ def test_labelled_categories_with_null_repeated_and_dangling_labels(spark):
 def test_without_a_positive_label_nothing_is_toxic(spark, labels):
     docs = numbered(spark, ODD_TEXTS)
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")
-    model = fit_toxicity(docs, labels, cues=CATEGORY_CUES, training=Training(max_examples=5))
+    model = fit_toxicity(docs, labels, kinds=2, training=Training(max_examples=5))
     assert model.drop_toxic(docs).count() == len(ODD_TEXTS)
+
+
+def test_kinds_are_the_terms_that_occur_together(spark):
+    rng = random.Random(2)
+    # Made-up abuse of two kinds, under one label.
+    endings = ["grumpus dolthead", "smitefully whackage", *[""] * 6] * 40
+    docs = numbered(spark, [f"{prose(rng, 30)} {ending}" for ending in endings])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 8 < 2) AS toxic"), kinds=2)
+    scored = model.score(numbered(spark, [f"{prose(rng, 30)} {ending}" for ending in endings[:3]]))
+    found = by_id(scored, "toxicity.kind_1 > 0.5", "toxicity.kind_2 > 0.5", "is_toxic")
+    assert sorted(found.values()) == [(False,) * 3, (False, True, True), (True, False, True)]
+
+
+def test_the_query_equals_a_plain_dense_chain(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    model, scores = toxicity_model(spark, folder), toxicity_scores(spark, folder)
+    found, trust = by_id(scores, *scores.columns[2:]), np.array([*model.terms.values()])
+    for doc_id, text in read_texts(folder).items():
+        words = "".join(f" {word} " for word in re.findall(r"[^\W_]+", text.lower()))
+        counts = np.array([words.count(f" {term}") for term in model.terms])
+        scale, pooled = 1 + len(text) / 600, counts @ trust
+        row = [*np.log1p(counts), *4 * counts / scale]
+        row += [np.log1p(pooled), 4 * pooled / scale, np.log(scale)]
+        for link in model.chain.models:
+            row.append(1 / (1 + np.exp(-np.dot(row, link.weights) - link.intercept)))
+        assert found[doc_id] == pytest.approx(row[-3:], abs=1e-9)
