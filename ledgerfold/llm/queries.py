@@ -7,11 +7,14 @@ compared row by row.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import bpe, mixing, ngram_join, secret_scan, simhash, toxicity
+from ledgerfold.llm import bpe, chat, mixing, ngram_join, secret_scan, simhash, toxicity
 from ledgerfold.llm.clustering import cluster_summary, fit_centroids
+from ledgerfold.llm.documents import KEY, Carried, id_of
 from ledgerfold.llm.exact_dedup import DigestIndex
 from ledgerfold.llm.line_dedup import dedup_lines
+from ledgerfold.llm.neighbours import with_next
 from ledgerfold.llm.shuffles import stored
+from ledgerfold.llm.spot_signatures import Spots, classes_of, fingerprint, likeness
 from ledgerfold.llm.substring_dedup import remove_repeats
 from ledgerfold.llm.token_alignment import align_tokens, with_support
 
@@ -91,6 +94,37 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fingerprint_report(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
+    """Per row, the fingerprints of its ``text`` and its ``edited`` text, and how alike they are.
+
+    ``near_next`` compares it with the next document by falling id, and ``component_id`` is its
+    class among all. A null text is empty, a null id comes last, and repeated rows are adjacent.
+    """
+    texts = Carried(docs, edited=F.expr("nvl(edited, '')")).rows
+    own, edited = F.col("signatures"), F.col("edited_signatures")
+    signed = texts.withColumns(
+        {
+            "signatures": spots.signatures(F.col("text")),
+            "edited_signatures": spots.signatures(F.col("edited")),
+        }
+    ).select(
+        *KEY,
+        "signatures",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(own).alias("fingerprint"),
+        fingerprint(edited).alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"),
+    )
+    signed = stored(signed, "signatures")
+    classes = stored(classes_of(signed), "classes")
+    compared = with_next(signed, "signatures").withColumn("near_next", likeness(own, F.col("next")))
+    figures = compared.drop(*KEY, "signatures", "next").columns
+    return compared.join(classes, KEY).select(
+        id_of("doc_no").alias("doc_id"), *figures, id_of("keep_no").alias("component_id")
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the standard mix takes."""
     planned = mixing.plan_mix(read_table(spark, folder, "documents"), STANDARD_MIX)
@@ -139,6 +173,12 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_report(turns: DataFrame) -> DataFrame:
+    """What can be read back from the training examples of every conversation."""
+    short, long = chat.expand_short_and_long(turns, keep_unanswered=True)
+    return chat.read_back(short).union(chat.read_back(long))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, and counts of those found by pattern."""
 

@@ -39,9 +39,9 @@ SKIPPED = tuple(
     """.split()
 )
 
-#: Anchored chains stand for a text only if they hold this share of its content words. In prose
-#: they hold about twice as much.
-LEAST_COVER = 0.2
+#: Every run of so many content words without an anchor elects a stand-in. That gives about as many
+#: signatures per word as prose has.
+STRETCH = 8
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,12 @@ class Spots:
         """The sorted, distinct 64-bit hashes of a text's signatures; never an empty array.
 
         Words are runs of letters and digits, in lower case. Chains are cut short by the end of the
-        text, and an anchor that gets no content word is ignored. Where the anchored chains hold
-        less than ``LEAST_COVER`` of the content words, each of these starts a chain as well. A
-        text without content words, a null or empty one too, is its own single signature.
+        text, and an anchor that gets no content word is ignored.
+
+        Lists and tables have no anchors. In every ``STRETCH`` content words without one, the word
+        of least checksum stands in, and so does the one whose chain ends the stretch. An edit thus
+        changes only the signatures near it. In a text too short for any, every content word starts
+        a chain; one without content words, a null or empty one too, is its own single signature.
         """
         text = F.coalesce(text, F.lit(""))
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -80,13 +83,20 @@ class Spots:
                     spot = F.struct(words[place].alias("anchor"), next_content.alias("next"))
                     return F.when(words[place].isin(*self.anchors) & has_chain, spot)
 
+                def unanchored(place: Column) -> Column:
+                    return signature(content[place], place + 1)
+
                 def with_spots(spots: Column) -> Column:
-                    chains = F.transform(spots, lambda s: F.array(*(s["next"] + n for n in steps)))
-                    held = F.filter(F.flatten(chains), lambda n: n < F.size(content))
-                    enough = F.size(F.array_distinct(held)) >= LEAST_COVER * F.size(content)
-                    anchored = F.transform(spots, lambda s: signature(s["anchor"], s["next"]))
-                    unanchored = F.transform(content, lambda word, n: signature(word, n + 1))
-                    return F.when(enough, anchored).otherwise(F.concat(anchored, unanchored))
+                    stretches = F.zip_with(
+                        F.array_prepend(spots["next"], 0),
+                        F.array_append(spots["next"], F.size(content)),
+                        lambda start, stop: self._stand_ins(content, start, stop),
+                    )
+                    found = F.concat(
+                        F.transform(spots, lambda spot: signature(spot["anchor"], spot["next"])),
+                        F.transform(F.flatten(F.array_compact(stretches)), unanchored),
+                    )
+                    return _or_else(found, F.transform(content, lambda _, n: unanchored(n)))
 
                 places = F.transform(is_common, lambda common, place: F.when(common, place))
                 spots = F.array_compact(F.transform(F.array_compact(places), at_common_word))
@@ -96,6 +106,21 @@ class Spots:
 
         return let(F.transform(words, lambda w: w.isin(*self.anchors, *self.skipped)), with_flags)
 
+    def _stand_ins(self, content: Column, start: Column, stop: Column) -> Column:
+        """The places elected among the content words from ``start`` to before ``stop``, or null."""
+
+        def elect(checksums: Column) -> Column:
+            def least(skip: Column) -> Column:
+                window = F.slice(checksums, skip + 1, STRETCH)
+                return start + skip + F.array_position(window, F.array_min(window)).cast("int") - 1
+
+            elected = F.transform(F.sequence(F.lit(0), stop - start - STRETCH), least)
+            last = F.greatest(start, stop - 1 - self.spacing * self.chain_length)
+            return F.array_distinct(F.array_append(elected, last))
+
+        checksums = F.transform(F.slice(content, start + 1, stop - start), lambda w: F.crc32(w))
+        return F.when(stop - start >= STRETCH, let(checksums, elect))
+
 
 def fingerprint(signatures: Column) -> Column:
     """A set of signatures as 64 hex digits, for telling equal sets from different ones."""
@@ -120,15 +145,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spot
     the smallest id reachable over links, and ``kept`` marks that one row of each component, also
     among repeated rows. Null and empty texts are alike.
     """
-    members = keyed_texts(docs).select(*KEY, spots.signatures(F.col("text")).alias("elements"))
-    members = stored(members.withColumn("node", F.xxhash64("elements")), "signatures")
+    signed = keyed_texts(docs).select(*KEY, spots.signatures(F.col("text")).alias("signatures"))
+    carried, judged = judge_by_class(docs, classes_of(stored(signed, "signatures"), threshold))
+    return carried.restore(judged, {"component_id": id_of("keep_no"), "kept": F.col("kept")})
+
+
+def classes_of(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The class of each document key, from a stored table of keys and ``signatures``."""
+    members = signed.select(*KEY, "signatures", F.xxhash64("signatures").alias("node"))
     sets = members.groupBy("node").agg(
-        F.first("elements").alias("elements"), F.count("*").alias("copies")
+        F.first("signatures").alias("elements"), F.count("*").alias("copies")
     )
     links = spanning_links(stored(sets, "signature-sets"), threshold)
-    classes = duplicate_classes(members.drop("elements"), links)
-    carried, judged = judge_by_class(docs, classes)
-    return carried.restore(judged, {"component_id": id_of("keep_no"), "kept": F.col("kept")})
+    return duplicate_classes(members.drop("signatures"), links)
 
 
 def _or_else(items: Column, fallback: Column) -> Column:

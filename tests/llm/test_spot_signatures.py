@@ -1,11 +1,21 @@
 import random
+from itertools import pairwise
+from zlib import crc32
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from ledgerfold.llm.queries import fingerprint_report
 from ledgerfold.llm.set_join import spanning_links
-from ledgerfold.llm.spot_signatures import Spots, likeness, near_duplicates, with_fingerprints
+from ledgerfold.llm.spot_signatures import (
+    STRETCH,
+    Spots,
+    likeness,
+    near_duplicates,
+    with_fingerprints,
+)
+from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose, smallest_reachable, with_typos
 
 
@@ -19,8 +29,13 @@ def chains(text: str | None, spots: Spots) -> set:
 
     content = [place for place, word in enumerate(words) if word not in common]
     heads = [place for place, word in enumerate(words) if word in spots.anchors and chain(place)]
-    if 5 * len({place for head in heads for place in chain(head)}) < len(content):
-        heads += content
+    for start, stop in pairwise([-1, *heads, len(words)]):
+        stretch = [place for place in content if start < place < stop]
+        for skip in range(len(stretch) - STRETCH + 1):
+            window = stretch[skip : skip + STRETCH]
+            heads.append(min(window, key=lambda place: crc32(words[place].encode())))
+            heads.append(stretch[-1 - spots.spacing * spots.chain_length])
+    heads = heads or content
     return {tuple(words[place] for place in (head, *chain(head))) for head in heads} or {text or ""}
 
 
@@ -58,6 +73,33 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, spots):
         assert got == jaccard(chains(a, spots), chains(b, spots))
 
 
+def test_texts_that_share_two_thirds_stay_alike_at_every_density_of_anchors(spark):
+    def text(words: int, density: float) -> str:
+        drawn = (f"w{rng.randrange(10**6)}" for _ in range(words))
+        return " ".join(f"the {word}" if rng.random() < density else word for word in drawn)
+
+    rng, densities = random.Random(4), [0, 0.02, 0.05, 0.06, 0.07, 0.08, 0.1, 0.2]
+    shared = [(text(600, own), own, other) for own in densities for other in densities]
+    pairs = [tuple(f"{head} {text(300, end)}" for end in ends) for head, *ends in shared]
+    score = likeness(Spots().signatures(F.col("a")), Spots().signatures(F.col("b")))
+    scores = rows_of(spark.createDataFrame(pairs, "a string, b string").select(score))
+    assert (0.35,) < scores[0] and scores[-1] < (0.65,)
+
+
+def test_the_report_follows_the_ring_of_ids_with_null_and_repeated_ones(spark):
+    one, two, three = (prose(random.Random(seed), 60) for seed in range(3))
+    rows = [(9, one, one), *[(5, one, two)] * 2, (2, None, ""), (None, f"{one} {three}", None)]
+    report = fingerprint_report(spark.createDataFrame(rows, ["doc_id", "text", "edited"]))
+    overlap = jaccard(chains(one, Spots()), chains(f"{one} {three}", Spots()))
+    assert rows_of(report, "doc_id", "near_edited", "near_next", "component_id") == [
+        (None, 0, overlap, None),
+        (2, 1, 0, 2),
+        (5, 0, 0, 5),
+        (5, 0, 1, 5),
+        (9, 1, 1, 5),
+    ]
+
+
 def test_classes_equal_those_of_comparing_all_documents(spark):
     rng = random.Random(2)
     bases = [prose(rng, words) for words in (8, 40, 120, 300)]
