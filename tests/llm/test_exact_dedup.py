@@ -1,3 +1,5 @@
+import hashlib
+
 import duckdb
 import pyarrow.parquet as pq
 
@@ -7,17 +9,30 @@ from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, read_texts, table_of
 
 
-def test_equals_its_sql(spark, data_dir, tmp_path):
+def text_by_text(rows: list) -> list:
+    """Each row's verdict, by sorting the rows of its text."""
+    equal, verdicts = {}, []
+    for doc_id, text in sorted(rows, key=lambda r: (-len(r[1] or ""), r[0] is None, r[0])):
+        equal.setdefault(b"".join((text or "").encode().split()), []).append(doc_id)
+    for text, ids in equal.items():
+        digest = hashlib.sha256(text).hexdigest()
+        verdicts += [(doc_id, ids[0], len(ids), n == 0, digest) for n, doc_id in enumerate(ids)]
+    return sorted(verdicts, key=str)
+
+
+def test_equals_its_sql_and_plain_sorting(spark, data_dir, tmp_path):
     texts = [*read_texts(data_dir / "sf0.001").values(), *ODD_TEXTS, "o ne", "on\te", "o ne"]
     rows = [*enumerate(texts), (5, texts[5]), (5, "shares an id"), (None, "one "), (None, "alone")]
-    documents = table_of(rows + [(1000 + n, "hot") for n in range(200)])
+    rows += [(1000 + n, "hot") for n in range(200)]
+    documents = table_of(rows)
     pq.write_table(documents, tmp_path / "documents.parquet")
     with duckdb.connect() as database:
         database.register("documents", documents)
         expected = database.sql(EXACT_DUPLICATES_SQL)
         found = exact_duplicates(spark, str(tmp_path))
         assert found.columns == expected.columns
-        assert sorted(rows_of(found), key=str) == sorted(expected.fetchall(), key=str)
+        assert sorted(expected.fetchall(), key=str) == text_by_text(rows)
+    assert sorted(rows_of(found), key=str) == text_by_text(rows)
 
 
 def test_a_reopened_index_knows_earlier_deliveries_and_a_replay_changes_nothing(spark, tmp_path):

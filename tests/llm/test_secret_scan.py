@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerfold.llm.queries import secret_spans
-from ledgerfold.llm.secret_scan import Scanner, window_entropies
+from ledgerfold.llm.secret_scan import CHARACTER_CLASSES, Scanner, window_entropies
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, read_texts, table_of
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -31,6 +31,23 @@ def test_incremental_entropy_equals_counting_each_window():
     assert list(window_entropies(candidate, 20)) == pytest.approx(expected)
 
 
+def test_entropy_spans_are_the_union_of_all_random_windows():
+    rng, scanner = random.Random(6), Scanner(allow_list=())
+    alphabets = ["0123456789abcdef", "ABCDEF0123456789", string.ascii_letters, "ab", " _."]
+    for _ in range(200):
+        runs = (rng.choices(rng.choice(alphabets), k=rng.randrange(1, 40)) for _ in range(6))
+        text = "".join(map("".join, runs))
+        marks = bytearray(len(text))
+        for start in range(len(text) - 19):
+            window = text[start : start + 20]
+            bits = -sum(n / 20 * log2(n / 20) for n in Counter(window).values())
+            fitting = (chars for chars in CHARACTER_CLASSES if chars.alphabet.fullmatch(window))
+            if any(bits >= chars.min_entropy for chars in fitting):
+                marks[start : start + 20] = b"x" * 20
+        found = [span[1:] for span in scanner.spans(text) if span[0].startswith("entropy")]
+        assert found == [run.span() for run in re.finditer(b"x+", marks)]
+
+
 @pytest.mark.parametrize(
     "alphabet",
     ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_letters + "012345+/"],

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from ledgerfold.llm import golay
+from ledgerfold.llm.queries import simhash_components
 from ledgerfold.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates, simhash
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -14,6 +15,7 @@ from tests.llm.corpora import (
     frame_of,
     numbered,
     prose,
+    read_texts,
     smallest_reachable,
     with_typos,
 )
@@ -75,3 +77,13 @@ def test_one_of_repeated_rows_stays_and_a_null_id_comes_last(spark):
     rows = [(4, "Same words", "a"), (4, "Same words", "a"), (None, "same  WORDS", "b")]
     kept = drop_near_duplicates(frame_of(spark, [*rows, (None, "other", None)])).collect()
     assert sorted(kept, key=str) == [rows[0], (None, "other", None)]
+
+
+def test_the_query_gives_fingerprints_in_hex_and_their_components(spark, data_dir):
+    ids, texts = zip(*sorted(read_texts(data_dir / "sf0.001").items()))
+    prints = [simhash(text.encode()) for text in texts]
+    least = smallest_reachable(len(ids), lambda a, b: distance(prints[a], prints[b]) <= 2)
+    found = simhash_components(spark, str(data_dir / "sf0.001"))
+    assert by_id(found, "fingerprint", "component_id") == {
+        doc_id: (f"{prints[n] % 2**64:016x}", ids[least[n]]) for n, doc_id in enumerate(ids)
+    }
