@@ -54,6 +54,11 @@ class LineScan:
         self._sums = scratch_table(sums.observe(observation, *map(F.expr, figures)), "line-sums")
         self.totals: dict[str, int | None] = observation.get
 
+    def control_row(self) -> DataFrame:
+        """The ``totals`` as a table."""
+        figures = (F.lit(value).cast("bigint").alias(name) for name, value in self.totals.items())
+        return self._sums.sparkSession.range(1, numPartitions=1).select(*figures)
+
     def slices(self) -> DataFrame:
         accepted = self._sums.where(f"NOT ({_IS_WATCHED} OR {_IS_REJECTED})")
         return accepted.select(*revenue.SLICE, *revenue.SLICE_MONEY)

@@ -225,7 +225,6 @@ class RunSteps:
             .withColumn("failures", failures)
         )
         heads = numbered.where("overleaf IS NULL") if self._paged else numbered
-        totals = (F.lit(value).cast("bigint").alias(name) for name, value in lines.totals.items())
         log.info("group %d: %s", self._run.group, lines.totals)
         audit = {
             "audit_revcode": books.entries(numbered, "codes", _STAMP),
@@ -235,7 +234,7 @@ class RunSteps:
             "failure_log": books.failure_log(numbered, _STAMP),
             "warning_log": warning_log(numbered, _STAMP),
             "rejected_lines": lines.rejected().join(heads[[*_STAMP, *EXTRACTION]], [*EXTRACTION]),
-            "line_control": _one_row(closed).select(group.alias("ext_group_id"), *totals),
+            "line_control": lines.control_row().withColumn("ext_group_id", group),
         }
         results = reconciliation.results(heads, ("extraction_seq",))
         results = results.select("extraction_seq", "status", "tot_revenue_mny")
@@ -259,10 +258,6 @@ class RunSteps:
         return entries.withColumn("ext_group_id", F.lit(self._run.group).cast("bigint"))
 
 
-def _one_row(beside: DataFrame) -> DataFrame:
-    return beside.sparkSession.range(1, numPartitions=1)
-
-
 def begin_or_resume(tables: BillingTables, store: RunStore, settings: RunSettings) -> Run:
     """The store's open run, or else a new one, with its other documents parked."""
     if settings.mode is Mode.NORMAL and settings.source_group != WAITING_GROUP:
