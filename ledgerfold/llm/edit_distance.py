@@ -1,4 +1,9 @@
-"""Edit distance up to a small bound, and its cheap filters, as Spark expressions.
+"""Banded bit-parallel edit distance as a Spark expression.
+
+See Myers, "A fast bit-vector algorithm for approximate string matching based on dynamic
+programming" (1999). The table of distances is cut into square tiles, and one step on four words
+advances a whole column of a tile. Only the tiles near the diagonal are worked out. That band starts
+narrow and doubles, so close strings cost about their length, whatever the bound is.
 
 Distances count insertions, deletions and substitutions of code points.
 """
@@ -12,107 +17,154 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import let
 
-#: The band of ``2 * bound + 1`` diagonals and a carry must fit a bigint.
-LARGEST_BOUND = 30
+#: The side of a tile. The sum of two such words still fits a bigint.
+_BITS = 62
+_ALL, _TOP = (1 << _BITS) - 1, 1 << (_BITS - 1)
+
+#: A tile's words: where distances rise and fall down its last column, and along its last row.
+_RISING, _FALLING, _GAINING, _LOSING = range(4)
 
 
-def bounded_edit_distance(a: Column, b: Column, bound: int) -> Column:
+def bounded_edit_distance(a: Column, b: Column, bound: Column) -> Column:
     """The edit distance of two strings, or ``bound + 1`` if it is greater than ``bound``."""
-    if not 0 <= bound <= LARGEST_BOUND:
-        raise ValueError(f"the bound must lie between 0 and {LARGEST_BOUND}")
-
-    def without_common_start(pair: Column) -> Column:
-        """Also reversed, so that a second use takes off the common end."""
-        return let(
-            common_prefix_length(pair[0], pair[1]),
-            lambda common: F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1))),
-        )
 
-    cores = let(let(F.array(a, b), without_common_start), without_common_start)
-    distance = let(F.transform(cores, _characters), lambda c: _banded(c[0], c[1], bound))
-    return F.when(F.abs(F.length(a) - F.length(b)) > bound, bound + 1).otherwise(distance)
+    def widening(pair: Column) -> Column:
+        def attempt(found: Column, doubling: Column) -> Column:
+            limit = F.least(F.pow(2, doubling) * 2 * _BITS, bound).cast("int")
+            return F.coalesce(found, let(limit, lambda fixed: _banded(pair[0], pair[1], fixed)))
+
+        doublings = F.ceil(F.log2(F.greatest(bound / (2 * _BITS), F.lit(1))))
+        return F.aggregate(F.sequence(F.lit(0), doublings), F.expr("int(NULL)"), attempt)
+
+    cores = let(let(F.array(a, b), _without_common_start), _without_common_start)
+    return F.coalesce(let(let(cores, _as_rows_and_columns), widening), bound + 1)
 
 
-def common_prefix_length(a: Column, b: Column) -> Column:
-    """How many code points two strings share at their start, by binary search."""
+def _without_common_start(pair: Column) -> Column:
+    """Found by binary search. The rests are reversed, so a second use takes off the common end."""
 
     def search(shorter: Column) -> Column:
         def extend(known: Column, power: Column) -> Column:
             longer = known + F.pow(2, power).cast("int")
-            agree = (longer <= shorter) & (F.left(a, longer) == F.left(b, longer))
+            agree = (longer <= shorter) & (F.left(pair[0], longer) == F.left(pair[1], longer))
             return F.when(agree, longer).otherwise(known)
 
         return F.aggregate(F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0)), F.lit(0), extend)
 
-    return let(F.least(F.length(a), F.length(b)), search)
+    return let(
+        let(F.least(F.length(pair[0]), F.length(pair[1])), search),
+        lambda common: F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1))),
+    )
 
 
-def pair_parities(text: Column) -> Column:
-    """A 64-bit sketch of a string's character pairs, of which one edit flips at most four bits."""
+def _as_rows_and_columns(pair: Column) -> Column:
+    """The characters of the shorter and the longer string, both with the end that fills a tile."""
+    a, b = F.length(pair[0]), F.length(pair[1])
+    filling = F.array_repeat(F.lit(""), F.pmod(-F.least(a, b), F.lit(_BITS)))
+    ordered = F.when(a <= b, pair).otherwise(F.reverse(pair))
+    return F.transform(ordered, lambda s: F.concat(F.array_remove(F.split(s, ""), ""), filling))
 
-    def sketch(chars: Column) -> Column:
-        bits = F.zip_with(chars, F.array_prepend(chars, ""), lambda a, b: F.hash(a, b))
-        return F.aggregate(bits, F.expr("0L"), lambda parities, bit: _flip(parities, bit))
 
-    return let(_characters(text), sketch)
+def _banded(rows: Column, columns: Column, limit: Column) -> Column:
+    """The distance if it is at most ``limit``, else null.
 
+    The state after a row of tiles has these ``tiles``, the number of the ``first``, the distance at
+    its lower left ``corner``, and the ``score`` on the diagonal that ends in the last cell. Along
+    that diagonal distances never fall, so the sweep stops once the score is over the limit.
+    """
+    offset = F.size(columns) - F.size(rows)
+    left, right = (_tiles_for((limit + sign * offset) / 2) for sign in (-1, 1))
+    outside = F.lit([_ALL, 0, _ALL, 0]).cast("array<bigint>")
+
+    def state_of(tiles: Column, first: Column, corner: Column, score: Column) -> Column:
+        kinds = "struct<tiles array<array<bigint>>, first int, corner int, score int>"
+        return F.struct(tiles, first, corner, score).cast(kinds)
+
+    def sweep(state: Column, row: Column) -> Column:
+        first = F.greatest(row - left, F.lit(0))
+        last = F.least(row + right, _tiles_for(F.size(columns)) - 1)
+        passed = F.when(first > state["first"], _gain(state["tiles"][0], F.lit(_BITS))).otherwise(0)
+        corner = state["corner"] + passed + _BITS
+
+        def across(masks: Column) -> Column:
+            def add_tile(done: Column, number: Column) -> Column:
+                beside = F.element_at(done, -1)
+                above = F.coalesce(F.get(state["tiles"], number - state["first"]), outside)
+                edges = F.concat(F.slice(beside, 1, 2), F.slice(above, 3, 2))
+                steps = F.sequence(number * _BITS, number * _BITS + _BITS - 1)
+                tile = F.aggregate(steps, edges, lambda w, n: _step(w, masks[F.get(columns, n)]))
+                return F.array_append(done, tile)
+
+            tiles = F.aggregate(F.sequence(first, last), F.array(outside), add_tile)
+            return F.slice(tiles, 2, last - first + 1)
+
+        def scored(tiles: Column) -> Column:
+            reach = (row + 1 - first) * _BITS + offset
+            gains = F.transform(tiles, lambda tile, place: _gain(tile, reach - place * _BITS))
+            return state_of(tiles, first, corner, F.aggregate(gains, corner, lambda x, y: x + y))
+
+        swept = let(let(_masks(F.slice(rows, row * _BITS + 1, _BITS)), across), scored)
+        return F.when(state["score"] > limit, state).otherwise(swept)
+
+    start = state_of(F.array(), F.lit(0), F.lit(0), offset)
+    numbers = F.array_remove(F.sequence(F.lit(-1), _tiles_for(F.size(rows)) - 1), -1)
+    return F.aggregate(numbers, start, sweep, lambda s: F.when(s["score"] <= limit, s["score"]))
+
+
+def _masks(characters: Column) -> Column:
+    """A map from each of some characters to the bits of its places."""
+
+    def of_reversed(backwards: Column) -> Column:
+        def entry(character: Column) -> Column:
+            def push(bits: Column, other: Column) -> Column:
+                return bits + bits + (other == character).cast("bigint")
+
+            return F.struct(character, F.aggregate(backwards, F.expr("0L"), push))
+
+        return F.map_from_entries(F.transform(F.array_distinct(backwards), entry))
+
+    return let(F.reverse(characters), of_reversed)
+
+
+def _step(words: Column, matches: Column) -> Column:
+    """One column of a tile. The row's lowest bit is used up, and a new one comes in on top."""
+    rising, falling, gaining, losing = (words[n] for n in (_RISING, _FALLING, _GAINING, _LOSING))
+
+    def differences(equal: Column) -> Column:
+        entering = _either(equal, losing.bitwiseAND(1))
+        level = _either((entering.bitwiseAND(rising) + rising).bitwiseXOR(rising), entering)
+        gained = _either(falling, _neither(level, rising))
+        return F.array(gained, rising.bitwiseAND(level), _either(equal, falling))
+
+    def advanced(found: Column) -> Column:
+        gained, lost, level = found[0], found[1], found[2]
+        gained_above = _either(F.shiftleft(gained, 1), gaining.bitwiseAND(1))
+        lost_above = _either(F.shiftleft(lost, 1), losing.bitwiseAND(1))
+        return F.array(
+            _either(lost_above.bitwiseAND(_ALL), _neither(level, gained_above)),
+            gained_above.bitwiseAND(level),
+            _either(F.shiftright(gaining, 1), gained.bitwiseAND(_TOP)),
+            _either(F.shiftright(losing, 1), lost.bitwiseAND(_TOP)),
+        )
 
-def may_be_within(sketch: Column, other: Column, edits: Column) -> Column:
-    """False only if the strings behind two :func:`pair_parities` are over ``edits`` apart."""
-    return F.bit_count(sketch.bitwiseXOR(other)) <= 4 * edits
+    return let(let(F.coalesce(matches, F.expr("0L")), differences), advanced)
 
 
-def _banded(rows: Column, columns: Column, bound: int) -> Column:
-    """Hyyrö's diagonal band of Myers' bit-vector algorithm, over two arrays of characters.
+def _gain(tile: Column, columns: Column) -> Column:
+    """By how much the distance grows along so many columns of a tile's last row."""
+    count = F.least(F.greatest(columns, F.lit(0)), F.lit(_BITS))
+    wanted = F.call_function("shiftleft", F.expr("1L"), count) - 1
+    gains, losses = (F.bit_count(tile[word].bitwiseAND(wanted)) for word in (_GAINING, _LOSING))
+    return gains - losses
 
-    Bit k of a vector stands for the cell ``k - bound`` rows below the main diagonal in the current
-    column. ``rising`` and ``falling`` hold the vertical differences of plus and minus one, and
-    ``score`` follows the diagonal that ends in the last cell, on which it can only grow.
-    """
-    band, above = (1 << (2 * bound + 1)) - 1, (1 << bound) - 1
-    offset = F.size(rows) - F.size(columns)
-
-    def state_of(rising: Column, falling: Column, score: Column) -> Column:
-        return F.array(rising, falling, score).cast("array<bigint>")
-
-    def either(*vectors: Column) -> Column:
-        return reduce(lambda x, y: x.bitwiseOR(y), vectors)
-
-    def neither(*vectors: Column) -> Column:
-        return either(*vectors).bitwiseXOR(band)
-
-    def advance(state: Column, column: Column) -> Column:
-        rising, falling, score = state[0], state[1], state[2]
-
-        def level_diagonals(matches: Column) -> Column:
-            carried = (matches.bitwiseAND(rising) + rising).bitwiseXOR(rising)
-            return either(carried, matches, falling).bitwiseAND(band)
-
-        def next_state(level: Column) -> Column:
-            gaining, below = either(falling, neither(level, rising)), F.shiftright(level, 1)
-            return state_of(
-                either(level.bitwiseAND(rising), neither(below, gaining)),
-                below.bitwiseAND(gaining),
-                score + 1 - F.bit_get(level, bound + offset),
-            )
-
-        matches = either(
-            *(
-                F.when(F.get(rows, column + bit - bound) == columns[column], 1 << bit).otherwise(0)
-                for bit in range(2 * bound + 1)
-            )
-        )
-        stepped = let(let(matches, level_diagonals), next_state)
-        return F.when(score > bound, state).otherwise(stepped)
 
-    start = state_of(F.lit(band ^ above), F.lit(above), F.abs(offset))
-    places = F.transform(columns, lambda _, place: place)
-    return F.aggregate(places, start, advance, lambda state: state[2].cast("int"))
+def _tiles_for(cells: Column) -> Column:
+    return F.ceil(cells / _BITS).cast("int")
 
 
-def _characters(text: Column) -> Column:
-    return F.array_remove(F.split(text, ""), "")
+def _either(*words: Column) -> Column:
+    return reduce(lambda x, y: x.bitwiseOR(y), words)
 
 
-def _flip(vector: Column, bit: Column) -> Column:
-    return vector.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), bit))
+def _neither(*words: Column) -> Column:
+    return F.bitwise_not(_either(*words)).bitwiseAND(_ALL)

@@ -1,66 +1,75 @@
-"""Finding the lines that lie within a few edits of an earlier line, by segment partition.
-
-Of k + 1 disjoint segments of a line, k edits leave one intact. Every line therefore indexes its
-segments and probes the index with the few of its substrings that could equal a segment of a line
-of about its length. See Li, Deng, Wang and Feng, "Pass-Join" (2011). Lines of similar length share
-one segment width here, and the last segment is cut from the end, so two edits take about six
-probes a line.
-
-Lines that share a crowded segment are not paired off. They are first compared with the earliest
-of them, which settles the close variants of one line. If they are very many, or share more than
-that segment as the lines of one template do, they are then partitioned again without what they
-share. Whatever is left is compared in tiles, by sketch first. No match is missed.
-
-A tolerance without a greatest number of edits is served by :mod:`proportional_join`.
+"""Finding the lines that lie within some edits of an earlier line, by segment partition.
+
+Of k + 1 disjoint segments of a line, k edits leave one intact, near its old place; see Li, Deng,
+Wang and Feng, "Pass-Join" (2011). Of s segments, s - k are even intact and followed by a segment
+with one edit at most, of which one half is then intact too. So a line indexes each segment together
+with either half of the next, under the bands of lengths and the zones of places that it can reach.
+Lines that are no longer probe with their substrings, through a Bloom filter of the index, and a
+pair with enough hits is verified by banded bit-parallel distance.
+
+The lines under a crowded key, such as those of one template, are not paired off. They are compared
+with the earliest of them, which settles the close variants of one line. Each of the others is then
+partitioned again, into the segments that are rarest in its crowd, and what is still crowded is
+compared in tiles. No match is missed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.arrays import let
-from ledgerfold.llm import edit_distance
-from ledgerfold.llm.proportional_join import proportional_repeats
-from ledgerfold.llm.shuffles import TILE_ROWS, stored, tiled_join
+from ledgerfold.llm.edit_distance import bounded_edit_distance
+from ledgerfold.llm.shuffles import stored, tiled_join
+from ledgerfold.operators.bloom import probably_among
 from ledgerfold.operators.skew import salted_lookup
+from ledgerfold.runtime import shuffle_partitions
 
-#: A segment is crowded when more lines than this have it.
+#: A key is crowded when more segments than this have it.
 CROWDED_SEGMENT = 32
 
-#: How often the lines of a crowded segment may be partitioned again.
-REPARTITIONS = 2
+#: The bands take turns, which keeps filters and shuffles small: about so many, unless that would
+#: leave a turn fewer than ``TURN_CHARACTERS``.
+TURNS = 24
+TURN_CHARACTERS = 20_000_000
+
+_WIDEST_SEGMENT = 32
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Lines match within one edit per ``chars_per_edit`` of the shorter, ``max_edits`` at most.
+    """Lines match within one edit per ``chars_per_edit`` of the shorter, and any ``max_edits``."""
 
-    With ``max_edits=None`` the edits allowed keep growing with the length.
-    """
-
-    max_edits: int | None = 2
+    max_edits: int | None = None
     chars_per_edit: int = 10
 
     def __post_init__(self) -> None:
-        if self.max_edits is None:
-            usable = self.chars_per_edit >= 2
-        else:
-            usable = 0 <= self.max_edits <= edit_distance.LARGEST_BOUND and self.chars_per_edit >= 1
-        if not usable:
+        if self.chars_per_edit < 2 or self.edits(self.chars_per_edit) < 0:
             raise ValueError(f"unusable tolerance: {self}")
 
-    def edits(self, length: Column) -> Column:
-        edits = (length / self.chars_per_edit).cast("int")
-        return edits if self.max_edits is None else F.least(F.lit(self.max_edits), edits)
+    def edits(self, length: int) -> int:
+        edits = length // self.chars_per_edit
+        return edits if self.max_edits is None else min(edits, self.max_edits)
+
+    def sql(self, *lengths: str) -> str:
+        """SQL for the edits allowed between lines of these lengths."""
+        bounds = [f"{length} div {self.chars_per_edit}" for length in lengths]
+        cap = "NULL" if self.max_edits is None else self.max_edits
+        return f"int(least({', '.join(bounds)}, {cap}))"
 
 
-def probe_keys(line: Column, tolerance: Tolerance) -> Column:
-    """An array of hashes of which any two matching lines share one."""
-    return F.transform(_probes(line, tolerance, F.lit(None).cast("int")), lambda p: p["key"])
+class _Band(NamedTuple):
+    """Probing lines of ``low`` to ``high`` characters, and the width of segments and zones."""
+
+    low: int
+    high: int
+    longest_partner: int
+    width: int
+    zone_width: int
 
 
 def near_repeats(
@@ -70,177 +79,267 @@ def near_repeats(
 
     Lines and places are distinct; a place may be of any type that can be ordered.
     """
-    if tolerance.max_edits is None:
-        return proportional_repeats(lines, tolerance.chars_per_edit, crowded_segment)
-    line = F.col("line")
-    traits = F.struct(
-        "place", F.length(line).alias("length"), edit_distance.pair_parities(line).alias("sketch")
-    )
-    lines = stored(lines.select("place", "line", traits.alias("traits")), "lines")
-    entries = lines.selectExpr(
-        "traits", "line AS rest", "0L AS context", "int(NULL) AS edits", "true AS indexed"
-    )
-    found: list[DataFrame] = []
-    left_over: list[DataFrame] = []
-    for repartitions_left in range(REPARTITIONS, -1, -1):
-        keyed = stored(_keyed(entries, tolerance), "segments")
-        probes, index = _two_sides(keyed, found)
-        crowded = (
-            index.groupBy("key")
-            .agg(F.min("earlier").alias("earlier"), F.count("*").alias("lines"))
-            .where(F.col("lines") > crowded_segment)
-        )
-        crowded = stored(crowded.drop("lines"), "crowded-segments")
-        partners = index.join(crowded, "key", "left_anti").unionByName(crowded)
-        candidates = probes.join(partners, "key").where(_may_match(tolerance))
-        found.append(_verified(candidates, lines, tolerance))
-        if crowded.isEmpty():
-            break
-        rests = _remainders(keyed.join(crowded, "key", "left_semi"), entries)
-        again = F.col("worth_parting") & F.lit(repartitions_left > 0)
-        if not rests.where(~again).isEmpty():
-            left_over.append(rests.where(~again))
-        if rests.where(again).isEmpty():
-            break
-        entries = (
-            rests.where(again)
-            .groupBy("traits", "rest", F.col("key").alias("context"), "edits")
-            .agg(F.bool_or("indexed").alias("indexed"))
-        )
-    if left_over:
-        probes, index = _two_sides(reduce(DataFrame.union, left_over), found)
-        candidates = tiled_join(probes, index, "key", _may_match(tolerance))
-        found.append(_verified(candidates, lines, tolerance))
-    return reduce(DataFrame.union, found)
-
-
-def _two_sides(keyed: DataFrame, found: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The probes and the index. A line that has its match stops probing, but stays indexed."""
-    probes = keyed.select("key", "traits")
-    if found:
-        settled = reduce(DataFrame.union, found)
-        probes = probes.join(settled, F.col("traits.place") == F.col("place"), "left_anti")
-    return probes, keyed.where("indexed").select("key", F.col("traits").alias("earlier"))
-
-
-def _probes(text: Column, tolerance: Tolerance, fixed_edits: Column) -> Column:
-    """The substrings to probe with: ``(key, start, width, edits, own)``, start from 1.
+    lines = (
+        lines.select("place", "line", F.length("line").alias("length"))
+        .where(f"{tolerance.sql('length')} > 0")
+        .sortWithinPartitions("length")
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    lines = stored(lines, "lines")
+    hits = [
+        _hits(lines, bands, keys, tolerance, crowded_segment)
+        for bands, keys in _turns(lines, tolerance)
+    ]
+    if not hits:
+        return lines.select("place")
+    candidates, crowds = _candidates_and_crowds(reduce(DataFrame.union, hits), lines)
+    found = _matched(candidates.unionByName(_with_earliest(crowds)), lines, tolerance)
+    if not crowds.isEmpty():
+        candidates = _by_rare_segments(crowds, found, lines, tolerance)
+        found = found.union(_matched(candidates, lines, tolerance))
+    return lines.join(found, "id", "left_semi").select("place")
+
+
+def _bands(longest: int, tolerance: Tolerance) -> Iterator[_Band]:
+    """A partner has one segment more than edits, and two where that hardly narrows them."""
+    low = tolerance.chars_per_edit
+    while low <= longest:
+        high = low + low // 8
+        partners = range(low, high + tolerance.edits(high) + 1)
+        spare = 2 if low >= 7 * tolerance.chars_per_edit else 1
+        width = min(n // (tolerance.edits(min(n, high)) + spare) for n in partners)
+        yield _Band(low, high, partners[-1], min(width, _WIDEST_SEGMENT), 4 * tolerance.edits(high))
+        low = high + 1
+
+
+def _turns(lines: DataFrame, tolerance: Tolerance) -> Iterator[tuple[list[_Band], int]]:
+    """The bands that have lines, in runs of about equal size, each with about how many keys."""
+    bands = list(_bands(lines.agg(F.max("length")).first()[0] or 0, tolerance))
+    if not bands:
+        return
+    sizes = dict(_in_bands(lines, bands, "high").groupBy("low").sum("length").collect())
+    share, turns = max(sum(sizes.values()) / TURNS, TURN_CHARACTERS), [[]]
+    for band in (band for band in bands if band.low in sizes):
+        if turns[-1] and sum(sizes[taken.low] for taken in [*turns[-1], band]) > share:
+            turns.append([])
+        turns[-1].append(band)
+    # A segment has two keys, in about two bands.
+    yield from ((turn, sum(4 * sizes[band.low] // band.width for band in turn)) for turn in turns)
+
+
+def _in_bands(lines: DataFrame, bands: Sequence[_Band], up_to: str) -> DataFrame:
+    """Each line with every band from whose ``low`` to whose field ``up_to`` its length lies."""
+    fields = ", ".join(f"{name}: int" for name in _Band._fields)
+    table = f"array({', '.join(f'struct{tuple(band)}' for band in bands)})"
+    fitting = f"filter(CAST({table} AS array<struct<{fields}>>), b -> length <= b.{up_to})"
+    return (
+        lines.where(F.col("length").between(bands[0].low, getattr(bands[-1], up_to)))
+        .withColumn("points", _code_points())
+        .selectExpr("id", "length", "points", f"inline(filter({fitting}, b -> length >= b.low))")
+    )
 
-    ``own`` marks the text's own segments. ``fixed_edits``, unless null, overrides the tolerance.
-    """
 
-    def layout(length: Column) -> Column:
-        edits = F.coalesce(fixed_edits, tolerance.edits(length))
-        return F.array(edits, let((length / (edits + 1)).cast("int"), _round_down))
+def _code_points() -> Column:
+    """Four bytes each, so that any can be reached at once. The padding follows the last segment."""
+    return F.encode(F.concat("line", F.lit("\n" * (_WIDEST_SEGMENT + 1))), "UTF-32")
 
-    def for_length(length: Column) -> Column:
-        def of_layout(cut: Column, rank: Column) -> Column:
-            edits, width = cut[0], cut[1]
 
-            def of_segment(number: Column) -> Column:
-                # The intact segment can be chosen with no more edits before it than its number.
-                reach = F.when(number == edits, 0).otherwise(number)
-                home = F.when(number == edits, length - width).otherwise(number * width) + 1
-                return F.transform(
-                    F.sequence(home - reach, home + reach),
-                    lambda start: F.struct(
-                        F.xxhash64(cut, number * width, F.substr(text, start, width)).alias("key"),
-                        start.alias("start"),
-                        width.alias("width"),
-                        edits.alias("edits"),
-                        ((rank == 0) & (start == home)).alias("own"),
-                    ),
-                )
+def _text(start: str, length: str) -> str:
+    return f"substr(points, 4 * ({start}) + 1, 4 * ({length}))"
 
-            return F.flatten(F.transform(F.sequence(F.lit(0), edits), of_segment))
 
-        reach = F.coalesce(fixed_edits, tolerance.edits(length))
-        nearby = F.sequence(F.greatest(length - reach, F.lit(0)), length + reach)
-        layouts = F.array_distinct(F.transform(F.array_prepend(nearby, length), layout))
-        return F.flatten(F.transform(F.filter(layouts, lambda cut: cut[0] > 0), of_layout))
+def _keyed(pieces: DataFrame, shifts: Sequence[int]) -> DataFrame:
+    """The keys of the segment at ``start``: with the next half, and with the far one, shifted."""
+    half = "shiftright(width, 1)"
+    halves = [_text("start + width", half)]
+    halves += [f"1, {_text(f'start + width + {half} + {n}', f'width - {half}')}" for n in shifts]
+    keys = ", ".join(f"xxhash64(segment, {following})" for following in halves)
+    segment = F.expr(f"xxhash64(low, zone, {_text('start', 'width')})")
+    return pieces.withColumn("segment", segment).selectExpr("*", f"explode(array({keys})) AS key")
 
-    return let(F.length(text), for_length)
 
+def _index(lines: DataFrame, bands: Sequence[_Band], tolerance: Tolerance) -> DataFrame:
+    reach = tolerance.sql("length", "high")
+    first = f"start - least(number, {reach})"
+    last = f"start + least(number, {reach} div 2, segments - 1 - number)"
+    zones = f"sequence(({first}) div zone_width, ({last}) div zone_width)"
+    segments = (
+        _in_bands(lines, bands, "longest_partner")
+        .selectExpr("*", "int(length div width) AS segments")
+        .selectExpr("*", "posexplode(sequence(0, length - width, width)) AS (number, start)")
+        .selectExpr("*", f"explode({zones}) AS zone")
+    )
+    return _keyed(segments, [0])
 
-def _round_down(width: Column) -> Column:
-    """Wide segments lose a few characters, so that many lengths share one width."""
-    return width - width % F.when(width >= 32, 8).when(width >= 16, 4).otherwise(1)
 
+def _probes(lines: DataFrame, bands: Sequence[_Band]) -> DataFrame:
+    substrings = (
+        _in_bands(lines, bands, "high")
+        .selectExpr("*", "explode(sequence(0, length - width)) AS start")
+        .selectExpr("*", "start div zone_width AS zone")
+    )
+    return _keyed(substrings, [-1, 0, 1]).selectExpr(
+        "key", "id AS other", "length AS other_length", "start AS other_start"
+    )
 
-def _entry() -> Column:
-    return F.xxhash64("traits", "context", "rest").alias("entry")
 
+def _hits(
+    lines: DataFrame, bands: Sequence[_Band], keys: int, tolerance: Tolerance, crowded_segment: int
+) -> DataFrame:
+    """Per band ``low``, how many ``hits`` the segments of ``id`` have in the line ``other``.
 
-def _keyed(entries: DataFrame, tolerance: Tolerance) -> DataFrame:
-    probe = F.explode(_probes(F.col("rest"), tolerance, F.col("edits"))).alias("probe")
-    return entries.select("*", _entry()).select("*", probe).selectExpr(
-        "xxhash64(context, probe.key) AS key",
-        "traits",
-        "entry",
-        "indexed AND probe.own AS indexed",
-        "probe.start",
-        "probe.width",
-        "probe.edits",
+    A crowded key stands for a ``crowd``, named after one of its lines. It takes the place of the
+    indexed line against the probes, and of the probing line against the segments.
+    """
+    index = _index(lines, bands, tolerance)
+    crowded = (
+        index.groupBy("key", "low", "zone_width")
+        .agg(F.min("id").alias("crowd"), F.count("*").alias("holders"))
+        .where(F.col("holders") > crowded_segment)
+    )
+    crowded = stored(crowded.drop("holders"), "crowded-keys")
+    entries = (
+        index.select("key", "low", "id", "length", "segments", "number", "start")
+        .join(crowded, "key", "left_anti")
+        .unionByName(crowded, allowMissingColumns=True)
+    )
+    edits = tolerance.sql("other_length")
+    before, after = "abs(other_start - start)", "abs(other_start - start + length - other_length)"
+    # Enough of the intact segments have no more edits than segments on either side of them.
+    in_reach = f"""(other_length < length OR other_length = length AND other < id)
+        AND {before} + {after} <= {edits} AND {before} <= number AND {after} < segments - number"""
+    met = (
+        probably_among(_probes(lines, bands), index, ["key"], keys)
+        .join(entries, "key")
+        .where(f"crowd IS NOT NULL OR {in_reach}")
+        .withColumn("needed", F.expr(f"segments - {edits}"))
+    )
+    least_needed = f"segments - {tolerance.sql('length', 'high')} AS needed"
+    in_crowds = probably_among(
+        index.selectExpr("key", "id", "number", least_needed), crowded, ["key"], crowded.count()
+    )
+    grouped = met.unionByName(in_crowds.join(crowded, "key"), allowMissingColumns=True).groupBy(
+        "low", "zone_width", "crowd", "id", "other", "needed"
     )
+    return stored(grouped.agg(F.count_distinct("number").alias("hits")), "segment-hits")
 
 
-def _remainders(crowded: DataFrame, entries: DataFrame) -> DataFrame:
-    """The ``rest`` that tells the lines of a crowded key apart, and if they are ``worth_parting``.
+def _candidates_and_crowds(hits: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs with enough hits, and the lines of each crowd in which a match may still hide.
 
-    Cutting equally many characters off the same end of two strings never moves them further
-    apart, so a cut that suits most of the lines is safe for all. Where it takes off little, the
-    lines differ all over, and another partition would mostly multiply them.
+    A line's crowded segments count as hits. Only if they could be all its hits need it be sought
+    in their crowds.
     """
-    rests = (
-        crowded.join(entries.select(_entry(), "rest"), "entry")
-        .withColumn("rest", F.expr("if(width = 0, rest, overlay(rest, '', start, width))"))
-        .select("key", "traits", "rest", "edits", "indexed")
-    )
-    rests = stored(rests, "remainders")
-    models = rests.groupBy("key").agg(F.min_by("rest", F.xxhash64("traits")).alias("model"))
-
-    def widely_shared(a: Column, b: Column) -> Column:
-        return F.percentile_approx(edit_distance.common_prefix_length(a, b), 0.1, 100)
-
-    cuts = (
-        salted_lookup(rests, models, ["key"], ["traits"])
-        .groupBy("key")
-        .agg(
-            widely_shared(F.col("rest"), F.col("model")).alias("head"),
-            widely_shared(F.reverse("rest"), F.reverse("model")).alias("tail"),
-            F.avg(F.length("rest")).alias("usual_length"),
-            F.count_if("indexed").alias("lines"),
+    indexed = hits.where("other IS NULL")
+    credits = indexed.groupBy("id", "low").agg(F.sum("hits").alias("credit"))
+    places = lines.select("id", "place", "length")
+    candidates = (
+        hits.where("crowd IS NULL")
+        .join(credits, ["id", "low"], "left")
+        .where("hits + nvl(credit, 0) >= needed")
+        .join(places, "id")
+        .join(places.selectExpr("id AS other", "place AS other_place"), "other")
+        .selectExpr(
+            "if(place > other_place, id, other) AS id",
+            "if(place > other_place, other, id) AS earlier",
+            "hits",
         )
     )
-    trimmed = salted_lookup(rests, stored(cuts, "cuts"), ["key"], ["traits"]).selectExpr(
-        "key",
-        "traits",
-        "substr(rest, head + 1, length(rest) - head - tail) AS rest",
-        "edits",
-        "indexed",
-        f"3 * (head + tail) >= usual_length OR lines > {TILE_ROWS} AS worth_parting",
-    )
-    return stored(trimmed, "trimmed-remainders")
+    crowd = ["low", "zone_width", "crowd"]
+    needy = indexed.join(credits, ["id", "low"]).where("credit >= needed")
+    probing = hits.where("id IS NULL").join(needy, crowd, "left_semi")
+    members = needy.select(*crowd, "id").union(probing.select(*crowd, "other")).distinct()
+    crowds = members.join(places, "id").withColumn("crowd", F.xxhash64(*crowd)).drop("low")
+    return candidates, stored(crowds, "crowds")
+
+
+def _with_earliest(crowds: DataFrame) -> DataFrame:
+    earliest = crowds.groupBy("crowd").agg(F.min_by("id", "place").alias("earlier"))
+    led = salted_lookup(crowds, earliest, ["crowd"], ["id"]).where("id != earlier")
+    return led.groupBy("id", "earlier").agg(F.count("*").alias("hits"))
 
 
-def _may_match(tolerance: Tolerance) -> Column:
-    later, earlier = F.col("traits"), F.col("earlier")
-    edits = tolerance.edits(F.least(later["length"], earlier["length"]))
+def _by_rare_segments(
+    crowds: DataFrame, settled: DataFrame, lines: DataFrame, tolerance: Tolerance
+) -> DataFrame:
+    """The candidates within crowds. A line takes the width whose rarest segments meet fewest."""
+    widths = sorted({max(tolerance.chars_per_edit * tenths // 10, 1) for tenths in (8, 5, 3, 2)})
+    members = stored(crowds.join(lines.select("id", "line"), "id"), "crowded-lines")
+    members = members.repartition(shuffle_partitions(members), "id").withColumn(
+        "points", _code_points()
+    )
+    members = members.withColumn("width", F.explode(F.lit(widths))).where("width <= length")
+    key = F.expr(f"xxhash64(crowd, zone, {_text('start', 'width')})").alias("key")
+    substrings = (
+        members.selectExpr("*", "explode(sequence(0, length - width)) AS start")
+        .selectExpr("*", "start div zone_width AS zone")
+        .groupBy(key, "id", "place", "length")
+        .agg(F.min("start"), F.max("start"))
+        .toDF("key", "earlier", "earlier_place", "earlier_length", "first_start", "last_start")
+    )
+    substrings = stored(substrings, "crowded-substrings")
+
+    reach = tolerance.sql("length")
+    zones = f"sequence((start - {reach}) div zone_width, (start + {reach}) div zone_width)"
+    segments = (
+        members.join(settled, "id", "left_anti")
+        .selectExpr("*", f"least(length div width, {reach} + 2) AS taken")
+        .where(f"taken > {reach}")
+        .selectExpr("*", "explode(sequence(0, length - width, width)) AS start")
+        .selectExpr("*", f"explode({zones}) AS zone")
+        .select(key, "crowd", "id", "place", "length", "width", "taken", "start")
+    )
+    line, partition = ["crowd", "id"], ["crowd", "id", "width"]
+    rare_first = Window.partitionBy(*partition).orderBy("meets", "start")
+    chosen = (
+        salted_lookup(segments, substrings.groupBy("key").count(), ["key"], ["id"])
+        .repartition(*line)
+        .withColumn("meets", F.sum("count").over(Window.partitionBy(*partition, "start")))
+        .withColumn("rank", F.dense_rank().over(rare_first))
+        .where("rank <= taken")
+        .withColumn("cost", F.struct(F.sum("count").over(Window.partitionBy(*partition)), "width"))
+        .withColumn("least_cost", F.min("cost").over(Window.partitionBy(*line)))
+        .where("cost = least_cost")
+        .select("key", "crowd", "id", "place", "length", "taken", "start")
+    )
+    edits = tolerance.sql("length", "earlier_length")
+    before, after = (
+        f"greatest(first_start - ({home}), {home} - last_start, 0)"
+        for home in ("start", "start + earlier_length - length")
+    )
+    in_reach = F.expr(f"earlier_place < place AND {before} + {after} <= {edits}")
     return (
-        (F.abs(later["length"] - earlier["length"]) <= edits)
-        & edit_distance.may_be_within(later["sketch"], earlier["sketch"], edits)
-        & (earlier["place"] < later["place"])
+        tiled_join(stored(chosen, "rare-segments"), substrings, "key", in_reach)
+        .groupBy("crowd", "id", "earlier", F.expr(f"taken - {edits} AS needed"))
+        .agg(F.count_distinct("start").alias("hits"))
+        .where("hits >= needed")
+        .select("id", "earlier", "hits")
     )
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    line, other = F.col("line"), F.col("other_line")
-    edits = tolerance.edits(F.least(F.length(line), F.length(other)))
-    matched = (
-        candidates.selectExpr("traits.place", "earlier.place AS other")
-        .distinct()
-        .join(lines.selectExpr("place AS other", "line AS other_line"), "other")
-        .join(lines.select("place", "line"), "place")
-        .where(edit_distance.bounded_edit_distance(line, other, tolerance.max_edits) <= edits)
+def _matched(candidates: DataFrame, lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each ``id`` that matches one of its ``earlier`` lines. The likeliest is tried first."""
+    candidates = stored(candidates, "candidates")
+    likeliest = candidates.groupBy("id").agg(F.expr("max((hits, earlier)).earlier AS earlier"))
+    found = _verified(likeliest, lines, tolerance)
+    others = candidates.join(found, "id", "left_anti").select("id", "earlier").subtract(likeliest)
+    others = stored(others, "other-candidates")
+    return found if others.isEmpty() else found.union(_verified(others, lines, tolerance))
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    ends = pairs.selectExpr("explode(array(id, earlier)) AS id")
+    lines = probably_among(lines.select("id", "line", "length"), ends, ["id"], 2 * pairs.count())
+    edits = F.expr(tolerance.sql("length", "earlier_length"))
+    distance = bounded_edit_distance(F.col("line"), F.col("earlier_line"), F.col("edits"))
+    earlier = lines.toDF("earlier", "earlier_line", "earlier_length")
+    compared = (
+        salted_lookup(pairs, earlier, ["earlier"], ["id"])
+        .join(lines, "id")
+        .withColumn("edits", edits)
+        .where("abs(length - earlier_length) <= edits")
+        # Few bytes make much work here, so Spark must not merge the tasks by their size.
+        .repartition(shuffle_partitions(lines), "id", "earlier")
+        .select("id", (distance <= F.col("edits")).alias("matches"))
     )
-    return stored(matched.select("place").distinct(), "near-repeats")
+    return stored(compared, "comparisons").where("matches").select("id").distinct()

@@ -1,8 +1,7 @@
 """Removing the lines of a corpus that repeat an earlier line, exactly or nearly.
 
 Lines are ordered by document id and then by their number. Copies are collapsed by digest before
-anything is compared. Under a tolerance of a few edits at most, a line's text is only fetched if it
-shares a segment with another.
+anything is compared, and the different lines meet in :mod:`ledgerfold.llm.edit_join`.
 """
 
 from __future__ import annotations
@@ -12,14 +11,14 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.arrays import let
 from ledgerfold.llm.documents import KEY, WHITE_SPACE, Carried
-from ledgerfold.llm.edit_join import Tolerance, near_repeats, probe_keys
+from ledgerfold.llm.edit_join import Tolerance, near_repeats
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.operators.skew import salted_lookup
 
 _DIGEST = ["digest_high", "digest_low"]
 
 
-def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance(max_edits=None)) -> DataFrame:
+def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Every row of ``docs``, its ``text`` without the lines that repeat an earlier line.
 
     A line goes if any earlier line, of the same or another document and itself kept or not, equals
@@ -32,38 +31,25 @@ def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance(max_edits=None
     carried = Carried(docs)
     texts = carried.texts()
     line = F.col("line")
-    few_edits = tolerance.max_edits is not None
-    keys = probe_keys(line, tolerance) if few_edits else F.array().cast("array<bigint>")
     lines = (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(line.rlike(f"[^{WHITE_SPACE}]"))
         .select(
             F.struct(*KEY, "line_no").alias("place"),
             *(F.xxhash64(F.lit(half), line).alias(half) for half in _DIGEST),
-            keys.alias("keys"),
         )
     )
     lines = stored(lines, "line-digests")
     distinct = lines.groupBy(*_DIGEST).agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")
+        F.min("place").alias("first"), F.count("*").alias("copies")
     )
     distinct = stored(distinct, "distinct-lines")
     copied = distinct.where("copies > 1").select(*_DIGEST, "first")
-    exact = salted_lookup(lines.drop("keys"), copied, _DIGEST, ["place"]).where("place > first")
-    suspects = _sharing_a_key(distinct) if few_edits else distinct.select("first.*")
-    near = near_repeats(_with_text(suspects, texts), tolerance)
+    exact = salted_lookup(lines, copied, _DIGEST, ["place"]).where("place > first")
+    near = near_repeats(_with_text(distinct.select("first.*"), texts), tolerance)
     return _without(carried, exact.select("place"), near)
 
 
-def _sharing_a_key(distinct: DataFrame) -> DataFrame:
-    """The first places of the only lines that can match another."""
-    keys = distinct.select("digest_high", F.explode("keys").alias("key"))
-    is_shared = F.expr("min(digest_high) < max(digest_high) AS is_shared")
-    shared = stored(keys.groupBy("key").agg(is_shared).where("is_shared"), "shared-segments")
-    suspects = keys.join(shared, "key", "left_semi")
-    return distinct.join(suspects, "digest_high", "left_semi").select("first.*")
-
-
 def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = places.groupBy(*KEY).agg(F.collect_list("line_no").alias("numbers"))
     picked = let(
@@ -74,8 +60,8 @@ def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     )
     return (
         texts.join(wanted, KEY)
+        .dropDuplicates(KEY)
         .select(*KEY, F.inline(picked))
-        .distinct()
         .select(F.struct(*KEY, "line_no").alias("place"), "line")
     )
 

@@ -1,37 +1,53 @@
 import random
+from collections import Counter
+from functools import cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import edit_join, proportional_join
-from ledgerfold.llm.edit_distance import bounded_edit_distance, may_be_within, pair_parities
+from ledgerfold.llm import edit_join
+from ledgerfold.llm.edit_distance import bounded_edit_distance
 from ledgerfold.llm.edit_join import Tolerance, near_repeats
 from ledgerfold.llm.line_dedup import dedup_lines
 from ledgerfold.llm.queries import deduplicated_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, numbered, prose, table_of, with_typos
 
 
-def within(a: str, b: str, edits: int) -> bool:
-    """By trying all three edits at the first difference."""
-    same = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    a, b = a[same:], b[same:]
-    if not a or not b or not edits:
-        return len(a) + len(b) <= edits
-    return any(within(x, y, edits - 1) for x, y in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
+def full_distance(a: str, b: str) -> int:
+    """By the whole table, row by row."""
+    steps, points = np.arange(len(b) + 1), np.array([*map(ord, b)])
+    row = steps
+    for number, x in enumerate(a, 1):
+        row = np.append(number, np.minimum(row[:-1] + (points != ord(x)), row[1:] + 1))
+        row = np.minimum.accumulate(row - steps) + steps
+    return int(row[-1])
+
+
+@cache
+def pairs_in(line: str) -> Counter:
+    return Counter(pairwise(line))
 
 
 def matches(a: str, b: str, tolerance: Tolerance) -> bool:
-    return within(a, b, min(tolerance.max_edits, min(len(a), len(b)) // tolerance.chars_per_edit))
+    """An edit changes the length by one and spoils two pairs of characters at most."""
+    edits = tolerance.edits(min(len(a), len(b)))
+    if abs(len(a) - len(b)) > edits or (pairs_in(a) - pairs_in(b)).total() > 2 * edits:
+        return False
+    return full_distance(a, b) <= edits
 
 
-def full_distance(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
-    for number, x in enumerate(a, 1):
-        above, row = row, [number]
-        for column, y in enumerate(b):
-            row.append(min(above[column] + (x != y), above[column + 1] + 1, row[-1] + 1))
-    return row[-1]
+def assert_no_match_is_lost(spark, lines: list, tolerance: Tolerance, crowded_segment: int) -> None:
+    lines = list(dict.fromkeys(lines))
+    frame = spark.createDataFrame(enumerate(lines), "place int, line string")
+    found = [row.place for row in near_repeats(frame, tolerance, crowded_segment).collect()]
+    assert sorted(found) == [
+        place
+        for place, line in enumerate(lines)
+        if any(matches(line, other, tolerance) for other in lines[:place])
+    ]
 
 
 def line_by_line(texts: list, tolerance: Tolerance) -> dict:
@@ -53,19 +69,18 @@ def line_by_line(texts: list, tolerance: Tolerance) -> dict:
     return results
 
 
-@pytest.mark.parametrize("bound", [0, 2, 4])
-def test_the_banded_distance_is_exact_up_to_its_bound(spark, bound):
-    rng = random.Random(bound)
-    bases = ["".join(rng.choices("ab😀", k=rng.randrange(90))) for _ in range(600)] + [""] * 20
-    pairs = [(base, with_typos(rng, base, rng.randrange(7), "ab😀")) for base in bases]
-    a, b = F.col("a"), F.col("b")
-    sketches_agree = may_be_within(pair_parities(a), pair_parities(b), F.lit(bound))
-    frame = spark.createDataFrame(pairs, "a string, b string")
-    for x, y, distance, passed in frame.select(
-        a, b, bounded_edit_distance(a, b, bound), sketches_agree
-    ).collect():
-        assert distance == next((k for k in range(bound + 1) if within(x, y, k)), bound + 1)
-        assert passed or distance > bound
+def test_the_banded_distance_is_exact_up_to_its_bound(spark):
+    rng, rows = random.Random(0), []
+    for length in [*range(0, 130, 3), 61, 62, 124, 186, 400, 700, 900]:
+        base = "".join(rng.choices("abcde😀", k=length))
+        shifted = base[length // 4 :] + "x" * rng.randrange(length // 3 + 1)
+        for other in (shifted, *(with_typos(rng, base, edits) for edits in (0, 2, 9, length // 2))):
+            distance = full_distance(base, other)
+            bounds = {0, max(distance - 1, 0), distance, 3 * distance + 200}
+            rows += [(base, other, bound, min(distance, bound + 1)) for bound in bounds]
+    frame = spark.createDataFrame(rows, "a string, b string, bound int, expected int")
+    found = frame.withColumn("found", bounded_edit_distance(*map(F.col, ("a", "b", "bound"))))
+    assert [row for row in found.collect() if row.found != row.expected] == []
 
 
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(max_edits=3, chars_per_edit=2)])
@@ -97,50 +112,46 @@ def test_long_lines_match_up_to_one_edit_per_ten_characters(spark, tmp_path):
 
 @pytest.mark.parametrize("chars_per_edit, crowded_segment", [(10, 1000), (3, 3)])
 def test_a_growing_tolerance_loses_no_match(spark, monkeypatch, chars_per_edit, crowded_segment):
-    monkeypatch.setattr(proportional_join, "TURN_CHARACTERS", 6000)
+    monkeypatch.setattr(edit_join, "TURN_CHARACTERS", 8000)
     rng, lines = random.Random(4), []
     for length in [*range(1, 45), 63, 64, 79, 80, 89, 90, 99, 100, 130, 181, 350]:
         base, most = prose(rng, length)[:length], length // chars_per_edit
         lines += [base, base[most:], base + "é" * most]
         lines += [with_typos(rng, base, most + extra) for extra in (0, 1, 2)]
-    lines = list(dict.fromkeys(lines))
     rng.shuffle(lines)
-
-    def match(a: str, b: str) -> bool:
-        edits = min(len(a), len(b)) // chars_per_edit
-        return abs(len(a) - len(b)) <= edits and full_distance(a, b) <= edits
-
-    frame = spark.createDataFrame(enumerate(lines), "place int, line string")
-    found = near_repeats(frame, Tolerance(None, chars_per_edit), crowded_segment).collect()
-    assert sorted(row.place for row in found) == [
-        place for place, line in enumerate(lines) if any(match(line, a) for a in lines[:place])
-    ]
+    assert_no_match_is_lost(spark, lines, Tolerance(None, chars_per_edit), crowded_segment)
 
 
 def test_crowded_segments_lose_no_match(spark):
     rng = random.Random(2)
-    base, tolerance = prose(rng, 12), Tolerance()
+    base, tolerance = prose(rng, 12), Tolerance(max_edits=2)
     lines = [with_typos(rng, base, rng.randrange(2, 5)) for _ in range(150)]
     lines += [f"Posted in the general forum, number {rng.randrange(10**5)}" for _ in range(150)]
     lines += [with_typos(rng, line, 1) for line in lines[::5]]
-    lines = list(dict.fromkeys(lines))
-    frame = spark.createDataFrame(enumerate(lines), "place int, line string")
-    found = [row.place for row in near_repeats(frame, tolerance, crowded_segment=3).collect()]
-    assert sorted(found) == [
-        place
-        for place, line in enumerate(lines)
-        if any(matches(line, other, tolerance) for other in lines[:place])
-    ]
+    assert_no_match_is_lost(spark, lines, tolerance, crowded_segment=3)
+
 
+def test_the_lines_of_one_template_are_not_paired_off(spark, monkeypatch):
+    verified, compared = edit_join._verified, []
 
-def test_the_lines_of_one_template_are_parted_without_tiles(spark, monkeypatch):
-    monkeypatch.delattr(edit_join, "tiled_join")
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(edit_join, "_verified", counted)
     lines = spark.range(3000).selectExpr(
         "id AS place",
         "concat('All rights are reserved by the owner of the licence ', md5(string(id % 2999)),"
         " if(id = 2999, '!', '.')) AS line",
     )
     assert [row.place for row in near_repeats(lines, Tolerance()).collect()] == [2999]
+    assert sum(compared) < 15_000
+
+
+def test_very_long_lines_that_differ_at_both_ends_match(spark):
+    middle = prose(random.Random(5), 30_000)[:160_000]
+    frame = spark.createDataFrame([(0, f"<{middle}>"), (1, f"[{middle}]")], ["place", "line"])
+    assert [row.place for row in near_repeats(frame, Tolerance()).collect()] == [1]
 
 
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
