@@ -140,6 +140,8 @@ def test_the_bloom_filter_keeps_every_key_within_its_size(
     passed = bloom.probably_among(spark.range(100_000), spark.range(0, 100_000, 20), ["id"], 5000)
     keys, strangers = passed.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 > 0)").first()
     assert keys == 5000 and strangers < most_strangers
+    others = bloom.surely_not_among(spark.range(100_000), spark.range(0, 100_000, 20), ["id"], 5000)
+    assert others.count() == 95_000 - strangers and others.intersect(passed).isEmpty()
 
 
 def test_running_totals_continue_across_ranges(spark):
