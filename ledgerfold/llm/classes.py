@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.documents import KEY, Carried
 from ledgerfold.llm.shuffles import stored
+from ledgerfold.operators.bloom import probably_among, surely_not_among
 from ledgerfold.operators.components import connected_components
 from ledgerfold.operators.skew import salted_lookup
 
@@ -42,3 +43,23 @@ def judge_by_class(docs: DataFrame, classes: DataFrame) -> tuple[Carried, DataFr
     carried = Carried(docs)
     is_kept = F.expr("doc_no = keep_no AND doc_hash = keep_hash AND is_first_copy")
     return carried, carried.with_findings(classes).withColumn("kept", is_kept)
+
+
+def kept_rows(docs: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows that :func:`judge_by_class` keeps, unchanged. Only those that may go are shuffled.
+
+    ``members`` has the key of every row.
+    """
+    losing = classes.where("doc_no != keep_no OR doc_hash != keep_hash")
+    contested = (
+        losing.selectExpr(*KEY, "true AS loses")
+        .union(members.selectExpr(*KEY, "false"))
+        .groupBy(*KEY)
+        .agg(F.bool_or("loses").alias("loses"), F.count("*").alias("claims"))
+        .where("claims > 1")
+    )
+    contested, carried = stored(contested.drop("claims"), "contested"), Carried(docs)
+    among = carried.rows, contested, KEY, contested.count()
+    judged = carried.with_findings(contested, probably_among(*among))
+    staying = judged.where("loses IS NOT TRUE AND is_first_copy").select(*carried.rows.columns)
+    return carried.restore(surely_not_among(*among).union(staying))

@@ -70,8 +70,8 @@ class Carried:
 
         return self._by_crowding(self.rows.select(*KEY, "text"), lambda texts: texts, stand_ins)
 
-    def with_findings(self, findings: DataFrame) -> DataFrame:
-        """``rows`` with the columns of ``findings``, which has at most one row per key.
+    def with_findings(self, findings: DataFrame, some: DataFrame | None = None) -> DataFrame:
+        """All ``rows``, or ``some``, with the columns of ``findings``: at most one row per key.
 
         Also adds ``is_first_copy``, true for exactly one of the rows that share both id and text.
         The rows of a crowded id stay spread over the tasks, even if they are all the same.
@@ -96,7 +96,7 @@ class Carried:
                 .drop("position", "first_position")
             )
 
-        return self._by_crowding(self.rows, gathered, spread)
+        return self._by_crowding(self.rows if some is None else some, gathered, spread)
 
     def restore(self, rows: DataFrame, added: Mapping[str, Column] | None = None) -> DataFrame:
         """The original columns in their order, with ``added`` replacing or following them."""

@@ -12,8 +12,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.classes import judge_by_class
-from ledgerfold.llm.documents import KEY, WHITE_SPACE, Carried, id_of, keyed_texts
+from ledgerfold.llm.classes import judge_by_class, kept_rows
+from ledgerfold.llm.documents import KEY, WHITE_SPACE, id_of, keyed_texts
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.runtime import scratch_folder
@@ -30,16 +30,20 @@ class DigestIndex:
 
     The index lives under ``path`` and may be opened by any later session. ``buckets`` applies to a
     new index only and defaults to the session's shuffle partitions. It has one writer at a time.
+    Buckets need a table in the catalog, which goes to ``database``, by default the current one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int | None = None, database: str = ""
+    ) -> None:
         self._spark = spark
         existing = Folder(spark, path).names("buckets-*")
         if existing:
             buckets = int(existing[0].removeprefix("buckets-"))
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         location = f"{path.rstrip('/')}/buckets-{self.buckets}"
-        self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+        name = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+        self._table = f"{database}.{name}" if database else name
         quoted = location.replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table}"
@@ -49,9 +53,9 @@ class DigestIndex:
         )
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> DigestIndex:
+    def temporary(cls, spark: SparkSession, database: str = "") -> DigestIndex:
         """An empty index in the shared scratch space, for deduplicating one corpus."""
-        return cls(spark, scratch_folder(spark, "digest-index"))
+        return cls(spark, scratch_folder(spark, "digest-index"), database=database)
 
     def entries(self) -> DataFrame:
         self._spark.catalog.refreshTable(self._table)
@@ -73,17 +77,17 @@ class DigestIndex:
         loses only one of them. Admitting the same rows again changes nothing and gives the same
         verdicts.
         """
-        carried, judged = self._judge(docs, instalments)
+        _, classes = self._classify(docs, instalments)
+        carried, judged = judge_by_class(docs, classes)
         verdict = {"keep_id": id_of("keep_no")}
         verdict |= {name: F.col(name) for name in ("group_size", "kept", "digest")}
         return carried.restore(judged, verdict)
 
     def drop_duplicates(self, docs: DataFrame, instalments: int = 2) -> DataFrame:
         """Like :meth:`admit`, but return just the kept rows, unchanged."""
-        carried, judged = self._judge(docs, instalments)
-        return carried.restore(judged.where("kept"))
+        return kept_rows(docs, *self._classify(docs, instalments))
 
-    def _judge(self, docs: DataFrame, instalments: int) -> tuple[Carried, DataFrame]:
+    def _classify(self, docs: DataFrame, instalments: int) -> tuple[DataFrame, DataFrame]:
         text = F.col("text")
         digests = keyed_texts(docs).select(
             *KEY, F.length(text).alias("length"), text_digest(text).alias("digest")
@@ -94,7 +98,7 @@ class DigestIndex:
         sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
         groups = sizes.join(self.entries().hint("merge"), "digest")
         classes = salted_lookup(digests.drop("length").distinct(), groups, ["digest"], KEY)
-        return judge_by_class(docs, classes)
+        return digests, classes
 
     def _append(self, entries: DataFrame) -> None:
         """Add one sorted file to each bucket that has new entries."""

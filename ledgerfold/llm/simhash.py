@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerfold.llm import golay
-from ledgerfold.llm.classes import duplicate_classes, judge_by_class
-from ledgerfold.llm.documents import KEY, Carried, id_of, keyed_texts
+from ledgerfold.llm.classes import duplicate_classes, judge_by_class, kept_rows
+from ledgerfold.llm.documents import KEY, id_of, keyed_texts
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.runtime import ship_package
 
@@ -56,7 +56,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     each component, also among repeated rows. Texts without words have fingerprint 0 and are
     linked like any other.
     """
-    carried, judged = _judge(docs, shingle_words, max_distance)
+    _, classes = _classify(docs, shingle_words, max_distance)
+    carried, judged = judge_by_class(docs, classes)
     added = {"fingerprint": F.col("node"), "component_id": id_of("keep_no"), "kept": F.col("kept")}
     return carried.restore(judged, added)
 
@@ -65,8 +66,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, unchanged."""
-    carried, judged = _judge(docs, shingle_words, max_distance)
-    return carried.restore(judged.where("kept"))
+    return kept_rows(docs, *_classify(docs, shingle_words, max_distance))
 
 
 def close_pairs(
@@ -103,7 +103,9 @@ def close_pairs(
     )
 
 
-def _judge(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Carried, DataFrame]:
+def _classify(
+    docs: DataFrame, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, DataFrame]:
     ship_package(docs.sparkSession)
 
     @F.arrow_udf("long")
@@ -112,7 +114,7 @@ def _judge(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Carr
 
     node = fingerprint(F.col("text").cast("binary")).alias("node")
     members = stored(keyed_texts(docs).select(*KEY, node), "fingerprints")
-    return judge_by_class(docs, duplicate_classes(members, close_pairs(members, max_distance)))
+    return members, duplicate_classes(members, close_pairs(members, max_distance))
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
