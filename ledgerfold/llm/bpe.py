@@ -156,7 +156,8 @@ def encode(
         tokenizer = _worker_tokenizer(*shared.value)
         for batch in batches:
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                ids = [tokenizer.encode(t) for t in batch.slice(start, _TEXTS_AT_ONCE).to_pylist()]
+                texts = batch.slice(start, _TEXTS_AT_ONCE).dictionary_encode()
+                ids = [tokenizer.encode(text) for text in texts.dictionary.to_pylist()]
                 decoded = [tokenizer.decode(_unpack(row)) if round_trip else None for row in ids]
                 yield pa.StructArray.from_arrays(
                     [
@@ -165,7 +166,7 @@ def encode(
                         pa.array(decoded, pa.string()),
                     ],
                     ["token_ids", "n_tokens", "decoded"],
-                )
+                ).take(texts.indices)
 
     carried = Carried(docs)
     encoded = carried.rows.withColumn("encoded", bpe_encode("text"))
