@@ -15,9 +15,13 @@ from ledgerfold.llm.exact_dedup import DigestIndex
 from ledgerfold.llm.queries import STANDARD_MIX, read_table, toxicity_model
 from ledgerfold.llm.shuffles import stored
 
+#: Python workers outlive a stage and keep the memory of their largest batch, so batches stay small.
+ARROW_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier chain, learned from the folder's labels, finds toxic."""
+    _use_small_batches(spark)
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
@@ -28,6 +32,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that SimHash links, keep one row: that with the smallest id."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -38,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether decoding them gives its text back."""
+    _use_small_batches(spark)
     return bpe.encode(docs, round_trip=True).selectExpr(
         "doc_id", "source", "n_tokens", "token_ids", "decoded = nvl(text, '') AS decodes_exactly"
     )
@@ -58,3 +64,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """For the rest of the session, unless that has a size of its own."""
+    if spark.conf.get(ARROW_BATCH[0], None) is None:
+        spark.conf.set(*ARROW_BATCH)
