@@ -19,28 +19,25 @@ MAX_KEYS = 250_000_000
 _WORDS = range(4)
 
 
-def probably_among(
-    rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int, stem: str | None = None
-) -> DataFrame:
+def probably_among(rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """All ``rows`` whose key is among the ``count`` rows of ``keys``, and a few of the others.
 
-    A blocked Bloom filter, built by one aggregation and applied as ``rows`` are read. Keys with
-    the same ``stem``, a column that they determine, share a block, and so a read from memory.
+    A blocked Bloom filter, built by one aggregation and applied as ``rows`` are read.
     """
-    return rows if count > MAX_KEYS else _filtered(rows, keys, key, count, "left_semi", stem)
+    return rows if count > MAX_KEYS else _filtered(rows, keys, key, count, "left_semi")
 
 
 def surely_not_among(rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """Exactly the ``rows`` that :func:`probably_among` drops."""
-    return rows.limit(0) if count > MAX_KEYS else _filtered(rows, keys, key, count, "anti", None)
+    return rows.limit(0) if count > MAX_KEYS else _filtered(rows, keys, key, count, "left_anti")
 
 
 def _filtered(
-    rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int, join: str, stem: str | None
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int, join: str
 ) -> DataFrame:
     blocks = min(count // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
     hashed = f"xxhash64({', '.join(key)})"
-    block = f"shiftrightunsigned({f'xxhash64({stem})' if stem else hashed}, 24) % {blocks}"
+    block = f"shiftrightunsigned({hashed}, 24) % {blocks}"
     bits = [f"shiftleft(1L, int(shiftright({hashed}, {6 * word}) & 63))" for word in _WORDS]
     bloom = keys.groupBy(F.expr(f"{block} AS bloom_block")).agg(
         *(F.expr(f"bit_or({bits[word]}) AS bloom_{word}") for word in _WORDS)
