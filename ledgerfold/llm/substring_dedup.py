@@ -31,7 +31,7 @@ from ledgerfold.llm.bwt import repeated_windows
 from ledgerfold.llm.documents import KEY, Carried
 from ledgerfold.llm.shuffles import stored
 from ledgerfold.operators.skew import salted_lookup
-from ledgerfold.runtime import ship_package
+from ledgerfold.runtime import ship_package, shuffle_partitions
 
 #: A block is closed at this size, and no anchor brings more than twice as much into it.
 BLOCK_BYTES = 256 << 10
@@ -126,8 +126,9 @@ def _repeated_starts(
     excerpts = stored(excerpts, "excerpts")
 
     fitting = excerpts.where("NOT crowded").drop("crowded")
+    # Few bytes make much work here, so Spark must not merge the tasks by their size.
     found = _map_rows(
-        fitting.repartition("anchor").sortWithinPartitions("anchor"),
+        fitting.repartition(shuffle_partitions(fitting), "anchor").sortWithinPartitions("anchor"),
         partial(_search_blocks, length=length, block_bytes=block_bytes),
         f"{_PIECE_DDL}, first int, stop int",
     ).union(variants.where("copies > 1").select(*_PIECE, F.lit(0), "windows"))
