@@ -1,6 +1,6 @@
 """Cutting a text into pieces such that equal windows end up in pieces with the same anchor.
 
-The anchor of a window is the least hash of its substrings that are ``slack`` bytes shorter than
+The anchor of a window is the least hash of its substrings that are ``slack`` symbols shorter than
 it. It depends on the window's content alone, and neighbouring windows mostly share it. A piece is
 a run of windows with one anchor, so every window lies in exactly one piece.
 """
@@ -16,11 +16,13 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 
 
-def anchored_runs(data: bytes, length: int, slack: int) -> Iterator[tuple[int, int, int]]:
+def anchored_runs(
+    data: bytes, length: int, slack: int, symbol_bytes: int = 1
+) -> Iterator[tuple[int, int, int]]:
     """The first start, number of windows (``slack + 1`` at most) and anchor of every piece."""
-    for base in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        part = data[base : base + _WINDOWS_AT_ONCE + length - 1]
-        anchors = _sliding_minimum(_substring_hashes(part, length - slack), slack + 1)
+    for base in range(0, len(data) // symbol_bytes - length + 1, _WINDOWS_AT_ONCE):
+        part = data[base * symbol_bytes : (base + _WINDOWS_AT_ONCE + length - 1) * symbol_bytes]
+        anchors = _sliding_minimum(_substring_hashes(part, length - slack, symbol_bytes), slack + 1)
         firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
         stops = [*firsts[1:], len(anchors)]
         for first, stop, anchor in zip(firsts, stops, anchors[firsts].tolist()):
@@ -28,10 +30,11 @@ def anchored_runs(data: bytes, length: int, slack: int) -> Iterator[tuple[int, i
                 yield base + start, min(slack + 1, stop - start), anchor
 
 
-def _substring_hashes(data: bytes, length: int) -> np.ndarray:
-    """A hash of each substring of ``length`` bytes, combined from those of ever longer ones."""
-    width = 8 if length >= 8 else 1
-    words = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=(1,))
+def _substring_hashes(data: bytes, length: int, symbol_bytes: int) -> np.ndarray:
+    """A hash of each substring of ``length`` symbols, combined from those of ever longer ones."""
+    width = 8 // symbol_bytes if length * symbol_bytes >= 8 else 1
+    count = len(data) // symbol_bytes - width + 1
+    words = np.ndarray(count, f"<u{width * symbol_bytes}", data, strides=(symbol_bytes,))
     hashes = words.astype(np.uint64) * _MIXER
     while width < length:
         step = min(width, length - width)

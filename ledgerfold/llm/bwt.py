@@ -11,18 +11,22 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_SEPARATOR = 256
 
-
-def repeated_windows(pieces: Sequence[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """The runs of starts whose ``length`` bytes also start elsewhere in any of the pieces.
+def repeated_windows(
+    pieces: Sequence[bytes], length: int, symbol_bytes: int = 1
+) -> tuple[np.ndarray, ...]:
+    """The runs of starts whose ``length`` symbols also start elsewhere in any of the pieces.
 
     Returns the piece, the first start and the start after the last, for each run.
     """
-    sizes = np.array([len(piece) + 1 for piece in pieces])
+    sizes = np.array([len(piece) // symbol_bytes + 1 for piece in pieces])
     ends = np.cumsum(sizes)
-    text = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8).astype(np.uint16)
-    text[ends - 1] = _SEPARATOR
+    text = np.frombuffer(bytes(symbol_bytes).join([*pieces, b""]), f"<u{symbol_bytes}")
+    if symbol_bytes > 1:
+        text = np.unique(text, return_inverse=True)[1]
+    separator = int(text.max()) + 1
+    text = text.astype(np.min_scalar_type(separator))
+    text[ends - 1] = separator
     suffixes = suffix_array(text, length)
     joined = bounded_common_prefixes(text[suffixes - 1], length) == length
     repeated = np.empty(len(text), bool)

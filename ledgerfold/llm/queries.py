@@ -142,14 +142,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses and keeps when all repeated strings of 400 bytes go."""
-    return remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+    """What each document loses and keeps when all repeated strings of 400 bytes go.
+
+    Repeated passages of over 50 words are often shorter than that. They are counted apart, and
+    both kinds of repeat count for ``has_repeats`` and leave ``text``.
+    """
+    return remove_repeats(read_table(spark, folder, "documents"), min_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept_bytes) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
-        "size(removed_spans) > 0 AS has_repeats",
+        "size(removed_spans) > 0 OR n_passage_words > 0 AS has_repeats",
+        "n_passage_words",
         "text",
     )
 

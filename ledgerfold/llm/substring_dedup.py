@@ -9,6 +9,8 @@ One suffix array cannot hold a corpus, so the windows are sharded by content:
    array and Burrows-Wheeler transform tell which windows repeat (:mod:`ledgerfold.llm.bwt`).
 4. An anchor with too many different pieces for a block is sharded again, by longer anchors. The
    last ones are as long as the window, so this ends, and nothing is left out.
+
+The symbols of a search are either bytes or whole words (:mod:`ledgerfold.llm.word_symbols`).
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +33,8 @@ from ledgerfold.llm.anchors import anchored_runs
 from ledgerfold.llm.bwt import repeated_windows
 from ledgerfold.llm.documents import KEY, Carried
 from ledgerfold.llm.shuffles import stored
+from ledgerfold.llm.word_symbols import SYMBOL_BYTES, word_borders, word_symbols
+from ledgerfold.operators.bloom import probably_among
 from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.runtime import ship_package, shuffle_partitions
 
@@ -38,15 +43,28 @@ BLOCK_BYTES = 256 << 10
 
 _PIECE = ["piece_high", "piece_low"]
 _PIECE_DDL = "piece_high long, piece_low long"
-_CUT_DDL = "spans array<struct<start int, end int>>, kept binary, text string"
+_SPANS_DDL = "array<struct<start int, end int>>"
+_CUT_DDL = f"spans {_SPANS_DDL}, kept binary, passages {_SPANS_DDL}, words long, text string"
 _ROWS_AT_ONCE = 10_000
 _halves = struct.Struct("<qq").unpack
 
 Rows = Iterable[tuple]
+Spans = list[tuple[int, int]]
+
+
+class _Window(NamedTuple):
+    """So many symbols of so many bytes each, into which ``spell`` turns a text."""
+
+    length: int
+    symbol_bytes: int = 1
+    spell: Callable[[bytes], bytes] = bytes
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    min_length: int = 400,
+    block_bytes: int = BLOCK_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Every row of ``docs``, less each byte in a ``min_length``-byte string that occurs twice.
 
@@ -55,31 +73,40 @@ def remove_repeats(
     offsets ``start`` and exclusive ``end``) and ``kept_bytes``. ``text`` becomes these bytes
     without the characters that a cut has split.
 
+    With ``min_words``, a second search finds every run of so many words that occurs twice, however
+    short the words are and whatever white space parts them. These ``passage_spans`` hold
+    ``n_passage_words``. They leave ``text`` as well, but not ``kept_bytes``.
+
     A null text becomes empty. Repeated rows repeat each other.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be at least 1")
+    if min_length < 1 or min_words is not None and min_words < 1:
+        raise ValueError("min_length and min_words must be at least 1")
     ship_package(docs.sparkSession)
     carried = Carried(docs)
     data = F.col("text").cast("binary")
     texts = carried.texts().select(*KEY, data.alias("data"))
-    slacks = sorted({min_length * 3 // 4, min_length // 10, min_length // 100, 0}, reverse=True)
-    covered = F.struct(F.col("first").alias("start"), (F.col("stop") + min_length - 1).alias("end"))
-    spans = (
-        _repeated_starts(texts, min_length, slacks, block_bytes)
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(covered)).alias("spans"))
+    covers = _covers(texts, _Window(min_length), block_bytes).withColumn("of_words", F.lit(False))
+    if min_words:
+        of_words = _covers(texts, _Window(min_words, SYMBOL_BYTES, word_symbols), block_bytes)
+        covers = covers.union(of_words.withColumn("of_words", F.lit(True)))
+    spans = covers.groupBy(*KEY).agg(
+        F.expr("collect_set(cover) FILTER (WHERE NOT of_words) AS spans"),
+        F.expr("collect_set(cover) FILTER (WHERE of_words) AS word_spans"),
     )
     result_type = DataType.fromDDL(_CUT_DDL)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
-    def cut_out(data: pa.Array, covers: pa.Array) -> pa.Array:
-        rows = zip(map(_value, data), map(_value, covers))
-        return pa.array([_cut_out(*row) if row[1] else None for row in rows], arrow_type)
+    def cut_out(data: pa.Array, spans: pa.Array, word_spans: pa.Array) -> pa.Array:
+        rows = zip(*(map(_value, column) for column in (data, spans, word_spans)))
+        return pa.array([_cut_out(*row) if row[0] else None for row in rows], arrow_type)
 
     rows = carried.with_findings(stored(spans, "repeated-spans"))
-    rows = rows.withColumn("cut", cut_out(F.when(F.isnotnull("spans"), data), "spans"))
+    rows = rows.withColumn("cut", cut_out(F.when(F.isnotnull("spans"), data), "spans", "word_spans"))
+    passages = {
+        "passage_spans": F.coalesce("cut.passages", F.array()),
+        "n_passage_words": F.coalesce("cut.words", F.lit(0)),
+    }
     return carried.restore(
         rows,
         {
@@ -87,25 +114,35 @@ def remove_repeats(
             "n_bytes": F.octet_length("text").cast("bigint"),
             "removed_spans": F.coalesce("cut.spans", F.array()),
             "kept_bytes": F.coalesce("cut.kept", data),
+            **(passages if min_words else {}),
         },
     )
 
 
+def _covers(texts: DataFrame, window: _Window, block_bytes: int) -> DataFrame:
+    """Per text, each ``cover``: the first and the exclusive last symbol of repeated windows."""
+    length = window.length
+    slacks = sorted({length * 3 // 4, length // 10, length // 100, 0}, reverse=True)
+    starts = _repeated_starts(texts, window, slacks, block_bytes)
+    return starts.selectExpr(*KEY, f"array(first, stop + {length - 1}) AS cover")
+
+
 def _repeated_starts(
-    texts: DataFrame, length: int, slacks: Sequence[int], block_bytes: int
+    texts: DataFrame, window: _Window, slacks: Sequence[int], block_bytes: int
 ) -> DataFrame:
     """Per text, runs ``first`` to exclusive ``stop`` of the starts of repeated windows."""
     pieces = _map_rows(
         texts,
-        partial(_pieces, length=length, slack=slacks[0]),
+        partial(_pieces, window=window, slack=slacks[0]),
         f"doc_no long, doc_hash long, start int, windows int, anchor long, {_PIECE_DDL},"
         " periodic boolean",
     )
-    pieces = stored(pieces, "pieces")
+    pieces = _with_company(stored(pieces, "pieces"))
     variants = pieces.groupBy("anchor", *_PIECE, "windows", "periodic").agg(
         F.count("*").alias("copies"), *(F.first(name).alias(name) for name in [*KEY, "start"])
     )
-    variants = stored(variants.withColumn("size", F.col("windows") + length - 1), "variants")
+    size = (F.col("windows") + window.length - 1) * window.symbol_bytes
+    variants = stored(variants.withColumn("size", size), "variants")
     # A lone variant has nothing to be compared with, unless it can overlap itself.
     anchors = (
         variants.groupBy("anchor")
@@ -118,9 +155,11 @@ def _repeated_starts(
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("start", "size", "anchor", *_PIECE, "crowded")).alias("cuts"))
     )
+    wanted = stored(wanted, "wanted-excerpts")
+    holders = probably_among(texts, wanted, KEY, wanted.count())
     excerpts = _map_rows(
-        texts.join(wanted, KEY).dropDuplicates(KEY).select("data", "cuts"),
-        _excerpts,
+        holders.join(wanted.hint("merge"), KEY).dropDuplicates(KEY).select("data", "cuts"),
+        partial(_excerpts, window=window),
         f"anchor long, {_PIECE_DDL}, data binary, crowded boolean",
     )
     excerpts = stored(excerpts, "excerpts")
@@ -129,37 +168,54 @@ def _repeated_starts(
     # Few bytes make much work here, so Spark must not merge the tasks by their size.
     found = _map_rows(
         fitting.repartition(shuffle_partitions(fitting), "anchor").sortWithinPartitions("anchor"),
-        partial(_search_blocks, length=length, block_bytes=block_bytes),
+        partial(_search_blocks, window=window, block_bytes=block_bytes),
         f"{_PIECE_DDL}, first int, stop int",
     ).union(variants.where("copies > 1").select(*_PIECE, F.lit(0), "windows"))
     crowded = excerpts.where("crowded").select(*_PIECE, "data").toDF(*KEY, "data")
     if not crowded.isEmpty():
-        found = found.union(_repeated_starts(crowded, length, slacks[1:], block_bytes))
+        spelled = window._replace(spell=bytes)
+        found = found.union(_repeated_starts(crowded, spelled, slacks[1:], block_bytes))
     places = pieces.select(*KEY, "start", *_PIECE)
     return salted_lookup(places, stored(found, "repeats"), _PIECE, [*KEY, "start"]).selectExpr(
         *KEY, "start + first AS first", "start + stop AS stop"
     )
 
 
-def _pieces(texts: Rows, length: int, slack: int) -> Rows:
-    for doc_no, doc_hash, data in texts:
-        for start, windows, anchor in anchored_runs(data, length, slack):
-            piece = data[start : start + windows + length - 1]
+def _with_company(pieces: DataFrame) -> DataFrame:
+    """At least the pieces that can hold a repeat. Most are alone under their anchor, and cannot."""
+    shared = (
+        pieces.groupBy("anchor")
+        .agg(F.expr("count(*) > 1 OR any(periodic) AS is_shared"))
+        .where("is_shared")
+    )
+    shared = stored(shared, "shared-anchors")
+    return probably_among(pieces, shared, ["anchor"], shared.count())
+
+
+def _pieces(texts: Rows, window: _Window, slack: int) -> Rows:
+    length, width, spell = window
+    for doc_no, doc_hash, text in texts:
+        data = spell(text)
+        for start, windows, anchor in anchored_runs(data, length, slack, width):
+            piece = data[start * width : (start + windows + length - 1) * width]
             # If two windows of the piece are equal, the bytes common to all its windows recur.
-            periodic = piece.find(piece[windows - 1 : length], windows) >= 0
+            common = piece[(windows - 1) * width : length * width]
+            periodic = piece.find(common, windows * width) >= 0
             high, low = _halves(xxh3_128_digest(piece))
             yield doc_no, doc_hash, start, windows, anchor, high, low, periodic
 
 
-def _excerpts(texts: Rows) -> Rows:
-    for data, cuts in texts:
+def _excerpts(texts: Rows, window: _Window) -> Rows:
+    for text, cuts in texts:
+        data = window.spell(text)
         for start, size, anchor, high, low, crowded in map(dict.values, cuts):
-            yield anchor, high, low, data[start : start + size], crowded
+            offset = start * window.symbol_bytes
+            yield anchor, high, low, data[offset : offset + size], crowded
 
 
-def _search_blocks(excerpts: Rows, length: int, block_bytes: int) -> Rows:
+def _search_blocks(excerpts: Rows, window: _Window, block_bytes: int) -> Rows:
     for block in _blocks(excerpts, block_bytes):
-        runs = repeated_windows([data for *_, data in block], length)
+        runs = repeated_windows([data for *_, data in block], window.length, window.symbol_bytes)
         for owner, first, stop in zip(*(column.tolist() for column in runs)):
             _, high, low, _ = block[owner]
             yield high, low, first, stop
@@ -179,16 +235,33 @@ def _blocks(excerpts: Rows, block_bytes: int) -> Iterator[list[tuple]]:
         yield block
 
 
-def _cut_out(data: bytes, covers: list[dict]) -> tuple[list[tuple[int, int]], bytes, str]:
-    spans: list[tuple[int, int]] = []
-    for start, end in map(dict.values, covers):
+def _cut_out(data: bytes, covers: Spans, word_covers: Spans) -> tuple:
+    spans, runs = _merged(covers), _merged(word_covers)
+    words = word_borders(data) if runs else None
+    passages = [(int(words[start, 0]), int(words[end - 1, 1])) for start, end in runs]
+    clean = _between(data, _merged(spans + passages))
+    return (
+        spans,
+        b"".join(_between(data, spans)),
+        passages,
+        sum(end - start for start, end in runs),
+        "".join(part.decode(errors="ignore") for part in clean),
+    )
+
+
+def _merged(covers: Spans) -> Spans:
+    spans: Spans = []
+    for start, end in sorted(covers):
         if spans and start <= spans[-1][1]:
             spans[-1] = spans[-1][0], max(end, spans[-1][1])
         else:
             spans.append((start, end))
+    return spans
+
+
+def _between(data: bytes, spans: Spans) -> list[bytes]:
     borders = [0, *(border for span in spans for border in span), len(data)]
-    kept = [data[start:end] for start, end in zip(borders[::2], borders[1::2])]
-    return spans, b"".join(kept), "".join(part.decode(errors="ignore") for part in kept)
+    return [data[start:end] for start, end in zip(borders[::2], borders[1::2])]
 
 
 def _map_rows(frame: DataFrame, function: Callable[[Rows], Rows], ddl: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
@@ -32,6 +33,22 @@ def window_by_window(texts: list, length: int) -> dict:
     return results
 
 
+def word_by_word(texts: list, length: int) -> dict:
+    """Per text the byte spans of its runs of repeated words, and the number of these words."""
+    found = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    words = [tuple(match.group() for match in own) for own in found]
+    windows = [[own[n : n + length] for n in range(len(own) - length + 1)] for own in words]
+    counts = Counter(window for own in windows for window in own)
+    results = {}
+    for doc_id, (matches, own) in enumerate(zip(found, windows)):
+        starts = (start for start, window in enumerate(own) if counts[window] > 1)
+        covered = {place for start in starts for place in range(start, start + length)}
+        runs = [list(run) for hit, run in groupby(range(len(matches)), covered.__contains__) if hit]
+        spans = [(matches[run[0]].start(), matches[run[-1]].end()) for run in runs]
+        results[doc_id] = spans, len(covered)
+    return results
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([0, 1, 256]), min_size=1, max_size=60), st.integers(1, 20))
 def test_common_prefixes_are_exact_up_to_the_bound(symbols, bound):
@@ -66,6 +83,29 @@ def test_equals_counting_every_window(spark, length, block_bytes):
     assert by_id(result, "kept_bytes", "size(removed_spans)") == window_by_window(texts, length)
 
 
+@pytest.mark.parametrize("words, block_bytes", [(1, 1 << 18), (20, 400)])
+def test_passages_equal_counting_every_run_of_words(spark, words, block_bytes):
+    rng = random.Random(words)
+    passage, base = prose(rng, 25), prose(rng, 150)
+    texts = [f"{prose(rng, 9)} {passage[n % 9 :]} {prose(rng, 9)}" for n in range(40)]
+    texts += [with_typos(rng, base, 4) for _ in range(10)]
+    texts += [passage.replace(" ", "\r\n"), "zo " * (words + 1), "yo " * words, *ODD_TEXTS]
+    texts += [" ".join(map(str, [*range(70_000), *range(65_520, 65_560)]))]
+    result = remove_repeats(numbered(spark, texts), 10**6, block_bytes, min_words=words)
+    assert by_id(result, "passage_spans", "n_passage_words") == word_by_word(texts, words)
+
+
+def test_passages_leave_the_text_but_not_the_kept_bytes(spark):
+    texts = ["x a b c y 0123456789!", "z a\tb  c w ?0123456789", "a b", None]
+    result = remove_repeats(numbered(spark, texts), 10, min_words=3)
+    assert by_id(result, "text", "kept_bytes") == {
+        0: ("x  y !", b"x a b c y !"),
+        1: ("z  w ?", b"z a\tb  c w ?"),
+        2: ("a b", b"a b"),
+        3: ("", b""),
+    }
+
+
 def test_on_the_sample_corpus(spark, data_dir):
     texts = list(read_texts(data_dir / "sf0.001").values())
     result = remove_repeats(numbered(spark, texts))
@@ -89,7 +129,10 @@ def test_the_query_reports_what_each_document_loses(spark, data_dir):
     texts = read_texts(data_dir / "sf0.001")
     result = deduplicated_passages(spark, str(data_dir / "sf0.001"))
     found, plain = by_id(result, *result.columns[1:]), window_by_window(texts.values(), 400)
-    for (doc_id, text), (kept, spans) in zip(texts.items(), plain.values()):
+    passages = word_by_word(texts.values(), 51)
+    for place, (doc_id, text) in enumerate(texts.items()):
+        (kept, spans), (_, words) = plain[place], passages[place]
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
-        assert found[doc_id][:5] == (size, size - len(kept), spans, digest, spans > 0)
-        assert (found[doc_id][5] == text) == (spans == 0)
+        assert found[doc_id][:4] == (size, size - len(kept), spans, digest)
+        assert found[doc_id][4:6] == (spans + words > 0, words)
+        assert (found[doc_id][6] == text) == (spans + words == 0)
