@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.money import Share, share_overflows
 from ledgerfold.functions.wide import WIDE, checked_sum, wide_sum
 from ledgerfold.keys import BOOK, CELL, CELL_MONEY
+from ledgerfold.operators import reconciliation
 from ledgerfold.operators.allocation import IS_REVENUE_POSTING
 from ledgerfold.operators.books import open_books
 from ledgerfold.operators.failures import Reason
 from ledgerfold.operators.proration import ADJUSTMENT_REGION
-from ledgerfold.operators.reconciliation import reconcile
 from ledgerfold.runtime import scratch_table
 
 _CODE = [*BOOK, "revenue_code_id"]
@@ -71,12 +71,34 @@ def paged_books(balanced: DataFrame, share: Share) -> DataFrame:
         cells.where("NOT is_default").selectExpr(*BOOK, f"array({_WHOLE_CELL}) AS cells"),
         turns.where("shares IS NOT NULL OR skipped IS NOT NULL").select(*BOOK, "shares", "skipped"),
     ]
-    pages = _first_pages(heads, cells, failed)
+    pages = _reconciled_heads(heads, cells, failed)
     for more in overleaf:
         pages = pages.unionByName(more.selectExpr("*", "true AS overleaf"), True)
     return pages.withColumns({name: F.coalesce(name, F.array()) for name in _ARRAYS})
 
 
+def as_pages(books: DataFrame) -> DataFrame:
+    """Reconciled books of one row each, as first pages with nothing overleaf."""
+    return books.withColumn("overleaf", F.expr("boolean(NULL)"))
+
+
+def first_pages(pages: DataFrame) -> DataFrame:
+    """One row per book: that with its totals and failures."""
+    return pages.where("overleaf IS NULL")
+
+
+def successful(pages: DataFrame) -> DataFrame:
+    """All pages of the books without any failure."""
+    return pages.join(reconciliation.successful(first_pages(pages)), list(BOOK), "left_semi")
+
+
+def results(pages: DataFrame) -> DataFrame:
+    """Status and totals of each book, with the cells of all its pages counted."""
+    totals = reconciliation.results(first_pages(pages))
+    counts = pages.groupBy(*BOOK).agg(F.expr("sum(size(cells)) AS cell_count"))
+    return totals.drop("cell_count").join(counts, list(BOOK)).select(*totals.columns)
+
+
 def _queued_cells(postings: DataFrame, discounts: DataFrame) -> DataFrame:
     """Every cell with its ``queue``, also the one that the adjustment discount will open."""
     sound = discounts.where("adjustment.fault IS NULL")
@@ -181,7 +203,7 @@ def _due_turns(waiting: DataFrame) -> DataFrame:
     )
 
 
-def _first_pages(heads: DataFrame, cells: DataFrame, failed: DataFrame) -> DataFrame:
+def _reconciled_heads(heads: DataFrame, cells: DataFrame, failed: DataFrame) -> DataFrame:
     others = wide_sum("if(is_default, 0, post_general_mny)")
     totals = cells.groupBy(*BOOK).agg(
         F.expr(f"collect_list({_WHOLE_CELL}) FILTER (WHERE is_default) AS cells"),
@@ -197,4 +219,5 @@ def _first_pages(heads: DataFrame, cells: DataFrame, failed: DataFrame) -> DataF
     }
     pages = heads.join(totals, list(BOOK), "left").join(failures, list(BOOK), "left")
     pages = pages.withColumns({name: F.expr(value) for name, value in filled.items()})
-    return reconcile(pages, carried="carried_mny").drop("carried_mny", "discount_failures")
+    reconciled = reconciliation.reconcile(pages, carried="carried_mny")
+    return reconciled.drop("carried_mny", "discount_failures")

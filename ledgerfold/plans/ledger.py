@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import booked_share, exact_share
 from ledgerfold.keys import BILL, BOOK
-from ledgerfold.operators import allocation, invoices, lines, revenue
+from ledgerfold.operators import allocation, invoices, lines, revenue, widths
 from ledgerfold.operators.bloom import probably_among
 from ledgerfold.operators.books import open_books
-from ledgerfold.operators.paged_books import paged_books
+from ledgerfold.operators.paged_books import as_pages, paged_books
 from ledgerfold.operators.proration import prorate
 from ledgerfold.operators.ratios import with_weights
 from ledgerfold.operators.reconciliation import reconcile
@@ -35,6 +35,9 @@ from ledgerfold.sources.tables import BillingTables
 #: So many bills take about 100 MB in a task's hash table.
 BILLS_PER_HASH_TABLE = 500_000
 
+#: A book stays in one row if it cannot have more entries than this, which take about 25 MB.
+ENTRIES_PER_ROW = 250_000
+
 
 class LedgerPlan:
     """The stages of the ledger over one set of tables. Each stage takes the one before it::
@@ -145,6 +148,30 @@ class LedgerPlan:
         """The same books over several rows each, for configurations too wide for one."""
         return paged_books(allocation.with_balances(self.postings(slices)), self.share)
 
+    def book_widths(self, slices: DataFrame) -> DataFrame:
+        """The most entries that each extraction's book can have, and whether it ``is_paged``."""
+        lookups = self.lookups
+        mapped = revenue.with_sales_region(slices, lookups.sales_regions)
+        measured = widths.book_widths(
+            mapped, lookups.policies, lookups.discount_links, lookups.company_regions
+        )
+        return measured.withColumn("is_paged", F.col("most_entries") > ENTRIES_PER_ROW)
+
+    def fitted_books(self, slices: DataFrame) -> DataFrame:
+        """Pages of books: a single one where a book is sure to fit a row, else as many as it needs.
+
+        Extractions are measured only if the configuration allows a book that wide at all.
+        """
+        if self.lookups.widest_book <= ENTRIES_PER_ROW:
+            return as_pages(self.books(slices))
+        slices = scratch_table(slices, "slices")
+        wide = scratch_table(self.book_widths(slices).where("is_paged").select(*BOOK), "wide-books")
+        whole = as_pages(self.books(slices.join(wide, list(BOOK), "left_anti")))
+        if wide.isEmpty():
+            return whole
+        paged = self.paged_books(slices.join(wide, list(BOOK), "left_semi"))
+        return whole.unionByName(paged, allowMissingColumns=True)
+
     def source_postings(self) -> DataFrame:
         return self.postings(self.slices(self.source_bills()))
 

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.operators import configuration
+from ledgerfold.operators import configuration, widths
 from ledgerfold.settings import RunSettings
 from ledgerfold.sources.tables import BillingTables
 
@@ -65,6 +65,14 @@ class Lookups:
             "invoicingcompany", lambda _: self.company_defaults().withColumn("adjustment", pair)
         )
 
+    @cached_property
+    def widest_book(self) -> int:
+        """The most entries that any extraction's book can have under this configuration."""
+        names = ("revenuecode", "discount_rules", "region_map", "company_regions")
+        items = widths.configured_items(*(self._tables[name] for name in names))
+        are_small = all(map(self._tables.is_small, names))
+        return widths.widest_possible(items.coalesce(1) if are_small else items)
+
     def revenue_codes_among(self, codes: DataFrame) -> DataFrame:
         """The revenue codes that occur in ``codes``."""
         return self._from("revenuecode", lambda rows: rows.join(codes, "revenue_code_id", "semi"))

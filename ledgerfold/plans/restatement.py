@@ -1,5 +1,6 @@
 """Correcting entries: how each cell of the ledger moves when a rule changes."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -19,28 +20,29 @@ def from_bill_classes(plan: LedgerPlan, old_classes: BillClasses) -> DataFrame:
     """
     documents = plan.source_documents()
     old, new = plan.bills(documents, F.lit("old"), old_classes), plan.bills(documents, F.lit("new"))
-    return _changes(ledger(plan.books(plan.slices(old.unionByName(new)))))
+    return cell_changes(ledger(plan.fitted_books(plan.slices(old.unionByName(new)))))
 
 
 def to_exact_shares(plan: LedgerPlan) -> DataFrame:
     """From the plan's ledger to the one that exact arithmetic gives, on the same revenue."""
     exact = LedgerPlan(plan.tables, replace(plan.settings, exact_shares=True))
     slices = checkpoint(plan.slices(plan.source_bills()))
-    old = ledger(plan.books(slices)).withColumn("scope", F.lit("old"))
-    new = ledger(exact.books(slices)).withColumn("scope", F.lit("new"))
-    return _changes(old.unionByName(new))
+    old = ledger(plan.fitted_books(slices)).withColumn("scope", F.lit("old"))
+    new = ledger(exact.fitted_books(slices)).withColumn("scope", F.lit("new"))
+    return cell_changes(old.unionByName(new))
 
 
-def _changes(cells: DataFrame) -> DataFrame:
+def cell_changes(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The cells whose net revenue differs between the scopes 'old' and 'new'."""
     return (
-        cells.groupBy(*EXTRACTION, *CELL)
+        cells.groupBy(*per, *EXTRACTION, *CELL)
         .agg(
             F.expr("sum(if(scope = 'old', post_general_mny, NULL)) AS old_mny"),
             F.expr("sum(if(scope = 'new', post_general_mny, NULL)) AS new_mny"),
         )
         .where("old_mny IS DISTINCT FROM new_mny")
         .selectExpr(
+            *per,
             *EXTRACTION,
             *CELL,
             """CASE WHEN old_mny IS NULL THEN 'ADDED'

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerfold.keys import EXTRACTION
 from ledgerfold.operators import books, invoice_changes, invoices, journal, reconciliation, register
 from ledgerfold.operators.failures import Reason
+from ledgerfold.operators.paged_books import first_pages
 from ledgerfold.operators.warning_log import warning_log
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.plans.line_scan import LineScan
@@ -215,7 +216,7 @@ class RunSteps:
                array(struct(bigint(NULL) AS revenue_code_id, '{Reason.UNKNOWN_COMPANY}' AS reason)),
                failures)""")
         plan, lines, group = self._plan, self._lines, F.lit(self._run.group).cast("bigint")
-        closed = (plan.paged_books if self._paged else plan.books)(lines.slices())
+        closed = (plan.paged_books if self._paged else plan.fitted_books)(lines.slices())
         # Books are few but wide. The hint keeps Spark from broadcasting them.
         numbered = checkpoint(
             self.worklist()
@@ -224,7 +225,7 @@ class RunSteps:
             .withColumn("ext_group_id", group)
             .withColumn("failures", failures)
         )
-        heads = numbered.where("overleaf IS NULL") if self._paged else numbered
+        heads = first_pages(numbered)
         log.info("group %d: %s", self._run.group, lines.totals)
         audit = {
             "audit_revcode": books.entries(numbered, "codes", _STAMP),
@@ -289,8 +290,8 @@ def run_extraction(
 
     Invoices and register come from ``store``, which first takes up the invoices that are new in
     ``tables``. With nothing to extract the run only parks: leftovers keep waiting and no group is
-    invalidated. ``paged`` books the same in more steps, where an extraction's cells and shares are
-    too many for one row.
+    invalidated. An extraction whose cells and shares may be too many for one row is booked over
+    pages, in more steps and to the same result; ``paged`` does that for all.
     """
     with store.writing():
         run = begin_or_resume(tables, store, settings)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.keys import BOOK
-from ledgerfold.operators import invoices, reconciliation
+from ledgerfold.operators import invoices, paged_books, reconciliation
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.runtime import checkpoint, scratch_table
 from ledgerfold.sources.schemas import LEDGER_SCHEMA, TableSchema
@@ -22,7 +22,8 @@ def ledger_table(spark: SparkSession, path: str) -> StoredTable:
 
 def write_ledger(plan: LedgerPlan, table: StoredTable) -> None:
     """Replace the rows of the plan's source group with its ledger as it stands now."""
-    _replace_groups(table, [plan.settings.source_group], plan.source_books())
+    pages = plan.fitted_books(plan.slices(plan.source_bills()))
+    _replace_groups(table, [plan.settings.source_group], pages)
 
 
 def backfill(
@@ -37,12 +38,12 @@ def backfill(
         claimed = plan.tables["inv_summary"].where("ext_group_id > 0")
         groups = [run.ext_group_id for run in claimed.select("ext_group_id").distinct().collect()]
     bills = scratch_table(bills.where(F.col("scope").isin(list(groups))), "bills")
-    slices = plan.slices(bills)
-    closed = checkpoint(plan.books(slices).select(*BOOK, *reconciliation.CLOSING_COLUMNS))
+    pages = plan.fitted_books(plan.slices(bills))
+    closed = checkpoint(pages.select(*BOOK, "overleaf", *reconciliation.CLOSING_COLUMNS))
     _replace_groups(table, groups, closed)
     listed = invoices.extraction_list(bills).select(*BOOK)
     return (
-        listed.join(reconciliation.results(closed), list(BOOK), "left")
+        listed.join(paged_books.results(closed), list(BOOK), "left")
         .fillna({"status": "SUCCESS", "tot_revenue_mny": 0, "cell_count": 0, "allocated_mny": 0})
         .withColumnRenamed("scope", "source_group")
     )

@@ -44,6 +44,12 @@ def extraction_headroom(spark: SparkSession, source: Source) -> DataFrame:
     return revenue.headroom(plan.slices(plan.source_bills())).drop("scope")
 
 
+def extraction_widths(spark: SparkSession, source: Source) -> DataFrame:
+    """The most cells and shares that each extraction can have, and whether a run pages it."""
+    plan = plan_of(spark, source)
+    return plan.book_widths(plan.slices(plan.source_bills())).drop("scope")
+
+
 def revenue_by_account_region(spark: SparkSession, source: Source) -> DataFrame:
     """Each code's revenue by the region of the billed accounts, and that region's sales region."""
     plan = plan_of(spark, source)

@@ -70,7 +70,8 @@ class ProvisionalLedger(StreamJob):
 
         affected = bills.select(*EXTRACTION).distinct()
         slices = self._slices.read(F.expr(_is_among("vat_date", vat_dates)))
-        renewed = ledger(self._plan.books(slices.join(affected, list(EXTRACTION))), EXTRACTION)
+        pages = self._plan.fitted_books(slices.join(affected, list(EXTRACTION)))
+        renewed = ledger(pages, EXTRACTION)
         # A row without a cell stands for the version, so that it counts even if it has none.
         versions = renewed.unionByName(affected, allowMissingColumns=True)
         self._cells.add(versions.withColumn("version", F.lit(self._cells.version())), label)

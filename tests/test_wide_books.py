@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.wide import checked_sum, wide_sum
-from ledgerfold.operators import books, reconciliation, revenue
+from ledgerfold.keys import BOOK
+from ledgerfold.operators import books, paged_books, reconciliation, revenue
 from ledgerfold.operators.warning_log import warning_log
 from ledgerfold.plans.run import run_extraction
 from ledgerfold.queries.revenue import extraction_headroom, extraction_totals
@@ -108,3 +109,49 @@ def test_no_page_grows_with_the_width_of_its_extraction(spark, tmp_path):
     paged = assert_pages_equal_the_fold(billing.plan(spark, tmp_path))
     entries = "size(codes) + size(cells) + size(shares)"
     assert rows_of(paged, f"max({entries})", f"sum({entries})") == [(1, 1503 + 1500 + 3000)]
+
+
+@pytest.mark.parametrize("seed", [2, 3])
+def test_no_book_is_wider_than_foreseen(spark, tmp_path, seed):
+    plan = scrambled_billing(seed=seed, accounts=150).plan(spark, tmp_path)
+    slices = checkpoint(plan.slices(plan.source_bills()))
+    entries = " + ".join(f"size({a})" for a in ("codes", "cells", "offsets", "shares", "skipped"))
+    measured = plan.books(slices).join(plan.book_widths(slices), list(BOOK))
+    sizes = rows_of(measured, entries, "most_entries")
+    assert sizes and all(actual <= most <= plan.lookups.widest_book for actual, most in sizes)
+
+
+def wide_and_narrow() -> Billing:
+    """Days 1 and 2 bill thirty codes, of which the second also one that fails. Day 3 bills two."""
+    charges, billing = range(100, 130), Billing.configured()
+    for code in charges:
+        billing.code(code, 4, "RE")
+    billing.code(70, 5, "DS", charges=charges).code(71, 1, "DG")
+    many = dict.fromkeys(charges, 1000) | {70: -3000}
+    return billing.bill(1, many).bill(2, many | {71: -10}).bill(3, {100: 500, 70: -50})
+
+
+def test_only_the_books_that_may_not_fit_are_paged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerfold.plans.ledger.ENTRIES_PER_ROW", 20)
+    plan = wide_and_narrow().plan(spark, tmp_path)
+    slices = checkpoint(plan.slices(plan.source_bills()))
+    folded, pages = checkpoint(plan.books(slices)), checkpoint(plan.fitted_books(slices))
+    is_paged = pages.groupBy("vat_date").agg(F.count("*") > 1)
+    assert rows_of(is_paged) == [(day(1), True), (day(2), True), (day(3), False)]
+    for name, read in READINGS.items():
+        assert rows_of(read(pages)) == rows_of(read(folded)), name
+    assert rows_of(paged_books.results(pages)) == rows_of(reconciliation.results(folded))
+    for_accounting = rows_of(reconciliation.ledger(paged_books.successful(pages)))
+    assert for_accounting == rows_of(reconciliation.ledger(reconciliation.successful(folded)))
+    assert len(for_accounting) == 31
+
+
+def test_a_run_pages_its_wide_extractions_by_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerfold.plans.ledger.ENTRIES_PER_ROW", 20)
+    tables = wide_and_narrow().tables(spark, tmp_path / "tables")
+    report = run_extraction(tables, FolderStore(spark, str(tmp_path / "store"), tables), SETTINGS)
+    assert rows_of(report.extractions(), "vat_date", "status", "cell_count", "allocated_mny") == [
+        (day(1), "SUCCESS", 30, 27_000),
+        (day(2), "FAILED", 30, 27_000),
+        (day(3), "SUCCESS", 1, 450),
+    ]
