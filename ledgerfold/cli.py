@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerfold import __version__
+from ledgerfold.plans.corrections import book_corrections, pending_corrections
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.plans.run import (
     Pause,
@@ -103,6 +104,16 @@ def _resume(args: argparse.Namespace) -> int:
         return _close(resume_extraction(tables, store, args.pause_after, args.paged))
 
 
+def _correct(args: argparse.Namespace) -> int:
+    tables, store = _open_for_run(args)
+    if not isinstance(store, FolderStore):
+        raise argparse.ArgumentError(None, "a billing database keeps no record of edits")
+    if args.preview:
+        return _deliver(pending_corrections(tables, store, args.run_date), args.to)
+    with store.writing(args.take_over):
+        return max(map(_close, book_corrections(tables, store, args.run_date)), default=0)
+
+
 def _close(report: RunReport) -> int:
     report.summary().orderBy("invoicing_co_id", "status").show(1000)
     report.line_control().show()
@@ -228,9 +239,11 @@ def _parser() -> argparse.ArgumentParser:
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--take-over", action="store_true", help="the last writer is dead")
 
-    pausing = argparse.ArgumentParser(add_help=False, parents=[storage, writing])
-    pausing.add_argument("--archive", help="take the bill lines from this archive")
-    pausing.add_argument("--paged", action="store_true", help="for very wide configurations")
+    booking = argparse.ArgumentParser(add_help=False, parents=[storage, writing])
+    booking.add_argument("--archive", help="take the bill lines from this archive")
+
+    pausing = argparse.ArgumentParser(add_help=False, parents=[booking])
+    pausing.add_argument("--paged", action="store_true", help="page all books, not just wide ones")
     pausing.add_argument("--pause-after", type=Pause, metavar="{registering,booking}")
 
     starting = argparse.ArgumentParser(add_help=False, parents=[pausing])
@@ -281,6 +294,13 @@ def _parser() -> argparse.ArgumentParser:
     kept_in.add_argument("--database", type=_json_file)
     report.set_defaults(action=_report)
 
+    correct = commands.add_parser(
+        "correct", parents=[booking, output], help="rerun the groups whose invoices have changed"
+    )
+    correct.add_argument("--run-date", type=date.fromisoformat, required=True)
+    correct.add_argument("--preview", action="store_true", help="show the cells that would change")
+    correct.set_defaults(action=_correct)
+
     close = commands.add_parser("close", parents=[output], help="close an accounting period")
     close.add_argument("last_day", type=date.fromisoformat)
     close.add_argument("--store", required=True)

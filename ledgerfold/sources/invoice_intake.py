@@ -12,7 +12,7 @@ change is found once, and a row that returns is not stored twice.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -121,12 +121,12 @@ class InvoiceIntake:
             return None
         return invoice_changes.changed_versions(self._changes.read([run_number]))
 
-    def standing(self, group: int) -> DataFrame:
-        """A claimed group's documents, less those that the source has replaced or withdrawn."""
-        rows = self.documents.read([group]).select(*DOCUMENT.columns)
+    def standing(self, groups: Sequence[int]) -> DataFrame:
+        """The documents of claimed groups, less those that the source has replaced or withdrawn."""
+        rows = self.documents.read(groups).select(*DOCUMENT.columns)
         if not self._changes.folders():
             return rows
-        return rows.exceptAll(self._gone().where(F.col("ext_group_id") == group))
+        return rows.exceptAll(self._gone().where(F.col("ext_group_id").isin(list(groups))))
 
     def _compared(self, source: DataFrame, shares: int) -> DataFrame | None:
         now, before = _digests_of(source, shares), self._known_digests(shares)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
@@ -204,9 +204,13 @@ class FolderStore:
     def documents_for(self, run: Run) -> DataFrame:
         """A rerun books its group as the source last showed it: edits count, and withdrawals."""
         if run.settings.mode is Mode.ERROR and self._documents.exists():
-            return self._intake.standing(run.settings.source_group)
+            return self.standing_documents([run.settings.source_group])
         return self.documents()
 
+    def standing_documents(self, groups: Sequence[int]) -> DataFrame:
+        """The documents of claimed groups as the source last showed them."""
+        return self._intake.standing(groups)
+
     def current_tables(self, group: int = WAITING_GROUP) -> BillingTables:
         """The tables as the next run of a group would see them. Nothing is stored."""
         new = invoice_changes.rows_to_store(self.source_differences(self._origin["inv_summary"]))
@@ -214,7 +218,7 @@ class FolderStore:
         documents = documents.union(new.select(*DOCUMENT.columns))
         if group != WAITING_GROUP and self._documents.exists():
             others = documents.where(~F.col("ext_group_id").eqNullSafe(group))
-            documents = others.union(self._intake.standing(group))
+            documents = others.union(self.standing_documents([group]))
         return self._origin.replace(
             inv_summary=documents,
             audit_rev_ext=self.register().select(*SOURCE_SCHEMAS["audit_rev_ext"].columns),
