@@ -8,7 +8,6 @@ bound equals the best distance so far is still searched, since it may hold a tie
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from math import isqrt
 
 import numpy as np
@@ -22,22 +21,8 @@ _ENTRIES_AT_ONCE = 1 << 20
 _FAR = 1 << 62
 _NOT_QUEUED = _FAR + 1
 
-
-@dataclass(frozen=True)
-class _Shell:
-    """The points under ``node`` are from ``inner`` to ``outer`` away from the vantage point."""
-
-    node: int
-    inner: int
-    outer: int
-
-
-@dataclass(frozen=True)
-class _Node:
-    """A leaf's points, or a vantage point and the shells around it."""
-
-    points: list[int]
-    shells: list[_Shell]
+#: Fills the unused places among a node's points and shells.
+_NONE = -1
 
 
 def whole_numbers(values: np.ndarray) -> np.ndarray:
@@ -48,64 +33,107 @@ def whole_numbers(values: np.ndarray) -> np.ndarray:
 
 
 class VantageTree:
-    """A tree over one or more ``points`` from :func:`whole_numbers`, numbered by their rows."""
+    """A tree over one or more ``points`` from :func:`whole_numbers`, numbered by their rows.
+
+    A node has a leaf's points, or a vantage point and up to two shells: a child with the least and
+    greatest distance of its points. Nodes lie in arrays, so that one step serves all vectors,
+    wherever each is in the tree.
+    """
 
     def __init__(self, points: np.ndarray, leaf_size: int = LEAF_SIZE) -> None:
         self._points = points
         self._leaf_size = leaf_size
-        self._nodes: list[_Node] = []
-        self._root = self._grow(np.arange(len(points)))
+        nodes: list[tuple[list, list]] = []
+        self._root = self._grow(np.arange(len(points)), nodes)
+        members, shells = zip(*nodes)
+        self._members = np.array(members).T
+        children, self._inner, self._outer = np.array(shells, points.dtype).T
+        self._children = children.astype(np.intp)
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each vector, the least number of its nearest points and their squared distance."""
         vectors = vectors.astype(np.result_type(vectors, self._points), copy=False)
-        blocks = 1 + len(vectors) * len(self._nodes) // _ENTRIES_AT_ONCE
+        blocks = 1 + len(vectors) * (self._root + 1) // _ENTRIES_AT_ONCE
         numbers, distances = zip(*map(self._search, np.array_split(vectors, blocks)))
         return np.concatenate(numbers), np.concatenate(distances)
 
-    def _grow(self, numbers: np.ndarray) -> int:
-        shells = []
+    def _grow(self, numbers: np.ndarray, nodes: list[tuple[list, list]]) -> int:
+        """Add the nodes of a subtree, its root last, and return the number of that."""
+        shells = [(_NONE, 0, 0)] * 2
         if len(numbers) > self._leaf_size:
             # A point on the rim parts the others better than one in their middle.
             vantage = numbers[_squared(self._points[numbers], self._points[numbers[0]]).argmax()]
             others = numbers[numbers != vantage]
             roots = _roots(_squared(self._points[others], self._points[vantage]))
-            for half in filter(len, np.array_split(np.argsort(roots, kind="stable"), 2)):
+            halves = filter(len, np.array_split(np.argsort(roots, kind="stable"), 2))
+            for side, half in enumerate(halves):
                 inner, outer = int(roots[half[0]]), int(roots[half[-1]]) + 1
-                shells.append(_Shell(self._grow(others[half]), inner, outer))
+                shells[side] = self._grow(others[half], nodes), inner, outer
             numbers = np.array([vantage])
-        self._nodes.append(_Node(numbers.tolist(), shells))
-        return len(self._nodes) - 1
+        nodes.append((numbers.tolist() + [_NONE] * (self._leaf_size - len(numbers)), shells))
+        return len(nodes) - 1
 
     def _search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every vector has its own queue of bounds. In each step, all visit their best node."""
-        queues = np.full((len(vectors), len(self._nodes)), _NOT_QUEUED)
-        queues[:, self._root] = 0
-        best = np.full(len(vectors), -1)
+        best = np.full(len(vectors), _NONE)
         least = np.zeros(len(vectors), vectors.dtype)
-        searching = np.arange(len(vectors))
+
+        def meet(rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+            distance = _squared(vectors[rows], self._points[numbers])
+            wins_tie = (distance == least[rows]) & (numbers < best[rows])
+            wins = (best[rows] == _NONE) | (distance < least[rows]) | wins_tie
+            best[rows[wins]], least[rows[wins]] = numbers[wins], distance[wins]
+            return distance
+
+        searching, queues = np.arange(len(vectors)), _Queues(len(vectors), self._root + 1)
+        queues.push(searching, self._root, 0)
         while len(searching):
-            visits = queues[searching].argmin(axis=1)
-            for visited in np.unique(visits):
-                rows, node = searching[visits == visited], self._nodes[visited]
-                for number in node.points:
-                    distance = _squared(vectors[rows], self._points[number])
-                    wins_tie = (distance == least[rows]) & (number < best[rows])
-                    wins = (best[rows] < 0) | (distance < least[rows]) | wins_tie
-                    best[rows[wins]], least[rows[wins]] = number, distance[wins]
-                for shell in node.shells:
-                    root = _roots(distance)
-                    gap = np.maximum(shell.inner - root - 1, root - shell.outer)
-                    queues[rows, shell.node] = np.clip(gap, queues[rows, visited], _FAR)
-                queues[rows, visited] = _NOT_QUEUED
+            visits, bounds = queues.pop(searching)
+            first, *further = self._members[:, visits]
+            root = _roots(meet(searching, first))
+            for numbers in further:
+                meet(searching[numbers != _NONE], numbers[numbers != _NONE])
+            gaps = np.maximum(self._inner[:, visits] - root - 1, root - self._outer[:, visits])
+            for child, bound in zip(self._children[:, visits], np.clip(gaps, bounds, _FAR)):
+                exists = child != _NONE
+                queues.push(searching[exists], child[exists], bound[exists])
             radius = np.minimum(_roots(least[searching]), _FAR)
-            searching = searching[queues[searching].min(axis=1) <= radius]
+            searching = searching[queues.least_bound(searching) <= radius]
         return best, least
 
 
-def _squared(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
-    differences = vectors - point
-    return (differences * differences).sum(axis=1)
+class _Queues:
+    """A priority queue of nodes for each row, in which a node can be once.
+
+    The bounds lie in a square, and the least of each line is kept beside it. Taking the best node
+    therefore reads a square root of the nodes, not all.
+    """
+
+    def __init__(self, rows: int, nodes: int) -> None:
+        self._side = isqrt(nodes - 1) + 1
+        self._bounds = np.full((rows, self._side, self._side), _NOT_QUEUED)
+        self._least = np.full((rows, self._side), _NOT_QUEUED)
+
+    def push(self, rows: np.ndarray, nodes: np.ndarray | int, bounds: np.ndarray | int) -> None:
+        line, place = np.divmod(nodes, self._side)
+        self._bounds[rows, line, place] = bounds
+        self._least[rows, line] = np.minimum(self._least[rows, line], bounds)
+
+    def pop(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take out each row's node of least bound, with that bound."""
+        line = self._least[rows].argmin(axis=1)
+        place, bounds = self._bounds[rows, line].argmin(axis=1), self._least[rows, line]
+        self._bounds[rows, line, place] = _NOT_QUEUED
+        self._least[rows, line] = self._bounds[rows, line].min(axis=1)
+        return line * self._side + place, bounds
+
+    def least_bound(self, rows: np.ndarray) -> np.ndarray:
+        return self._least[rows].min(axis=1)
+
+
+def _squared(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
+    differences = vectors - points
+    return np.einsum("ij,ij->i", differences, differences)
 
 
 def _roots(squares: np.ndarray) -> np.ndarray:

@@ -112,3 +112,13 @@ def test_other_columns_pass_through_however_the_rows_lie(spark):
 def test_centroids_too_large_to_broadcast_are_refused():
     with pytest.raises(ValueError, match="broadcast"):
         Clustering(clusters=100_000, dimensions=1024)
+
+
+@pytest.mark.parametrize("leaf_size", [1, 2, 5])
+def test_a_tree_of_many_points_with_many_ties_equals_trying_all(leaf_size):
+    rng = np.random.default_rng(leaf_size)
+    points, vectors = rng.integers(-3, 4, (1500, 4)), rng.integers(-5, 6, (1200, 4))
+    distances = np.array([((points - vector) ** 2).sum(axis=1) for vector in vectors])
+    numbers, least = VantageTree(points, leaf_size).nearest(vectors)
+    assert numbers.tolist() == distances.argmin(axis=1).tolist()
+    assert least.tolist() == distances.min(axis=1).tolist()
