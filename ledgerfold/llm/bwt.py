@@ -76,31 +76,59 @@ def bounded_common_prefixes(bwt: np.ndarray, bound: int) -> np.ndarray:
     strings of one length are extended backwards by each symbol that precedes them, and an interval
     that ends at a border not seen before gives this border that length. Only those go on.
     """
-    size = len(bwt)
-    by_symbol = np.argsort(bwt, kind="stable")
-    stepped_back = np.empty(size, np.intp)
-    stepped_back[by_symbol] = np.arange(size)
-    # The nearest rows above and below that hold the same symbol.
-    same = bwt[by_symbol[1:]] == bwt[by_symbol[:-1]]
-    upper, lower = by_symbol[:-1][same], by_symbol[1:][same]
-    above, below = np.full(size, -1, np.int32), np.full(size, size, np.int32)
-    above[lower], below[upper] = upper, lower
-
+    size, transform = len(bwt), _Transform(bwt)
     common = np.full(size + 1, bound, np.int32)
     common[[0, size]] = 0
     lows, highs = np.array([0]), np.array([size])
     for length in range(bound):
         if not len(lows):
             break
-        widths = highs - lows
-        through = np.cumsum(widths)
-        rows = np.arange(through[-1]) + np.repeat(highs - through, widths)
-        first_of_symbol = rows.compress(above.take(rows) < np.repeat(lows, widths))
-        last_of_symbol = rows.compress(below.take(rows) >= np.repeat(highs, widths))
-        # The new intervals are disjoint, so sorting pairs their two ends.
-        lows = np.sort(stepped_back.take(first_of_symbol))
-        highs = np.sort(stepped_back.take(last_of_symbol)) + 1
-        unseen = common.take(highs) == bound
-        lows, highs = lows.compress(unseen), highs.compress(unseen)
+        lows, highs = transform.extended(lows, highs)
+        unseen = np.flatnonzero(common.take(highs) == bound)
+        lows, highs = lows.take(unseen), highs.take(unseen)
         common[highs] = length
     return common
+
+
+class _Transform:
+    """A Burrows-Wheeler transform as its runs of one symbol. Repeats make these long."""
+
+    def __init__(self, bwt: np.ndarray) -> None:
+        self._stepped_back = np.empty(len(bwt), np.intp)
+        self._stepped_back[np.argsort(bwt, kind="stable")] = np.arange(len(bwt))
+        begins_run = np.concatenate([[True], bwt[1:] != bwt[:-1], [True]])
+        self._run_of, self._starts = np.cumsum(begins_run) - 1, np.flatnonzero(begins_run)
+        # The nearest runs above and below that hold the same symbol.
+        symbols = bwt.take(self._starts[:-1])
+        by_symbol = np.argsort(symbols, kind="stable")
+        same = symbols[by_symbol[1:]] == symbols[by_symbol[:-1]]
+        upper, lower = by_symbol[:-1][same], by_symbol[1:][same]
+        self._above, self._below = np.full(len(symbols), -1), np.full(len(symbols), len(symbols))
+        self._above[lower], self._below[upper] = upper, lower
+
+    def extended(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The intervals that disjoint ones give with each of the symbols that precede them."""
+        in_one_run = self._run_of.take(lows) == self._run_of.take(highs - 1)
+        plain, mixed = np.flatnonzero(in_one_run), np.flatnonzero(~in_one_run)
+        outer_rows = self._outer_rows(lows.take(mixed), highs.take(mixed))
+        step = self._stepped_back.take
+        # The new intervals are disjoint, so sorting pairs their two ends.
+        firsts, lasts = (
+            np.concatenate([step(ends.take(plain)), np.sort(step(rows))])
+            for ends, rows in zip((lows, highs - 1), outer_rows)
+        )
+        return firsts, lasts + 1
+
+    def _outer_rows(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows where a symbol is first in one of the intervals, and those where it is last."""
+        first, last = self._run_of.take(lows), self._run_of.take(highs - 1)
+        counts = last + 1 - first
+        interval = np.repeat(np.arange(len(lows)), counts)
+        runs = np.arange(len(interval)) + (last + 1 - np.cumsum(counts)).take(interval)
+        opening = np.flatnonzero(self._above.take(runs) < first.take(interval))
+        closing = np.flatnonzero(self._below.take(runs) > last.take(interval))
+        starts, stops = self._starts.take(runs[opening]), self._starts.take(runs[closing] + 1)
+        return (
+            np.maximum(starts, lows.take(interval[opening])),
+            np.minimum(stops, highs.take(interval[closing])) - 1,
+        )

@@ -102,7 +102,8 @@ def remove_repeats(
         return pa.array([_cut_out(*row) if row[0] else None for row in rows], arrow_type)
 
     rows = carried.with_findings(stored(spans, "repeated-spans"))
-    rows = rows.withColumn("cut", cut_out(F.when(F.isnotnull("spans"), data), "spans", "word_spans"))
+    to_cut = F.when(F.isnotnull("spans"), data)
+    rows = rows.withColumn("cut", cut_out(to_cut, "spans", "word_spans"))
     passages = {
         "passage_spans": F.coalesce("cut.passages", F.array()),
         "n_passage_words": F.coalesce("cut.words", F.lit(0)),

@@ -6,7 +6,7 @@ Words are the runs between ASCII white space. A word's symbol is its 64-bit hash
 from __future__ import annotations
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 SYMBOL_BYTES = 8
 
@@ -14,8 +14,7 @@ _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
 def word_symbols(data: bytes) -> bytes:
-    words = data.split()
-    return np.fromiter(map(xxh3_64_intdigest, words), "<u8", len(words)).tobytes()
+    return b"".join(map(xxh3_64_digest, data.split()))
 
 
 def word_borders(data: bytes) -> np.ndarray:
