@@ -7,6 +7,7 @@ from ledgerfold.functions.money import truncated_share
 from ledgerfold.keys import BILL, COMPANY_CODE
 from ledgerfold.operators.components import connected_components
 from ledgerfold.plans.ledger import LedgerPlan
+from ledgerfold.runtime import scratch_table
 
 
 def rule_families(plan: LedgerPlan) -> DataFrame:
@@ -34,31 +35,34 @@ def attribute_within_bills(plan: LedgerPlan) -> DataFrame:
 
     Shares are exact and cut toward zero; what is left goes to the largest charge, so a discount's
     rows add up to it. One without any such charge keeps its amount in a row with no charge code.
+
+    The rows are worked out at once, in tasks of a bounded size, and read from the shared folder.
     """
     bill = ("invoicing_co_id", *BILL)
-    # One entry per revenue code, however many lines the bill has.
+    links = plan.lookups.discount_links
+    # One entry per revenue code, however many lines the bill has. They sort largest first.
     charges = F.expr("""
         collect_list(CASE WHEN code_mny > 0
-                     THEN struct(revenue_code_id AS charge_code_id, code_mny AS charge_mny) END)""")
-    targets = (
-        plan.code_revenue(plan.source_bills(), per=bill)
-        .withColumnRenamed("orig_revenue_mny", "code_mny")
-        .withColumn("charges", charges.over(Window.partitionBy(*bill)))
-        .join(plan.lookups.discount_links.where("is_discount"), list(COMPANY_CODE))
-        .selectExpr(
-            *bill,
-            "revenue_code_id AS discount_code_id",
-            "code_mny",
-            "inline_outer(filter(charges, c -> array_contains(charge_codes, c.charge_code_id)))",
-        )
-    )
+                     THEN struct(-code_mny AS negated_mny, revenue_code_id AS code_id) END)""")
+    named = "sort_array(filter(charges, c -> array_contains(charge_codes, c.code_id)))"
     discount = Window.partitionBy(*bill, "discount_code_id")
-    amount, all_targets = F.col("code_mny"), F.sum("charge_mny").over(discount)
-    share = truncated_share(F.col("charge_mny"), all_targets, amount)
-    is_largest = F.row_number().over(discount.orderBy(F.desc("charge_mny"), "charge_code_id")) == 1
-    residue = F.when(is_largest, amount - F.sum("share").over(discount)).otherwise(0)
-    return (
-        targets.withColumn("share", F.zeroifnull(share))
-        .withColumn("discount_mny", F.col("share") + residue)
-        .select(*bill, "discount_code_id", "charge_code_id", "discount_mny")
-    )
+    amount, charge = F.col("code_mny"), -F.col("charge.negated_mny")
+    share = truncated_share(charge, F.sum(charge).over(discount), amount)
+    residue = F.when(F.zeroifnull("rank") == 0, amount - F.sum("share").over(discount)).otherwise(0)
+    with plan.sized_tasks("billdetails"):
+        shares = (
+            plan.code_revenue(plan.source_bills(), per=bill, codes=links)
+            .withColumnRenamed("orig_revenue_mny", "code_mny")
+            .withColumn("charges", charges.over(Window.partitionBy(*bill)))
+            .join(links.where("is_discount"), list(COMPANY_CODE))
+            .selectExpr(
+                *bill,
+                "revenue_code_id AS discount_code_id",
+                "code_mny",
+                f"posexplode_outer({named}) AS (rank, charge)",
+            )
+            .withColumns({"share": F.zeroifnull(share), "charge_code_id": F.col("charge.code_id")})
+            .withColumn("discount_mny", F.col("share") + residue)
+            .select(*bill, "discount_code_id", "charge_code_id", "discount_mny")
+        )
+        return scratch_table(shares, "attributed-discounts")

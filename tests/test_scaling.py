@@ -19,6 +19,7 @@ from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.queries.definitions import definition
 from ledgerfold.reports.completeness import sequence_gaps
+from ledgerfold.reports.discount_analysis import attribute_within_bills
 from ledgerfold.runtime import scratch_folder, session_settings
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS
 from ledgerfold.sources.tables import BillingTables
@@ -144,6 +145,17 @@ def test_the_bloom_filter_keeps_every_key_within_its_size(
     assert others.count() == 95_000 - strangers and others.intersect(passed).isEmpty()
 
 
+def test_more_lines_make_more_tasks_for_the_discounts_within_bills(
+    spark, tables, scrambled_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("ledgerfold.runtime.ROWS_PER_TASK", tables["billdetails"].count() // 12)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shares = attribute_within_bills(LedgerPlan(BillingTables(tables.read), SETTINGS))
+    assert len(shares.inputFiles()) >= 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    assert_matches_sql(shares, scrambled_dir, definition("bill_level_discount_attribution"))
+
+
 def test_running_totals_continue_across_ranges(spark):
     rng = random.Random(5)
     rows = [(rng.choice("aaaaaabc"), n, rng.randrange(-5, 50)) for n in range(400)]
