@@ -16,11 +16,18 @@ from ledgerfold.settings import BillClasses
 def from_bill_classes(plan: LedgerPlan, old_classes: BillClasses) -> DataFrame:
     """From the ledger under ``old_classes`` to that under the plan's own classes.
 
-    The two versions are two scopes of one plan, so the bill lines are read once for both.
+    The two versions are two scopes of one plan, so invoices, bills and lines are read and joined
+    once for both. Until the bills have met their invoices, a class carries its scope in its name.
     """
-    documents = plan.source_documents()
-    old, new = plan.bills(documents, F.lit("old"), old_classes), plan.bills(documents, F.lit("new"))
-    return cell_changes(ledger(plan.fitted_books(plan.slices(old.unionByName(new)))))
+    versions = {"old": old_classes, "new": plan.settings.bill_classes}
+    classes = {
+        scope + name: types for scope, own in versions.items() for name, types in own.items()
+    }
+    scoped = F.col("bill_type_name")
+    bills = plan.bills(plan.source_documents(), F.lit("both"), classes).withColumns(
+        {"scope": F.left(scoped, F.lit(3)), "bill_type_name": F.substr(scoped, F.lit(4))}
+    )
+    return cell_changes(ledger(plan.fitted_books(plan.slices(bills))))
 
 
 def to_exact_shares(plan: LedgerPlan) -> DataFrame:

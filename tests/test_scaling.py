@@ -18,6 +18,7 @@ from ledgerfold.operators.reconciliation import ledger
 from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.plans.ledger import LedgerPlan
 from ledgerfold.queries.definitions import definition
+from ledgerfold.queries.ledger import ledger_restatement_delta
 from ledgerfold.reports.completeness import sequence_gaps
 from ledgerfold.reports.discount_analysis import attribute_within_bills
 from ledgerfold.runtime import scratch_folder, session_settings
@@ -156,6 +157,15 @@ def test_more_lines_make_more_tasks_for_the_discounts_within_bills(
     assert_matches_sql(shares, scrambled_dir, definition("bill_level_discount_attribution"))
 
 
+def test_a_restatement_groups_the_bills_once_for_both_versions(spark, tmp_path, metered):
+    billing = Billing.configured().code(40, 4, "RE").bill(1, {40: 10}).bill(1, {40: 5}, bill_type=3)
+    plan = LedgerPlan(BillingTables(billing.tables(spark, tmp_path).read), SETTINGS)
+    with metered() as meter:
+        changes = rows_of(ledger_restatement_delta(spark, plan), "bill_type_name", "delta_mny")
+    assert changes == [("PERIODIC", 5)]
+    assert meter.rows_out("FileScan.*bill_type_id") == 2
+
+
 def test_running_totals_continue_across_ranges(spark):
     rng = random.Random(5)
     rows = [(rng.choice("aaaaaabc"), n, rng.randrange(-5, 50)) for n in range(400)]
