@@ -17,11 +17,13 @@ from ledgerfold.operators.ordering import with_running_totals
 from ledgerfold.operators.reconciliation import ledger
 from ledgerfold.operators.skew import salted_lookup
 from ledgerfold.plans.ledger import LedgerPlan
+from ledgerfold.plans.run import run_extraction
 from ledgerfold.queries.definitions import definition
 from ledgerfold.queries.ledger import ledger_restatement_delta
 from ledgerfold.reports.completeness import sequence_gaps
 from ledgerfold.reports.discount_analysis import attribute_within_bills
 from ledgerfold.runtime import scratch_folder, session_settings
+from ledgerfold.sources.run_store import FolderStore
 from ledgerfold.sources.schemas import SOURCE_SCHEMAS
 from ledgerfold.sources.tables import BillingTables
 from tests.billing import SETTINGS, Billing
@@ -166,6 +168,15 @@ def test_a_restatement_groups_the_bills_once_for_both_versions(spark, tmp_path,
     assert meter.rows_out("FileScan.*bill_type_id") == 2
 
 
+def test_a_run_over_large_tables_stores_its_bills_once(spark, tmp_path, metered):
+    billing = Billing.configured().code(40, 4, "RE").bill(1, {40: 10}).bill(1, {40: 5})
+    tables = BillingTables(billing.tables(spark, tmp_path / "tables").read)
+    with metered() as meter:
+        run = run_extraction(tables, FolderStore(spark, str(tmp_path / "store"), tables), SETTINGS)
+    assert rows_of(run.extractions(), "status", "tot_revenue_mny") == [("SUCCESS", 15)]
+    assert meter.rows_out("InsertInto.*/bills-") == 2
+
+
 def test_running_totals_continue_across_ranges(spark):
     rng = random.Random(5)
     rows = [(rng.choice("aaaaaabc"), n, rng.randrange(-5, 50)) for n in range(400)]
