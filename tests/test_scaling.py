@@ -177,6 +177,19 @@ def test_a_run_over_large_tables_stores_its_bills_once(spark, tmp_path, metered)
     assert meter.rows_out("InsertInto.*/bills-") == 2
 
 
+def test_a_run_over_large_tables_joins_its_bills_without_sorting(
+    spark, tmp_path, as_if_large, metered, monkeypatch
+):
+    monkeypatch.setattr("ledgerfold.runtime.ROWS_PER_TASK", 1)
+    billing = Billing.configured().code(40, 4, "RE").bill(1, {40: 10}).bill(1, {40: 5})
+    tables = BillingTables(billing.tables(spark, tmp_path / "tables").read)
+    untuned = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}
+    with session_settings(spark, untuned), metered() as meter:
+        run = run_extraction(tables, FolderStore(spark, str(tmp_path / "store"), tables), SETTINGS)
+    assert rows_of(run.extractions(), "status", "tot_revenue_mny") == [("SUCCESS", 15)]
+    assert meter.rows_out("SortMergeJoin.*account_num") == 0
+
+
 def test_running_totals_continue_across_ranges(spark):
     rng = random.Random(5)
     rows = [(rng.choice("aaaaaabc"), n, rng.randrange(-5, 50)) for n in range(400)]
