@@ -88,8 +88,9 @@ def _as_booked(store: FolderStore, groups: list[int]) -> DataFrame:
 
 
 def _as_standing(plan: LedgerPlan) -> DataFrame:
-    pages = plan.fitted_books(plan.slices(plan.claimed_bills()))
-    pages = checkpoint(pages.select(*BOOK, "overleaf", *reconciliation.CLOSING_COLUMNS))
+    with plan.sized_tasks():
+        pages = plan.fitted_books(plan.slices(plan.claimed_bills()))
+        pages = checkpoint(pages.select(*BOOK, "overleaf", *reconciliation.CLOSING_COLUMNS))
     return (
         reconciliation.ledger(paged_books.successful(pages))
         .withColumnRenamed("scope", "claimed_group")

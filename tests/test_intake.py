@@ -56,6 +56,26 @@ def test_only_changed_buckets_are_shuffled(spark, tmp_path, metered):
     assert store.documents().count() == 242_001
 
 
+def test_a_withdrawal_does_not_shuffle_the_documents_that_stand(spark, tmp_path, metered):
+    source = spark.range(20_000).selectExpr(
+        "string(id div 2) AS account_num",
+        "1L AS bill_sequence",
+        "string(NULL) AS invoicing_co_name",
+        "DATE '2024-01-01' AS vat_date",
+        "7L AS ext_group_id",
+        "'IN' AS invoice_type",
+        "timestamp_seconds(1704067200) AS loaded_dtm",
+        "id",
+    )
+    store = FolderStore(spark, str(tmp_path))
+    store.take_up(source.drop("id"), SETTINGS)
+    store.take_up(source.where("id > 2").drop("id"), SETTINGS)
+    with metered() as meter:
+        standing = Counter(row.account_num for row in store.standing_documents([7]).collect())
+    assert standing == Counter(str(number // 2) for number in range(3, 20_000))
+    assert meter.shuffled_rows < 1000
+
+
 def test_the_store_follows_a_source_that_changes_at_random(spark, tmp_path, scrambled, monkeypatch):
     monkeypatch.setattr("ledgerfold.sources.invoice_intake.DOCUMENTS_PER_SHARE", 50)
     rng, store = random.Random(1), FolderStore(spark, str(tmp_path / "store"))
