@@ -3,6 +3,7 @@ import os
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -70,6 +71,21 @@ def test_on_the_sample_corpus(spark, data_dir, library):
         assert found[doc_id] == (len(ids) // 4, *digests)
 
 
+def test_a_task_leaves_only_the_common_words_in_its_worker(spark, vocabulary, library, monkeypatch):
+    tasks, arrow_udf = [], bpe.F.arrow_udf
+
+    def noting(schema):
+        return lambda task: tasks.append(task) or arrow_udf(schema)(task)
+
+    monkeypatch.setattr(bpe.F, "arrow_udf", noting)
+    bpe.encode(numbered(spark, [""]), packed=True)
+    text = " ".join(map(str, range(120_000)))
+    (encoded,) = tasks[0](iter([pa.array([text])]))
+    assert encoded.field("token_ids").to_pylist() == [packed_by(library, text)]
+    worker = bpe._worker_tokenizer(vocabulary.read_text(encoding="utf-8"), bpe.character_classes())
+    assert len(worker._known) == 100_000
+
+
 def test_other_kinds_of_vocabulary_are_refused(spark, vocabulary):
     with pytest.raises(ValueError, match="byte-level"):
         bpe.encode(numbered(spark, ["text"]), str(vocabulary.with_name("word_bpe_49k.json")))
