@@ -13,6 +13,8 @@ from ledgerfold.llm.edit_distance import bounded_edit_distance
 from ledgerfold.llm.edit_join import Tolerance, near_repeats
 from ledgerfold.llm.line_dedup import dedup_lines
 from ledgerfold.llm.queries import deduplicated_lines
+from ledgerfold.runtime import shared_folder
+from ledgerfold.sources.folders import Folder
 from tests.llm.corpora import ODD_TEXTS, by_id, frame_of, numbered, prose, table_of, with_typos
 
 
@@ -148,6 +150,29 @@ def test_the_lines_of_one_template_are_not_paired_off(spark, monkeypatch):
     assert sum(compared) < 15_000
 
 
+def test_unrelated_lines_are_not_joined_and_leave_no_tables(spark, metered):
+    lines = spark.range(2000).selectExpr(
+        "id AS place", "concat(sha2(string(id), 512), sha2(string(-1 - id), 512)) AS line"
+    )
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.size()
+    with metered() as meter:
+        assert near_repeats(lines, Tolerance()).isEmpty()
+    assert meter.shuffled_rows < 3 * 2000 * (256 // 9)
+    assert shared.size() - before < 50_000
+
+
+def test_lines_of_one_length_take_several_turns(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "TURN_CHARACTERS", 2500)
+    # Made-up lines, corrupted on purpose.
+    rng = random.Random(6)
+    bases = [prose(rng, 100)[:100] for _ in range(20)]
+    lines = bases + [with_typos(rng, base, n).ljust(100)[:100] for base in bases for n in (8, 11)]
+    lengths = spark.createDataFrame([(len(line),) for line in lines], "length int")
+    assert [shares for _, shares in edit_join._turns(lengths, Tolerance())] == [3]
+    assert_no_match_is_lost(spark, lines, Tolerance(), crowded_segment=2)
+
+
 def test_very_long_lines_that_differ_at_both_ends_match(spark):
     middle = prose(random.Random(5), 30_000)[:160_000]
     frame = spark.createDataFrame([(0, f"<{middle}>"), (1, f"[{middle}]")], ["place", "line"])
