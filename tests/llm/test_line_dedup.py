@@ -1,7 +1,9 @@
+import io
 import random
 from collections import Counter
+from contextlib import redirect_stdout
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -85,6 +87,19 @@ def test_the_banded_distance_is_exact_up_to_its_bound(spark):
     assert [row for row in found.collect() if row.found != row.expected] == []
 
 
+def test_the_banded_distance_follows_a_path_along_either_edge_of_its_band(spark):
+    rng, rows = random.Random(7), []
+    for out, back in product((0, 1, 2, 30, 31, 32, 61, 62, 63, 125), repeat=2):
+        middle = "".join(rng.choices("abcdefgh", k=rng.randrange(300, 362)))
+        a, b = "x" * out + middle, middle + "y" * back
+        distance = full_distance(a, b)
+        bounds = {max(distance - 1, 0), distance, distance + 1}
+        rows += [(a, b, bound, min(distance, bound + 1)) for bound in bounds]
+    frame = spark.createDataFrame(rows, "a string, b string, bound int, expected int")
+    found = frame.withColumn("found", bounded_edit_distance(*map(F.col, ("a", "b", "bound"))))
+    assert [row for row in found.collect() if row.found != row.expected] == []
+
+
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(max_edits=3, chars_per_edit=2)])
 def test_equals_comparing_every_line_with_all_earlier_ones(spark, tolerance):
     rng = random.Random(1)
@@ -133,6 +148,47 @@ def test_crowded_segments_lose_no_match(spark):
     assert_no_match_is_lost(spark, lines, tolerance, crowded_segment=3)
 
 
+def overwritten(line: str, start: int, length: int, mark: str = "#") -> str:
+    return line[:start] + mark * length + line[start + length :]
+
+
+def partitioned_again(monkeypatch) -> list:
+    """Fills with the plan of each search by rare segments, and the number of its lines."""
+    by_rare_segments, searches = edit_join._by_rare_segments, []
+
+    def recorded(members, *others):
+        pairs = by_rare_segments(members, *others)
+        with redirect_stdout(io.StringIO()) as plan:
+            pairs.explain()
+        searches.append((plan.getvalue(), members.select("id").distinct().count()))
+        return pairs
+
+    monkeypatch.setattr(edit_join, "_by_rare_segments", recorded)
+    return searches
+
+
+def test_a_few_open_lines_do_not_partition_their_crowd_again(spark, monkeypatch):
+    searches = partitioned_again(monkeypatch)
+    # Made-up lines, corrupted on purpose. The last two are too far from the first.
+    base = prose(random.Random(8), 100)[:100]
+    lines = [base, *(overwritten(base, start, 6) for start in range(94))]
+    lines += [overwritten(base, 40, 12), overwritten(base, 10, 20)]
+    assert_no_match_is_lost(spark, lines, Tolerance(), edit_join.CROWDED_SEGMENT)
+    assert searches == []
+
+
+def test_a_crowd_is_partitioned_up_to_its_last_open_line_and_not_broadcast(spark, monkeypatch):
+    searches = partitioned_again(monkeypatch)
+    # Made-up lines, corrupted on purpose. Only the last 94 match an earlier one.
+    base = prose(random.Random(8), 100)[:100]
+    lines = [base, *(overwritten(base, 4 * n, 12, chr(ord("À") + n)) for n in range(22))]
+    lines += [overwritten(base, start, 2) for start in range(94)]
+    assert_no_match_is_lost(spark, lines, Tolerance(), edit_join.CROWDED_SEGMENT)
+    [(plan, members)] = searches
+    assert members <= 23
+    assert "Broadcast" not in plan
+
+
 def test_the_lines_of_one_template_are_not_paired_off(spark, monkeypatch):
     verified, compared = edit_join._verified, []
 
