@@ -218,6 +218,19 @@ def test_unrelated_lines_are_not_joined_and_leave_no_tables(spark, metered):
     assert shared.size() - before < 50_000
 
 
+def test_only_frequent_keys_are_counted_to_find_the_crowds(spark, metered):
+    # Made-up lines, corrupted on purpose: 300 pairs of their own, and one crowd of 40.
+    rng = random.Random(9)
+    base, *others = (rng.randbytes(50).hex() for _ in range(301))
+    lines = [base, *others, *(overwritten(line, 50, 1) for line in others)]
+    lines += [overwritten(base, start, 1) for start in range(39)]
+    frame = spark.createDataFrame(enumerate(lines), "place int, line string")
+    with metered() as meter:
+        found = sorted(row.place for row in near_repeats(frame, Tolerance()).collect())
+    assert found == list(range(301, 640))
+    assert 0 < meter.rows_out(r"HashAggregate\(keys=\[key#\w+, low#\w+, zone_width#") < len(lines)
+
+
 def test_lines_of_one_length_take_several_turns(spark, monkeypatch):
     monkeypatch.setattr(edit_join, "TURN_CHARACTERS", 2500)
     # Made-up lines, corrupted on purpose.
